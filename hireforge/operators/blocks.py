@@ -1,0 +1,114 @@
+"""Window calculations over groups too large for one task.
+
+A window sends a whole group to one task. Here the rows are range-partitioned by group and order into
+blocks of about equal size, so a hot group spans many blocks. Each calculation runs within the blocks
+and is then corrected by a carry from the group's other blocks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from hireforge.sources.scratch import materialize
+
+_BLOCK = "_block"
+_CARRY = "_carry"
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate over the rows before, or after, each row of a group, and how to join two parts of it."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    looks_ahead: bool
+
+
+def sum_before(value: Column) -> Running:
+    """The sum over the group's earlier rows; 0 for the first."""
+    return Running(value, F.sum, _add, looks_ahead=False)
+
+
+def sum_after(value: Column) -> Running:
+    """The sum over the group's later rows; 0 for the last."""
+    return Running(value, F.sum, _add, looks_ahead=True)
+
+
+def least_after(value: Column) -> Running:
+    """The smallest non-null value among the group's later rows."""
+    return Running(value, F.min, F.least, looks_ahead=True)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups by `keys`, which must not be null, and within a group in the strict order `order`."""
+
+    _rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Cut `rows` into blocks. They are written out, because two runs could choose different cuts."""
+        blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        return cls(materialize(blocks), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with every column added so far."""
+        return self._rows.drop(_BLOCK)
+
+    def running(self, **columns: Running) -> OrderedGroups:
+        """Add running aggregates under the given names."""
+        totals, carries, results = [], [], {}
+        for name, column in columns.items():
+            other_blocks = _passed(Window.partitionBy(*self.keys), [_BLOCK], column.looks_ahead)
+            other_rows = _passed(self._within_block, self.order, column.looks_ahead)
+            totals.append(column.aggregate(column.value).alias(name))
+            carries.append(column.aggregate(F.col(name)).over(other_blocks).alias(name))
+            results[name] = column.combine(column.aggregate(column.value).over(other_rows), F.col(_CARRY)[name])
+        return self._extended(self._rows.groupBy(*self.keys, _BLOCK).agg(*totals), F.struct(*carries), results)
+
+    def values_before(self, name: str, value: Column, count: int) -> OrderedGroups:
+        """Add an array of the value, which must not be null, on the up to `count` preceding rows, in order."""
+
+        def last(values: Column) -> Column:
+            return F.slice(values, F.greatest(F.size(values) - count, F.lit(0)) + 1, count)
+
+        from_end = F.row_number().over(self._within_block.orderBy(*map(F.desc, self.order)))
+        tails = self._rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
+        in_order = F.sort_array(F.collect_list(F.struct("_from_end", value.alias("value"))), asc=False)
+        summaries = tails.groupBy(*self.keys, _BLOCK).agg(in_order["value"].alias(name))
+
+        near_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(-count, -1)
+        near_rows = self._within_block.orderBy(*self.order).rowsBetween(-count, -1)
+        carry = last(F.flatten(F.collect_list(name).over(near_blocks)))
+        preceding = last(F.concat(F.coalesce(_CARRY, F.array()), F.collect_list(value).over(near_rows)))
+        return self._extended(summaries, carry, {name: preceding})
+
+    @property
+    def _within_block(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _BLOCK)
+
+    def _extended(self, summaries: DataFrame, carry: Column, results: dict[str, Column]) -> OrderedGroups:
+        blocks_of_group = F.count("*").over(Window.partitionBy(*self.keys))
+        carries = summaries.select(*self.keys, _BLOCK, carry.alias(_CARRY), blocks_of_group.alias("_blocks"))
+        # Only one group can cross each cut, so at most two carries per shuffle partition are broadcast.
+        crossing = F.broadcast(carries.where(F.col("_blocks") > 1).drop("_blocks"))
+        with_carry = self._rows.join(crossing, [*self.keys, _BLOCK], "left")
+        return replace(self, _rows=with_carry.withColumns(results).drop(_CARRY))
+
+
+def _passed(window: WindowSpec, order: Sequence[str], backwards: bool) -> WindowSpec:
+    """The rows passed so far. Looking ahead walks backwards, since Spark recomputes a frame that only shrinks."""
+    direction = F.desc if backwards else F.asc
+    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))

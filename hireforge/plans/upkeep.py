@@ -1,0 +1,107 @@
+"""Jobs that take rows out of bronze: withdrawing a faulty batch and purging superseded history."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hireforge.feeds import BATCH, Feed
+from hireforge.functions.times import literal
+from hireforge.operators.batches import clustered_by_batch, in_batches
+from hireforge.operators.conform import conform, typed_batches, typed_value
+from hireforge.operators.dedup import last_record
+from hireforge.operators.joins import lookup_join
+from hireforge.sources.scratch import Scratch, materialize
+from hireforge.sources.tables import Table, TableSpec
+
+RETENTION = timedelta(days=365)
+
+
+def quarantine_of(feed: Feed) -> TableSpec:
+    """Whole batches of the feed that were held back or withdrawn, as bronze had them."""
+    return TableSpec(f"quarantine_{feed.name}", feed.bronze_schema, BATCH)
+
+
+def batch_with_most_nulls(bronze: DataFrame, feed: Feed, column: str) -> datetime | None:
+    """The batch with the most rows that lack a usable value in `column`; the newest one if several tie."""
+    nulls = typed_batches(bronze, feed).groupBy(BATCH).agg(F.count_if(F.isnull(column)).alias("nulls"))
+    return nulls.agg(F.max(F.struct("nulls", BATCH))[BATCH]).first()[0]
+
+
+def withdraw_batch(
+    spark: SparkSession, feed: Feed, batch_time: datetime, bronze_table: str, silver_table: str, quarantine_table: str
+) -> int:
+    """Move a batch from bronze to the quarantine and undo what silver still shows of it. Returns its size.
+
+    The batch leaves bronze last and the steps before can be repeated, so after a stop, run it again.
+    """
+    bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
+    raw, target = bronze.read(), silver.read()
+    moved = Table(spark, quarantine_table).replace_partitions(in_batches(raw, [batch_time]))
+    if moved:
+        with Scratch(spark) as scratch:
+            typed = conform(raw, target.schema, keep=[BATCH])
+            silver.replace(_without_batch(target, typed, feed.keys, batch_time, scratch))
+        bronze.drop_partitions([batch_time])
+    return moved
+
+
+def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retention: timedelta = RETENTION) -> DataFrame:
+    """Remove the rows of old batches whose key comes again in a later batch.
+
+    A batch is old if it lies more than `retention` before the newest one. Only batches that lose a row
+    are rewritten, and silver rebuilt from bronze stays the same. Returns one row per batch with
+    rows_before, rows_purged, and rows_kept as counted in the table afterwards.
+    """
+    if retention < timedelta(0):
+        raise ValueError(f"retention must not be negative, got {retention}")
+    bronze = Table(spark, bronze_table)
+    raw, batch_times = bronze.read(), bronze.partitions()
+    sizes_before = materialize(raw.groupBy(BATCH).agg(F.count("*").alias("rows_before")))
+    old = [batch_time for batch_time in batch_times if batch_times[-1] - batch_time > retention]
+
+    if old:
+        with Scratch(spark) as scratch:
+            typed_keys = {f"_{key}": typed_value(feed.silver_schema[key]) for key in feed.keys}
+            keyed = raw.withColumns(typed_keys)
+            superseded = scratch.materialize(_superseded(keyed, list(typed_keys), old[-1]))
+            shrinking = [row[BATCH] for row in superseded.select(BATCH).distinct().collect()]
+            staying = lookup_join(in_batches(keyed, shrinking), superseded, [*typed_keys, BATCH], "left_anti")
+            bronze.replace_partitions(clustered_by_batch(staying.drop(*typed_keys)), shrinking)
+
+    sizes_after = bronze.read().groupBy(BATCH).count()
+    kept = F.coalesce("count", F.lit(0))
+    return sizes_before.join(sizes_after, BATCH, "left").select(
+        BATCH, "rows_before", (F.col("rows_before") - kept).alias("rows_purged"), kept.alias("rows_kept")
+    )
+
+
+def _without_batch(
+    silver: DataFrame, typed: DataFrame, keys: Sequence[str], batch_time: datetime, scratch: Scratch
+) -> DataFrame:
+    """Give each silver row that equals a row of the batch its key's previous version, or else delete it."""
+    keys, record = list(keys), F.struct(*silver.columns)
+    faulty = scratch.materialize(
+        in_batches(typed, [batch_time]).dropna(subset=keys).select(*keys, record.alias("_record")).distinct()
+    )
+    earlier = typed.where(F.col(BATCH) < literal(batch_time))
+    previous = last_record(lookup_join(earlier, faulty.select(keys).distinct(), keys, "left_semi"), keys)
+    repairs = lookup_join(faulty, previous.select(*keys, record.alias("_previous")), keys)
+    repairs = scratch.materialize(repairs.select("_record", "_previous", F.lit(True).alias("_tainted")))
+
+    marked = lookup_join(silver.select(record.alias("_record")), repairs, ["_record"])
+    remaining = marked.where(F.isnull("_tainted") | F.isnotnull("_previous"))
+    return remaining.select(F.coalesce("_previous", "_record").alias("_row")).select("_row.*")
+
+
+def _superseded(keyed: DataFrame, keys: list[str], last_old_batch: datetime) -> DataFrame:
+    """Each (key, old batch) for which a later batch has the key too."""
+    old_batch = F.when(F.col(BATCH) <= literal(last_old_batch), F.col(BATCH))
+    # The set has at most one entry per batch, however many rows the key has.
+    sightings = (
+        keyed.dropna(subset=keys).groupBy(keys).agg(F.collect_set(old_batch).alias("old"), F.max(BATCH).alias("last"))
+    )
+    return sightings.select(*keys, F.explode(F.array_remove("old", F.col("last"))).alias(BATCH))
