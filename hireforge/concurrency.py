@@ -18,3 +18,8 @@ def run_for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Return the results of different jobs, in the manner of `run_for_each`."""
+    return run_for_each(spark, lambda job: job(), jobs)

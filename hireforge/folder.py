@@ -24,7 +24,7 @@ class TableFolder:
 
     def path(self, spec: TableSpec) -> str:
         """Where the table's present rows are."""
-        stored = StoragePath(self.spark, f"{self._folder}/{spec.name}")
+        stored = StoragePath.of(self.spark, f"{self._folder}/{spec.name}")
         if not stored.exists():
             return f"{stored}.parquet"
         return str(stored if spec.partition_column else current_version(stored))

@@ -40,7 +40,8 @@ def field_count(line: Column) -> Column:
 def fields(line: Column, schema: StructType) -> Column:
     """A generator that gives one text column per field of `schema`.
 
-    Being a generator, it parses each line once however many later filters look at the fields.
+    Being a generator, it parses each line once however many later filters look at the fields. Only a
+    line with a quote needs the CSV parser.
     """
     line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
     parsed = F.from_csv(F.replace(line, line_end, stand_in), schema.toDDL(), CSV_DIALECT)
@@ -48,4 +49,9 @@ def fields(line: Column, schema: StructType) -> Column:
     def restored(record: Column) -> Column:
         return F.struct(*(F.replace(record[name], stand_in, line_end).alias(name) for name in schema.names))
 
-    return F.inline(F.transform(F.array(parsed), restored))
+    def named(parts: Column) -> Column:
+        values = {name: F.get(parts, position) for position, name in enumerate(schema.names)}
+        return F.struct(*(F.when(value != "", value).alias(name) for name, value in values.items()))
+
+    quoted, plain = F.transform(F.array(parsed), restored), F.transform(F.array(F.split(line, ",")), named)
+    return F.inline(F.when(line.contains('"'), quoted).otherwise(plain))

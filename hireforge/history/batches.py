@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.operators.blocks import OrderedGroups, least_after
 from hireforge.operators.combine import per_feed
 from hireforge.operators.conform import typed_batches
+from hireforge.operators.groups import Groups, least_after
 from hireforge.plans.audit import SUCCESS
 
 
@@ -20,20 +20,24 @@ def merge_states(bronze: Mapping[Feed, DataFrame], run_log: DataFrame) -> DataFr
     `last_seen_ids` counts the keys whose last version is in the batch: what silver lacks if it was skipped.
     """
     batches = per_feed(bronze, lambda feed: _batch_sizes(bronze[feed], feed))
-    merges = (
-        run_log.where((F.col("status") == SUCCESS) & F.col("task_name").isin([f"merge_{feed.name}" for feed in bronze]))
-        .select(F.regexp_replace("task_name", "^merge_", "").alias("feed"), F.col("start_date").alias("at"))
-        .distinct()
+    is_merge_task = F.col("task_name").isin([f"merge_{feed.name}" for feed in bronze])
+    merges = run_log.where(is_merge_task & (F.col("status") == SUCCESS)).select(
+        F.regexp_replace("task_name", "^merge_", "").alias("feed"), F.col("start_date").alias("at")
     )
-    timeline = batches.withColumnRenamed(BATCH, "at").unionByName(merges, allowMissingColumns=True)
+    timeline = batches.withColumnRenamed(BATCH, "at").unionByName(merges.distinct(), allowMissingColumns=True)
     is_merge, at = F.col("is_merge"), F.col("at")
-    ahead = OrderedGroups.of(timeline.withColumn("is_merge", F.isnull("row_count")), ["feed"], ["at", "is_merge"])
-    ahead = ahead.running(next_merge=least_after(F.when(is_merge, at)), next_batch=least_after(F.when(~is_merge, at)))
+    # A batch is one row here, so only the merges can make a feed's timeline long.
+    ahead = Groups.of(merges, ["feed"]).running(
+        timeline.withColumn("is_merge", F.isnull("row_count")),
+        ["at", "is_merge"],
+        next_merge=least_after(F.when(is_merge, at)),
+        next_batch=least_after(F.when(~is_merge, at)),
+    )
 
     next_merge = F.col("next_merge")
     merged_at = F.when(F.isnull("next_batch") | (next_merge < F.col("next_batch")), next_merge)
     state = F.when(merged_at.isNotNull(), "merged").when(next_merge.isNotNull(), "skipped").otherwise("pending")
-    return ahead.rows.where(~is_merge).select(
+    return ahead.where(~is_merge).select(
         "feed", at.alias(BATCH), state.alias("state"), merged_at.alias("merged_at"), "row_count", "last_seen_ids"
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hireforge.feeds import BATCH, Feed
 from hireforge.operators.conform import typed_batches
 from hireforge.operators.dedup import batch_survivors, keyless_batch
+from hireforge.operators.groups import Groups
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import FLAG, INT, TIME, columns
 
@@ -26,7 +27,7 @@ def history_of(feed: Feed) -> TableSpec:
 
 def version_history(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One row per version of each non-null key. A batch that repeats the current values starts no new one."""
-    survivors = batch_survivors(typed_batches(bronze, feed).dropna(subset=list(feed.keys)), feed.keys)
+    survivors = _survivors(typed_batches(bronze, feed).dropna(subset=list(feed.keys)), feed)
     starts = survivors.withColumn("_differs", _differs_from_previous(feed)).where(F.coalesce("_differs", F.lit(True)))
     valid_to = F.lead(BATCH).over(_in_batch_order(feed))
     return starts.select(
@@ -46,7 +47,7 @@ def store_version_history(spark: SparkSession, feed: Feed, bronze_table: str, hi
 
 def replay_metrics(bronze: DataFrame, feed: Feed) -> DataFrame:
     """What each batch inserts, changes and merely repeats when all are merged into an empty table in order."""
-    survivors = batch_survivors(typed_batches(bronze, feed), feed.keys, count_as="_rows")
+    survivors = _survivors(typed_batches(bronze, feed), feed)
     differs = F.when(keyless_batch(feed.keys).isNull(), _differs_from_previous(feed))
     per_batch = (
         survivors.withColumn("_differs", differs)
@@ -62,6 +63,10 @@ def replay_metrics(bronze: DataFrame, feed: Feed) -> DataFrame:
     return per_batch.withColumn("total_rows", F.sum("inserted").over(Window.orderBy(BATCH)))
 
 
+def _survivors(typed: DataFrame, feed: Feed) -> DataFrame:
+    return batch_survivors(Groups.of(typed, feed.keys).clustered(typed), feed.keys, count_as="_rows")
+
+
 def _in_batch_order(feed: Feed) -> WindowSpec:
     return Window.partitionBy(*feed.keys).orderBy(BATCH)
 

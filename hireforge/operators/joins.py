@@ -7,45 +7,67 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.operators.sketches import frequent_values
+from hireforge.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
 
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-
-# At most two thousand keys can be reported at this share, which bounds the list of hot keys.
-# Lesser skew is left to adaptive execution.
-_SMALLEST_HOT_SHARE = 0.001
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+_JOIN_TYPES = ("inner", "left", "full", "left_semi", "left_anti")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `lookup` that has few rows per key, without sending a hot key to one task.
+    """Join `rows` to a `lookup` that has few rows per key, shuffling as little as the lookup's size allows.
+
+    - If the lookup passes the size check, it is broadcast and `rows` are not shuffled.
+    - If only its keys pass, they are broadcast, and just the rows that have a match are shuffled.
+    - Otherwise both sides are shuffled once.
 
-    A lookup that passes the size check is broadcast, and `rows` are not shuffled at all. Beyond that, a
-    pass over the key columns finds the hot keys. Their rows are salted over all shuffle partitions and
-    only their lookup rows are repeated for each salt.
+    A shuffle never sends a hot key to one task. Both sides may be read more than once, so they should be
+    tables or cheap projections of tables.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
+    keys = list(keys)
+    listed = lookup.select(keys)
+    if how in ("left_semi", "left_anti"):
+        lookup = listed
+
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return _broadcast_join(rows, lookup, keys, how)
+    if not fits_broadcast(listed):
+        return _salted_join(rows, lookup, keys, how)
+    matched = _salted_join(rows.join(F.broadcast(listed), keys, "left_semi"), lookup, keys, how)
+    if how == "inner":
+        return matched
+    return matched.unionByName(rows.join(F.broadcast(listed), keys, "left_anti"), allowMissingColumns=True)
+
+
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if how != "full":
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Spark cannot broadcast a side of a full join, so a second look at the key columns finds what is unmatched.
+    matched = rows.join(F.broadcast(lookup.select(keys)), keys, "left_semi")
+    return _with_unmatched(rows.join(F.broadcast(lookup), keys, "left"), lookup, matched, keys)
+
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows, keys, max(0.5 / salts, _SMALLEST_HOT_SHARE))
-    if not hot_hashes:
-        return rows.join(lookup, list(keys), how)
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread the rows of hot keys over all partitions, and repeat only those keys' lookup rows in each."""
+    salts = shuffle_partitions(rows)
+    if fits_broadcast(lookup, pieces=salts):
+        lookup = lookup.hint("shuffle_hash")
+    is_hot = hot_keys(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     # The input partition separates even identical rows, and a recomputed task gets the same salt again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
+    salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    salted = rows.withColumns({"_salt": salt, "_is_row": F.lit(True)})
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    joined = salted.join(repeated, [*keys, "_salt"], how)
+    if how != "full":
+        return joined.drop("_salt", "_is_row")
+    # A repeat that finds no row says nothing about the other salts, so hot keys are looked at separately.
+    without_repeats = joined.where(F.isnotnull("_is_row") | ~is_hot).drop("_salt", "_is_row")
+    return _with_unmatched(without_repeats, lookup.where(is_hot), rows.where(is_hot), keys)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return [row.value for row in frequent_values(hashes, ["key_hash"], min_share).collect()]
+def _with_unmatched(joined: DataFrame, lookup: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    unmatched = lookup.join(rows.select(keys).distinct(), keys, "left_anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -1,8 +1,4 @@
-"""MERGE semantics as a DataFrame: update every match, insert the rest, delete nothing.
-
-A full outer join could neither broadcast a small source nor split a hot key. So the target takes its
-updates in a lookup join, and the inserts come from a second look at its key columns alone.
-"""
+"""MERGE semantics as a DataFrame: update every match, insert the rest, delete nothing."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.operators.joins import fits_broadcast, lookup_join
+from hireforge.operators.joins import lookup_join
 
 ACTION = "action"
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
@@ -35,14 +31,15 @@ def upsert(
     """
     if not source_is_unique:
         _require_unique_keys(source, keys)
-    replaces = F.col("_new").isNotNull()
+    new = _source_names(target, keys)
+    replaces = F.isnotnull("_offered")
     if sequence_by:
-        replaces &= F.struct(*(F.col("_new")[name].alias(name) for name in sequence_by)) > F.struct(*sequence_by)
-    existing = lookup_join(target, _keyed(source, target, keys), keys).select(
-        *(F.when(replaces, F.col("_new")[name]).otherwise(F.col(name)).alias(name) for name in target.columns),
-        F.when(replaces, UPDATED).otherwise(KEPT).alias(ACTION),
-    )
-    return existing.unionByName(_unmatched(source, target, keys).withColumn(ACTION, F.lit(INSERTED)))
+        replaces &= F.struct(*(F.col(new[name]).alias(name) for name in sequence_by)) > F.struct(*sequence_by)
+    action = F.when(F.isnull("_stored"), INSERTED).when(replaces, UPDATED).otherwise(KEPT)
+
+    is_kept = F.col(ACTION) == KEPT
+    values = (F.when(is_kept, F.col(name)).otherwise(F.col(new[name])).alias(name) for name in target.columns)
+    return _paired(target, source, keys).withColumn(ACTION, action).select(*values, ACTION)
 
 
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,26 +48,24 @@ def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     The `change` column is 'insert' for a new row. Each target row whose values would differ gives a
     'before' and an 'after' row.
     """
-    old, new = F.struct(*target.columns), F.col("_new")
-    pair = F.create_map(F.lit("before"), old, F.lit("after"), new)
-    updates = (
-        lookup_join(target, _keyed(source, target, keys), keys, "inner")
-        .where(old != new)
-        .select(F.explode(pair).alias("change", "_row"))
-        .select("change", "_row.*")
+    old = F.struct(*target.columns)
+    new = F.struct(*(F.col(offered).alias(name) for name, offered in _source_names(target, keys).items()))
+    changes = F.when(F.isnull("_stored"), F.create_map(F.lit("insert"), new)).when(
+        F.isnotnull("_offered") & (old != new), F.create_map(F.lit("before"), old, F.lit("after"), new)
     )
-    return updates.unionByName(_unmatched(source, target, keys).withColumn("change", F.lit("insert")))
+    return _paired(target, source, keys).select(F.explode(changes).alias("change", "_row")).select("change", "_row.*")
 
 
-def _keyed(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return source.select(*keys, F.struct(*target.columns).alias("_new"))
+def _source_names(target: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The name under which `_paired` shows the source's value of each column."""
+    return {name: name if name in keys else f"_new_{name}" for name in target.columns}
 
 
-def _unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    known, offered = target.select(*keys), source.select(*keys)
-    if fits_broadcast(offered):
-        known = known.join(F.broadcast(offered), list(keys), "left_semi")
-    return source.join(known.distinct(), list(keys), "left_anti").select(*target.columns)
+def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full join of both tables. `_stored` is null on a row that the target lacks, `_offered` the other way."""
+    offered = source.select(*(F.col(name).alias(alias) for name, alias in _source_names(target, keys).items()))
+    present = F.lit(True)
+    return lookup_join(target.withColumn("_stored", present), offered.withColumn("_offered", present), keys, "full")
 
 
 def _require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:

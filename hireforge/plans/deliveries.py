@@ -96,12 +96,14 @@ def _load_feed(
     bronze, silver, log = warehouse.bronze(feed.name), warehouse.silver(feed.name), warehouse.name(RUN_LOG)
     ingest_task, merge_task = f"ingest_{feed.name}", f"merge_{feed.name}"
 
+    def append(batch: _Batch) -> None:
+        once = {"batch_time": batch.time, "token": batch.token}
+        ingest(spark, batch.paths, feed.name, bronze, ingest_task, log, feeds=[feed], **once)
+        on_stage(ingest_task)
+
+    # The ledger has fixed the order of the batches, so their appends need not wait for each other.
     receipts = Table(spark, bronze)
-    for batch in sorted(batches):
-        if not receipts.append_finished(batch.token):
-            once = {"batch_time": batch.time, "token": batch.token}
-            ingest(spark, batch.paths, feed.name, bronze, ingest_task, log, feeds=[feed], **once)
-            on_stage(ingest_task)
+    run_for_each(spark, append, [batch for batch in sorted(batches) if not receipts.append_finished(batch.token)])
 
     mark = merged_through(Table(spark, silver)) or datetime.min
     pending = [batch.time for batch in batches if batch.time > mark]

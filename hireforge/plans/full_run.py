@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import SparkSession
 
+from hireforge.concurrency import run_together
 from hireforge.marts.quarters import REPORT_YEAR
 from hireforge.plans.audit import Step, audited
 from hireforge.plans.checks import Verdict, run_checks
@@ -15,24 +14,16 @@ from hireforge.plans.setup import set_up
 from hireforge.warehouse import DEPARTMENTS_ABOVE_MEAN, HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse
 
 
-def run_all_stages(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    landing: str,
-    *,
-    year: int = REPORT_YEAR,
-    on_stage: Callable[[str], None] = lambda task_name: None,
-) -> list[Verdict]:
+def run_all_stages(spark: SparkSession, warehouse: Warehouse, landing: str, year: int = REPORT_YEAR) -> list[Verdict]:
     """Set up the tables, ingest and merge the waiting deliveries, load gold, and return the checks' verdicts.
 
     Gold is loaded only after every merge has succeeded. After a stop or a failure, run it again.
     """
     set_up(spark, warehouse)
-    load_deliveries(spark, warehouse, landing, on_stage)
-    load_warehouse_gold(spark, warehouse, year)
-    on_stage("load_gold")
-    verdicts = check_warehouse(spark, warehouse)
-    on_stage("quality_checks")
+    load_deliveries(spark, warehouse, landing)
+    _, verdicts = run_together(
+        spark, lambda: load_warehouse_gold(spark, warehouse, year), lambda: check_warehouse(spark, warehouse)
+    )
     return verdicts
 
 

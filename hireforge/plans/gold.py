@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
 from hireforge.marts import above_mean, details, quarters
 from hireforge.marts.quarters import NAME_PAIR, REPORT_YEAR
-from hireforge.operators.conform import conform
-from hireforge.operators.dedup import keep_greatest
 from hireforge.operators.upsert import change_feed
 from hireforge.plans.audit import Step, audited
-from hireforge.plans.merge import merge, newest_batch
-from hireforge.sources.scratch import Scratch
+from hireforge.plans.merge import merge
+from hireforge.sources.scratch import materialize
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import BIGINT, DATE, INT, TEXT, Warehouse, columns
 
@@ -129,18 +127,21 @@ def merge_and_refresh_quarter_mart(
     The mart is written first and notes which silver version it is ahead of. If a stop leaves it so, the
     next run starts from a recount instead of adding a difference twice.
     """
-    scratch, gold, hires_table = Scratch(spark), Table(spark, gold_table), Table(spark, silver.hires)
-    hires, departments, jobs = silver.read(spark)
-    mart = gold.read()
-    if gold.progress.get(_AHEAD_OF) == hires_table.version:
-        mart = scratch.materialize(quarters.hires_by_quarter(hires, departments, jobs, year))
-
-    batch = newest_batch(Table(spark, bronze_table))
-    survivors = scratch.materialize(keep_greatest(conform(batch, hires.schema), HIRES.keys))
-    sign = F.when(F.col("change") == "before", -1).otherwise(1)
-    delta = quarters.hires_by_quarter(change_feed(hires, survivors, HIRES.keys), departments, jobs, year, sign)
-    changes = scratch.materialize(quarters.mart_changes(mart, delta))
-
-    gold.replace(quarters.apply_mart_changes(mart, changes).orderBy(*NAME_PAIR), {_AHEAD_OF: hires_table.version})
-    merge(spark, bronze_table, silver.hires, HIRES.name, task_name, log_table, batches=lambda _: batch)
+    gold, hires_table = Table(spark, gold_table), Table(spark, silver.hires)
+    changes = None
+
+    def refresh(survivors: DataFrame) -> None:
+        nonlocal changes
+        hires, departments, jobs = silver.read(spark)
+        mart = gold.read()
+        if gold.progress.get(_AHEAD_OF) == hires_table.version:
+            mart = materialize(quarters.hires_by_quarter(hires, departments, jobs, year))
+        sign = F.when(F.col("change") == "before", -1).otherwise(1)
+        # Names move no count, so they are neither read nor compared.
+        moves = change_feed(hires.drop("name"), survivors, HIRES.keys)
+        delta = quarters.hires_by_quarter(moves, departments, jobs, year, sign)
+        changes = materialize(quarters.mart_changes(mart, delta))
+        gold.replace(quarters.apply_mart_changes(mart, changes).orderBy(*NAME_PAIR), {_AHEAD_OF: hires_table.version})
+
+    merge(spark, bronze_table, silver.hires, HIRES.name, task_name, log_table, before_write=refresh)
     return changes

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from hireforge.concurrency import run_for_each
 from hireforge.feeds import FEEDS, Feed, UnknownFeedError, find_feed
 from hireforge.functions.times import clock
 from hireforge.operators.batches import stamp_batch
@@ -45,17 +47,19 @@ def ingest(
 
 
 def ingest_deliveries(spark: SparkSession, warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
-    """Ingest each delivery as one run, stamped with its arrival. An unknown feed fails its own run only."""
+    """Ingest each delivery as one run, stamped with its arrival. An unknown feed fails its own run only.
+
+    Runs that fill different batches go side by side.
+    """
+    batches = defaultdict(list)
     for delivery in deliveries:
-        feed_name = delivery.feed.lower()
-        with suppress(UnknownFeedError):
-            ingest(
-                spark,
-                delivery.path,
-                feed_name,
-                warehouse.bronze(feed_name),
-                f"ingest_{feed_name}",
-                warehouse.name(RUN_LOG),
-                batch_time=delivery.landed_at,
-                feeds=warehouse.feeds,
-            )
+        batches[delivery.feed.lower(), delivery.landed_at].append(delivery.path)
+
+    def fill(batch: tuple[str, datetime]) -> None:
+        feed_name, landed_at = batch
+        bronze, task_name, log = warehouse.bronze(feed_name), f"ingest_{feed_name}", warehouse.name(RUN_LOG)
+        for path in batches[batch]:
+            with suppress(UnknownFeedError):
+                ingest(spark, path, feed_name, bronze, task_name, log, batch_time=landed_at, feeds=warehouse.feeds)
+
+    run_for_each(spark, fill, batches)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +18,7 @@ from hireforge.operators.dedup import replay_batches
 from hireforge.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, upsert
 from hireforge.plans.audit import SUCCESS, Step, audited
 from hireforge.sources.scratch import Scratch
-from hireforge.sources.tables import Table
+from hireforge.sources.tables import Progress, Table
 
 _MERGED_THROUGH = "merged_through"
 
@@ -42,14 +42,27 @@ class MergeCounts:
         return self.kept + self.affected
 
 
-@dataclass(frozen=True)
 class Survivors:
-    """One typed row per key, and what is known about the bronze rows they were chosen from."""
+    """Bronze rows, typed and reduced to one per key. Their numbers are counted while `rows` is written."""
 
-    rows: DataFrame
-    count: int
-    source_rows: int
-    newest_batch: datetime | None
+    def __init__(self, raw: DataFrame, schema: StructType, keys: Sequence[str]) -> None:
+        self._seen = Observation()
+        chosen = replay_batches(conform(raw, schema, keep=[BATCH]), keys, count_as="_rows")
+        measures = F.count("*").alias("count"), F.sum("_rows").alias("read"), F.max(BATCH).alias("newest")
+        self.rows = chosen.observe(self._seen, *measures).drop("_rows")
+
+    @property
+    def count(self) -> int:
+        return self._seen.get["count"]
+
+    @property
+    def source_rows(self) -> int:
+        return self._seen.get["read"] or 0
+
+    def mark(self, earlier: datetime | None = None) -> dict[str, str]:
+        """The progress of a table that takes these rows and had been merged through `earlier`."""
+        newest = max(filter(None, (self._seen.get["newest"], earlier)), default=None)
+        return {_MERGED_THROUGH: newest.isoformat()} if newest else {}
 
 
 def newest_batch(bronze: Table) -> DataFrame:
@@ -71,6 +84,7 @@ def merge(
     *,
     batches: Callable[[Table], DataFrame] = newest_batch,
     trail_table: str | None = None,
+    before_write: Callable[[DataFrame], None] | None = None,
     feeds: Iterable[Feed] = FEEDS,
 ) -> MergeCounts:
     """Upsert bronze rows into silver by the feed's keys, and log the run.
@@ -78,7 +92,7 @@ def merge(
     `batches` picks the rows, by default the newest batch. Several batches act as if merged one after
     another, oldest first, at the cost of one merge. Columns and types come from the silver table itself.
     A stop leaves silver wholly old or wholly new. `trail_table`, if given, is replaced by the merged
-    rows together with the action taken on each.
+    rows together with the action taken on each. `before_write` is shown the typed rows about to be merged.
     """
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
         keys = find_feed(feed_name, feeds).keys
@@ -91,19 +105,27 @@ def merge(
         target = silver.read()
 
         run.step = Step.TRANSFORM
-        survivors = typed_survivors(raw, target.schema, keys, scratch)
-        run.source_count = survivors.source_rows
+        survivors = Survivors(raw, target.schema, keys)
+        offered = survivors.rows.select(target.columns)
 
         run.step = Step.MERGE
-        if survivors.count:
-            through = max(filter(None, (survivors.newest_batch, merged_through(silver))))
-            merged = upsert(target, survivors.rows, keys, source_is_unique=True)
-            actions = store_merged(silver, _via_trail(merged, trail_table), {_MERGED_THROUGH: through.isoformat()})
+        if before_write is None and target.isEmpty():
+            merged, has_work = offered.withColumn(ACTION, F.lit(INSERTED)), True
+        else:
+            # Stored, the survivors are computed once and tell the upsert their real size.
+            offered = scratch.materialize(offered)
+            run.source_count = survivors.source_rows
+            if before_write:
+                before_write(offered)
+            merged, has_work = upsert(target, offered, keys, source_is_unique=True), survivors.count > 0
+
+        merged = _via_trail(merged, trail_table)
+        if has_work:
+            actions = store_merged(silver, merged, lambda: survivors.mark(merged_through(silver)))
         else:
-            _via_trail(target.withColumn(ACTION, F.lit(KEPT)), trail_table)
             actions = {UPDATED: 0, INSERTED: 0, KEPT: target.count()}
-        counts = MergeCounts(run.source_count, run.source_count - survivors.count, **actions)
-        run.target_count = counts.affected
+        counts = MergeCounts(survivors.source_rows, survivors.source_rows - survivors.count, **actions)
+        run.source_count, run.target_count = counts.source_rows, counts.affected
     return counts
 
 
@@ -161,11 +183,11 @@ def rebuild_silver(
         schema = silver.read().schema
 
         run.step = Step.TRANSFORM
-        read = Observation()
-        survivors = replay_batches(conform(raw, schema, keep=[BATCH]), keys, count_as="_rows")
-        rebuilt = survivors.observe(read, F.sum("_rows").alias("rows")).drop("_rows")
-        run.target_count = silver.replace(_via_trail(rebuilt, trail_table).select(schema.names))
-        run.source_count = read.get["rows"] or 0
+        survivors = Survivors(raw, schema, keys)
+
+        run.step = Step.MERGE
+        run.target_count = silver.replace(_via_trail(survivors.rows, trail_table).select(schema.names), survivors.mark)
+        run.source_count = survivors.source_rows
     return run.target_count
 
 
@@ -175,19 +197,7 @@ def merged_through(silver: Table) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
-def typed_survivors(raw: DataFrame, schema: StructType, keys: Sequence[str], scratch: Scratch) -> Survivors:
-    """Type and deduplicate bronze rows once. An upsert reads the result twice and picks its join by its size."""
-    seen = Observation()
-    rows = replay_batches(conform(raw, schema, keep=[BATCH]), keys, count_as="_rows").observe(
-        seen,
-        F.count("*").alias("count"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("source_rows"),
-        F.max(BATCH).alias("newest_batch"),
-    )
-    return Survivors(scratch.materialize(rows.select(schema.names)), **seen.get)
-
-
-def store_merged(silver: Table, merged: DataFrame, progress: Mapping[str, object] | None = None) -> dict[str, int]:
+def store_merged(silver: Table, merged: DataFrame, progress: Progress | None = None) -> dict[str, int]:
     """Replace silver by the result of an upsert, and return the number of rows per action."""
     seen = Observation()
     counters = (F.count_if(F.col(ACTION) == action).alias(action) for action in (UPDATED, INSERTED, KEPT))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.csv_lines import field_count, fields, holds_record
-from hireforge.operators.blocks import OrderedGroups, sum_before
 from hireforge.operators.conform import lost_by_cast
+from hireforge.operators.groups import Groups, sum_before
 from hireforge.operators.joins import lookup_join
 from hireforge.plans.audit import Step, audited
 from hireforge.sources.landing import origin_columns
@@ -163,7 +163,7 @@ def _with_originals(new_files: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
-    counted = OrderedGroups.of(lines, _FILE, order).running(earlier=sum_before(F.lit(1))).rows
+    counted = Groups.of(lines, _FILE).running(lines, order, earlier=sum_before(F.lit(1)))
     return counted.select(*_FILE, (F.col("earlier") + 1).alias("line_no"), "line")
 
 

@@ -14,6 +14,7 @@ from hireforge.operators.combine import stacked
 from hireforge.operators.conform import lost_by_cast, typed_batches
 from hireforge.operators.joins import lookup_join
 from hireforge.quality.parity import extremes, names_where
+from hireforge.sources.scratch import materialize
 
 FAULT_COUNTS = ("row_count", "bad_ids", "undated", "bad_departments", "bad_jobs", "clean_rows")
 
@@ -41,10 +42,16 @@ def key_collisions(bronze: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The keys with contradicting rows inside one batch, where keeping a single row discards information."""
-    typed = typed_batches(bronze, feed).dropna(subset=list(feed.keys))
-    versions = typed.groupBy(typed.columns).agg(F.count("*").alias("_copies"))
-    per_key = versions.groupBy(BATCH, *feed.keys).agg(
+    """The keys with contradicting rows inside one batch, where keeping a single row discards information.
+
+    A count over the key columns comes first, so that only the rows of repeated keys are compared.
+    """
+    typed, key_in_batch = typed_batches(bronze, feed), [BATCH, *feed.keys]
+    sizes = typed.groupBy(key_in_batch).agg(F.count("*").alias("_rows"))
+    repeated = materialize(sizes.where(F.col("_rows") > 1).select(key_in_batch))
+    suspects = lookup_join(typed, repeated, key_in_batch, "left_semi")
+    versions = suspects.groupBy(typed.columns).agg(F.count("*").alias("_copies"))
+    per_key = versions.groupBy(key_in_batch).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("versions"), *extremes(feed.values)
     )
     differing = names_where({name: F.col(f"min_{name}") != F.col(f"max_{name}") for name in feed.values})

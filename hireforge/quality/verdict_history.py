@@ -12,8 +12,8 @@ _COUNT = r"-?[0-9]++"
 _BRACED = r"\{{ *+(?:{item} *+(?:, *+{item} *+)*+)?\}}"
 _INNER = _BRACED.format(item=_NAME + _COUNT)
 _RESULTS = r"\A *+" + _BRACED.format(item=f"{_NAME}(?:{_COUNT}|{_INNER})") + r" *+\z"
-_OUTER_ITEM = rf"{_NAME}(?:{_COUNT}|\{{[^}}]*+\}})"
-_GROUP_NAME = r"\A'(\w++)' *+: *+\{"
+_ITEM_WITH_COUNTS = rf"{_NAME}(?:{_COUNT}|\{{ *+'[^}}]*+)"
+_LONG_COUNT = r": *+(-?[0-9]{19,}+)"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -22,27 +22,27 @@ def unpack_verdicts(verdicts: DataFrame) -> DataFrame:
 
     A verdict whose results are malformed or hold no count gives one row with null metric and value.
     """
-    time, conclusion = F.col("time_of_test"), F.col("conclusion")
-    counts = F.col("counts")
-    all_fit = F.forall(counts, lambda count: count["value"].isNotNull())
-    return verdicts.select(
+    time, conclusion, results = F.col("time_of_test"), F.col("conclusion"), F.col("results")
+    long_counts = F.regexp_extract_all(results, F.lit(_LONG_COUNT))
+    is_sound = results.rlike(_RESULTS) & F.forall(long_counts, lambda count: count.try_cast("bigint").isNotNull())
+    items = verdicts.select(
         "name_of_test",
         F.when(time.rlike(_TIME), time.try_cast("timestamp_ntz")).alias("tested_at"),
         F.when(conclusion.isin("True", "False"), conclusion == "True").alias("passed"),
-        _counts(F.col("results")).alias("counts"),
-    ).select("name_of_test", "tested_at", "passed", F.inline_outer(F.when(all_fit, counts)))
-
-
-def _counts(results: Column) -> Column:
-    def counts_of_item(item: Column) -> Column:
-        group = F.nullif(F.regexp_extract(item, _GROUP_NAME, 1), F.lit(""))
-        return F.transform(
-            F.regexp_extract_all(item, F.lit(_NAME + _COUNT), 0),
-            lambda count: F.struct(
-                F.concat_ws(".", group, F.split_part(count, F.lit("'"), F.lit(2))).alias("metric"),
-                F.substring_index(count, ":", -1).try_cast("bigint").alias("value"),
-            ),
-        )
-
-    items = F.regexp_extract_all(results, F.lit(_OUTER_ITEM), 0)
-    return F.when(results.rlike(_RESULTS), F.flatten(F.transform(items, counts_of_item)))
+        F.when(is_sound, F.regexp_extract_all(results, F.lit(_ITEM_WITH_COUNTS), 0)).alias("item"),
+    ).withColumn("item", F.explode_outer("item"))
+
+    item, count = F.col("item"), F.col("count")
+    counts = items.withColumn("count", F.explode_outer(F.split(F.substring_index(item, "{", -1), ",")))
+    group = F.when(item.contains("{"), F.concat(_first_name(item), F.lit("."))).otherwise("")
+    return counts.select(
+        "name_of_test",
+        "tested_at",
+        "passed",
+        F.concat(group, _first_name(count)).alias("metric"),
+        F.substring_index(count, ":", -1).try_cast("bigint").alias("value"),
+    )
+
+
+def _first_name(text: Column) -> Column:
+    return F.substring_index(F.substring_index(text, "'", 2), "'", -1)

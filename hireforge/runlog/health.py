@@ -2,39 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.operators.blocks import OrderedGroups, sum_after, sum_before
+from hireforge.operators.groups import Groups, sum_after, sum_before
 from hireforge.runlog.runs import TASK, duration, failed
 
 
 def monthly_health(run_log: DataFrame) -> DataFrame:
-    """Per task and month: runs, failures, and the rows moved and exact median time of the successful runs."""
-    group, succeeded = [TASK, "month"], ~failed()
-    tallies = ["runs", "failures", "rows_read", "rows_written"]
-    seconds = F.when(succeeded & (duration() >= 0), duration()).alias("seconds")
+    """Per task and month: runs, failures, and the rows moved and exact median time of the successful runs.
+
+    The median needs no list of a group's durations. A duration is in the middle if neither the shorter nor
+    the longer runs make up more than half.
+    """
+    dated, succeeded = run_log.withColumn("month", F.trunc(F.to_date("start_date"), "month")), ~failed()
+    months = Groups.of(dated, [TASK, "month"])
+    tallies = {
+        "runs": F.count("*"),
+        "failures": F.count_if(failed()),
+        "rows_read": F.sum(F.when(succeeded, F.col("source_count")).otherwise(0)),
+        "rows_written": F.sum(F.when(succeeded, F.col("target_count")).otherwise(0)),
+    }
     by_duration = (
-        run_log.distinct()
-        .groupBy(TASK, F.trunc(F.to_date("start_date"), "month").alias("month"), seconds)
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(failed()).alias("failures"),
-            F.sum(F.when(succeeded, F.col("source_count")).otherwise(0)).alias("rows_read"),
-            F.sum(F.when(succeeded, F.col("target_count")).otherwise(0)).alias("rows_written"),
-        )
+        months.clustered(dated)
+        .distinct()
+        .groupBy(*months.keys, F.when(succeeded & (duration() >= 0), duration()).alias("seconds"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
     )
-    middle = F.when(F.col("is_middle"), F.col("seconds"))
-    return (
-        _with_middle_durations(by_duration, group)
-        .groupBy(group)
-        .agg(
-            *(F.sum(name).alias(name) for name in tallies),
-            F.avg(middle).alias("median_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
+    timed = F.when(F.isnotnull("seconds"), F.col("runs")).otherwise(0)
+    ranked = months.running(by_duration, ["seconds"], shorter=sum_before(timed), longer=sum_after(timed))
+    middle = F.when(F.abs(F.col("shorter") - F.col("longer")) <= timed, F.col("seconds"))
+    return ranked.groupBy(*months.keys).agg(
+        *(F.sum(name).alias(name) for name in tallies),
+        F.avg(middle).alias("median_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
 
 
@@ -55,15 +56,3 @@ def errors_by_step(run_log: DataFrame) -> DataFrame:
             F.max("start_date").alias("last_seen"),
         )
     )
-
-
-def _with_middle_durations(by_duration: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Flag the one or two durations in the middle of each group, without gathering a group's durations.
-
-    A duration is in the middle if neither the shorter nor the longer runs make up more than half.
-    """
-    timed = F.when(F.isnotnull("seconds"), F.col("runs")).otherwise(0)
-    ranked = OrderedGroups.of(by_duration, group, ["seconds"]).running(
-        shorter=sum_before(timed), longer=sum_after(timed)
-    )
-    return ranked.rows.withColumn("is_middle", F.abs(F.col("shorter") - F.col("longer")) <= timed)

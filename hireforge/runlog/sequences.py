@@ -1,4 +1,4 @@
-"""Patterns in the order of a task's runs. One task may fill much of the log, so none uses a window per task."""
+"""Patterns in the order of a task's runs. A task that fills much of the log is worked on in blocks."""
 
 from __future__ import annotations
 
@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireforge.functions.times import seconds_between
-from hireforge.operators.blocks import OrderedGroups, least_after, sum_before
+from hireforge.operators.groups import Groups, least_after, sum_before
 from hireforge.runlog.runs import TASK, failed
 
-_RUN = [TASK, "start_date", "end_date"]
+_TIMES = ["start_date", "end_date"]
+_RUN = [TASK, *_TIMES]
 
 
 def failure_streaks(run_log: DataFrame) -> DataFrame:
     """Each task's unbroken series of failed runs, and when the next successful run ended."""
-    runs = run_log.distinct().groupBy(*_RUN, (~failed()).alias("succeeded")).count()
-    succeeded = F.col("succeeded")
-    ordered = OrderedGroups.of(runs, [TASK], ["start_date", "end_date", "succeeded"])
+    tasks, succeeded = Groups.of(run_log, [TASK]), F.col("succeeded")
+    runs = tasks.clustered(run_log).distinct().groupBy(*_RUN, (~failed()).alias("succeeded")).count()
 
     # A streak and the success that ends it have the same number of successes before them.
     streaks = (
-        ordered.running(successes_before=sum_before(succeeded.cast("int")))
-        .rows.groupBy(TASK, "successes_before")
+        tasks.running(runs, [*_TIMES, "succeeded"], successes_before=sum_before(succeeded.cast("int")))
+        .groupBy(TASK, "successes_before")
         .agg(
             F.sum(F.when(~succeeded, F.col("count"))).alias("failures"),
             F.min(F.when(~succeeded, F.col("start_date"))).alias("began_at"),
@@ -29,8 +29,7 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("failures"))
     )
-    numbered = OrderedGroups.of(streaks, [TASK], ["successes_before"]).running(earlier=sum_before(F.lit(1)))
-    return numbered.rows.select(
+    return tasks.running(streaks, ["successes_before"], earlier=sum_before(F.lit(1))).select(
         TASK,
         (F.col("earlier") + 1).cast("int").alias("streak_no"),
         "failures",
@@ -46,20 +45,22 @@ def overlapping_runs(run_log: DataFrame) -> DataFrame:
     No pairs are formed. A run overlaps those that started before it ended, less those that had ended
     when it started, and both are running counts over the starts and ends in time order.
     """
-    runs = run_log.where(F.col("end_date") > F.col("start_date")).select(_RUN).distinct()
+    spans = run_log.where(F.col("end_date") > F.col("start_date")).select(_RUN)
+    tasks, is_start = Groups.of(spans, [TASK]), F.col("is_start")
     ends = F.create_map(F.lit(True), F.col("start_date"), F.lit(False), F.col("end_date"))
-    events = runs.select(*_RUN, F.explode(ends).alias("is_start", "at"))
-    is_start = F.col("is_start")
+    events = tasks.clustered(spans).distinct().select(*_RUN, F.explode(ends).alias("is_start", "at"))
 
     # At one instant ends sort before starts, so runs that only touch do not overlap.
-    swept = OrderedGroups.of(events, [TASK], ["at", "is_start", "start_date", "end_date"]).running(
+    swept = tasks.running(
+        events,
+        ["at", "is_start", *_TIMES],
         started=sum_before(is_start.cast("int")),
         ended=sum_before((~is_start).cast("int")),
         next_start=least_after(F.when(is_start, F.col("at"))),
     )
     first_company = F.when(F.col("started") > F.col("ended"), F.col("at")).otherwise(F.col("next_start"))
     return (
-        swept.rows.groupBy(_RUN)
+        swept.groupBy(_RUN)
         .agg(
             (F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("started"))) - 1).alias("overlapping_runs"),
             F.min(F.when(is_start, first_company)).alias("first_overlap_at"),
@@ -72,14 +73,17 @@ def volume_anomalies(run_log: DataFrame, history: int = 8, factor: int = 3) -> D
     """The successful runs that read over `factor` times more or less than the median of the `history` before."""
     if history < 1:
         raise ValueError(f"history must be at least 1, got {history}")
-    runs = run_log.where(~failed()).select(*_RUN, "source_count").distinct()
-    ordered = OrderedGroups.of(runs, [TASK], ["start_date", "end_date", "source_count"])
-    recent = ordered.values_before("recent", F.col("source_count"), history).rows.where(F.size("recent") == history)
+    successes = run_log.where(~failed()).select(*_RUN, "source_count")
+    tasks = Groups.of(successes, [TASK])
+    runs = tasks.clustered(successes).distinct()
+    recent = tasks.values_before(runs, [*_TIMES, "source_count"], "source_count", history, "recent")
 
-    # Decimals keep the comparison exact for counts of any size.
-    by_size = F.sort_array("recent").cast("array<decimal(19,0)>")
-    judged = recent.withColumn("usual", (F.get(by_size, (history - 1) // 2) + F.get(by_size, history // 2)) / 2)
-    read, usual = F.col("source_count").cast("decimal(19,0)"), F.col("usual")
-    direction = F.when(read > usual * factor, "high").when(read * factor < usual, "low")
-    flagged = judged.select(*_RUN, "source_count", usual.cast("double").alias("usual_count"), direction.alias("direction"))
-    return flagged.dropna(subset="direction")
+    # Decimals, and both sides doubled, keep the comparison exact for counts of any size.
+    by_size, exact = F.sort_array("recent"), "decimal(19,0)"
+    twice_usual = F.get(by_size, (history - 1) // 2).cast(exact) + F.get(by_size, history // 2)
+    twice_read = F.col("source_count").cast(exact) * 2
+    direction = F.when(twice_read > twice_usual * factor, "high").when(twice_read * factor < twice_usual, "low")
+    judged = recent.where(F.get("recent", history - 1).isNotNull()).select(
+        *_RUN, "source_count", (twice_usual.cast("double") / 2).alias("usual_count"), direction.alias("direction")
+    )
+    return judged.dropna(subset="direction")

@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+"""Writer options for a folder that nobody looks at before the write has returned."""
+
 
 class StoragePath:
     """A file or folder on shared storage, in the manner of `pathlib.Path`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._text = self._fs.makeQualified(self._path).toString()
+    def __init__(self, file_system: JavaObject, path_class: type, text: str) -> None:
+        self._fs = file_system
+        self._path_class = path_class
+        self._text = text
+
+    @staticmethod
+    def of(spark: SparkSession, path: str) -> StoragePath:
+        """The path on the file system that its scheme names, or else on the session's default one."""
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = path_class(str(path))
+        file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        return StoragePath(file_system, path_class, file_system.makeQualified(given).toString())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        return StoragePath(self._fs, self._path_class, f"{self._text}/{name}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._path_class(self._text)
 
     @property
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    def holds(self, other: StoragePath) -> bool:
+        """Whether `other` is this folder or lies below it."""
+        return f"{other}/".startswith(f"{self}/")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -49,7 +68,7 @@ class StoragePath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that readers see either complete or not at all."""
-        draft = StoragePath(self._spark, f"{self._text}.{uuid4().hex}.draft")
+        draft = StoragePath(self._fs, self._path_class, f"{self._text}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -85,7 +104,7 @@ class OwnFolder(StoragePath):
     """A new folder with a name that nothing else has. It is the only kind of path that can be removed."""
 
     def __init__(self, parent: StoragePath, prefix: str) -> None:
-        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid4().hex}")
+        super().__init__(parent._fs, parent._path_class, f"{parent}/{prefix}-{uuid4().hex}")
         self.make_folder()
 
     def remove(self) -> None:

@@ -34,7 +34,7 @@ class Delivery:
 
 def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """All deliveries in the landing area, oldest first. Only folder names are read."""
-    area = StoragePath(spark, landing)
+    area = StoragePath.of(spark, landing)
     if not area.exists():
         raise FileNotFoundError(f"The landing area {landing} does not exist")
     return sorted(
@@ -59,7 +59,7 @@ def stream_records(spark: SparkSession, feed_folder: str, feed: Feed, **options:
 def origin_columns() -> list[Column]:
     """`file_name` and `landed_at` of the rows of a file scan over the landing area."""
     below_feed = F.substring_index("_metadata.file_path", "/landed_at=", -1)
-    entry = _percent_decoded(F.split_part(below_feed, F.lit("/"), F.lit(2)))
+    entry = _percent_decoded(F.substring_index(F.substring_index(below_feed, "/", 2), "/", -1))
     name_of_parts = _percent_decoded(F.substr(entry, F.lit(len("file_name=") + 1)))
     return [
         F.when(entry.startswith("file_name="), name_of_parts).otherwise(entry).alias("file_name"),

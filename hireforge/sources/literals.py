@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from hireforge.functions.times import literal
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
-    """Return one or more `rows` as constants in one partition. Unlike `createDataFrame`, it needs no Python worker."""
-    records = [
-        F.struct(*(literal(value).cast(f.dataType).alias(f.name) for value, f in zip(row, schema, strict=True)))
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    """Return `rows` as one constant in one partition. Unlike `createDataFrame`, it needs no Python worker."""
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireforge.sources.files import OwnFolder, StoragePath
+from hireforge.sources.files import NO_SUCCESS_MARKER, OwnFolder, StoragePath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._numbers = count()
-        self.folder = OwnFolder(StoragePath(spark, shared_folder(spark)), "hireforge")
+        self.folder = OwnFolder(StoragePath.of(spark, shared_folder(spark)), "hireforge")
         self.folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
@@ -44,7 +44,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back. This cuts their lineage and tells the planner their real size."""
         path = f"{self.folder}/step-{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

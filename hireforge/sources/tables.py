@@ -3,13 +3,15 @@
 Plain Parquet has no MERGE, and its INSERT OVERWRITE empties a table before it writes. So an
 unpartitioned table is replaced by writing a new version folder and pointing the catalog at it, and
 appended rows are written aside and moved in once they are complete. Readers use `spark.table`.
+
+A table that was created by other means works too. What is written aside goes to a hidden folder in it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cached_property
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireforge.sources.files import OwnFolder, StoragePath
+from hireforge.sources.files import NO_SUCCESS_MARKER, OwnFolder, StoragePath
 
 _ROOT_PROPERTY = "hireforge.root"
+_HIDDEN_ROOT = "_hireforge"
 _FIRST_VERSION = "v00000000"
 _VERSION_NAME = re.compile(r"v([0-9]{8})(-[0-9a-f]{32})?")
 _PROGRESS_FILE = "_progress.json"
@@ -29,6 +32,9 @@ _APPENDS_FOLDER = "_appends"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
+Progress = Mapping[str, object] | Callable[[], Mapping[str, object]]
+"""Marks to store with a table's rows. A function is called after the write, so it can use what that observed."""
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job replaced the table after this one had read it."""
@@ -65,13 +71,13 @@ class Table:
         `first_rows` names existing Parquet data that an unpartitioned table shows until it is first
         replaced. That data is neither copied nor ever written to.
         """
-        root = StoragePath(self.spark, folder)
-        location = root if spec.partition_column else current_version(root)
         if self.spark.catalog.tableExists(self.name):
             self._finish_interrupted_replace()
             return
+        root = StoragePath.of(self.spark, folder)
+        location = root if spec.partition_column else current_version(root)
         if first_rows and location.name == _FIRST_VERSION:
-            location = StoragePath(self.spark, first_rows)
+            location = StoragePath.of(self.spark, first_rows)
         else:
             location.make_folder()
         partitioning = f"PARTITIONED BY (`{spec.partition_column}`)" if spec.partition_column else ""
@@ -101,15 +107,15 @@ class Table:
     @property
     def version(self) -> str:
         """The name of an unpartitioned table's present version. Each `replace` changes it."""
-        return self._location.name if self._owns_location else _FIRST_VERSION
+        return self._location.name if self._root.holds(self._location) else _FIRST_VERSION
 
     @property
     def progress(self) -> dict:
         """The marks that jobs have stored together with the present rows."""
         file = self._location / _PROGRESS_FILE
-        return json.loads(file.read_text()) if self._owns_location and file.exists() else {}
+        return json.loads(file.read_text()) if self._root.holds(file) and file.exists() else {}
 
-    def replace(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> int:
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows`, which may be computed from the table itself, its whole content.
 
         A stop leaves the table wholly old or wholly new. `progress` takes effect in the same step as
@@ -118,16 +124,18 @@ class Table:
         if self.partition_column:
             raise ValueError(f"{self.name} is partitioned; use replace_partitions")
         rows = self._aligned(rows)
-        marks = {**self.progress, **(progress or {})}
         number = int(_VERSION_NAME.fullmatch(self.version)[1]) + 1
         version = OwnFolder(self._root, f"v{number:08d}")
         try:
             written = self._write(rows, version)
+            marks = {**self.progress, **(progress() if callable(progress) else progress or {})}
             if current_version(self._root).name != self.version:
                 raise ConcurrentWriteError(f"{self.name} was replaced by another job; run setup and try again")
         except Exception:
             version.remove()
             raise
+        if _ROOT_PROPERTY not in self._properties:
+            self._sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)", root=str(self._root))
         (version / _PROGRESS_FILE).write_text(json.dumps(marks))
         self._point_at(version)
         self._own_versions.append(version)
@@ -139,7 +147,7 @@ class Table:
     def truncate(self) -> None:
         """Empty an unpartitioned table."""
         rows = self.read()
-        if rows.inputFiles() and not rows.isEmpty():
+        if not rows.isEmpty():
             self.replace(rows.limit(0))
 
     def superseded_versions(self) -> list[str]:
@@ -210,7 +218,7 @@ class Table:
         return self.spark.sql(statement, args=values or None)
 
     def _describe(self) -> dict:
-        return json.loads(self._sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        return json.loads(self._sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
 
     @cached_property
     def _details(self) -> dict:
@@ -220,23 +228,27 @@ class Table:
     def _columns(self) -> list[str]:
         return [column["name"] for column in self._details["columns"]]
 
+    @property
+    def _properties(self) -> dict[str, str]:
+        return self._details.get("table_properties", {})
+
     @property
     def _location(self) -> StoragePath:
-        return StoragePath(self.spark, self._details["location"])
+        return StoragePath.of(self.spark, self._details["location"])
 
     @cached_property
     def _root(self) -> StoragePath:
-        root = self._details.get("table_properties", {}).get(_ROOT_PROPERTY)
-        if root is None:
-            raise ValueError(f"{self.name} was not registered by this library, so it is only read")
-        return StoragePath(self.spark, root)
-
-    @property
-    def _owns_location(self) -> bool:
-        return f"{self._location}/".startswith(f"{self._root}/")
+        """The folder for versions and staged rows. Every write asks for it, so it also refuses other layouts."""
+        details = self._details
+        is_parquet = details.get("provider", "").lower() == "parquet"
+        if not is_parquet or details.get("bucket_columns") or len(details.get("partition_columns", ())) > 1:
+            raise ValueError(f"{self.name} is not an unbucketed Parquet table with at most one partition column")
+        root = self._properties.get(_ROOT_PROPERTY)
+        return StoragePath.of(self.spark, root) if root else self._location / _HIDDEN_ROOT
 
     def _require_own_location(self) -> None:
-        if not self._owns_location:
+        root, location = self._root, self._location
+        if not (root.holds(location) or str(root) == f"{location}/{_HIDDEN_ROOT}"):
             raise ValueError(f"{self.name} shows files outside its own folder, which are never written to")
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
@@ -248,8 +260,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: OwnFolder) -> int:
         """Fill a new folder. The count rides on the write, so the rows are computed only once."""
         seen = Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("append")
-        writer.parquet(str(folder), partitionBy=self.partition_column)
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**NO_SUCCESS_MARKER)
+        writer.mode("append").parquet(str(folder), partitionBy=self.partition_column)
         return seen.get["rows"]
 
     def _stage(self, rows: DataFrame) -> tuple[OwnFolder, int]:
@@ -277,7 +289,7 @@ class Table:
 
     def _finish_interrupted_replace(self) -> None:
         """Point the catalog at a version whose writer was stopped just before it could do so."""
-        if self.partition_column or _ROOT_PROPERTY not in self._details.get("table_properties", {}):
+        if self.partition_column or _ROOT_PROPERTY not in self._properties:
             return
         version = current_version(self._root)
         if version.name not in (_FIRST_VERSION, self._location.name):

@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireforge.feeds import BATCH, HIRES
 from hireforge.marts.quarters import REPORT_YEAR, add_counts, hires_by_quarter
+from hireforge.operators.combine import stacked
 from hireforge.operators.conform import typed_batches
-from hireforge.operators.dedup import record_identity, replay_batches
-from hireforge.operators.joins import lookup_join
-from hireforge.sources.scratch import Scratch
+from hireforge.operators.dedup import keyless_batch
+from hireforge.operators.skew import fits_broadcast
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.streaming.increments import Increment, StreamSource, start
-from hireforge.warehouse import TIME
+from hireforge.warehouse import TEXT, TIME, columns
 
-COUNTED_VERSIONS = TableSpec("counted_hire_versions", HIRES.silver_schema.add(BATCH, TIME))
+_VERSION = columns(process_date=TIME, **HIRES.columns)
+COUNTED_VERSIONS = TableSpec("counted_hire_versions", columns(new=_VERSION, old=_VERSION, increment=TEXT), "increment")
 
 
 def maintain_quarter_mart(
@@ -30,33 +31,39 @@ def maintain_quarter_mart(
 ) -> StreamingQuery:
     """Count the hires of the bronze stream into a mart that starts empty. A correction takes its old count back.
 
-    `versions_table` lists each version that was the best of its id when it came. It is only appended to,
-    so an increment writes no more than it brings.
+    `versions_table` lists each version that was the best of its id when it came, beside the one it
+    displaced. It is only appended to, so an increment writes no more rows than it brings.
     """
     gold, versions = Table(spark, gold_table), Table(spark, versions_table)
 
     def count(increment: Increment) -> None:
-        with Scratch(spark) as scratch:
-            offered = scratch.materialize(replay_batches(typed_batches(increment.rows, HIRES), HIRES.keys))
-            advances = scratch.materialize(_advances(offered, versions.read()))
-            by_sign = F.create_map(F.lit(1), F.col("new"), F.lit(-1), F.col("old"))
-            signed = advances.select(F.explode(by_sign).alias("sign", "hire")).select("sign", "hire.*")
-            delta = hires_by_quarter(signed, departments, jobs, year, F.col("sign"))
-            # The mart goes first: once the versions are stored, this difference can no longer be computed.
-            increment.replace_once(gold, lambda mart: add_counts(mart, delta))
-            versions.append_once(advances.select("new.*"), increment.token)
+        advances = _advances(typed_batches(increment.rows, HIRES), versions.read().select("new.*"))
+        versions.append_once(advances.withColumn("increment", F.lit(increment.token)), increment.token)
+
+        stored = versions.read().where(F.col("increment") == increment.token)
+        signed = stacked(
+            stored.select(f"{side}.*", F.lit(sign).alias("sign")) for side, sign in (("new", 1), ("old", -1))
+        )
+        delta = hires_by_quarter(signed, departments, jobs, year, F.col("sign"))
+        increment.replace_once(gold, lambda mart: add_counts(mart, delta))
 
     return start(source.table_rows(spark, HIRES.bronze_schema), source, count)
 
 
 def _advances(offered: DataFrame, counted: DataFrame) -> DataFrame:
     """The `new` versions that outrank all counted before, each with the `old` one that it displaces, if any."""
-    record, version = record_identity(HIRES.keys).alias("record"), F.struct(BATCH, *HIRES.columns)
-    new = offered.select(record, version.alias("new"))
-    old = lookup_join(counted.select(record, version.alias("old")), new.select("record"), ["record"], "left_semi")
+    # A small increment spares the other ids' versions the shuffle. Hashing lets null ids find each other.
+    id_hash = F.xxhash64(*HIRES.keys).alias("_id_hash")
+    if fits_broadcast(offered.select(id_hash)):
+        counted = counted.select("*", id_hash).join(F.broadcast(offered.select(id_hash)), "_id_hash", "left_semi")
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*HIRES.keys, keyless_batch(HIRES.keys).alias(BATCH), F.struct(_VERSION.names).alias(side))
+
     best = (
-        new.unionByName(old, allowMissingColumns=True)
-        .groupBy("record")
+        as_side(offered, "new")
+        .unionByName(as_side(counted, "old"), allowMissingColumns=True)
+        .groupBy(*HIRES.keys, BATCH)
         .agg(F.max("new").alias("new"), F.max("old").alias("old"))
     )
-    return best.where(F.isnull("old") | (F.col("new") > F.col("old"))).drop("record")
+    return best.where(F.isnull("old") | (F.col("new") > F.col("old"))).select("new", "old")

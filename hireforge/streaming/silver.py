@@ -9,7 +9,7 @@ from hireforge.feeds import BATCH, Feed
 from hireforge.operators.dedup import record_identity
 from hireforge.operators.upsert import INSERTED, UPDATED, upsert
 from hireforge.plans.audit import Step, audited
-from hireforge.plans.merge import store_merged, typed_survivors
+from hireforge.plans.merge import Survivors, store_merged
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table
 from hireforge.streaming.increments import Increment, StreamSource, start
@@ -32,11 +32,12 @@ def merge_increments(
             target = silver.read()
 
             run.step = Step.TRANSFORM
-            survivors = typed_survivors(increment.rows, target.schema, feed.keys, scratch)
+            survivors = Survivors(increment.rows, target.schema, feed.keys)
+            typed = scratch.materialize(survivors.rows)
             run.source_count = survivors.source_rows
 
             run.step = Step.MERGE
-            stored, offered = (rows.withColumn("_record", record_identity(feed.keys)) for rows in (target, survivors.rows))
+            stored, offered = (rows.withColumn("_record", record_identity(feed.keys)) for rows in (target, typed))
             rank = [BATCH, *(name for name in target.columns if name != BATCH)]
             merged = upsert(stored, offered, ["_record"], sequence_by=rank, source_is_unique=True)
             actions = store_merged(silver, merged.drop("_record"))
