@@ -1,0 +1,320 @@
+"""The command line: one command for each job, on a warehouse that is named by its root folder."""
+
+from __future__ import annotations
+
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from hireforge.feeds import FEEDS, HIRES, LOOKUPS, Feed, feeds_from_json, find_feed
+from hireforge.folder import TableFolder
+from hireforge.functions.times import on_warehouse_clock
+from hireforge.history import versions
+from hireforge.marts.quarters import REPORT_YEAR
+from hireforge.plans import full_run, gold, merge, screening, setup, upkeep
+from hireforge.plans.checks import CheckFailedError, Verdict
+from hireforge.plans.gated_merge import ALLOWED_DAMAGE, gated_merge
+from hireforge.plans.ingest import ingest
+from hireforge.quality import estimates
+from hireforge.reports import REPORTS
+from hireforge.session import build_session
+from hireforge.sources.files import StoragePath
+from hireforge.sources.tables import TableSpec, superseded_versions
+from hireforge.streaming import bronze as bronze_streams
+from hireforge.streaming import monitors
+from hireforge.streaming.gold import COUNTED_VERSIONS, LIVE_HIRES_BY_QUARTER, maintain_quarter_mart
+from hireforge.streaming.increments import StreamSource
+from hireforge.streaming.silver import merge_increments
+from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse, bronze_of
+
+_SHOWN_ROWS = 100
+
+
+@dataclass(frozen=True)
+class Commands:
+    """Each public method is one command. Its docstring is the command's help."""
+
+    spark: SparkSession
+    warehouse: Warehouse
+    args: Namespace
+
+    def setup(self) -> None:
+        """Create the absent tables and empty the verdicts."""
+        setup.set_up(self.spark, self.warehouse)
+
+    def run(self) -> None:
+        """Take every waiting delivery from the landing area to gold, exactly once."""
+        _show_verdicts(full_run.run_all_stages(self.spark, self.warehouse, self.args.landing, self.args.year))
+
+    def ingest(self) -> None:
+        """Append CSV files to a feed's bronze table as one batch."""
+        args, feeds = self.args, self.warehouse.feeds
+        rows = ingest(self.spark, args.path, args.feed, self._bronze, *self._audit, batch_time=args.batch, feeds=feeds)
+        print(f"Appended {rows} rows")
+
+    def ingest_sound(self) -> None:
+        """Ingest the sound lines in a feed's landing folder and quarantine the broken ones."""
+        lines, quarantine = screening.read_lines(self.spark, self.args.path), self._own(screening.REJECTED_LINES)
+        rows = screening.ingest_sound_lines(lines, self._feed, self._bronze, quarantine, *self._audit)
+        print(f"Appended {rows} rows")
+
+    def ingest_new(self) -> None:
+        """Ingest the files in a feed's landing folder whose content has not been seen before."""
+        lines, seen = screening.read_lines(self.spark, self.args.path), self._own(screening.SEEN_FILES)
+        rows = screening.ingest_new_files(lines, self._feed, self._bronze, seen, *self._audit)
+        print(f"Appended {rows} rows")
+
+    def merge(self) -> None:
+        """Upsert a feed's newest bronze batch into silver."""
+        job = merge.merge_since_last_success if self.args.catch_up else merge.merge
+        print(job(self.spark, self._bronze, self._silver, self.args.feed, *self._audit, feeds=self.warehouse.feeds))
+
+    def gated_merge(self) -> None:
+        """Merge the batches that casting damages little, and hold the others back."""
+        task_name, log_table = self._audit
+        report = gated_merge(
+            self.spark,
+            self._feed,
+            bronze_table=self._bronze,
+            silver_table=self._silver,
+            quarantine_table=self._table(upkeep.quarantine_of(self._feed)),
+            verdict_table=self.warehouse.name(VERDICTS),
+            task_name=task_name,
+            log_table=log_table,
+            allowed_share=self.args.allowed_share,
+        )
+        _show(report)
+
+    def rebuild(self) -> None:
+        """Replace a feed's silver table by what all its bronze batches give."""
+        tables, feeds = (self._bronze, self._silver), self.warehouse.feeds
+        print(f"Wrote {merge.rebuild_silver(self.spark, *tables, self.args.feed, *self._audit, feeds=feeds)} rows")
+
+    def withdraw(self) -> None:
+        """Move a faulty batch to the quarantine and undo it in silver."""
+        tables = self._bronze, self._silver, self._table(upkeep.quarantine_of(self._feed))
+        print(f"Withdrew {upkeep.withdraw_batch(self.spark, self._feed, self.args.batch, *tables)} rows")
+
+    def purge(self) -> None:
+        """Remove old bronze rows that a later batch has superseded."""
+        _show(upkeep.purge_superseded(self.spark, self._feed, self._bronze, timedelta(days=self.args.days)))
+
+    def history(self) -> None:
+        """Store which version of each record was valid when."""
+        table = self._table(versions.history_of(self._feed))
+        print(f"Wrote {versions.store_version_history(self.spark, self._feed, self._bronze, table)} rows")
+
+    def gold(self) -> None:
+        """Replace both marts."""
+        print(f"Wrote {full_run.load_warehouse_gold(self.spark, self.warehouse, self.args.year)} rows")
+
+    def refresh(self) -> None:
+        """Merge the newest batch of hires and correct the quarter mart by the difference."""
+        tables = self.warehouse.bronze(HIRES.name), self._star, self.warehouse.name(HIRES_BY_QUARTER)
+        audit = f"merge_{HIRES.name}", self.warehouse.name(RUN_LOG)
+        _show(gold.merge_and_refresh_quarter_mart(self.spark, *tables, *audit, year=self.args.year))
+
+    def backfill(self) -> None:
+        """Reload some or all years of the quarter mart that is partitioned by year."""
+        table = self._table(gold.HIRES_BY_YEAR)
+        print(f"Wrote {gold.load_quarter_mart_years(self.spark, self._star, table, self.args.years or None)} rows")
+
+    def export(self) -> None:
+        """Replace the drill-down export of all hires."""
+        print(f"Wrote {gold.export_hire_details(self.spark, self._star, self._table(gold.HIRE_DETAILS))} rows")
+
+    def check(self) -> None:
+        """Compare bronze with silver and record the verdicts."""
+        _show_verdicts(full_run.check_warehouse(self.spark, self.warehouse, self.args.strict))
+
+    def key_growth(self) -> None:
+        """Sketch the ids of new hire batches, and estimate the employees up to each batch."""
+        table = self._table(estimates.BATCH_SKETCHES)
+        estimates.update_batch_sketches(self.spark, self.warehouse.bronze(HIRES.name), table)
+        _show(estimates.key_growth(self.spark.table(table)))
+
+    def stream_ingest(self) -> StreamingQuery:
+        """Ingest the files in a feed's landing folder as they land."""
+        table, source = self._table(bronze_streams.streamed_bronze_of(self._feed)), self._following(self.args.path)
+        return bronze_streams.ingest_landing_files(self.spark, source, self._feed, table, *self._audit)
+
+    def stream_merge(self) -> StreamingQuery:
+        """Keep a feed's silver table current from bronze."""
+        source = self._following_table(bronze_of(self._feed))
+        return merge_increments(self.spark, source, self._feed, self._silver, *self._audit)
+
+    def stream_distinct(self) -> StreamingQuery:
+        """Pass each distinct bronze record of a feed on once."""
+        source = self._following_table(bronze_of(self._feed))
+        table = self._table(bronze_streams.distinct_records_of(self._feed))
+        return bronze_streams.pass_new_records(self.spark, source, self._feed, table)
+
+    def stream_mart(self) -> StreamingQuery:
+        """Keep a live quarter mart from the bronze hires."""
+        source, tables = self._following_table(bronze_of(HIRES)), (LIVE_HIRES_BY_QUARTER, COUNTED_VERSIONS)
+        return maintain_quarter_mart(self.spark, source, *self._lookups, *map(self._table, tables), self.args.year)
+
+    def stream_faults(self) -> StreamingQuery:
+        """Keep daily counts of unusable bronze hires."""
+        source, table = self._following_table(bronze_of(HIRES)), self._table(monitors.DAILY_FAULTS)
+        return monitors.count_daily_faults(self.spark, source, *self._lookups, table)
+
+    def stream_alerts(self) -> StreamingQuery:
+        """Keep one alert per burst of failures in the run log."""
+        tables = map(self._table, (monitors.FAILURE_BURSTS, monitors.FAILURE_ALERTS))
+        return monitors.alert_on_failure_bursts(self.spark, self._following_table(RUN_LOG), *tables)
+
+    def report(self) -> None:
+        """Run a report, or rehearse a job, without changing the tables."""
+        result = REPORTS[self.args.name](self.spark, self.warehouse.root)
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            _show(result)
+
+    def superseded(self) -> None:
+        """List the old table versions that nothing needs any more."""
+        root = StoragePath.of(self.spark, self.warehouse.root)
+        for table in root.names():
+            for version in superseded_versions(root / table):
+                print(version)
+
+    @property
+    def _feed(self) -> Feed:
+        return find_feed(self.args.feed, self.warehouse.feeds)
+
+    @property
+    def _bronze(self) -> str:
+        return self.args.bronze_table or self.warehouse.bronze(self.args.feed)
+
+    @property
+    def _silver(self) -> str:
+        return self.args.silver_table or self.warehouse.silver(self.args.feed)
+
+    @property
+    def _audit(self) -> tuple[str, str]:
+        """The task name and the log table."""
+        task_name = self.args.task_name or f"{self.args.command.__name__}_{self.args.feed}"
+        return task_name, self.args.log_table or self.warehouse.name(RUN_LOG)
+
+    @property
+    def _star(self) -> gold.SilverTables:
+        return gold.SilverTables.of(self.warehouse)
+
+    @property
+    def _lookups(self) -> list[DataFrame]:
+        return [self.spark.table(self.warehouse.silver(feed.name)) for feed in LOOKUPS]
+
+    def _table(self, spec: TableSpec) -> str:
+        return self.warehouse.create(self.spark, spec)
+
+    def _own(self, spec: TableSpec) -> str:
+        """The feed's own table of that kind."""
+        return self._table(TableSpec(f"{spec.name}_{self._feed.name}", spec.schema))
+
+    def _following(self, folder: str) -> StreamSource:
+        return StreamSource(folder, self.args.checkpoint, self.args.every, self.args.max_files)
+
+    def _following_table(self, spec: TableSpec) -> StreamSource:
+        return self._following(self.args.source or TableFolder(self.spark, self.warehouse.root).path(spec))
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hireforge", description="A bronze, silver and gold warehouse for hiring feeds.")
+    parser.add_argument("--root", required=True, help="the folder on shared storage that holds the tables")
+    parser.add_argument("--database", default="hiring", help="their database in the catalog (default: %(default)s)")
+    parser.add_argument("--feeds", type=Path, help="a JSON file that declares further feeds")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def option(*names: str, **details: object) -> ArgumentParser:
+        holder = ArgumentParser(add_help=False)
+        holder.add_argument(*names, **details)
+        return holder
+
+    def add(command: Callable, *options: ArgumentParser, writes: bool = True) -> None:
+        name, text = command.__name__.replace("_", "-"), command.__doc__
+        added = commands.add_parser(name, help=text, description=text, parents=options)
+        added.set_defaults(command=command, writes=writes)
+
+    def moment(text: str) -> datetime:
+        return on_warehouse_clock(datetime.fromisoformat(text))
+
+    feed = option("feed", type=str.lower)
+    feed_folder = option("path", help="the feed's folder in the landing area")
+    year = option("--year", type=int, default=REPORT_YEAR, help="the report year (default: %(default)s)")
+    bronze = option("--bronze-table", help="instead of the feed's own bronze table")
+    silver = option("--silver-table", help="instead of the feed's own silver table")
+    audit = (
+        option("--task-name", help="the run's name in the log (default: <command>_<feed>)"),
+        option("--log-table", help="instead of the warehouse's run log"),
+    )
+    stream = (
+        option("--checkpoint", required=True, help="the folder on shared storage where the stream keeps its place"),
+        option("--every", help="keep running at this interval, such as '10 minutes', instead of ending when idle"),
+        option("--max-files", type=int, help="the most files in one increment"),
+    )
+    table_stream = (*stream, option("--source", help="the folder to follow instead of the warehouse's own table"))
+
+    add(Commands.setup)
+    add(Commands.run, option("landing", help="the landing area"), year)
+    files, stamp = option("path", help="a file, folder or glob"), option("--batch", type=moment, help="default: now")
+    add(Commands.ingest, feed, files, stamp, bronze, *audit)
+    add(Commands.ingest_sound, feed, feed_folder, bronze, *audit)
+    add(Commands.ingest_new, feed, feed_folder, bronze, *audit)
+    catch_up = option("--catch-up", action="store_true", help="take all batches since the task's last success")
+    add(Commands.merge, feed, catch_up, bronze, silver, *audit)
+    share = option("--allowed-share", type=float, default=ALLOWED_DAMAGE, help="of damaged rows (default: %(default)s)")
+    add(Commands.gated_merge, feed, share, bronze, silver, *audit)
+    add(Commands.rebuild, feed, bronze, silver, *audit)
+    add(Commands.withdraw, feed, option("batch", type=moment, help="its process_date"), bronze, silver)
+    add(Commands.purge, feed, option("--days", type=int, default=upkeep.RETENTION.days, help="to keep whole"), bronze)
+    add(Commands.history, feed, bronze)
+    add(Commands.gold, year)
+    add(Commands.refresh, year)
+    add(Commands.backfill, option("years", type=int, nargs="*", help="default: all"))
+    add(Commands.export)
+    add(Commands.check, option("--strict", action="store_true", help="exit with status 1 if a check fails"))
+    add(Commands.key_growth)
+    add(Commands.stream_ingest, feed, feed_folder, *stream, *audit)
+    add(Commands.stream_merge, feed, *table_stream, silver, *audit)
+    add(Commands.stream_distinct, feed, *table_stream)
+    add(Commands.stream_mart, *table_stream, year)
+    add(Commands.stream_faults, *table_stream)
+    add(Commands.stream_alerts, *table_stream)
+    name = option("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    add(Commands.report, name, option("--output", help="a new folder for the whole result, as Parquet"), writes=False)
+    add(Commands.superseded, writes=False)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    further_feeds = feeds_from_json(args.feeds.read_text()) if args.feeds else ()
+    warehouse = Warehouse(args.database, str(StoragePath.of(spark, args.root)), (*FEEDS, *further_feeds))
+    if args.writes:
+        setup.create_tables(spark, warehouse)
+    try:
+        stream = args.command(Commands(spark, warehouse, args))
+    except CheckFailedError as failed:
+        print(f"Failed checks: {failed}", file=sys.stderr)
+        return 1
+    if stream is not None:
+        stream.awaitTermination()
+    return 0
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_SHOWN_ROWS, truncate=60)
+
+
+def _show_verdicts(verdicts: Sequence[Verdict]) -> None:
+    for verdict in verdicts:
+        print("passed" if verdict.passed else "FAILED", verdict.name_of_test, verdict.results)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -83,3 +84,12 @@ def find_feed(name: str, feeds: Iterable[Feed] = FEEDS) -> Feed:
         if feed.name == name.lower():
             return feed
     raise UnknownFeedError(name)
+
+
+def feeds_from_json(text: str) -> tuple[Feed, ...]:
+    """Read declarations like [{"name": "offices", "columns": "id BIGINT, city STRING", "keys": ["id"]}]."""
+
+    def declared(name: str, columns: str, keys: list[str]) -> Feed:
+        return Feed(name, {column.name: column.dataType for column in StructType.fromDDL(columns)}, tuple(keys))
+
+    return tuple(declared(**declaration) for declaration in json.loads(text))

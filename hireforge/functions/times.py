@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 def clock() -> datetime:
     """The present moment on the warehouse clock."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return on_warehouse_clock(datetime.now(timezone.utc))
 
 
-def literal(value: object) -> Column:
-    """Like `lit`, but a datetime keeps its reading instead of being taken as this machine's local time."""
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(value)
+def on_warehouse_clock(moment: datetime) -> datetime:
+    """Convert a time that has a zone. One without is taken as it reads."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def literal(moment: datetime) -> Column:
+    """Like `lit`, but the time keeps its reading instead of being taken as this machine's local time."""
+    return F.expr(f"TIMESTAMP_NTZ '{on_warehouse_clock(moment).isoformat()}'")
 
 
 def seconds_between(start: str, end: str) -> Column:

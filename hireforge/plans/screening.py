@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.csv_lines import field_count, fields, holds_record
+from hireforge.functions.hashes import digest_words
 from hireforge.operators.conform import lost_by_cast
 from hireforge.operators.groups import Groups, sum_before
 from hireforge.operators.joins import lookup_join
@@ -137,11 +138,10 @@ def fingerprint_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
     digests = lines.withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
-    words = (F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31, 46))
     return digests.groupBy(_FILE).agg(
         F.count("*").alias("line_count"),
         F.count_if(holds_record(F.col("line"))).alias("record_count"),
-        F.concat_ws("-", *(F.hex(F.bit_xor(word)) for word in words)).alias("fingerprint"),
+        F.concat_ws("-", *(F.hex(F.bit_xor(word)) for word in digest_words("digest"))).alias("fingerprint"),
         ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless"),
     )
 

@@ -8,7 +8,7 @@ from hireforge.feeds import FEEDS, HIRES, LOOKUP_OF_COLUMN
 from hireforge.folder import Rehearsal, TableFolder
 from hireforge.operators.combine import per_feed
 from hireforge.operators.sketches import frequent_values
-from hireforge.quality import estimates, parity, reentries, values, verdict_history
+from hireforge.quality import deliveries, estimates, parity, reentries, values, verdict_history
 from hireforge.warehouse import BIGINT, DATE, VERDICTS, bronze_of, columns
 
 DOMINANT_SHARE = 0.002
@@ -70,6 +70,24 @@ def qc_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
     return values.batch_profile(TableFolder(spark, folder).bronze(HIRES), list(HIRES.columns))
 
 
+def qc_repeated_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches of hires that repeat an earlier batch row for row."""
+    return deliveries.repeated_batches(TableFolder(spark, folder).bronze(HIRES))
+
+
+def qc_batch_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each batch's mix of departments and of jobs has moved from the batch before."""
+    return deliveries.mix_shifts(TableFolder(spark, folder).bronze(HIRES), list(LOOKUP_OF_COLUMN))
+
+
+def qc_shared_lookup_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The departments and jobs that share a name, which the quarter mart adds up or shows as look-alikes."""
+    tables = TableFolder(spark, folder)
+    id_columns = {feed: name for name, feed in LOOKUP_OF_COLUMN.items()}
+    hires = tables.silver(HIRES)
+    return per_feed(id_columns, lambda feed: values.shared_names(tables.silver(feed), hires, id_columns[feed]))
+
+
 def qc_results_unpack(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict history as typed metric rows."""
     return verdict_history.unpack_verdicts(TableFolder(spark, folder).read(VERDICTS))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireforge.functions.casts import to_id
+from hireforge.functions.names import folded
 from hireforge.operators.components import connected_components
 from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import materialize
@@ -21,7 +20,7 @@ def reentry_clusters(bronze_hires: DataFrame) -> DataFrame:
     Returns id, cluster_id (the cluster's smallest id) and cluster_size for clusters of two or more. Each
     id is linked only to the smallest id of its signature, so a common signature makes no pairs.
     """
-    records = bronze_hires.select(to_id("id").alias("id"), _folded(F.col("name")).alias("name"), "datetime")
+    records = bronze_hires.select(to_id("id").alias("id"), folded("name").alias("name"), "datetime")
     shared = materialize(
         records.groupBy(_SIGNATURE)
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -32,11 +31,3 @@ def reentry_clusters(bronze_hires: DataFrame) -> DataFrame:
     members = connected_components(links, "id", "first_id").toDF("id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["cluster_id"], "inner").select("id", "cluster_id", "cluster_size")
-
-
-def _folded(name: Column) -> Column:
-    """Lower-case the ASCII letters, and reduce spaces to one between words. The plain cases take a short cut."""
-    trimmed = F.trim(name)
-    spaced = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
-    all_ascii = F.length(name) == F.octet_length(name)
-    return F.when(all_ascii, F.lower(spaced)).otherwise(F.translate(spaced, ascii_uppercase, ascii_lowercase))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.casts import hire_date, to_id
+from hireforge.functions.names import folded
 from hireforge.operators.combine import stacked
 from hireforge.operators.conform import lost_by_cast, typed_batches
 from hireforge.operators.joins import lookup_join
@@ -81,6 +82,21 @@ def orphan_references(
     return orphans.join(listed.groupBy(target).agg(F.min(BATCH).alias("in_bronze_since")), target, "left")
 
 
+def shared_names(lookup: DataFrame, hires: DataFrame, id_column: str) -> DataFrame:
+    """The entries of a silver lookup whose name another id has too, exactly or but for case and spaces.
+
+    The quarter mart groups by exact name, so it adds such ids up if they have one spelling and otherwise
+    shows them as look-alike rows. `hires` counts the rows of `hires` whose `id_column` points to the entry.
+    """
+    entries = lookup.toDF("id", "label").dropna().distinct().withColumn("folded_label", folded("label"))
+    names = entries.groupBy("folded_label").agg(
+        F.count_distinct("id").alias("ids"), F.count_distinct("label").alias("spellings")
+    )
+    shared = lookup_join(entries, names.where(F.col("ids") > 1), ["folded_label"], "inner")
+    counted = shared.join(hires.groupBy(F.col(id_column).alias("id")).count(), "id", "left")
+    return counted.select(*entries.columns, "ids", "spellings", F.coalesce("count", F.lit(0)).alias("hires"))
+
+
 def batch_profile(bronze: DataFrame, names: Sequence[str]) -> DataFrame:
     """Size, nulls, exact distinct values and longest value of each column in each batch."""
     values = bronze.unpivot(BATCH, list(names), "column_name", "value").groupBy(BATCH, "column_name", "value").count()

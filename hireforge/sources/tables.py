@@ -57,6 +57,12 @@ def current_version(root: StoragePath) -> StoragePath:
     return root / _FIRST_VERSION
 
 
+def superseded_versions(root: StoragePath) -> list[StoragePath]:
+    """The version folders under `root` that earlier runs left behind. The table no longer needs them."""
+    current = current_version(root).name
+    return [root / name for name in root.names() if _VERSION_NAME.fullmatch(name) and name < current]
+
+
 class Table:
     """One job's handle on a catalog table. All writes match columns by name and return their row count."""
 
@@ -150,12 +156,6 @@ class Table:
         if not rows.isEmpty():
             self.replace(rows.limit(0))
 
-    def superseded_versions(self) -> list[str]:
-        """The version folders that earlier runs left behind. The table no longer needs them."""
-        current = current_version(self._root).name
-        older = (name for name in self._root.names() if _VERSION_NAME.fullmatch(name) and name < current)
-        return [f"{self._root}/{name}" for name in older if name != self._location.name]
-
     def append(self, rows: DataFrame) -> int:
         """Add `rows`. Several jobs may do so at once, which writing straight into one folder does not allow."""
         staging, written = self._stage(rows)

@@ -14,10 +14,11 @@ from hireforge.operators.dedup import keyless_batch
 from hireforge.operators.skew import fits_broadcast
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.streaming.increments import Increment, StreamSource, start
-from hireforge.warehouse import TEXT, TIME, columns
+from hireforge.warehouse import HIRES_BY_QUARTER, TEXT, TIME, columns
 
 _VERSION = columns(process_date=TIME, **HIRES.columns)
 COUNTED_VERSIONS = TableSpec("counted_hire_versions", columns(new=_VERSION, old=_VERSION, increment=TEXT), "increment")
+LIVE_HIRES_BY_QUARTER = TableSpec("gold_live_hires_by_quarter", HIRES_BY_QUARTER.schema)
 
 
 def maintain_quarter_mart(

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hireforge.operators.skew import HOT_KEY_ROWS
 from hireforge.sources.tables import Table
 
 # With these, small tables take the paths meant for large ones: salted joins and many blocks per group.
 # The zone has clock changes, and casts follow the lenient rules.
 UNFRIENDLY_SETTINGS = {
+    HOT_KEY_ROWS: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",
@@ -31,14 +33,17 @@ JANUARY, FEBRUARY, MARCH = (datetime(2022, month, 1) for month in (1, 2, 3))
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
