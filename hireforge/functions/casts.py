@@ -18,7 +18,9 @@ def to_id(column: str) -> Column:
 def to_date(column: str) -> Column:
     """The date that a text starts with, as yyyy[-M[-d]]. A time or zone after the day never shifts it."""
     text = F.col(column)
-    return F.when(text.rlike(_FOUR_DIGIT_YEAR), text.try_cast("date"))
+    # The usual form, a digit first and a dash in fifth place, needs no pattern matching.
+    is_usual = (text >= "0") & (text < ":") & (F.substring(text, 5, 1) == "-")
+    return F.when(is_usual | text.rlike(_FOUR_DIGIT_YEAR), text.try_cast("date"))
 
 
 def hire_date() -> Column:

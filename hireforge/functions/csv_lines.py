@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireforge.functions.once import computed_once
+
 CSV_DIALECT = {
     "header": "false",
     "sep": ",",
@@ -34,24 +38,22 @@ def holds_record(line: Column) -> Column:
 def field_count(line: Column) -> Column:
     """The number of fields on a line, empty ones included."""
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_PART, "")).otherwise(line)
-    return F.size(F.split(unquoted, ","))
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def fields(line: Column, schema: StructType) -> Column:
-    """A generator that gives one text column per field of `schema`.
+def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add one text column per field of `schema`, read from the column `line`.
 
-    Being a generator, it parses each line once however many later filters look at the fields. Only a
-    line with a quote needs the CSV parser.
+    Only a line with a quote needs the CSV parser. The others are split at their commas.
     """
-    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
-    parsed = F.from_csv(F.replace(line, line_end, stand_in), schema.toDDL(), CSV_DIALECT)
-
-    def restored(record: Column) -> Column:
-        return F.struct(*(F.replace(record[name], stand_in, line_end).alias(name) for name in schema.names))
+    line, line_end, stand_in = F.col("line"), F.lit(_PARSER_LINE_END), F.lit("\n")
+    has_quote = line.contains('"')
+    parsed = F.when(has_quote, F.from_csv(F.replace(line, line_end, stand_in), schema.toDDL(), CSV_DIALECT))
+    split = F.when(~has_quote, F.split(line, ","))
+    read = lines.withColumn("_read", computed_once(F.struct(parsed.alias("parsed"), split.alias("split"))))
 
-    def named(parts: Column) -> Column:
-        values = {name: F.get(parts, position) for position, name in enumerate(schema.names)}
-        return F.struct(*(F.when(value != "", value).alias(name) for name, value in values.items()))
+    def field(position: int, name: str) -> Column:
+        quoted = F.replace(F.col("_read.parsed")[name], stand_in, line_end)
+        return F.coalesce(quoted, F.nullif(F.get("_read.split", position), F.lit(""))).alias(name)
 
-    quoted, plain = F.transform(F.array(parsed), restored), F.transform(F.array(F.split(line, ",")), named)
-    return F.inline(F.when(line.contains('"'), quoted).otherwise(plain))
+    return read.select(*lines.columns, *starmap(field, enumerate(schema.names)))

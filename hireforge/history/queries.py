@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireforge.feeds import DEPARTMENTS, FEEDS, HIRES, LOOKUPS
+from hireforge.feeds import DEPARTMENTS, FEEDS, HIRES, JOBS, LOOKUPS
 from hireforge.folder import Rehearsal, TableFolder
 from hireforge.history import lookups, restatement, versions
 from hireforge.history.batches import merge_states
+from hireforge.marts.quarters import REPORT_YEAR, hires_by_quarter
 from hireforge.operators import batches
 from hireforge.operators.combine import per_feed
 from hireforge.operators.conform import conform
@@ -66,6 +67,13 @@ def hires_by_historic_department(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.hires_by_name_at_the_time(tables.silver(HIRES), tables.bronze(DEPARTMENTS))
 
 
+def hires_by_quarter_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter mart from the hires and lookup names that had been delivered when the report year ended."""
+    tables, year_end = TableFolder(spark, folder), restatement.quarter_close(REPORT_YEAR, 4)
+    star = (restatement.silver_as_of(tables.bronze(feed), feed, year_end) for feed in (HIRES, DEPARTMENTS, JOBS))
+    return hires_by_quarter(*star)
+
+
 def quarter_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How each department's quarter counts have moved since the quarter closed."""
     return restatement.restated_quarters(TableFolder(spark, folder).bronze(HIRES))

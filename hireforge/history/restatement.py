@@ -1,4 +1,4 @@
-"""How late and corrected records changed quarters that had already been reported."""
+"""What the marts showed at an earlier moment, and how late and corrected records have changed that."""
 
 from __future__ import annotations
 
@@ -7,11 +7,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.feeds import BATCH, HIRES
-from hireforge.functions.casts import to_date
+from hireforge.feeds import BATCH, HIRES, Feed
+from hireforge.functions.casts import hire_date, hired_in
 from hireforge.functions.times import literal
 from hireforge.marts.quarters import REPORT_YEAR
+from hireforge.operators.batches import batches_before
 from hireforge.operators.conform import typed_batches
+from hireforge.operators.dedup import replay_batches
+
+
+def silver_as_of(bronze: DataFrame, feed: Feed, moment: datetime) -> DataFrame:
+    """The silver rows that all batches before `moment` give. Later batches are not read."""
+    return replay_batches(typed_batches(batches_before(bronze, moment), feed), feed.keys).drop(BATCH)
+
+
+def quarter_close(year: int, quarter: int) -> datetime:
+    """The first instant after a quarter."""
+    return datetime(year + quarter // 4, quarter * 3 % 12 + 1, 1)
 
 
 def restated_quarters(bronze_hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -20,18 +32,21 @@ def restated_quarters(bronze_hires: DataFrame, year: int = REPORT_YEAR) -> DataF
     `added` and `removed` count the ids on one side only. One aggregation finds each id's state at the
     four closes and today, so bronze is shuffled once instead of five times.
     """
-    closes = {quarter: datetime(year + quarter // 4, quarter * 3 % 12 + 1, 1) for quarter in (1, 2, 3, 4)}
-    version = F.struct(BATCH, *HIRES.values)
+    closes = {quarter: literal(quarter_close(year, quarter)) for quarter in (1, 2, 3, 4)}
+    # The quarter follows from the values before it, so it has no say in which version is the greatest.
+    quarter_of_year = F.when(hired_in(year), F.quarter(hire_date())).alias("quarter")
+    version = F.col("version")
     states = (
         typed_batches(bronze_hires, HIRES)
         .dropna(subset="id")
+        .withColumn("version", F.struct(BATCH, *HIRES.values, quarter_of_year))
         .groupBy("id")
         .agg(
             F.max(version).alias("now"),
-            *(F.max(F.when(F.col(BATCH) < literal(close), version)).alias(f"at_{q}") for q, close in closes.items()),
+            *(F.max(F.when(F.col(BATCH) < close, version)).alias(f"at_{quarter}") for quarter, close in closes.items()),
         )
     )
-    cells = states.select(*(_cell(state, year).alias(state) for state in states.columns[1:]))
+    cells = states.select(*map(_cell, states.columns[1:]))
 
     now = F.col("now")
     reported = [F.when(F.col(f"at_{quarter}.quarter") == quarter, F.col(f"at_{quarter}")) for quarter in closes]
@@ -52,10 +67,9 @@ def restated_quarters(bronze_hires: DataFrame, year: int = REPORT_YEAR) -> DataF
     )
 
 
-def _cell(state: str, year: int) -> Column:
-    """The department and quarter in which a state counts, or null if it is no hire of `year`."""
-    date = to_date(f"{state}.datetime")
-    return F.when(F.year(date) == year, F.struct(f"{state}.department_id", F.quarter(date).alias("quarter")))
+def _cell(state: str) -> Column:
+    """The department and quarter in which a state counts, or null if it is no hire of the year."""
+    return F.when(F.isnotnull(f"{state}.quarter"), F.struct(f"{state}.department_id", f"{state}.quarter")).alias(state)
 
 
 def _sighting(cell: Column, at_close: bool, still_there: Column) -> Column:

@@ -27,6 +27,16 @@ def in_batches(bronze: DataFrame, batch_times: Iterable[datetime]) -> DataFrame:
     return bronze.where(F.col(BATCH).isin([literal(batch_time) for batch_time in batch_times]))
 
 
+def batches_after(bronze: DataFrame, mark: datetime | None) -> DataFrame:
+    """The rows of the batches stamped after `mark`, or all rows if there is no mark."""
+    return bronze if mark is None else bronze.where(F.col(BATCH) > literal(mark))
+
+
+def batches_before(bronze: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of the batches stamped before `moment`."""
+    return bronze.where(F.col(BATCH) < literal(moment))
+
+
 def clustered_by_batch(rows: DataFrame) -> DataFrame:
     """Arrange rows of many batches for writing: few files per batch, and many tasks for a large batch."""
     return rows.hint("rebalance", BATCH)

@@ -12,45 +12,52 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireforge.operators.joins import lookup_join
+from hireforge.operators.sizes import Footprint
 from hireforge.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Return (node, component) for each node linked to another. A component is named by its smallest node."""
+    """Return (node, component) for each node linked to another. A component is named by its smallest node.
+
+    The nodes are numbers. Every step is written to shared storage, so a lost executor costs one step at most.
+    """
     scratch = Scratch(links.sparkSession)
-    proper = links.where(F.col(left) != F.col(right))
-    edges = scratch.materialize(
-        proper.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct()
+    proposed = links.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("high"), F.least(left, right).alias("low"), F.lit(True).alias("moved")
     )
     idle_steps = 0
-    steps = cycle((_small_star, _large_star))
-    while idle_steps < 2:
+    for step in cycle((_small_star, _large_star)):
         seen = Observation()
-        stepped = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = scratch.materialize(stepped.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
+        distinct = proposed.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        counted = distinct.observe(seen, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
+        edges = scratch.materialize(counted.drop("moved"))
         idle_steps = 0 if seen.get["moved"] else idle_steps + 1
+        if idle_steps == 2:
+            break
+        proposed = step(edges, Footprint.of_numbers(seen.get["edges"], key_columns=1, columns=2))
 
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(members.select("component").distinct().withColumn("node", F.col("component")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, size: Footprint) -> DataFrame:
     """Move the lower end of every edge on to that end's own smallest neighbour."""
-    return _with_smallest_neighbour(edges, "low").select(
+    return _with_smallest_neighbour(edges, size, "low").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, size: Footprint) -> DataFrame:
     """Attach each node, and all its smaller neighbours, to the smallest of them."""
     moved = F.col("low") != F.col("smallest")
-    return _with_smallest_neighbour(edges, "high").select(
+    return _with_smallest_neighbour(edges, size, "high").select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         moved.alias("moved"),
     )
 
 
-def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+def _with_smallest_neighbour(edges: DataFrame, size: Footprint, end: str) -> DataFrame:
+    """There is at most one smallest neighbour per edge, so the size of the edges bounds the lookup."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
-    return lookup_join(edges, smallest, [end])
+    return lookup_join(edges, smallest, [end], size=size)

@@ -53,6 +53,11 @@ def replay_batches(typed: DataFrame, keys: Sequence[str], count_as: str | None =
     return keep_greatest(marked, [*keys, "_keyless_batch"], [BATCH], count_as).drop("_keyless_batch")
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that stand on more than one row. Only the key columns are read and shuffled."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
+
+
 def record_identity(keys: Sequence[str]) -> Column:
     """What all versions of one record share: the key, and if the key has a null, the batch as well."""
     return F.struct(*keys, keyless_batch(keys).alias("_keyless_batch"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireforge.operators.skew import hot_keys
@@ -74,7 +74,7 @@ class Groups:
         return rows.repartition(*self.keys) if self.is_hot is None else rows
 
     def running(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-        """Add running aggregates under the given names. `order` must tell the rows of a group apart."""
+        """Add running aggregates under the given names. Rows that tie in `order` may come either way round."""
 
         def results(keys: Sequence[str], carry: Callable[[str], Column]) -> dict[str, Column]:
             return {name: column.with_carry(carry(name), keys, order) for name, column in columns.items()}
@@ -88,30 +88,24 @@ class Groups:
         return self._extended(rows, order, results(self.keys, lambda name: F.lit(None)), in_blocks)
 
     def values_before(self, rows: DataFrame, order: Sequence[str], value: str, count: int, name: str) -> DataFrame:
-        """Add an array of the column `value`, which must not be null, on the `count` preceding rows.
+        """Add an array of the column `value`, which must not be null, on up to `count` preceding rows.
 
-        The nearest row comes first. Where the group has fewer earlier rows, the array ends in nulls.
+        The nearest row comes first.
         """
-        distances = range(1, count + 1)
 
-        def walk(keys: Sequence[str]) -> WindowSpec:
-            return Window.partitionBy(*keys).orderBy(*order)
+        def preceding(column: str, keys: Sequence[str], by: Sequence[str]) -> Column:
+            frame = Window.partitionBy(*keys).orderBy(*by).rowsBetween(-count, -1)
+            return F.reverse(F.collect_list(column).over(frame))
 
         def in_blocks(blocks: DataFrame) -> DataFrame:
             from_end = F.row_number().over(Window.partitionBy(self._block).orderBy(*map(F.desc, order)))
             tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
             nearest_first = F.sort_array(F.collect_list(F.struct("_from_end", value)))[value]
-            near_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(-count, -1)
-            carry = F.slice(F.flatten(F.reverse(F.collect_list(name).over(near_blocks))), 1, count)
+            carry = F.slice(F.flatten(preceding(name, self.keys, [_BLOCK])), 1, count)
             carried = self._with_carry(blocks, tails.groupBy(self._block).agg(nearest_first.alias(name)), carry)
+            return carried.withColumn(name, F.slice(F.concat(preceding(value, self._block, order), _CARRY), 1, count))
 
-            block = walk(self._block)
-            place = F.row_number().over(block)
-            values = (F.coalesce(F.lag(value, back).over(block), F.get(_CARRY, back - place)) for back in distances)
-            return carried.withColumn(name, F.array(*values))
-
-        whole = F.array(*(F.lag(value, back).over(walk(self.keys)) for back in distances))
-        return self._extended(rows, order, {name: whole}, in_blocks)
+        return self._extended(rows, order, {name: preceding(value, self.keys, order)}, in_blocks)
 
     @property
     def _block(self) -> list[str]:

@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
+from hireforge.operators.sizes import Footprint, broadcast_limit
+from hireforge.operators.skew import hot_keys, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "full", "left_semi", "left_anti")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: Footprint | None = None
+) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, shuffling as little as the lookup's size allows.
 
-    - If the lookup passes the size check, it is broadcast and `rows` are not shuffled.
-    - If only its keys pass, they are broadcast, and just the rows that have a match are shuffled.
+    - If the lookup is within the broadcast limit, it is broadcast and `rows` are not shuffled.
+    - If only its keys are, they are broadcast, and just the rows that have a match are shuffled.
     - Otherwise both sides are shuffled once.
 
-    A shuffle never sends a hot key to one task. Both sides may be read more than once, so they should be
-    tables or cheap projections of tables.
+    A shuffle never sends a hot key to one task. The lookup is measured unless the caller knows a bound on
+    its `size`. Both sides may be read more than once, so they should be tables or cheap to compute.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -29,9 +32,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if how in ("left_semi", "left_anti"):
         lookup = listed
 
-    if fits_broadcast(lookup):
+    size, limit = size or Footprint.of(lookup, keys), broadcast_limit(rows.sparkSession)
+    lookup_bytes = size.key_bytes if lookup is listed else size.row_bytes
+    if lookup_bytes <= limit:
         return _broadcast_join(rows, lookup, keys, how)
-    if not fits_broadcast(listed):
+
+    # A hash join spares the sorting, but each task has to hold its share of the lookup.
+    lookup = lookup.hint("shuffle_hash" if lookup_bytes <= limit * shuffle_partitions(rows) else "merge")
+    if size.key_bytes > limit:
         return _salted_join(rows, lookup, keys, how)
     matched = _salted_join(rows.join(F.broadcast(listed), keys, "left_semi"), lookup, keys, how)
     if how == "inner":
@@ -49,10 +57,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: st
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread the rows of hot keys over all partitions, and repeat only those keys' lookup rows in each."""
-    salts = shuffle_partitions(rows)
-    if fits_broadcast(lookup, pieces=salts):
-        lookup = lookup.hint("shuffle_hash")
-    is_hot = hot_keys(rows, keys)
+    is_hot, salts = hot_keys(rows, keys), shuffle_partitions(rows)
     if is_hot is None:
         return rows.join(lookup, keys, how)
 

@@ -1,4 +1,4 @@
-"""What a plan needs to know about its input: whether it is small, and which of its keys are hot."""
+"""Finding the keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
@@ -14,12 +14,6 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_OF_HOT_KEY = 40
 
 
-def fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
-    """Whether the planner puts `rows`, cut into `pieces`, within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * pieces
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of `rows` feeds."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireforge.operators.dedup import repeated_keys
 from hireforge.operators.joins import lookup_join
 
 ACTION = "action"
@@ -69,7 +70,6 @@ def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
-    sizes = source.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = sizes.where(F.col("_rows") > 1).drop("_rows").dropna().first()
+    repeated = repeated_keys(source, keys).dropna().first()
     if repeated is not None:
         raise ValueError(f"The source has several rows for the key {repeated.asDict()}")

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.operators.batches import clustered_by_batch
+from hireforge.operators.batches import batches_after, clustered_by_batch
 from hireforge.operators.conform import conform, lost_by_cast
 from hireforge.operators.dedup import keyless_batch
 from hireforge.operators.joins import lookup_join
 from hireforge.plans.checks import time_of_test
-from hireforge.plans.merge import merge
+from hireforge.plans.merge import merge, merged_through
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table
 
@@ -34,7 +34,7 @@ def gated_merge(
     log_table: str,
     allowed_share: float = ALLOWED_DAMAGE,
 ) -> DataFrame:
-    """Offer every bronze batch to silver, oldest first, and take those with few damaged rows.
+    """Offer silver the batches after the newest it has taken, oldest first, and merge those with little damage.
 
     A row is damaged if typing loses one of its values. A batch with more than `allowed_share` of such
     rows goes to the quarantine unchanged and does not block later ones. Each batch gets a verdict.
@@ -43,7 +43,9 @@ def gated_merge(
     if not 0 <= allowed_share <= 1:
         raise ValueError(f"allowed_share must be from 0 to 1, got {allowed_share}")
     scratch = Scratch(spark)
-    raw, target = Table(spark, bronze_table).read(), Table(spark, silver_table).read()
+    silver = Table(spark, silver_table)
+    target = silver.read()
+    raw = batches_after(Table(spark, bronze_table).read(), merged_through(silver))
     judged = scratch.materialize(_judge_batches(raw, target, allowed_share))
     accepted = lookup_join(raw, judged.where("accepted").select(BATCH), [BATCH], "left_semi")
     held = lookup_join(raw, judged.where(~F.col("accepted")).select(BATCH), [BATCH], "left_semi")

@@ -104,10 +104,12 @@ def load_quarter_mart_years(
 
 
 def export_hire_details(spark: SparkSession, silver: SilverTables, export_table: str) -> int:
-    """Replace the export, a Parquet folder with one subfolder per hire year and one for undated hires."""
+    """Replace the export, a Parquet folder with one subfolder per hire year and one for undated hires.
+
+    There are few years, so each task writes its own file for each of them and the hires are not shuffled.
+    """
     export = Table(spark, export_table)
-    rows = details.hire_details(*silver.read(spark)).hint("rebalance", "hire_year")
-    return export.replace_partitions(rows, export.partitions())
+    return export.replace_partitions(details.hire_details(*silver.read(spark)), export.partitions())
 
 
 def merge_and_refresh_quarter_mart(

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireforge.feeds import BATCH, FEEDS, Feed, find_feed
-from hireforge.functions.times import literal
-from hireforge.operators.batches import in_batches, latest_batch
+from hireforge.operators.batches import batches_after, in_batches, latest_batch
 from hireforge.operators.conform import conform
 from hireforge.operators.dedup import replay_batches
 from hireforge.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, upsert
-from hireforge.plans.audit import SUCCESS, Step, audited
+from hireforge.plans.audit import SUCCESS, StageRun, Step, audited
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Progress, Table
 
 _MERGED_THROUGH = "merged_through"
 
+BatchChoice = Callable[[Table], DataFrame]
+"""Picks the rows of a bronze table that a merge takes."""
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -43,9 +45,13 @@ class MergeCounts:
 
 
 class Survivors:
-    """Bronze rows, typed and reduced to one per key. Their numbers are counted while `rows` is written."""
+    """Bronze rows, typed and reduced to one per key.
+
+    Their numbers are counted while `rows` is written, and can be asked for only after that.
+    """
 
     def __init__(self, raw: DataFrame, schema: StructType, keys: Sequence[str]) -> None:
+        self.keys = keys
         self._seen = Observation()
         chosen = replay_batches(conform(raw, schema, keep=[BATCH]), keys, count_as="_rows")
         measures = F.count("*").alias("count"), F.sum("_rows").alias("read"), F.max(BATCH).alias("newest")
@@ -70,7 +76,7 @@ def newest_batch(bronze: Table) -> DataFrame:
     rows = bronze.read()
     if bronze.partition_column != BATCH:
         return latest_batch(rows)
-    batches = (in_batches(rows, [batch_time]) for batch_time in reversed(bronze.partitions()))
+    batches = (in_batches(rows, [batch_time]) for batch_time in reversed(bronze.partitions()) if batch_time)
     return next((batch for batch in batches if not batch.isEmpty()), rows.limit(0))
 
 
@@ -82,7 +88,7 @@ def merge(
     task_name: str,
     log_table: str,
     *,
-    batches: Callable[[Table], DataFrame] = newest_batch,
+    batches: BatchChoice = newest_batch,
     trail_table: str | None = None,
     before_write: Callable[[DataFrame], None] | None = None,
     feeds: Iterable[Feed] = FEEDS,
@@ -95,32 +101,23 @@ def merge(
     rows together with the action taken on each. `before_write` is shown the typed rows about to be merged.
     """
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
-        keys = find_feed(feed_name, feeds).keys
-
-        run.step = Step.READ_BRONZE
-        raw = batches(Table(spark, bronze_table))
-
-        run.step = Step.READ_SILVER
         silver = Table(spark, silver_table)
-        target = silver.read()
-
-        run.step = Step.TRANSFORM
-        survivors = Survivors(raw, target.schema, keys)
+        target, survivors = prepare_merge(run, Table(spark, bronze_table), silver, find_feed(feed_name, feeds), batches)
         offered = survivors.rows.select(target.columns)
 
-        run.step = Step.MERGE
-        if before_write is None and target.isEmpty():
-            merged, has_work = offered.withColumn(ACTION, F.lit(INSERTED)), True
+        is_first_load = before_write is None and target.isEmpty()
+        if is_first_load:
+            merged = offered.withColumn(ACTION, F.lit(INSERTED))
         else:
-            # Stored, the survivors are computed once and tell the upsert their real size.
+            # The upsert looks at the survivors several times, so they are computed once and stored.
             offered = scratch.materialize(offered)
             run.source_count = survivors.source_rows
             if before_write:
                 before_write(offered)
-            merged, has_work = upsert(target, offered, keys, source_is_unique=True), survivors.count > 0
+            merged = upsert(target, offered, survivors.keys, source_is_unique=True)
 
         merged = _via_trail(merged, trail_table)
-        if has_work:
+        if is_first_load or survivors.count:
             actions = store_merged(silver, merged, lambda: survivors.mark(merged_through(silver)))
         else:
             actions = {UPDATED: 0, INSERTED: 0, KEPT: target.count()}
@@ -151,8 +148,7 @@ def merge_since_last_success(
         marks = [successes.agg(F.max("start_date")).first()[0]]
         if spark.catalog.tableExists(silver_table):
             marks.append(merged_through(Table(spark, silver_table)))
-        mark = max(filter(None, marks), default=None)
-        return bronze.read() if mark is None else bronze.read().where(F.col(BATCH) > literal(mark))
+        return batches_after(bronze.read(), max(filter(None, marks), default=None))
 
     return merge(spark, bronze_table, silver_table, feed_name, task_name, log_table, batches=pending, feeds=feeds)
 
@@ -173,22 +169,30 @@ def rebuild_silver(
     `trail_table`, if given, is replaced by the same rows together with the batch that each came from.
     """
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run:
-        keys = find_feed(feed_name, feeds).keys
+        bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
+        target, survivors = prepare_merge(run, bronze, silver, find_feed(feed_name, feeds), Table.read)
+        rebuilt = _via_trail(survivors.rows, trail_table).select(target.columns)
+        run.target_count = silver.replace(rebuilt, survivors.mark)
+        run.source_count = survivors.source_rows
+    return run.target_count
 
-        run.step = Step.READ_BRONZE
-        raw = Table(spark, bronze_table).read()
 
-        run.step = Step.READ_SILVER
-        silver = Table(spark, silver_table)
-        schema = silver.read().schema
+def prepare_merge(
+    run: StageRun, bronze: Table, silver: Table, feed: Feed, batches: BatchChoice
+) -> tuple[DataFrame, Survivors]:
+    """Take a run through the steps before its write, and return silver's rows and the rows offered to it."""
+    run.step = Step.READ_BRONZE
+    raw = batches(bronze)
 
-        run.step = Step.TRANSFORM
-        survivors = Survivors(raw, schema, keys)
+    run.step = Step.READ_SILVER
+    target = silver.read()
+    delivered_columns = StructType([field for field in target.schema if field.name != silver.partition_column])
 
-        run.step = Step.MERGE
-        run.target_count = silver.replace(_via_trail(survivors.rows, trail_table).select(schema.names), survivors.mark)
-        run.source_count = survivors.source_rows
-    return run.target_count
+    run.step = Step.TRANSFORM
+    survivors = Survivors(raw, delivered_columns, feed.keys)
+
+    run.step = Step.MERGE
+    return target, survivors
 
 
 def merged_through(silver: Table) -> datetime | None:
@@ -199,10 +203,15 @@ def merged_through(silver: Table) -> datetime | None:
 
 def store_merged(silver: Table, merged: DataFrame, progress: Progress | None = None) -> dict[str, int]:
     """Replace silver by the result of an upsert, and return the number of rows per action."""
-    seen = Observation()
+    actions = Observation()
+    silver.replace(counting_actions(merged, actions), progress)
+    return actions.get
+
+
+def counting_actions(merged: DataFrame, actions: Observation) -> DataFrame:
+    """The result of an upsert without its action column. Writing it counts the rows per action in `actions`."""
     counters = (F.count_if(F.col(ACTION) == action).alias(action) for action in (UPDATED, INSERTED, KEPT))
-    silver.replace(merged.observe(seen, *counters).drop(ACTION), progress)
-    return seen.get
+    return merged.observe(actions, *counters).drop(ACTION)
 
 
 def _via_trail(rows: DataFrame, trail_table: str | None) -> DataFrame:

@@ -18,7 +18,7 @@ from hireforge.marts.quarters import QUARTERS, REPORT_YEAR
 from hireforge.operators.combine import per_feed, side_by_side, stacked
 from hireforge.operators.conform import conform
 from hireforge.operators.upsert import ACTION
-from hireforge.plans import checks, gold, setup, upkeep
+from hireforge.plans import buckets, checks, gold, setup, upkeep
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.merge import MergeCounts, merge, merge_since_last_success, rebuild_silver
 from hireforge.plans.screening import HIRE_FILE_LINES, REJECTED_LINES, SEEN_FILES, ingest_new_files, ingest_sound_lines
@@ -41,6 +41,7 @@ from hireforge.warehouse import (
 )
 
 NARROW_HIRES = TableSpec("narrow_hires", columns(job_id=INT, department_id=INT, id=INT, datetime=DATE))
+SILVER_BUCKETS = 16
 
 
 def setup_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +99,16 @@ def merge_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(trail)
 
 
+def merge_touched_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver hires split into key buckets, after the newest batch is merged into just the buckets it touches."""
+    trial = Rehearsal(spark, folder)
+    bronze, log = trial.view(bronze_of(HIRES)), trial.empty(RUN_LOG)
+    bucketed = trial.empty(buckets.bucketed_silver_of(HIRES, SILVER_BUCKETS))
+    buckets.fill_buckets(spark, HIRES, trial.view(silver_of(HIRES)), bucketed)
+    buckets.merge_into_buckets(spark, bronze, bucketed, HIRES.name, f"merge_{HIRES.name}", log)
+    return spark.table(bucketed).select(*HIRES.columns)
+
+
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every feed's newest batch and report the rows read, dropped, updated, inserted and left alone."""
     trial = Rehearsal(spark, folder)
@@ -128,6 +139,15 @@ def silver_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(trail)
 
 
+def silver_collapse_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver hires with one row left per id, followed by the rows set aside and their number of copies."""
+    trial = Rehearsal(spark, folder)
+    silver, set_aside = trial.adopt(silver_of(HIRES)), trial.empty(upkeep.set_aside_of(HIRES))
+    upkeep.collapse_repeated_keys(spark, HIRES, silver, set_aside)
+    kept = spark.table(silver).withColumns({"copies": F.lit(1).cast(BIGINT), "kept": F.lit(True)})
+    return kept.unionByName(spark.table(set_aside).withColumn("kept", F.lit(False)))
+
+
 def qc_gated_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Offer every batch of hires to an empty silver table, holding back those that casting damages too much."""
     trial = Rehearsal(spark, folder)

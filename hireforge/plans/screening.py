@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.functions.csv_lines import field_count, fields, holds_record
+from hireforge.functions.csv_lines import field_count, holds_record, with_fields
 from hireforge.functions.hashes import digest_words
 from hireforge.operators.conform import lost_by_cast
 from hireforge.operators.groups import Groups, sum_before
@@ -63,10 +63,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The reasons are 'field_count' (too few or too many fields), 'header' (the column names) and 'bad_id'
     (a key that is empty or does not fit its type).
     """
-    line = F.col("line")
-    parsed = lines.where(holds_record(line)).select(
-        "*", field_count(line).alias("field_count"), fields(line, feed.file_schema)
-    )
+    parsed = _records(lines, feed).withColumn("field_count", field_count(F.col("line")))
     is_header = reduce(and_, (F.col(name) == name for name in feed.columns))
     bad_key = reduce(or_, (F.isnull(key) | lost_by_cast(feed.silver_schema[key]) for key in feed.keys))
     wrong_count = F.col("field_count") != len(feed.columns)
@@ -104,8 +101,7 @@ def ingest_new_files(
         if load_no == 0 or bronze.append_finished(token):
             return 0
         originals = seen.read().where(F.col("loaded") & (F.col("load_no") == load_no)).select(_FILE)
-        wanted = lookup_join(lines, originals, _FILE, "left_semi").where(holds_record(F.col("line")))
-        records = wanted.select("landed_at", fields(F.col("line"), feed.file_schema))
+        records = _records(lookup_join(lines, originals, _FILE, "left_semi"), feed)
         return bronze.append_once(_as_bronze(records, feed), token)
 
     with audited(spark, task_name, log_table, Step.READ_SOURCE) as run, Scratch(spark) as scratch:
@@ -167,5 +163,9 @@ def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
     return counted.select(*_FILE, (F.col("earlier") + 1).alias("line_no"), "line")
 
 
+def _records(lines: DataFrame, feed: Feed) -> DataFrame:
+    return with_fields(lines.where(holds_record(F.col("line"))), feed.file_schema)
+
+
 def _as_bronze(records: DataFrame, feed: Feed) -> DataFrame:
     return records.select(*feed.columns, F.col("landed_at").alias(BATCH))

@@ -1,4 +1,4 @@
-"""Jobs that take rows out of bronze: withdrawing a faulty batch and purging superseded history."""
+"""Jobs that take rows out of tables: a faulty batch, superseded bronze history and repeated silver keys."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.times import literal
-from hireforge.operators.batches import clustered_by_batch, in_batches
+from hireforge.operators.batches import batches_before, clustered_by_batch, in_batches
 from hireforge.operators.conform import conform, typed_batches, typed_value
-from hireforge.operators.dedup import last_record
+from hireforge.operators.dedup import keep_greatest, last_record, repeated_keys
 from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table, TableSpec
+from hireforge.warehouse import BIGINT
 
 RETENTION = timedelta(days=365)
 
@@ -25,6 +26,11 @@ def quarantine_of(feed: Feed) -> TableSpec:
     return TableSpec(f"quarantine_{feed.name}", feed.bronze_schema, BATCH)
 
 
+def set_aside_of(feed: Feed) -> TableSpec:
+    """The silver rows that were taken out because their key stood on another row too."""
+    return TableSpec(f"set_aside_{feed.name}", feed.silver_schema.add("copies", BIGINT))
+
+
 def batch_with_most_nulls(bronze: DataFrame, feed: Feed, column: str) -> datetime | None:
     """The batch with the most rows that lack a usable value in `column`; the newest one if several tie."""
     nulls = typed_batches(bronze, feed).groupBy(BATCH).agg(F.count_if(F.isnull(column)).alias("nulls"))
@@ -79,6 +85,26 @@ def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retenti
     )
 
 
+def collapse_repeated_keys(spark: SparkSession, feed: Feed, silver_table: str, set_aside_table: str) -> None:
+    """Leave one row for each non-null silver key, chosen as a merge would. A merge alone never removes a repeat.
+
+    The other rows go to `set_aside_table`, each distinct one with its number of `copies`. They are stored
+    before silver is replaced and only once per silver version, so after a stop, run it again.
+    """
+    silver, keys = Table(spark, silver_table), list(feed.keys)
+    rows = silver.read()
+    with Scratch(spark) as scratch:
+        repeated = scratch.materialize(repeated_keys(rows, keys).dropna())
+        if repeated.isEmpty():
+            return
+        suspects = lookup_join(rows, repeated, keys, "left_semi")
+        kept = scratch.materialize(keep_greatest(suspects, keys))
+        signed = suspects.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
+        surplus = signed.groupBy(rows.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
+        Table(spark, set_aside_table).append_once(surplus, f"repeats-in-{silver.version}")
+        silver.replace(lookup_join(rows, repeated, keys, "left_anti").unionByName(kept))
+
+
 def _without_batch(
     silver: DataFrame, typed: DataFrame, keys: Sequence[str], batch_time: datetime, scratch: Scratch
 ) -> DataFrame:
@@ -87,12 +113,11 @@ def _without_batch(
     faulty = scratch.materialize(
         in_batches(typed, [batch_time]).dropna(subset=keys).select(*keys, record.alias("_record")).distinct()
     )
-    earlier = typed.where(F.col(BATCH) < literal(batch_time))
-    previous = last_record(lookup_join(earlier, faulty.select(keys).distinct(), keys, "left_semi"), keys)
-    repairs = lookup_join(faulty, previous.select(*keys, record.alias("_previous")), keys)
-    repairs = scratch.materialize(repairs.select("_record", "_previous", F.lit(True).alias("_tainted")))
+    earlier = lookup_join(batches_before(typed, batch_time), faulty.select(keys).distinct(), keys, "left_semi")
+    previous = scratch.materialize(last_record(earlier, keys).select(*keys, record.alias("_previous")))
+    repairs = lookup_join(faulty, previous, keys).select("_record", "_previous", F.lit(True).alias("_tainted"))
 
-    marked = lookup_join(silver.select(record.alias("_record")), repairs, ["_record"])
+    marked = lookup_join(silver.select(record.alias("_record")), scratch.materialize(repairs), ["_record"])
     remaining = marked.where(F.isnull("_tainted") | F.isnotnull("_previous"))
     return remaining.select(F.coalesce("_previous", "_record").alias("_row")).select("_row.*")
 

@@ -11,20 +11,23 @@ from hireforge.feeds import BATCH
 from hireforge.functions.casts import to_id
 from hireforge.functions.hashes import digest_words
 from hireforge.operators.joins import lookup_join
-from hireforge.sources.scratch import Scratch
+from hireforge.sources.scratch import Scratch, materialize
 
 
 def repeated_batches(bronze: DataFrame) -> DataFrame:
     """The batches that hold the same rows as an earlier one, in any order: an ingest that ran twice.
 
-    A batch is summed up by its size and the sum of its rows' 240-bit hashes, so only one row per batch and
-    input task is shuffled. Returns process_date, row_count and first_ingested, the earliest such batch.
+    Only batches that share their size with another are read in full. Each is summed up by the sum of its rows'
+    240-bit hashes, so one row per batch and input task is shuffled. Returns process_date, row_count and
+    first_ingested, the earliest batch with that content.
     """
+    # Both windows see one row per batch.
+    sizes = bronze.groupBy(BATCH).count().withColumn("of_that_size", F.count("*").over(Window.partitionBy("count")))
+    suspects = lookup_join(bronze, materialize(sizes).where(F.col("of_that_size") > 1), [BATCH], "left_semi")
     record = F.to_json(F.struct(*(name for name in bronze.columns if name != BATCH)))
-    hashed = bronze.select(BATCH, F.sha2(record, 256).alias("digest"))
+    hashed = suspects.select(BATCH, F.sha2(record, 256).alias("digest"))
     sums = (F.sum(word.cast("decimal(28,0)")) for word in digest_words("digest"))
     batches = hashed.groupBy(BATCH).agg(F.count("*").alias("row_count"), F.array(*sums).alias("content"))
-    # The window sees one row per batch.
     first_ingested = F.min(BATCH).over(Window.partitionBy("row_count", "content")).alias("first_ingested")
     return batches.select(BATCH, "row_count", first_ingested).where(F.col("first_ingested") < F.col(BATCH))
 

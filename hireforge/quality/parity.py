@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hireforge.feeds import BATCH, Feed
 from hireforge.operators.combine import side_by_side
 from hireforge.operators.conform import typed_batches, typed_value
-from hireforge.operators.dedup import last_record
+from hireforge.operators.dedup import last_record, repeated_keys
+from hireforge.operators.joins import lookup_join
+from hireforge.sources.scratch import materialize
 
 
 def layer_summary(bronze: DataFrame, silver: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,10 +35,16 @@ def layer_summary(bronze: DataFrame, silver: DataFrame, keys: Sequence[str]) ->
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys on two or more rows, with their `row_count` and their number of different `versions`."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    per_key = versions.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-    return per_key.where(F.col("row_count") > 1)
+    """The keys on two or more rows, with their `row_count` and their number of different `versions`.
+
+    A count over the key columns comes first, so that only the rows of repeated keys are shuffled whole.
+    """
+    # As one struct, a null key finds its rows too.
+    key = F.struct(*keys).alias("_key")
+    repeated = materialize(repeated_keys(rows, keys)).select(key)
+    suspects = lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi")
+    versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return versions.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
 
 
 def count_parity(bronze: DataFrame, silver: DataFrame, feed: Feed) -> DataFrame:

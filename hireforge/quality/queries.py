@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireforge.concurrency import run_for_each
 from hireforge.feeds import FEEDS, HIRES, LOOKUP_OF_COLUMN
 from hireforge.folder import Rehearsal, TableFolder
 from hireforge.operators.combine import per_feed
@@ -17,7 +18,8 @@ DOMINANT_SHARE = 0.002
 def qc_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that stand on more than one row of a silver table."""
     tables = TableFolder(spark, folder)
-    return per_feed(FEEDS, lambda feed: parity.duplicate_keys(tables.silver(feed), feed.keys))
+    found = run_for_each(spark, lambda feed: parity.duplicate_keys(tables.silver(feed), feed.keys), FEEDS)
+    return per_feed(FEEDS, dict(zip(FEEDS, found, strict=True)).get)
 
 
 def qc_count_parity(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.casts import hire_date, to_id
 from hireforge.functions.names import folded
 from hireforge.operators.combine import stacked
 from hireforge.operators.conform import lost_by_cast, typed_batches
+from hireforge.operators.dedup import repeated_keys
 from hireforge.operators.joins import lookup_join
 from hireforge.quality.parity import extremes, names_where
 from hireforge.sources.scratch import materialize
@@ -22,12 +23,13 @@ FAULT_COUNTS = ("row_count", "bad_ids", "undated", "bad_departments", "bad_jobs"
 
 def cast_failures(bronze: DataFrame, types: StructType) -> DataFrame:
     """One row for each raw value that casting to `types` would silently turn into null."""
-    checked = (
-        F.when(lost_by_cast(field), F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("raw_value")))
-        for field in types
-    )
-    values = bronze.select(BATCH, F.col("id").alias("raw_id"), F.explode(F.array(*checked)).alias("failure"))
-    return values.where(F.isnotnull("failure")).select(BATCH, "raw_id", "failure.*")
+
+    def failure(field: StructField) -> Column:
+        lost = F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("raw_value"))
+        return F.when(lost_by_cast(field), lost)
+
+    values = bronze.select(BATCH, F.col("id").alias("raw_id"), F.explode(F.array(*map(failure, types))).alias("lost"))
+    return values.where(F.isnotnull("lost")).select(BATCH, "raw_id", "lost.*")
 
 
 def key_collisions(bronze: DataFrame) -> DataFrame:
@@ -48,9 +50,7 @@ def conflicting_versions(bronze: DataFrame, feed: Feed) -> DataFrame:
     A count over the key columns comes first, so that only the rows of repeated keys are compared.
     """
     typed, key_in_batch = typed_batches(bronze, feed), [BATCH, *feed.keys]
-    sizes = typed.groupBy(key_in_batch).agg(F.count("*").alias("_rows"))
-    repeated = materialize(sizes.where(F.col("_rows") > 1).select(key_in_batch))
-    suspects = lookup_join(typed, repeated, key_in_batch, "left_semi")
+    suspects = lookup_join(typed, materialize(repeated_keys(typed, key_in_batch)), key_in_batch, "left_semi")
     versions = suspects.groupBy(typed.columns).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(key_in_batch).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("versions"), *extremes(feed.values)
@@ -113,7 +113,10 @@ def batch_profile(bronze: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def daily_faults(bronze_hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per ingest day, the hires with an unusable id, date, department or job, and those with no such fault."""
+    """Per ingest day, the hires with an unusable id, date, department or job, and those with no such fault.
+
+    The hires are counted before the lookups are consulted, so a large department is no large join key.
+    """
     groups = bronze_hires.groupBy(
         F.to_date(BATCH).alias("ingest_day"),
         to_id("id").isNull().alias("bad_ids"),
@@ -123,7 +126,7 @@ def daily_faults(bronze_hires: DataFrame, departments: DataFrame, jobs: DataFram
     ).count()
     for lookup, id_column, fault in ((departments, "department_id", "bad_departments"), (jobs, "job_id", "bad_jobs")):
         known = lookup.select(F.col("id").alias(id_column), F.lit(False).alias(fault)).distinct()
-        groups = lookup_join(groups, known, [id_column]).fillna(True, fault)
+        groups = groups.join(known, id_column, "left").fillna(True, fault)
     faulty = F.col("bad_ids") | F.col("undated") | F.col("bad_departments") | F.col("bad_jobs")
     flagged = groups.withColumns({"row_count": F.lit(True), "clean_rows": ~faulty})
     return flagged.groupBy("ingest_day").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireforge.folder import TableFolder
-from hireforge.runlog import health, sequences
+from hireforge.runlog import freshness, health, sequences
 from hireforge.warehouse import RUN_LOG
 
 
@@ -32,3 +32,8 @@ def run_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The runs whose input looks like an empty, cut or doubled delivery."""
     return sequences.volume_anomalies(TableFolder(spark, folder).read(RUN_LOG))
+
+
+def run_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each ingested delivery waited for its merge and for the gold load after that."""
+    return freshness.delivery_lags(TableFolder(spark, folder).read(RUN_LOG))

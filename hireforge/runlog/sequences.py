@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireforge.functions.once import computed_once
 from hireforge.functions.times import seconds_between
 from hireforge.operators.groups import Groups, least_after, sum_before
 from hireforge.runlog.runs import TASK, failed
@@ -80,10 +81,10 @@ def volume_anomalies(run_log: DataFrame, history: int = 8, factor: int = 3) -> D
 
     # Decimals, and both sides doubled, keep the comparison exact for counts of any size.
     by_size, exact = F.sort_array("recent"), "decimal(19,0)"
-    twice_usual = F.get(by_size, (history - 1) // 2).cast(exact) + F.get(by_size, history // 2)
-    twice_read = F.col("source_count").cast(exact) * 2
+    middle_two = F.get(by_size, (history - 1) // 2).cast(exact) + F.get(by_size, history // 2)
+    judged = recent.where(F.size("recent") == history).withColumn("twice_usual", computed_once(middle_two))
+    twice_usual, twice_read = F.col("twice_usual"), F.col("source_count").cast(exact) * 2
     direction = F.when(twice_read > twice_usual * factor, "high").when(twice_read * factor < twice_usual, "low")
-    judged = recent.where(F.get("recent", history - 1).isNotNull()).select(
+    return judged.select(
         *_RUN, "source_count", (twice_usual.cast("double") / 2).alias("usual_count"), direction.alias("direction")
-    )
-    return judged.dropna(subset="direction")
+    ).dropna(subset="direction")

@@ -11,7 +11,7 @@ from hireforge.marts.quarters import REPORT_YEAR, add_counts, hires_by_quarter
 from hireforge.operators.combine import stacked
 from hireforge.operators.conform import typed_batches
 from hireforge.operators.dedup import keyless_batch
-from hireforge.operators.skew import fits_broadcast
+from hireforge.operators.sizes import Footprint, broadcast_limit
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.streaming.increments import Increment, StreamSource, start
 from hireforge.warehouse import HIRES_BY_QUARTER, TEXT, TIME, columns
@@ -55,8 +55,9 @@ def _advances(offered: DataFrame, counted: DataFrame) -> DataFrame:
     """The `new` versions that outrank all counted before, each with the `old` one that it displaces, if any."""
     # A small increment spares the other ids' versions the shuffle. Hashing lets null ids find each other.
     id_hash = F.xxhash64(*HIRES.keys).alias("_id_hash")
-    if fits_broadcast(offered.select(id_hash)):
-        counted = counted.select("*", id_hash).join(F.broadcast(offered.select(id_hash)), "_id_hash", "left_semi")
+    offered_ids = offered.select(id_hash)
+    if Footprint.of(offered_ids, ["_id_hash"]).row_bytes <= broadcast_limit(offered.sparkSession):
+        counted = counted.select("*", id_hash).join(F.broadcast(offered_ids), "_id_hash", "left_semi")
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(*HIRES.keys, keyless_batch(HIRES.keys).alias(BATCH), F.struct(_VERSION.names).alias(side))
