@@ -2,7 +2,7 @@
 
 import sys
 
-from hireforge.cli import main
+from hireforge.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

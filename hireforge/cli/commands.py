@@ -1,31 +1,27 @@
-"""The command line: one command for each job, on a warehouse that is named by its root folder."""
+"""What each command does: it finds the warehouse's tables, runs one job and prints the outcome."""
 
 from __future__ import annotations
 
-import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from pathlib import Path
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hireforge.feeds import FEEDS, HIRES, LOOKUPS, Feed, feeds_from_json, find_feed
+from hireforge.feeds import HIRES, LOOKUPS, Feed, find_feed
 from hireforge.folder import TableFolder
-from hireforge.functions.times import on_warehouse_clock
 from hireforge.history import versions
-from hireforge.marts.quarters import REPORT_YEAR
-from hireforge.plans import full_run, gold, merge, screening, setup, upkeep
-from hireforge.plans.checks import CheckFailedError, Verdict
-from hireforge.plans.gated_merge import ALLOWED_DAMAGE, gated_merge
+from hireforge.plans import buckets, full_run, gold, merge, screening, setup, upkeep
+from hireforge.plans.checks import Verdict
+from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.ingest import ingest
 from hireforge.quality import estimates
 from hireforge.reports import REPORTS
-from hireforge.session import build_session
 from hireforge.sources.files import StoragePath
-from hireforge.sources.tables import TableSpec, superseded_versions
+from hireforge.sources.tables import TableSpec
+from hireforge.sources.versions import superseded_versions
 from hireforge.streaming import bronze as bronze_streams
 from hireforge.streaming import monitors
 from hireforge.streaming.gold import COUNTED_VERSIONS, LIVE_HIRES_BY_QUARTER, maintain_quarter_mart
@@ -91,11 +87,26 @@ class Commands:
         )
         _show(report)
 
+    def fill_buckets(self) -> None:
+        """Copy a feed's silver table into one that is split into key buckets."""
+        print(f"Wrote {buckets.fill_buckets(self.spark, self._feed, self._silver, self._bucketed)} rows")
+
+    def merge_buckets(self) -> None:
+        """Upsert a feed's newest bronze batch into just the buckets that it touches."""
+        tables, feeds = (self._bronze, self._bucketed), self.warehouse.feeds
+        touched = buckets.merge_into_buckets(self.spark, *tables, self.args.feed, *self._audit, feeds=feeds)
+        print(f"Rewrote {len(touched)} of {self.args.buckets} buckets")
+
     def rebuild(self) -> None:
         """Replace a feed's silver table by what all its bronze batches give."""
         tables, feeds = (self._bronze, self._silver), self.warehouse.feeds
         print(f"Wrote {merge.rebuild_silver(self.spark, *tables, self.args.feed, *self._audit, feeds=feeds)} rows")
 
+    def collapse(self) -> None:
+        """Leave one silver row per key and set the others aside."""
+        set_aside = self._table(upkeep.set_aside_of(self._feed))
+        print(f"Collapsed {upkeep.collapse_repeated_keys(self.spark, self._feed, self._silver, set_aside)} keys")
+
     def withdraw(self) -> None:
         """Move a faulty batch to the quarantine and undo it in silver."""
         tables = self._bronze, self._silver, self._table(upkeep.quarantine_of(self._feed))
@@ -197,6 +208,10 @@ class Commands:
     def _silver(self) -> str:
         return self.args.silver_table or self.warehouse.silver(self.args.feed)
 
+    @property
+    def _bucketed(self) -> str:
+        return self._table(buckets.bucketed_silver_of(self._feed, self.args.buckets))
+
     @property
     def _audit(self) -> tuple[str, str]:
         """The task name and the log table."""
@@ -225,92 +240,6 @@ class Commands:
         return self._following(self.args.source or TableFolder(self.spark, self.warehouse.root).path(spec))
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="hireforge", description="A bronze, silver and gold warehouse for hiring feeds.")
-    parser.add_argument("--root", required=True, help="the folder on shared storage that holds the tables")
-    parser.add_argument("--database", default="hiring", help="their database in the catalog (default: %(default)s)")
-    parser.add_argument("--feeds", type=Path, help="a JSON file that declares further feeds")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def option(*names: str, **details: object) -> ArgumentParser:
-        holder = ArgumentParser(add_help=False)
-        holder.add_argument(*names, **details)
-        return holder
-
-    def add(command: Callable, *options: ArgumentParser, writes: bool = True) -> None:
-        name, text = command.__name__.replace("_", "-"), command.__doc__
-        added = commands.add_parser(name, help=text, description=text, parents=options)
-        added.set_defaults(command=command, writes=writes)
-
-    def moment(text: str) -> datetime:
-        return on_warehouse_clock(datetime.fromisoformat(text))
-
-    feed = option("feed", type=str.lower)
-    feed_folder = option("path", help="the feed's folder in the landing area")
-    year = option("--year", type=int, default=REPORT_YEAR, help="the report year (default: %(default)s)")
-    bronze = option("--bronze-table", help="instead of the feed's own bronze table")
-    silver = option("--silver-table", help="instead of the feed's own silver table")
-    audit = (
-        option("--task-name", help="the run's name in the log (default: <command>_<feed>)"),
-        option("--log-table", help="instead of the warehouse's run log"),
-    )
-    stream = (
-        option("--checkpoint", required=True, help="the folder on shared storage where the stream keeps its place"),
-        option("--every", help="keep running at this interval, such as '10 minutes', instead of ending when idle"),
-        option("--max-files", type=int, help="the most files in one increment"),
-    )
-    table_stream = (*stream, option("--source", help="the folder to follow instead of the warehouse's own table"))
-
-    add(Commands.setup)
-    add(Commands.run, option("landing", help="the landing area"), year)
-    files, stamp = option("path", help="a file, folder or glob"), option("--batch", type=moment, help="default: now")
-    add(Commands.ingest, feed, files, stamp, bronze, *audit)
-    add(Commands.ingest_sound, feed, feed_folder, bronze, *audit)
-    add(Commands.ingest_new, feed, feed_folder, bronze, *audit)
-    catch_up = option("--catch-up", action="store_true", help="take all batches since the task's last success")
-    add(Commands.merge, feed, catch_up, bronze, silver, *audit)
-    share = option("--allowed-share", type=float, default=ALLOWED_DAMAGE, help="of damaged rows (default: %(default)s)")
-    add(Commands.gated_merge, feed, share, bronze, silver, *audit)
-    add(Commands.rebuild, feed, bronze, silver, *audit)
-    add(Commands.withdraw, feed, option("batch", type=moment, help="its process_date"), bronze, silver)
-    add(Commands.purge, feed, option("--days", type=int, default=upkeep.RETENTION.days, help="to keep whole"), bronze)
-    add(Commands.history, feed, bronze)
-    add(Commands.gold, year)
-    add(Commands.refresh, year)
-    add(Commands.backfill, option("years", type=int, nargs="*", help="default: all"))
-    add(Commands.export)
-    add(Commands.check, option("--strict", action="store_true", help="exit with status 1 if a check fails"))
-    add(Commands.key_growth)
-    add(Commands.stream_ingest, feed, feed_folder, *stream, *audit)
-    add(Commands.stream_merge, feed, *table_stream, silver, *audit)
-    add(Commands.stream_distinct, feed, *table_stream)
-    add(Commands.stream_mart, *table_stream, year)
-    add(Commands.stream_faults, *table_stream)
-    add(Commands.stream_alerts, *table_stream)
-    name = option("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
-    add(Commands.report, name, option("--output", help="a new folder for the whole result, as Parquet"), writes=False)
-    add(Commands.superseded, writes=False)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
-    further_feeds = feeds_from_json(args.feeds.read_text()) if args.feeds else ()
-    warehouse = Warehouse(args.database, str(StoragePath.of(spark, args.root)), (*FEEDS, *further_feeds))
-    if args.writes:
-        setup.create_tables(spark, warehouse)
-    try:
-        stream = args.command(Commands(spark, warehouse, args))
-    except CheckFailedError as failed:
-        print(f"Failed checks: {failed}", file=sys.stderr)
-        return 1
-    if stream is not None:
-        stream.awaitTermination()
-    return 0
-
-
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=60)
 

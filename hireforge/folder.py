@@ -11,7 +11,8 @@ from hireforge.concurrency import run_for_each
 from hireforge.feeds import FEEDS, Feed
 from hireforge.sources.files import StoragePath
 from hireforge.sources.scratch import Scratch
-from hireforge.sources.tables import Table, TableSpec, current_version
+from hireforge.sources.tables import TableSpec
+from hireforge.sources.versions import current_version
 from hireforge.warehouse import Warehouse, bronze_of, silver_of
 
 
@@ -66,9 +67,10 @@ class Rehearsal:
 
     def copy(self, spec: TableSpec) -> str:
         """For a table that the job appends to or changes in place."""
-        name = self.empty(spec)
-        rows = self.source.read(spec)
-        Table(self.spark, name).append(rows.hint("rebalance", spec.partition_column) if spec.partition_column else rows)
+        name, rows = self.empty(spec), self.source.read(spec)
+        if spec.partition_column:
+            rows = rows.hint("rebalance", spec.partition_column)
+        rows.write.insertInto(name)
         return name
 
     def copy_all(self, specs: Iterable[TableSpec]) -> list[str]:

@@ -49,10 +49,11 @@ def exclusion_funnel(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
         "unknown_department": F.isnull("department_id_rows"),
         "counted": F.lit(True),
     }
+    repeats = F.col("job_id_rows") * F.col("department_id_rows")
     judged = groups.select(
         F.coalesce(*(F.when(applies, name) for name, applies in outcomes.items())).alias("outcome"),
         F.col("count").alias("silver_rows"),
-        F.when(F.col("in_year"), F.col("count") * F.col("job_id_rows") * F.col("department_id_rows")).alias("mart_hires"),
+        F.when(F.col("in_year"), F.col("count") * repeats).alias("mart_hires"),
     )
 
     def total(outcome: str, measure: str) -> Column:

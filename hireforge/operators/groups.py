@@ -64,7 +64,8 @@ class Groups:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
         """Measure the groups of a table. The result serves for all rows derived from it by those keys."""
-        return cls(keys, hot_keys(table, keys))
+        hot = hot_keys(table, keys)
+        return cls(keys, hot.condition if hot else None)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Without hot groups, shuffle `rows` once for all the aggregations and windows that follow.

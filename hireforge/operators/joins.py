@@ -12,6 +12,9 @@ from hireforge.operators.skew import hot_keys, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "full", "left_semi", "left_anti")
 
+# Pieces fall into tasks at random, so they must be small for the tasks to come out even.
+_PIECES_PER_TASK = 32
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: Footprint | None = None
@@ -56,15 +59,17 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread the rows of hot keys over all partitions, and repeat only those keys' lookup rows in each."""
-    is_hot, salts = hot_keys(rows, keys), shuffle_partitions(rows)
-    if is_hot is None:
+    """Cut the rows of hot keys into small pieces, and repeat only those keys' lookup rows, once per piece."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
 
-    # The input partition separates even identical rows, and a recomputed task gets the same salt again.
-    salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    is_hot, pieces = hot.condition, hot.pieces(1 / (_PIECES_PER_TASK * shuffle_partitions(rows)))
+    # The input partition separates even identical rows. Unlike a random salt, this one is the same when a
+    # lost task is computed again, whatever order its rows then come in.
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)).otherwise(0)
     salted = rows.withColumns({"_salt": salt, "_is_row": F.lit(True)})
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = salted.join(repeated, [*keys, "_salt"], how)
     if how != "full":
         return joined.drop("_salt", "_is_row")

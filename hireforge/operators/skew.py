@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +17,34 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_OF_HOT_KEY = 40
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's hot keys, each with its share of the rows."""
+
+    key_hash: Column
+    shares: Mapping[int, float]
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row has a hot key. It is never null."""
+        return self.key_hash.isin(list(self.shares))
+
+    def pieces(self, piece_share: float) -> Column:
+        """Into how many pieces of at most `piece_share` of all rows a row's key must be cut; 1 unless it is hot."""
+        # Rounding up to powers of two keeps the expression short, however many keys are hot.
+        tiers = defaultdict(list)
+        for key, share in self.shares.items():
+            tiers[2 ** max(0, math.ceil(math.log2(share / piece_share)))].append(key)
+        return F.coalesce(*(F.when(self.key_hash.isin(keys), count) for count, keys in tiers.items()), F.lit(1))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of `rows` feeds."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks the keys which would fill half a shuffle partition each, or None if none would.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that would fill half a shuffle partition each, or None if none would.
 
     There can be at most two such keys per partition, which bounds the list. They are found in a sample of
     the key columns. The sample only chooses between plans that give the same result.
@@ -28,12 +52,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fewest_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / fewest_rows)
     most_keys = 2 * shuffle_partitions(rows)
-    # With the casts, the condition also holds on a table that keeps the same keys in another type.
+    # With the casts, the hash is the same on a table that keeps the same keys in another type.
     key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
 
     sizes = rows.select(key_hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
     largest = sizes.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count"), "key")
     sampled = dict(largest.limit(most_keys + 1).collect())
     total = sampled.pop(None, 0)
-    hot_hashes = [key for key, size in sampled.items() if size * most_keys >= total]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    shares = {key: size / total for key, size in sampled.items() if size * most_keys >= total}
+    return HotKeys(key_hash, shares) if shares else None

@@ -29,7 +29,7 @@ def bucketed_silver_of(feed: Feed, buckets: int) -> TableSpec:
     if buckets < 1:
         raise ValueError(f"buckets must be at least 1, got {buckets}")
     column = f"{_BUCKET_PREFIX}{buckets}"
-    return TableSpec(f"bucketed_silver_{feed.name}", feed.silver_schema.add(column, INT), column)
+    return TableSpec(f"silver_{feed.name}_in_{buckets}_buckets", feed.silver_schema.add(column, INT), column)
 
 
 def fill_buckets(spark: SparkSession, feed: Feed, silver_table: str, bucketed_table: str) -> int:

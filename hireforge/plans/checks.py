@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from hireforge.feeds import Feed
+from hireforge.feeds import BATCH, Feed
 from hireforge.functions.times import clock
 from hireforge.operators.combine import per_feed
 from hireforge.quality.parity import layer_summary
@@ -31,6 +31,8 @@ class CheckFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Verdict:
+    """The outcome of one check, with the counts that it rests on."""
+
     name_of_test: str
     tested_tables: str
     results: dict
@@ -50,13 +52,13 @@ def run_checks(
     One query reads each table once for all three checks. The verdicts are appended to `verdict_table`. A
     failed check fails the run only with `raise_on_fail`, and only after it is recorded.
     """
-    summaries = per_feed(
-        silver_tables,
-        lambda feed: layer_summary(
-            Table(spark, bronze_tables[feed]).read(), Table(spark, silver_tables[feed]).read(), feed.keys
-        ),
-    )
-    verdicts = _judge({summary.feed: summary for summary in summaries.collect()})
+
+    def summary(feed: Feed) -> DataFrame:
+        # A streamed silver table notes each row's batch, which is no delivered value.
+        silver = Table(spark, silver_tables[feed]).read().drop(BATCH)
+        return layer_summary(Table(spark, bronze_tables[feed]).read(), silver, feed.keys)
+
+    verdicts = _judge({row.feed: row for row in per_feed(silver_tables, summary).collect()})
 
     now = time_of_test()
     rows = [(v.name_of_test, v.tested_tables, now, repr(v.results), repr(v.passed)) for v in verdicts]

@@ -40,10 +40,14 @@ def ingest(
         feed = find_feed(feed_name, feeds)
 
         run.step = Step.READ_SOURCE
-        batch = stamp_batch(read_records(spark, source_path, feed), batch_time or clock())
         bronze = Table(spark, bronze_table)
-        run.source_count = run.target_count = bronze.append_once(batch, token) if token else bronze.append(batch)
-    return run.target_count
+        if token and bronze.append_began(token):
+            appended = bronze.finish_append(token)
+        else:
+            batch = stamp_batch(read_records(spark, source_path, feed), batch_time or clock())
+            appended = bronze.append_once(batch, token) if token else bronze.append(batch)
+        run.source_count = run.target_count = appended
+    return appended
 
 
 def ingest_deliveries(spark: SparkSession, warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:

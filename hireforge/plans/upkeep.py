@@ -85,24 +85,27 @@ def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retenti
     )
 
 
-def collapse_repeated_keys(spark: SparkSession, feed: Feed, silver_table: str, set_aside_table: str) -> None:
+def collapse_repeated_keys(spark: SparkSession, feed: Feed, silver_table: str, set_aside_table: str) -> int:
     """Leave one row for each non-null silver key, chosen as a merge would. A merge alone never removes a repeat.
 
     The other rows go to `set_aside_table`, each distinct one with its number of `copies`. They are stored
-    before silver is replaced and only once per silver version, so after a stop, run it again.
+    before silver is replaced and only once per silver version, so after a stop, run it again. Returns the
+    number of keys that were repeated.
     """
     silver, keys = Table(spark, silver_table), list(feed.keys)
     rows = silver.read()
     with Scratch(spark) as scratch:
         repeated = scratch.materialize(repeated_keys(rows, keys).dropna())
-        if repeated.isEmpty():
-            return
+        key_count = repeated.count()
+        if key_count == 0:
+            return 0
         suspects = lookup_join(rows, repeated, keys, "left_semi")
         kept = scratch.materialize(keep_greatest(suspects, keys))
         signed = suspects.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
         surplus = signed.groupBy(rows.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
         Table(spark, set_aside_table).append_once(surplus, f"repeats-in-{silver.version}")
         silver.replace(lookup_join(rows, repeated, keys, "left_anti").unionByName(kept))
+    return key_count
 
 
 def _without_batch(

@@ -39,10 +39,11 @@ def estimate_key_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(scope, F.col("rows"))), F.lit(0)).alias(f"{name}_rows")
         for name, scope in scopes.items()
     ]
-    keys = [
-        F.theta_sketch_estimate(F.theta_union_agg(F.when(scope, F.col("ids")), _THETA_ENTRIES_LOG2)).alias(f"{name}_keys")
+    unions = {
+        name: F.theta_union_agg(F.when(scope, F.col("ids")), _THETA_ENTRIES_LOG2)
         for name, scope in {**scopes, "either": F.lit(True)}.items()
-    ]
+    }
+    keys = [F.theta_sketch_estimate(union).alias(f"{name}_keys") for name, union in unions.items()]
     return partial.agg(*rows, *keys)
 
 

@@ -2,7 +2,8 @@ WITH shares AS (
     SELECT process_date, column_name, value, count(*) AS n,
            count(*) / sum(count(*)) OVER (PARTITION BY process_date, column_name) AS share
     FROM (
-        SELECT process_date, unnest(['department_id', 'job_id']) AS column_name, unnest([department_id, job_id]) AS value
+        SELECT process_date, unnest(['department_id', 'job_id']) AS column_name,
+               unnest([department_id, job_id]) AS value
         FROM typed_hires
     )
     GROUP BY process_date, column_name, value

@@ -6,6 +6,7 @@ WITH entries AS (
 )
 SELECT *, count(DISTINCT id) OVER (PARTITION BY feed, folded_label) AS ids,
        count(DISTINCT label) OVER (PARTITION BY feed, folded_label) AS spellings,
-       (SELECT count(*) FROM silver_hired_employees WHERE if(feed = 'jobs', job_id, department_id) = entries.id) AS hires
+       (SELECT count(*) FROM silver_hired_employees
+        WHERE if(feed = 'jobs', job_id, department_id) = entries.id) AS hires
 FROM entries
 QUALIFY ids > 1

@@ -16,7 +16,9 @@ def failure_spans(failures: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """Count failed runs per task and time slot of length `gap`. Failures in one slot are always in one burst."""
     slot = F.window("end_date", f"{gap // timedelta(microseconds=1)} microseconds").alias("slot")
     spans = failures.groupBy(TASK, slot).agg(
-        F.min("end_date").alias("first_failure"), F.max("end_date").alias("last_failure"), F.count("*").alias("failures")
+        F.min("end_date").alias("first_failure"),
+        F.max("end_date").alias("last_failure"),
+        F.count("*").alias("failures"),
     )
     return spans.drop("slot")
 

@@ -43,12 +43,12 @@ def errors_by_step(run_log: DataFrame) -> DataFrame:
     """Failures grouped by the step that failed and by their message, with each number in it shown as '#'."""
     first_line = F.regexp_extract("error_msg", r"\A[^\r\n]*+", 0)
     parts = F.col("parts")
-    details = F.coalesce(F.get(parts, 1), F.lit(""))
+    pattern = F.regexp_replace(F.coalesce(F.get(parts, 1), F.lit("")), "[0-9]+", "#")
     return (
         run_log.where(failed())
         .distinct()
         .withColumn("parts", F.split(first_line, ":", 2))
-        .groupBy(F.trim(parts[0]).alias("error_step"), F.trim(F.regexp_replace(details, "[0-9]+", "#")).alias("pattern"))
+        .groupBy(F.trim(parts[0]).alias("error_step"), F.trim(pattern).alias("pattern"))
         .agg(
             F.count("*").alias("failures"),
             F.count_distinct(TASK).alias("tasks"),

@@ -42,9 +42,9 @@ class StoragePath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
-    def holds(self, other: StoragePath) -> bool:
-        """Whether `other` is this folder or lies below it."""
-        return f"{other}/".startswith(f"{self}/")
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self._fs, self._path_class, self._text.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -80,19 +80,20 @@ class StoragePath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
-    def move_entries(self, target: StoragePath) -> None:
-        """Move this folder's entries into `target`, joining subfolders that both have.
+    def move_files(self, target: StoragePath) -> None:
+        """Move the files in and below this folder to the same places under `target`.
 
-        Nothing is overwritten. A file that is already there with the same size has been moved before, by
-        an object store that was interrupted between copying and deleting it.
+        Folders are not moved whole: one that another job has just created there would swallow them. Nothing is
+        overwritten. A file that is already there with the same size has been moved before, by an object store
+        that was interrupted between copying and deleting it.
         """
         target.make_folder()
         for name in self.names():
             source, destination = self / name, target / name
-            if not destination.exists():
+            if source._status().isDirectory():
+                source.move_files(destination)
+            elif not destination.exists():
                 source.rename(destination)
-            elif source._status().isDirectory():
-                source.move_entries(destination)
             elif source._status().getLen() != destination._status().getLen():
                 raise FileExistsError(f"{destination} exists and is not a copy of {source}")
 

@@ -1,4 +1,4 @@
-"""Parquet tables in Spark's catalog, written so that a stopped job can simply be run again.
+"""Writing to Parquet tables in Spark's catalog, so that a stopped job can simply be run again.
 
 Plain Parquet has no MERGE, and its INSERT OVERWRITE empties a table before it writes. So an
 unpartitioned table is replaced by writing a new version folder and pointing the catalog at it, and
@@ -10,27 +10,20 @@ A table that was created by other means works too. What is written aside goes to
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireforge.sources import versions
+from hireforge.sources.catalog import CatalogEntry
 from hireforge.sources.files import NO_SUCCESS_MARKER, OwnFolder, StoragePath
 
-_ROOT_PROPERTY = "hireforge.root"
 _HIDDEN_ROOT = "_hireforge"
-_FIRST_VERSION = "v00000000"
-_VERSION_NAME = re.compile(r"v([0-9]{8})(-[0-9a-f]{32})?")
-_PROGRESS_FILE = "_progress.json"
 _APPENDS_FOLDER = "_appends"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 Progress = Mapping[str, object] | Callable[[], Mapping[str, object]]
 """Marks to store with a table's rows. A function is called after the write, so it can use what that observed."""
@@ -49,26 +42,13 @@ class TableSpec:
     partition_column: str | None = None
 
 
-def current_version(root: StoragePath) -> StoragePath:
-    """The newest version folder under `root` that was written to the end."""
-    for name in reversed(root.names()):
-        if _VERSION_NAME.fullmatch(name) and (root / f"{name}/{_PROGRESS_FILE}").exists():
-            return root / name
-    return root / _FIRST_VERSION
-
-
-def superseded_versions(root: StoragePath) -> list[StoragePath]:
-    """The version folders under `root` that earlier runs left behind. The table no longer needs them."""
-    current = current_version(root).name
-    return [root / name for name in root.names() if _VERSION_NAME.fullmatch(name) and name < current]
-
-
 class Table:
     """One job's handle on a catalog table. All writes match columns by name and return their row count."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.name = name
+        self._entry = CatalogEntry(spark, name)
         self._own_versions: list[OwnFolder] = []
 
     def create_if_absent(self, spec: TableSpec, folder: str, first_rows: str | None = None) -> None:
@@ -81,45 +61,39 @@ class Table:
             self._finish_interrupted_replace()
             return
         root = StoragePath.of(self.spark, folder)
-        location = root if spec.partition_column else current_version(root)
-        if first_rows and location.name == _FIRST_VERSION:
-            location = StoragePath.of(self.spark, first_rows)
-        else:
-            location.make_folder()
-        partitioning = f"PARTITIONED BY (`{spec.partition_column}`)" if spec.partition_column else ""
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema.toDDL()}) USING PARQUET {partitioning} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)",
-            location=str(location),
-            root=str(root),
-        )
-        if spec.partition_column:
-            self._register_partitions(root.names())
+        location = root if spec.partition_column else versions.current_version(root)
+        if first_rows and location.name == versions.FIRST_VERSION:
+            self._entry.create(spec.schema, None, StoragePath.of(self.spark, first_rows), own_folder=root)
+            return
+        location.make_folder()
+        self._entry.create(spec.schema, spec.partition_column, location, own_folder=None)
+        if spec.partition_column and (stored := root.names()):
+            self._entry.add_partitions(stored)
 
     def read(self) -> DataFrame:
         """The table's present rows. A later `replace` fails if another job has replaced them meanwhile."""
-        self._details = self._describe()
+        self._entry.refresh()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     @property
     def partition_column(self) -> str | None:
-        return next(iter(self._details.get("partition_columns", ())), None)
+        return self._entry.partition_column
 
     def partitions(self) -> list:
         """The partition values in ascending order, null first. They come from the catalog; no data is read."""
-        return sorted(self._partition_texts(), key=lambda value: (value is not None, value))
+        return sorted(self._entry.partitions(), key=lambda value: (value is not None, value))
 
     @property
     def version(self) -> str:
         """The name of an unpartitioned table's present version. Each `replace` changes it."""
-        return self._location.name if self._root.holds(self._location) else _FIRST_VERSION
+        name = self._entry.location.name
+        return name if versions.is_version(name) and not self._shows_adopted_files() else versions.FIRST_VERSION
 
     @property
     def progress(self) -> dict:
         """The marks that jobs have stored together with the present rows."""
-        file = self._location / _PROGRESS_FILE
-        return json.loads(file.read_text()) if self._root.holds(file) and file.exists() else {}
+        return versions.progress_of(self._root / self.version)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows`, which may be computed from the table itself, its whole content.
@@ -128,22 +102,19 @@ class Table:
         the rows, which lets a job tell afterwards whether its input has been applied.
         """
         if self.partition_column:
-            raise ValueError(f"{self.name} is partitioned; use replace_partitions")
-        rows = self._aligned(rows)
-        number = int(_VERSION_NAME.fullmatch(self.version)[1]) + 1
-        version = OwnFolder(self._root, f"v{number:08d}")
+            raise ValueError(f"{self.name} is partitioned, so it cannot be replaced in one step")
+        rows, old_version = self._aligned(rows), self.version
+        version = versions.begin_version(self._root, after=old_version)
         try:
             written = self._write(rows, version)
             marks = {**self.progress, **(progress() if callable(progress) else progress or {})}
-            if current_version(self._root).name != self.version:
+            if versions.current_version(self._root).name != old_version:
                 raise ConcurrentWriteError(f"{self.name} was replaced by another job; run setup and try again")
         except Exception:
             version.remove()
             raise
-        if _ROOT_PROPERTY not in self._properties:
-            self._sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_ROOT_PROPERTY}' = :root)", root=str(self._root))
-        (version / _PROGRESS_FILE).write_text(json.dumps(marks))
-        self._point_at(version)
+        versions.finish_version(version, marks)
+        self._entry.set_location(version)
         self._own_versions.append(version)
         # The version just superseded stays for readers that are still scanning it.
         while len(self._own_versions) > 2:
@@ -165,18 +136,23 @@ class Table:
 
     def append_once(self, rows: DataFrame, token: str) -> int:
         """Add `rows` unless an append under `token` has begun before; in that case, finish that one instead."""
+        if self.append_began(token):
+            return self.finish_append(token)
+        staging, written = self._stage(rows)
+        receipt = {"folder": staging.name, "rows": written, "entries": staging.names()}
+        self._receipt(token, "staged").write_text(json.dumps(receipt))
+        self.finish_append(token)
+        staging.remove()
+        return written
+
+    def finish_append(self, token: str) -> int:
+        """Move in what an append that has begun still lacks, and return the number of all its rows."""
         staged, done = self._receipt(token, "staged"), self._receipt(token, "done")
         if done.exists():
             return json.loads(done.read_text())["rows"]
-        own_staging = None
-        if not staged.exists():
-            own_staging, written = self._stage(rows)
-            staged.write_text(json.dumps({"folder": own_staging.name, "rows": written, "entries": own_staging.names()}))
         receipt = json.loads(staged.read_text())
-        self._move_in(self._root / f"{_APPENDS_FOLDER}/{receipt['folder']}", receipt["entries"])
+        self._move_in(self._root / _APPENDS_FOLDER / receipt["folder"], receipt["entries"])
         staged.rename(done)
-        if own_staging:
-            own_staging.remove()
         return receipt["rows"]
 
     def append_began(self, token: str) -> bool:
@@ -189,72 +165,49 @@ class Table:
     def replace_partitions(self, rows: DataFrame, values: Iterable = ()) -> int:
         """Overwrite the partitions that `rows` fall in, and drop those of `values` that get no row."""
         self._require_own_location()
-        if self._details.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+        if not self._entry.overwrites_by_partition:
             raise ValueError(f"{self.name} lacks OPTIONS (partitionOverwriteMode 'dynamic') and would be emptied")
         seen = Observation()
         filled = F.collect_set(F.struct(self.partition_column)).alias("filled")
         observed = self._aligned(rows).observe(seen, F.count("*").alias("rows"), filled)
         observed.write.insertInto(self.name, overwrite=True)
-        self.drop_partitions(set(values) - {row[0] for row in seen.get["filled"]})
+        if emptied := set(values) - {row[0] for row in seen.get["filled"]}:
+            self.drop_partitions(emptied)
         return seen.get["rows"]
 
     def drop_partitions(self, values: Iterable) -> None:
-        """Take partitions out of the table, rows and all, so that registering it anew does not bring them back."""
+        """Take partitions out of the table, rows and all."""
         self._require_own_location()
-        unwanted, column = set(values), self.partition_column
-        for value, text in self._partition_texts().items() if unwanted else ():
-            if value in unwanted:
-                no_rows = f"SELECT {', '.join(['NULL'] * (len(self._columns) - 1))} WHERE false"
-                self._sql(f"INSERT OVERWRITE {self.name} PARTITION (`{column}` = :value) {no_rows}", value=text)
-                self._sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{column}` = :value)", value=text)
+        spellings = self._entry.partitions()
+        for value in spellings.keys() & set(values):
+            self._entry.drop_partition(spellings[value])
 
     def add_column(self, name: str, sql_type: str) -> None:
         """Add a column unless the table has it. It is null on the rows already stored."""
-        if name not in self._columns:
-            self._sql(f"ALTER TABLE {self.name} ADD COLUMNS (`{name}` {sql_type})")
-            self._details = self._describe()
-
-    def _sql(self, statement: str, **values: object) -> DataFrame:
-        return self.spark.sql(statement, args=values or None)
-
-    def _describe(self) -> dict:
-        return json.loads(self._sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
-
-    @cached_property
-    def _details(self) -> dict:
-        return self._describe()
-
-    @property
-    def _columns(self) -> list[str]:
-        return [column["name"] for column in self._details["columns"]]
-
-    @property
-    def _properties(self) -> dict[str, str]:
-        return self._details.get("table_properties", {})
-
-    @property
-    def _location(self) -> StoragePath:
-        return StoragePath.of(self.spark, self._details["location"])
+        if name not in self._entry.columns:
+            self._entry.add_column(name, sql_type)
 
     @cached_property
     def _root(self) -> StoragePath:
-        """The folder for versions and staged rows. Every write asks for it, so it also refuses other layouts."""
-        details = self._details
-        is_parquet = details.get("provider", "").lower() == "parquet"
-        if not is_parquet or details.get("bucket_columns") or len(details.get("partition_columns", ())) > 1:
+        """The folder for versions and staged rows. A table of another format or layout has none."""
+        if not self._entry.is_plain_parquet:
             raise ValueError(f"{self.name} is not an unbucketed Parquet table with at most one partition column")
-        root = self._properties.get(_ROOT_PROPERTY)
-        return StoragePath.of(self.spark, root) if root else self._location / _HIDDEN_ROOT
+        location = self._entry.location
+        beside_or_inside = location.parent if versions.is_version(location.name) else location / _HIDDEN_ROOT
+        return self._entry.own_folder or beside_or_inside
+
+    def _shows_adopted_files(self) -> bool:
+        own_folder = self._entry.own_folder
+        return own_folder is not None and str(own_folder) != str(self._entry.location.parent)
 
     def _require_own_location(self) -> None:
-        root, location = self._root, self._location
-        if not (root.holds(location) or str(root) == f"{location}/{_HIDDEN_ROOT}"):
+        if self._shows_adopted_files():
             raise ValueError(f"{self.name} shows files outside its own folder, which are never written to")
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's column order and types. Missing and extra columns are both errors."""
-        if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, self._columns)):
-            raise ValueError(f"{self.name} has the columns {self._columns}, but the rows have {rows.columns}")
+        if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, self._entry.columns)):
+            raise ValueError(f"{self.name} has the columns {self._entry.columns}, but the rows have {rows.columns}")
         return rows.to(self.spark.table(self.name).schema)
 
     def _write(self, rows: DataFrame, folder: OwnFolder) -> int:
@@ -275,37 +228,18 @@ class Table:
             raise
 
     def _move_in(self, staging: StoragePath, entries: list[str]) -> None:
-        staging.move_entries(self._location)
+        staging.move_files(self._entry.location)
         if self.partition_column:
-            self._register_partitions(entries)
+            self._entry.add_partitions(entries)
         self.spark.catalog.refreshTable(self.name)
 
     def _receipt(self, token: str, state: str) -> StoragePath:
-        return self._root / f"{_APPENDS_FOLDER}/{token}.{state}"
-
-    def _point_at(self, version: StoragePath) -> None:
-        self._sql(f"ALTER TABLE {self.name} SET LOCATION :location", location=str(version))
-        self._details["location"] = str(version)
+        return self._root / _APPENDS_FOLDER / f"{token}.{state}"
 
     def _finish_interrupted_replace(self) -> None:
         """Point the catalog at a version whose writer was stopped just before it could do so."""
-        if self.partition_column or _ROOT_PROPERTY not in self._properties:
+        if self.partition_column or not self._entry.is_plain_parquet:
             return
-        version = current_version(self._root)
-        if version.name not in (_FIRST_VERSION, self._location.name):
-            self._point_at(version)
-
-    def _register_partitions(self, folder_names: Iterable[str]) -> None:
-        prefix = f"{self.partition_column}="
-        texts = [unquote(name.removeprefix(prefix)) for name in folder_names if name.startswith(prefix)]
-        values = {f"value{number}": None if text == _NULL_PARTITION else text for number, text in enumerate(texts)}
-        if values:
-            clauses = " ".join(f"PARTITION (`{self.partition_column}` = :{marker})" for marker in values)
-            self._sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}", **values)
-
-    def _partition_texts(self) -> dict:
-        """Each partition's value, mapped to the catalog's spelling of it."""
-        types = {column["name"]: column["type"]["name"] for column in self._details["columns"]}
-        parse = _PARTITION_PARSERS.get(types[self.partition_column], str)
-        listed = (unquote(row[0].partition("=")[2]) for row in self._sql(f"SHOW PARTITIONS {self.name}").collect())
-        return dict((None, None) if text == _NULL_PARTITION else (parse(text), text) for text in listed)
+        version = versions.current_version(self._root)
+        if version.name not in (versions.FIRST_VERSION, self.version):
+            self._entry.set_location(version)

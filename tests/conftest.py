@@ -13,13 +13,15 @@ from hireforge.session import local_session
 from hireforge.warehouse import Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import UNFRIENDLY_SETTINGS, settings
+from tests.support.jobs import HireTables, Landing
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     folders = {"spark.checkpoint.dir": str(home / "shared"), "spark.sql.warehouse.dir": str(home / "catalog")}
-    session = local_session(settings=folders)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = local_session(settings={**folders, "spark.master": "local[8,2]"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,6 +34,16 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return created
 
 
+@pytest.fixture
+def hires(spark: SparkSession, warehouse: Warehouse) -> HireTables:
+    return HireTables(spark, warehouse)
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> Landing:
+    return Landing(tmp_path / "Landing")
+
+
 @pytest.fixture
 def unfriendly(spark: SparkSession) -> Iterator[None]:
     with settings(spark, UNFRIENDLY_SETTINGS):

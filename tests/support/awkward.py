@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -53,7 +54,8 @@ BROKEN_LINES = [
 RESULTS = [
     *("{'a': 1, 'B_2': {'bronze': 2, 'silver': -3}, 'a': 4}", "{'a':1,'b':{'x':1,'x':1}}", " {  'a' :  1 } "),
     *("{}", "{'a': {}}", "{'a': {}, 'b': 5}", f"{{'a': {LARGEST}}}", f"{{'a': 1, 'b': {LARGEST + 1}}}", "{'a': 1,}"),
-    *("{'a': {'b': {'c': 1}}}", '{"a": 1}', "{'a': 1.5}", "{'a b': 1}", "{'a': 1} x", "{'a': 1}\n", "{'\u00e9': 1}", ""),
+    *("{'a': {'b': {'c': 1}}}", '{"a": 1}', "{'a': 1.5}", "{'a b': 1}", "{'a': 1} x", "{'a': 1}\n"),
+    *("{'\u00e9': 1}", ""),
     "{" + ", ".join(f"'m{number}': {number}" for number in range(3000)) + "}",
 ]
 TEST_TIMES = ["2021-03-14 02:30:00", "2021-02-30 10:00:00", "2021-7-4 09:30:00", "2021-07-04T09:30:00", "2021-07-04"]
@@ -187,8 +189,21 @@ def _run_log(random: Random) -> list[tuple]:
     merges = [("hired_employees", BATCHES[2]), ("hired_employees", BATCHES[5]), ("jobs", datetime(2023, 1, 1))]
     rows += [(f"merge_{feed}", "Success", "All run OK", start, start, 5, 5) for feed, start in merges]
     rows += [("merge_hired_employees", status, "", BATCHES[-1], BATCHES[-1], 5, 0) for status in ("ERROR", "success")]
-    exact = [("exact", "Success", "", BATCHES[0], BATCHES[0] + timedelta(seconds=7 + 3 * n), n, n) for n in (1, 5, 9000)]
-    return _with_repeats(random, rows + exact)
+    start = BATCHES[0]
+    exact = [("exact", "Success", "", start, start + timedelta(seconds=7 + 3 * n), n, n) for n in (1, 5, 9000)]
+    return _with_repeats(random, rows + exact + _site_runs(random))
+
+
+def _site_runs(random: Random) -> list[tuple]:
+    """Stage runs of other sites on a coarse clock, so that many starts and ends coincide."""
+    rows = []
+    for _ in range(150):
+        site = random.choice(["north.", "north.", "north.east.", "South."])
+        task = random.choice(["ingest_jobs", "ingest_a_b", "merge_jobs", "merge_a_b", "load_gold", "load_gold_2"])
+        start = BATCHES[5] + timedelta(hours=random.randint(0, 30))
+        end = start + timedelta(hours=random.choice([-1, 0, 1, 1, 2, 9]))
+        rows.append((site + task, random.choice(["Success", "Success", "ERROR"]), "", start, end, 5, 5))
+    return rows
 
 
 def _verdicts(random: Random) -> list[tuple]:
@@ -200,7 +215,7 @@ def _verdicts(random: Random) -> list[tuple]:
 
 
 def _order_lines(random: Random) -> list[tuple]:
-    amounts = [None, 0.0, -0.0, 0.005, -0.005, 1.005, 2.675, 1e-7, 99.995, 12345678.125, 1e10, float("nan"), float("inf")]
+    amounts = [None, 0.0, -0.0, 0.005, -0.005, 1.005, 2.675, 1e-7, 99.995, 12345678.125, 1e10, nan, inf]
     shipped = [None, datetime(1996, 3, 13), datetime(1996, 3, 13, 23, 59, 59), datetime(2021, 3, 14, 2, 30)]
     rows = [
         (random.randint(1, 30), random.choice([None, 1, 2]), random.choice(shipped), *random.choices(amounts, k=3))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,8 @@ UNFRIENDLY_SETTINGS = {
     "spark.sql.ansi.enabled": "false",
 }
 
+_UNABRIDGED_PLANS = {"spark.sql.maxMetadataStringLength": "10000"}
+
 JANUARY, FEBRUARY, MARCH = (datetime(2022, month, 1) for month in (1, 2, 3))
 
 
@@ -69,10 +72,11 @@ def stored(spark: SparkSession, table_name: str, *columns: str) -> Counter:
     return bag(Table(spark, table_name).read().select(*(columns or ["*"])))
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as it ran, after adaptive execution."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed, settings(rows.sparkSession, _UNABRIDGED_PLANS):
+        rows.explain()
+    return printed.getvalue()
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,0 +1,59 @@
+"""The jobs that take rows out of tables keep what they take, and touch nothing else."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import partial
+
+import pytest
+
+from hireforge.feeds import HIRES
+from hireforge.plans import upkeep
+from hireforge.sources.tables import Table
+from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, stored
+from tests.support.jobs import data_files, killed_at
+
+
+@pytest.mark.parametrize("stop", [None, "replace", "drop_partitions"])
+def test_withdrawn_batch_moves_to_the_quarantine_and_is_undone_in_silver(spark, warehouse, hires, stop):
+    hires.add_batch(JANUARY, ("1", "Ana"))
+    hires.add_batch(FEBRUARY, ("1", "faulty"), ("2", "faulty"), ("3", "faulty"), (None, "faulty"))
+    hires.add_batch(MARCH, ("3", "Cy"))
+    hires.add_silver((1, "faulty"), (2, "faulty"), (3, "Cy"), (None, "faulty"))
+    others = data_files(spark, hires.bronze) - data_files(spark, hires.bronze, "=2022-02")
+    quarantine = warehouse.create(spark, upkeep.quarantine_of(HIRES))
+    withdraw = partial(upkeep.withdraw_batch, spark, HIRES, FEBRUARY, hires.bronze, hires.silver, quarantine)
+    if stop:
+        with killed_at(Table, stop):
+            withdraw()
+
+    assert [withdraw(), withdraw()] == [4, 0]
+    assert hires.names() == bag([(1, "Ana"), (3, "Cy"), (None, "faulty")])
+    assert stored(spark, quarantine, "name", "process_date") == bag([("faulty", FEBRUARY)] * 4)
+    assert data_files(spark, hires.bronze) == others
+
+
+def test_purge_removes_only_old_rows_that_a_later_batch_supersedes(spark, hires):
+    hires.add_batch(JANUARY - timedelta(days=1), ("01", "superseded"))
+    hires.add_batch(JANUARY, ("1", "superseded"), ("2", "last"), (None, "keyless"))
+    hires.add_batch(FEBRUARY, ("1", "recent"))
+    hires.add_batch(MARCH, ("1", "last"), (None, "keyless"))
+    recent = data_files(spark, hires.bronze, "=2022-02") | data_files(spark, hires.bronze, "=2022-03")
+    purge = partial(upkeep.purge_superseded, spark, HIRES, hires.bronze, MARCH - FEBRUARY)
+
+    assert [row.rows_purged for row in sorted(purge().collect())] == [1, 1, 0, 0]
+    assert [row.rows_purged for row in purge().collect()] == [0, 0, 0]
+    assert stored(spark, hires.bronze, "name") == bag([("last",), ("keyless",)] * 2 + [("recent",)])
+    assert Table(spark, hires.bronze).partitions() == [JANUARY, FEBRUARY, MARCH]
+    assert recent <= data_files(spark, hires.bronze)
+
+
+def test_collapsed_rows_are_set_aside_once_despite_a_stop(spark, warehouse, hires):
+    hires.add_silver((1, "Ana"), (1, "Bo"), (1, "Bo"), (1, "Bo"), (2, "Cy"), (None, "Di"), (None, "Di"))
+    set_aside = warehouse.create(spark, upkeep.set_aside_of(HIRES))
+    collapse = partial(upkeep.collapse_repeated_keys, spark, HIRES, hires.silver, set_aside)
+    with killed_at(Table, "replace"):
+        collapse()
+    assert [collapse(), collapse()] == [1, 0]
+    assert hires.names() == bag([(1, "Bo"), (2, "Cy"), (None, "Di"), (None, "Di")])
+    assert stored(spark, set_aside, "name", "copies") == bag([("Ana", 1), ("Bo", 2)])
