@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hireforge.feeds import HIRES, LOOKUPS, Feed, find_feed
 from hireforge.folder import TableFolder
 from hireforge.history import versions
-from hireforge.plans import buckets, full_run, gold, merge, screening, setup, upkeep
+from hireforge.plans import buckets, full_run, gold, merge, repairs, retention, screening, setup
 from hireforge.plans.checks import Verdict
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.ingest import ingest
@@ -27,7 +27,7 @@ from hireforge.streaming import monitors
 from hireforge.streaming.gold import COUNTED_VERSIONS, LIVE_HIRES_BY_QUARTER, maintain_quarter_mart
 from hireforge.streaming.increments import StreamSource
 from hireforge.streaming.silver import merge_increments
-from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse, bronze_of
+from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse, bronze_of, quarantine_of
 
 _SHOWN_ROWS = 100
 
@@ -79,7 +79,7 @@ class Commands:
             self._feed,
             bronze_table=self._bronze,
             silver_table=self._silver,
-            quarantine_table=self._table(upkeep.quarantine_of(self._feed)),
+            quarantine_table=self._table(quarantine_of(self._feed)),
             verdict_table=self.warehouse.name(VERDICTS),
             task_name=task_name,
             log_table=log_table,
@@ -104,17 +104,23 @@ class Commands:
 
     def collapse(self) -> None:
         """Leave one silver row per key and set the others aside."""
-        set_aside = self._table(upkeep.set_aside_of(self._feed))
-        print(f"Collapsed {upkeep.collapse_repeated_keys(self.spark, self._feed, self._silver, set_aside)} keys")
+        set_aside = self._table(repairs.set_aside_of(self._feed))
+        print(f"Collapsed {repairs.collapse_repeated_keys(self.spark, self._feed, self._silver, set_aside)} keys")
+
+    def restore_lookups(self) -> None:
+        """Add the departments and jobs that hires use, silver lacks and bronze has."""
+        for feed in LOOKUPS:
+            tables = self.warehouse.bronze(feed.name), self.warehouse.silver(feed.name), self._star.hires
+            _show(repairs.restore_lookup_entries(self.spark, feed, *tables))
 
     def withdraw(self) -> None:
         """Move a faulty batch to the quarantine and undo it in silver."""
-        tables = self._bronze, self._silver, self._table(upkeep.quarantine_of(self._feed))
-        print(f"Withdrew {upkeep.withdraw_batch(self.spark, self._feed, self.args.batch, *tables)} rows")
+        tables = self._bronze, self._silver, self._table(quarantine_of(self._feed))
+        print(f"Withdrew {repairs.withdraw_batch(self.spark, self._feed, self.args.batch, *tables)} rows")
 
     def purge(self) -> None:
         """Remove old bronze rows that a later batch has superseded."""
-        _show(upkeep.purge_superseded(self.spark, self._feed, self._bronze, timedelta(days=self.args.days)))
+        _show(retention.purge_superseded(self.spark, self._feed, self._bronze, timedelta(days=self.args.days)))
 
     def history(self) -> None:
         """Store which version of each record was valid when."""

@@ -16,8 +16,8 @@ from hireforge.functions.times import on_warehouse_clock
 from hireforge.marts.quarters import REPORT_YEAR
 from hireforge.plans.checks import CheckFailedError
 from hireforge.plans.gated_merge import ALLOWED_DAMAGE
+from hireforge.plans.retention import RETENTION
 from hireforge.plans.setup import create_tables
-from hireforge.plans.upkeep import RETENTION
 from hireforge.reports import REPORTS
 from hireforge.session import build_session
 from hireforge.sources.files import StoragePath
@@ -107,6 +107,7 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
         Commands.merge_buckets: [feed, buckets, bronze, *audit],
         Commands.rebuild: [feed, bronze, silver, *audit],
         Commands.collapse: [feed, silver],
+        Commands.restore_lookups: [],
         Commands.withdraw: [feed, _option("batch", type=_moment, help="its process_date"), bronze, silver],
         Commands.purge: [
             feed,

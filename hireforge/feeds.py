@@ -77,6 +77,8 @@ FEEDS = (HIRES, *LOOKUPS)
 LOOKUP_OF_COLUMN = {"department_id": DEPARTMENTS, "job_id": JOBS}
 """The lookup feed that each foreign key of a hire points to."""
 
+COLUMN_OF_LOOKUP = {feed: column for column, feed in LOOKUP_OF_COLUMN.items()}
+
 
 def find_feed(name: str, feeds: Iterable[Feed] = FEEDS) -> Feed:
     """Return the feed of that name. Case is ignored; white space is not."""

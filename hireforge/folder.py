@@ -13,7 +13,10 @@ from hireforge.sources.files import StoragePath
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import TableSpec
 from hireforge.sources.versions import current_version
-from hireforge.warehouse import Warehouse, bronze_of, silver_of
+from hireforge.warehouse import BIGINT, TEXT, TIME, Warehouse, bronze_of, columns, silver_of
+
+HIRE_FILE_LINES = TableSpec("hire_file_lines", columns(file_name=TEXT, landed_at=TIME, line_no=BIGINT, line=TEXT))
+"""An extract of the hire files that wait to be ingested, line by line."""
 
 
 class TableFolder:

@@ -41,8 +41,13 @@ def field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field opens a quote and does not close it. One more comma then adds no field."""
+    return field_count(F.concat(line, F.lit(","))) == field_count(line)
+
+
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add one text column per field of `schema`, read from the column `line`.
+    """Drop the rows whose column `line` is blank, and give the others one text column per field of `schema`.
 
     Only a line with a quote needs the CSV parser. The others are split at their commas.
     """
@@ -50,7 +55,8 @@ def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     has_quote = line.contains('"')
     parsed = F.when(has_quote, F.from_csv(F.replace(line, line_end, stand_in), schema.toDDL(), CSV_DIALECT))
     split = F.when(~has_quote, F.split(line, ","))
-    read = lines.withColumn("_read", computed_once(F.struct(parsed.alias("parsed"), split.alias("split"))))
+    both = computed_once(F.struct(parsed.alias("parsed"), split.alias("split")))
+    read = lines.where(holds_record(line)).withColumn("_read", both)
 
     def field(position: int, name: str) -> Column:
         quoted = F.replace(F.col("_read.parsed")[name], stand_in, line_end)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.feeds import FEEDS, Feed, find_feed
-from hireforge.operators.upsert import INSERTED, UPDATED, upsert
+from hireforge.operators.upsert import INSERTED, KEPT, UPDATED, upsert
 from hireforge.plans.audit import Step, audited
 from hireforge.plans.merge import BatchChoice, counting_actions, newest_batch, prepare_merge
 from hireforge.sources.scratch import Scratch
@@ -55,18 +55,34 @@ def merge_into_buckets(
     """Upsert bronze rows as the plain merge does, log the run, and return the buckets that were rewritten."""
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
         bronze, silver = Table(spark, bronze_table), Table(spark, bucketed_table)
-        target, survivors = prepare_merge(run, bronze, silver, find_feed(feed_name, feeds), batches)
-        offered = scratch.materialize(_with_bucket(survivors.rows, survivors.keys, silver).select(target.columns))
+        _, survivors = prepare_merge(run, lambda: batches(bronze), silver, find_feed(feed_name, feeds))
+        offered = scratch.materialize(survivors.rows)
         run.source_count = survivors.source_rows
 
-        bucket = F.col(silver.partition_column)
-        touched = sorted(offered.agg(F.collect_set(bucket)).first()[0])
-        if touched:
-            actions = Observation()
-            merged = upsert(target.where(bucket.isin(touched)), offered, survivors.keys, source_is_unique=True)
-            silver.replace_partitions(counting_actions(merged.hint("rebalance", silver.partition_column), actions))
-            run.target_count = actions.get[UPDATED] + actions.get[INSERTED]
-    return touched
+        touched = TouchedBuckets(silver, offered, survivors.keys)
+        actions = touched.store(upsert(touched.rows, offered, survivors.keys, source_is_unique=True))
+        run.target_count = actions[UPDATED] + actions[INSERTED]
+    return touched.numbers
+
+
+class TouchedBuckets:
+    """The part of a bucketed table that the keys of some `offered` rows fall in."""
+
+    def __init__(self, table: Table, offered: DataFrame, keys: Sequence[str]) -> None:
+        self._table = table
+        self._keys = keys
+        column = _bucket_column(table)
+        self.numbers = sorted(_with_bucket(offered, keys, table).agg(F.collect_set(column)).first()[0])
+        self.rows = table.read().where(F.col(column).isin(self.numbers)).drop(column)
+
+    def store(self, merged: DataFrame) -> dict[str, int]:
+        """Replace that part by the result of an upsert into `rows`, and return the number of rows per action."""
+        if not self.numbers:
+            return dict.fromkeys((UPDATED, INSERTED, KEPT), 0)
+        actions = Observation()
+        spread = _with_bucket(merged, self._keys, self._table).hint("rebalance", self._table.partition_column)
+        self._table.replace_partitions(counting_actions(spread, actions))
+        return actions.get
 
 
 def _with_bucket(rows: DataFrame, keys: Sequence[str], table: Table) -> DataFrame:

@@ -101,8 +101,8 @@ def merge(
     rows together with the action taken on each. `before_write` is shown the typed rows about to be merged.
     """
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
-        silver = Table(spark, silver_table)
-        target, survivors = prepare_merge(run, Table(spark, bronze_table), silver, find_feed(feed_name, feeds), batches)
+        bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
+        target, survivors = prepare_merge(run, lambda: batches(bronze), silver, find_feed(feed_name, feeds))
         offered = survivors.rows.select(target.columns)
 
         is_first_load = before_write is None and target.isEmpty()
@@ -170,7 +170,7 @@ def rebuild_silver(
     """
     with audited(spark, task_name, log_table, Step.FIND_KEYS) as run:
         bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
-        target, survivors = prepare_merge(run, bronze, silver, find_feed(feed_name, feeds), Table.read)
+        target, survivors = prepare_merge(run, bronze.read, silver, find_feed(feed_name, feeds))
         rebuilt = _via_trail(survivors.rows, trail_table).select(target.columns)
         run.target_count = silver.replace(rebuilt, survivors.mark)
         run.source_count = survivors.source_rows
@@ -178,11 +178,11 @@ def rebuild_silver(
 
 
 def prepare_merge(
-    run: StageRun, bronze: Table, silver: Table, feed: Feed, batches: BatchChoice
+    run: StageRun, read_bronze: Callable[[], DataFrame], silver: Table, feed: Feed
 ) -> tuple[DataFrame, Survivors]:
     """Take a run through the steps before its write, and return silver's rows and the rows offered to it."""
     run.step = Step.READ_BRONZE
-    raw = batches(bronze)
+    raw = read_bronze()
 
     run.step = Step.READ_SILVER
     target = silver.read()

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from hireforge.concurrency import run_for_each
 from hireforge.feeds import BATCH, DEPARTMENTS, FEEDS, HIRES, JOBS, LOOKUPS, Feed
-from hireforge.folder import Rehearsal
+from hireforge.folder import HIRE_FILE_LINES, Rehearsal
 from hireforge.marts.quarters import QUARTERS, REPORT_YEAR
 from hireforge.operators.combine import per_feed, side_by_side, stacked
 from hireforge.operators.conform import conform
 from hireforge.operators.upsert import ACTION
-from hireforge.plans import buckets, checks, gold, setup, upkeep
+from hireforge.plans import buckets, checks, gold, repairs, retention, setup
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.merge import MergeCounts, merge, merge_since_last_success, rebuild_silver
-from hireforge.plans.screening import HIRE_FILE_LINES, REJECTED_LINES, SEEN_FILES, ingest_new_files, ingest_sound_lines
+from hireforge.plans.screening import REJECTED_LINES, SEEN_FILES, ingest_new_files, ingest_sound_lines
 from hireforge.sources.literals import literal_rows
 from hireforge.sources.tables import TableSpec
 from hireforge.warehouse import (
@@ -37,6 +37,7 @@ from hireforge.warehouse import (
     bronze_of,
     columns,
     core_tables,
+    quarantine_of,
     silver_of,
 )
 
@@ -142,12 +143,24 @@ def silver_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def silver_collapse_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Silver hires with one row left per id, followed by the rows set aside and their number of copies."""
     trial = Rehearsal(spark, folder)
-    silver, set_aside = trial.adopt(silver_of(HIRES)), trial.empty(upkeep.set_aside_of(HIRES))
-    upkeep.collapse_repeated_keys(spark, HIRES, silver, set_aside)
+    silver, set_aside = trial.adopt(silver_of(HIRES)), trial.empty(repairs.set_aside_of(HIRES))
+    repairs.collapse_repeated_keys(spark, HIRES, silver, set_aside)
     kept = spark.table(silver).withColumns({"copies": F.lit(1).cast(BIGINT), "kept": F.lit(True)})
     return kept.unionByName(spark.table(set_aside).withColumn("kept", F.lit(False)))
 
 
+def silver_restore_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The departments and jobs brought back from bronze because hires use them, with the number of those hires."""
+    trial = Rehearsal(spark, folder)
+    hires = trial.view(silver_of(HIRES))
+
+    def restored(feed: Feed) -> DataFrame:
+        bronze, silver = trial.view(bronze_of(feed)), trial.adopt(silver_of(feed))
+        return repairs.restore_lookup_entries(spark, feed, bronze, silver, hires).toDF("id", "label", BATCH, "hires")
+
+    return per_feed(LOOKUPS, restored)
+
+
 def qc_gated_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Offer every batch of hires to an empty silver table, holding back those that casting damages too much."""
     trial = Rehearsal(spark, folder)
@@ -156,7 +169,7 @@ def qc_gated_merge(spark: SparkSession, folder: str) -> DataFrame:
         HIRES,
         bronze_table=trial.view(bronze_of(HIRES)),
         silver_table=trial.empty(silver_of(HIRES)),
-        quarantine_table=trial.empty(upkeep.quarantine_of(HIRES)),
+        quarantine_table=trial.empty(quarantine_of(HIRES)),
         verdict_table=trial.empty(VERDICTS),
         task_name=f"gated_merge_{HIRES.name}",
         log_table=trial.empty(RUN_LOG),
@@ -177,15 +190,15 @@ def withdraw_bad_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Silver hires after withdrawing the batch with the most unusable department ids."""
     trial = Rehearsal(spark, folder)
     bronze, silver = trial.copy(bronze_of(HIRES)), trial.adopt(silver_of(HIRES))
-    faulty = upkeep.batch_with_most_nulls(trial.source.bronze(HIRES), HIRES, "department_id")
+    faulty = repairs.batch_with_most_nulls(trial.source.bronze(HIRES), HIRES, "department_id")
     if faulty is not None:
-        upkeep.withdraw_batch(spark, HIRES, faulty, bronze, silver, trial.empty(upkeep.quarantine_of(HIRES)))
+        repairs.withdraw_batch(spark, HIRES, faulty, bronze, silver, trial.empty(quarantine_of(HIRES)))
     return spark.table(silver)
 
 
 def bronze_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Purge bronze hires that are over a year old and superseded, and report what each batch lost."""
-    return upkeep.purge_superseded(spark, HIRES, Rehearsal(spark, folder).copy(bronze_of(HIRES)))
+    return retention.purge_superseded(spark, HIRES, Rehearsal(spark, folder).copy(bronze_of(HIRES)))
 
 
 def gold_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:

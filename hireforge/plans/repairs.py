@@ -1,30 +1,22 @@
-"""Jobs that take rows out of tables: a faulty batch, superseded bronze history and repeated silver keys."""
+"""Jobs that put right what the checks find: a faulty batch, repeated silver keys and missing lookup entries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireforge.feeds import BATCH, Feed
-from hireforge.functions.times import literal
-from hireforge.operators.batches import batches_before, clustered_by_batch, in_batches
-from hireforge.operators.conform import conform, typed_batches, typed_value
+from hireforge.feeds import BATCH, COLUMN_OF_LOOKUP, Feed
+from hireforge.operators.batches import batches_before, in_batches
+from hireforge.operators.conform import conform, typed_batches
 from hireforge.operators.dedup import keep_greatest, last_record, repeated_keys
 from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import BIGINT
 
-RETENTION = timedelta(days=365)
-
-
-def quarantine_of(feed: Feed) -> TableSpec:
-    """Whole batches of the feed that were held back or withdrawn, as bronze had them."""
-    return TableSpec(f"quarantine_{feed.name}", feed.bronze_schema, BATCH)
-
 
 def set_aside_of(feed: Feed) -> TableSpec:
     """The silver rows that were taken out because their key stood on another row too."""
@@ -55,36 +47,6 @@ def withdraw_batch(
     return moved
 
 
-def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retention: timedelta = RETENTION) -> DataFrame:
-    """Remove the rows of old batches whose key comes again in a later batch.
-
-    A batch is old if it lies more than `retention` before the newest one. Only batches that lose a row
-    are rewritten, and silver rebuilt from bronze stays the same. Returns one row per batch with
-    rows_before, rows_purged, and rows_kept as counted in the table afterwards.
-    """
-    if retention < timedelta(0):
-        raise ValueError(f"retention must not be negative, got {retention}")
-    bronze = Table(spark, bronze_table)
-    raw, batch_times = bronze.read(), bronze.partitions()
-    sizes_before = materialize(raw.groupBy(BATCH).agg(F.count("*").alias("rows_before")))
-    old = [batch_time for batch_time in batch_times if batch_times[-1] - batch_time > retention]
-
-    if old:
-        with Scratch(spark) as scratch:
-            typed_keys = {f"_{key}": typed_value(feed.silver_schema[key]) for key in feed.keys}
-            keyed = raw.withColumns(typed_keys)
-            superseded = scratch.materialize(_superseded(keyed, list(typed_keys), old[-1]))
-            shrinking = [row[BATCH] for row in superseded.select(BATCH).distinct().collect()]
-            staying = lookup_join(in_batches(keyed, shrinking), superseded, [*typed_keys, BATCH], "left_anti")
-            bronze.replace_partitions(clustered_by_batch(staying.drop(*typed_keys)), shrinking)
-
-    sizes_after = bronze.read().groupBy(BATCH).count()
-    kept = F.coalesce("count", F.lit(0))
-    return sizes_before.join(sizes_after, BATCH, "left").select(
-        BATCH, "rows_before", (F.col("rows_before") - kept).alias("rows_purged"), kept.alias("rows_kept")
-    )
-
-
 def collapse_repeated_keys(spark: SparkSession, feed: Feed, silver_table: str, set_aside_table: str) -> int:
     """Leave one row for each non-null silver key, chosen as a merge would. A merge alone never removes a repeat.
 
@@ -108,6 +70,25 @@ def collapse_repeated_keys(spark: SparkSession, feed: Feed, silver_table: str, s
     return key_count
 
 
+def restore_lookup_entries(
+    spark: SparkSession, lookup: Feed, bronze_table: str, silver_table: str, hires_table: str
+) -> DataFrame:
+    """Give a silver lookup the entries that hires use and only bronze has, so that the marts count those hires.
+
+    That happens when a list was never merged, or when an entry had left the list before the next merge. Other
+    entries are left alone. Returns the added ones, each with its last batch and its number of `hires`.
+    """
+    silver = Table(spark, silver_table)
+    entries = silver.read()
+    used = Table(spark, hires_table).read().groupBy(F.col(COLUMN_OF_LOOKUP[lookup]).alias("id"))
+    lacking = used.agg(F.count("*").alias("hires")).join(entries, "id", "left_anti")
+    listed = last_record(conform(Table(spark, bronze_table).read(), entries.schema, keep=[BATCH]), ["id"])
+    restored = materialize(listed.join(lacking, "id"))
+    if not restored.isEmpty():
+        silver.replace(entries.unionByName(restored.select(entries.columns)))
+    return restored
+
+
 def _without_batch(
     silver: DataFrame, typed: DataFrame, keys: Sequence[str], batch_time: datetime, scratch: Scratch
 ) -> DataFrame:
@@ -123,13 +104,3 @@ def _without_batch(
     marked = lookup_join(silver.select(record.alias("_record")), scratch.materialize(repairs), ["_record"])
     remaining = marked.where(F.isnull("_tainted") | F.isnotnull("_previous"))
     return remaining.select(F.coalesce("_previous", "_record").alias("_row")).select("_row.*")
-
-
-def _superseded(keyed: DataFrame, keys: list[str], last_old_batch: datetime) -> DataFrame:
-    """Each (key, old batch) for which a later batch has the key too."""
-    old_batch = F.when(F.col(BATCH) <= literal(last_old_batch), F.col(BATCH))
-    # The set has at most one entry per batch, however many rows the key has.
-    sightings = (
-        keyed.dropna(subset=keys).groupBy(keys).agg(F.collect_set(old_batch).alias("old"), F.max(BATCH).alias("last"))
-    )
-    return sightings.select(*keys, F.explode(F.array_remove("old", F.col("last"))).alias(BATCH))

@@ -5,25 +5,21 @@ Both jobs take a DataFrame of (file_name, landed_at, line_no, line), as `read_li
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.functions.csv_lines import field_count, holds_record, with_fields
+from hireforge.functions.csv_lines import holds_record, with_fields
 from hireforge.functions.hashes import digest_words
-from hireforge.operators.conform import lost_by_cast
 from hireforge.operators.groups import Groups, sum_before
 from hireforge.operators.joins import lookup_join
 from hireforge.plans.audit import Step, audited
+from hireforge.quality.lines import judge_lines
 from hireforge.sources.landing import origin_columns
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import BIGINT, FLAG, INT, TEXT, TIME, columns
 
-HIRE_FILE_LINES = TableSpec("hire_file_lines", columns(file_name=TEXT, landed_at=TIME, line_no=BIGINT, line=TEXT))
 REJECTED_LINES = TableSpec(
     "rejected_lines", columns(file_name=TEXT, landed_at=TIME, line_no=BIGINT, line=TEXT, field_count=INT, reason=TEXT)
 )
@@ -57,20 +53,6 @@ def read_lines(spark: SparkSession, feed_folder: str) -> DataFrame:
     return _numbered(lines, ["part", "split", "row"])
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the non-blank lines, and add `field_count` and the first `reason` to reject each, if any.
-
-    The reasons are 'field_count' (too few or too many fields), 'header' (the column names) and 'bad_id'
-    (a key that is empty or does not fit its type).
-    """
-    parsed = _records(lines, feed).withColumn("field_count", field_count(F.col("line")))
-    is_header = reduce(and_, (F.col(name) == name for name in feed.columns))
-    bad_key = reduce(or_, (F.isnull(key) | lost_by_cast(feed.silver_schema[key]) for key in feed.keys))
-    wrong_count = F.col("field_count") != len(feed.columns)
-    reason = F.when(wrong_count, "field_count").when(is_header, "header").when(bad_key, "bad_id")
-    return parsed.withColumn("reason", reason)
-
-
 def ingest_sound_lines(
     lines: DataFrame, feed: Feed, bronze_table: str, quarantine_table: str, task_name: str, log_table: str
 ) -> int:
@@ -101,7 +83,7 @@ def ingest_new_files(
         if load_no == 0 or bronze.append_finished(token):
             return 0
         originals = seen.read().where(F.col("loaded") & (F.col("load_no") == load_no)).select(_FILE)
-        records = _records(lookup_join(lines, originals, _FILE, "left_semi"), feed)
+        records = with_fields(lookup_join(lines, originals, _FILE, "left_semi"), feed.file_schema)
         return bronze.append_once(_as_bronze(records, feed), token)
 
     with audited(spark, task_name, log_table, Step.READ_SOURCE) as run, Scratch(spark) as scratch:
@@ -163,9 +145,5 @@ def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
     return counted.select(*_FILE, (F.col("earlier") + 1).alias("line_no"), "line")
 
 
-def _records(lines: DataFrame, feed: Feed) -> DataFrame:
-    return with_fields(lines.where(holds_record(F.col("line"))), feed.file_schema)
-
-
 def _as_bronze(records: DataFrame, feed: Feed) -> DataFrame:
     return records.select(*feed.columns, F.col("landed_at").alias(BATCH))

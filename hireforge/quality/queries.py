@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireforge.concurrency import run_for_each
-from hireforge.feeds import FEEDS, HIRES, LOOKUP_OF_COLUMN
-from hireforge.folder import Rehearsal, TableFolder
+from hireforge.feeds import COLUMN_OF_LOOKUP, FEEDS, HIRES, LOOKUP_OF_COLUMN, LOOKUPS
+from hireforge.folder import HIRE_FILE_LINES, Rehearsal, TableFolder
 from hireforge.operators.combine import per_feed
 from hireforge.operators.sketches import frequent_values
-from hireforge.quality import deliveries, estimates, parity, reentries, values, verdict_history
+from hireforge.quality import deliveries, estimates, lines, parity, reentries, values, verdict_history
 from hireforge.warehouse import BIGINT, DATE, VERDICTS, bronze_of, columns
 
 DOMINANT_SHARE = 0.002
@@ -85,9 +85,13 @@ def qc_batch_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
 def qc_shared_lookup_names(spark: SparkSession, folder: str) -> DataFrame:
     """The departments and jobs that share a name, which the quarter mart adds up or shows as look-alikes."""
     tables = TableFolder(spark, folder)
-    id_columns = {feed: name for name, feed in LOOKUP_OF_COLUMN.items()}
     hires = tables.silver(HIRES)
-    return per_feed(id_columns, lambda feed: values.shared_names(tables.silver(feed), hires, id_columns[feed]))
+    return per_feed(LOOKUPS, lambda feed: values.shared_names(tables.silver(feed), hires, COLUMN_OF_LOOKUP[feed]))
+
+
+def qc_mendable_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The hires that can be recovered from split, semicolon-separated and comma-padded lines."""
+    return lines.mended_records(TableFolder(spark, folder).read(HIRE_FILE_LINES), HIRES)
 
 
 def qc_results_unpack(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.operators.dedup import record_identity
 from hireforge.operators.upsert import INSERTED, UPDATED, upsert
 from hireforge.plans.audit import Step, audited
-from hireforge.plans.merge import Survivors, store_merged
+from hireforge.plans.buckets import TouchedBuckets
+from hireforge.plans.merge import prepare_merge, store_merged
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table
 from hireforge.streaming.increments import Increment, StreamSource, start
@@ -22,25 +25,29 @@ def merge_increments(
 
     Silver gains a `process_date` column for the batch that each streamed row came from. A row replaces
     only what ranks below it, so the order and grouping of arrivals do not matter, and neither does an
-    increment that is handled twice.
+    increment that is handled twice. Of a bucketed table, an increment rewrites only the buckets it touches.
     """
     silver = Table(spark, silver_table)
     silver.add_column(BATCH, "TIMESTAMP_NTZ")
 
     def merge(increment: Increment) -> None:
         with audited(spark, task_name, log_table, Step.READ_SILVER) as run, Scratch(spark) as scratch:
-            target = silver.read()
-
-            run.step = Step.TRANSFORM
-            survivors = Survivors(increment.rows, target.schema, feed.keys)
-            typed = scratch.materialize(survivors.rows)
+            target, survivors = prepare_merge(run, lambda: increment.rows, silver, feed)
+            offered = scratch.materialize(survivors.rows)
             run.source_count = survivors.source_rows
 
-            run.step = Step.MERGE
-            stored, offered = (rows.withColumn("_record", record_identity(feed.keys)) for rows in (target, typed))
-            rank = [BATCH, *(name for name in target.columns if name != BATCH)]
-            merged = upsert(stored, offered, ["_record"], sequence_by=rank, source_is_unique=True)
-            actions = store_merged(silver, merged.drop("_record"))
+            if silver.partition_column:
+                touched = TouchedBuckets(silver, offered, feed.keys)
+                actions = touched.store(_upsert_newer(touched.rows, offered, feed.keys))
+            else:
+                actions = store_merged(silver, _upsert_newer(target, offered, feed.keys))
             run.target_count = actions[UPDATED] + actions[INSERTED]
 
     return start(source.table_rows(spark, feed.bronze_schema), source, merge)
+
+
+def _upsert_newer(target: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows rank by batch and then by their values. Those without a key meet only within their batch."""
+    rank = [BATCH, *(name for name in target.columns if name != BATCH)]
+    identified = (rows.withColumn("_record", record_identity(keys)) for rows in (target, offered))
+    return upsert(*identified, ["_record"], sequence_by=rank, source_is_unique=True).drop("_record")

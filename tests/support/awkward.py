@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import DoubleType
 
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
-from hireforge.plans.screening import HIRE_FILE_LINES
+from hireforge.folder import HIRE_FILE_LINES
 from hireforge.sources.tables import TableSpec
 from hireforge.warehouse import BIGINT, INT, RUN_LOG, TEXT, TIME, VERDICTS, bronze_of, columns, silver_of
 from tests.support.frames import arrow_table

@@ -72,6 +72,7 @@ def test_repairs(run, landing, tables):
     assert bag(tables.silver(HIRES).select("name")) == bag([("Ana",), ("Bo",)])
     assert "rows_purged" in run("purge", HIRES.name, "--days", 0)
     assert run("collapse", HIRES.name) == "Collapsed 0 keys\n"
+    assert "hires" in run("restore-lookups")
     assert run("rebuild", HIRES.name) == run("fill-buckets", HIRES.name, 4) == "Wrote 2 rows\n"
     assert run("merge-buckets", HIRES.name, 4).endswith("of 4 buckets\n")
 

@@ -12,10 +12,9 @@ from hireforge.functions.times import clock
 from hireforge.plans import buckets
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.merge import MergeCounts, merge, merge_since_last_success, rebuild_silver
-from hireforge.plans.upkeep import quarantine_of
 from hireforge.sources import versions
 from hireforge.sources.tables import Table, TableSpec
-from hireforge.warehouse import DATE, INT, TEXT, VERDICTS, columns
+from hireforge.warehouse import DATE, INT, TEXT, VERDICTS, columns, quarantine_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, stored
 from tests.support.jobs import data_files, failing_at, killed_at
 

@@ -7,14 +7,14 @@ import re
 import pytest
 
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
-from hireforge.folder import TableFolder
+from hireforge.folder import HIRE_FILE_LINES, TableFolder
 from hireforge.marts.details import hire_details
 from hireforge.marts.quarters import hires_by_quarter
 from hireforge.operators.batches import latest_batch
 from hireforge.operators.dedup import last_record
 from hireforge.operators.upsert import upsert
 from hireforge.plans.merge import newest_batch
-from hireforge.plans.screening import HIRE_FILE_LINES, judge_lines
+from hireforge.quality.lines import judge_lines
 from hireforge.quality.parity import layer_summary
 from hireforge.sources.tables import Table
 from tests.support.frames import FEBRUARY, JANUARY, frame, plan_of

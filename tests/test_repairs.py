@@ -1,4 +1,4 @@
-"""The jobs that take rows out of tables keep what they take, and touch nothing else."""
+"""Repairs and the purge change what they are meant to, touch nothing else, and can be run twice."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from functools import partial
 
 import pytest
 
-from hireforge.feeds import HIRES
-from hireforge.plans import upkeep
+from hireforge.feeds import HIRES, JOBS
+from hireforge.plans import repairs, retention
 from hireforge.sources.tables import Table
-from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, stored
+from hireforge.warehouse import quarantine_of
+from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, stored
 from tests.support.jobs import data_files, killed_at
 
 
@@ -21,8 +22,8 @@ def test_withdrawn_batch_moves_to_the_quarantine_and_is_undone_in_silver(spark,
     hires.add_batch(MARCH, ("3", "Cy"))
     hires.add_silver((1, "faulty"), (2, "faulty"), (3, "Cy"), (None, "faulty"))
     others = data_files(spark, hires.bronze) - data_files(spark, hires.bronze, "=2022-02")
-    quarantine = warehouse.create(spark, upkeep.quarantine_of(HIRES))
-    withdraw = partial(upkeep.withdraw_batch, spark, HIRES, FEBRUARY, hires.bronze, hires.silver, quarantine)
+    quarantine = warehouse.create(spark, quarantine_of(HIRES))
+    withdraw = partial(repairs.withdraw_batch, spark, HIRES, FEBRUARY, hires.bronze, hires.silver, quarantine)
     if stop:
         with killed_at(Table, stop):
             withdraw()
@@ -39,7 +40,7 @@ def test_purge_removes_only_old_rows_that_a_later_batch_supersedes(spark, hires)
     hires.add_batch(FEBRUARY, ("1", "recent"))
     hires.add_batch(MARCH, ("1", "last"), (None, "keyless"))
     recent = data_files(spark, hires.bronze, "=2022-02") | data_files(spark, hires.bronze, "=2022-03")
-    purge = partial(upkeep.purge_superseded, spark, HIRES, hires.bronze, MARCH - FEBRUARY)
+    purge = partial(retention.purge_superseded, spark, HIRES, hires.bronze, MARCH - FEBRUARY)
 
     assert [row.rows_purged for row in sorted(purge().collect())] == [1, 1, 0, 0]
     assert [row.rows_purged for row in purge().collect()] == [0, 0, 0]
@@ -50,10 +51,21 @@ def test_purge_removes_only_old_rows_that_a_later_batch_supersedes(spark, hires)
 
 def test_collapsed_rows_are_set_aside_once_despite_a_stop(spark, warehouse, hires):
     hires.add_silver((1, "Ana"), (1, "Bo"), (1, "Bo"), (1, "Bo"), (2, "Cy"), (None, "Di"), (None, "Di"))
-    set_aside = warehouse.create(spark, upkeep.set_aside_of(HIRES))
-    collapse = partial(upkeep.collapse_repeated_keys, spark, HIRES, hires.silver, set_aside)
+    set_aside = warehouse.create(spark, repairs.set_aside_of(HIRES))
+    collapse = partial(repairs.collapse_repeated_keys, spark, HIRES, hires.silver, set_aside)
     with killed_at(Table, "replace"):
         collapse()
     assert [collapse(), collapse()] == [1, 0]
     assert hires.names() == bag([(1, "Bo"), (2, "Cy"), (None, "Di"), (None, "Di")])
     assert stored(spark, set_aside, "name", "copies") == bag([("Ana", 1), ("Bo", 2)])
+
+
+def test_only_used_and_lacking_lookup_entries_are_restored(spark, warehouse, hires):
+    hires.add_lookups()
+    hires.add_silver(*((None, None, None, None, job_id) for job_id in (1, 3, 3, 9, None)))
+    bronze, silver = warehouse.bronze(JOBS.name), warehouse.silver(JOBS.name)
+    listed = [("1", "Renamed", MARCH), ("3", "Welder", JANUARY), ("03", "Fitter", FEBRUARY), ("4", "Unused", MARCH)]
+    fill(spark, bronze, [*listed, (None, "Keyless", MARCH)])
+    restore = partial(repairs.restore_lookup_entries, spark, JOBS, bronze, silver, hires.silver)
+    assert [bag(restore()), bag(restore())] == [bag([(3, "Fitter", FEBRUARY, 2)]), bag([])]
+    assert stored(spark, silver) == bag([(1, "Clerk"), (2, "Analyst"), (3, "Fitter")])

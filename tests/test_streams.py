@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hireforge.feeds import HIRES, LOOKUPS
 from hireforge.folder import TableFolder
+from hireforge.plans.buckets import bucketed_silver_of, fill_buckets
 from hireforge.streaming import bronze, gold, monitors
 from hireforge.streaming.increments import StreamSource
 from hireforge.streaming.silver import merge_increments
@@ -58,15 +59,22 @@ def test_each_landed_file_is_ingested_once(spark, warehouse, hires, landing, tmp
     assert set(hires.runs()) == {("ingest", "Success", 1, 1)}
 
 
-def test_late_rows_never_overwrite_newer_ones(spark, hires, following):
-    source = following(bronze_of(HIRES))
+@pytest.mark.parametrize("layout", ["plain", "bucketed"])
+def test_late_rows_never_overwrite_newer_ones(spark, warehouse, hires, following, layout):
+    source, silver = following(bronze_of(HIRES)), hires.silver
     hires.add_silver((1, "Zoe"), (1, "Zoe"), (9, "Cy"))
+    if layout == "bucketed":
+        silver = warehouse.create(spark, bucketed_silver_of(HIRES, 16))
+        fill_buckets(spark, HIRES, hires.silver, silver)
+
     hires.add_batch(FEBRUARY, ("1", "Ana"), ("2", "Bo"), (None, "a"))
-    run_with_replay(lambda: merge_increments(spark, source, HIRES, hires.silver, "merge", hires.log))
+    run_with_replay(lambda: merge_increments(spark, source, HIRES, silver, "merge", hires.log))
     hires.add_batch(JANUARY, ("1", "Late"), (None, "other batch"))
     hires.add_batch(FEBRUARY, ("2", "Di"), (None, "b"))
-    run_with_replay(lambda: merge_increments(spark, source, HIRES, hires.silver, "merge", hires.log))
-    assert hires.names() == bag([(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "b"), (None, "other batch")])
+    run_with_replay(lambda: merge_increments(spark, source, HIRES, silver, "merge", hires.log))
+    assert stored(spark, silver, "id", "name") == bag(
+        [(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "b"), (None, "other batch")]
+    )
 
 
 def test_correction_takes_back_what_the_earlier_version_counted(spark, warehouse, hires, following, lookups):
