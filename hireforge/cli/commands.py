@@ -164,7 +164,8 @@ class Commands:
     def stream_merge(self) -> StreamingQuery:
         """Keep a feed's silver table current from bronze."""
         source = self._following_table(bronze_of(self._feed))
-        return merge_increments(self.spark, source, self._feed, self._silver, *self._audit)
+        silver = self._bucketed if self.args.buckets else self._silver
+        return merge_increments(self.spark, source, self._feed, silver, *self._audit)
 
     def stream_distinct(self) -> StreamingQuery:
         """Pass each distinct bronze record of a feed on once."""

@@ -122,7 +122,13 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
         Commands.check: [_option("--strict", action="store_true", help="exit with status 1 if a check fails")],
         Commands.key_growth: [],
         Commands.stream_ingest: [feed, feed_folder, *stream, *audit],
-        Commands.stream_merge: [feed, *table_stream, silver, *audit],
+        Commands.stream_merge: [
+            feed,
+            *table_stream,
+            silver,
+            _option("--buckets", type=int, help="keep the feed's table of that many buckets current instead"),
+            *audit,
+        ],
         Commands.stream_distinct: [feed, *table_stream],
         Commands.stream_mart: [*table_stream, year],
         Commands.stream_faults: table_stream,

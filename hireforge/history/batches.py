@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireforge.feeds import BATCH, Feed
 from hireforge.operators.combine import per_feed
 from hireforge.operators.conform import typed_batches
-from hireforge.operators.groups import Groups, least_after
+from hireforge.operators.groups import Walk, least_after, per_group
 from hireforge.plans.audit import SUCCESS
 
 
@@ -24,15 +24,15 @@ def merge_states(bronze: Mapping[Feed, DataFrame], run_log: DataFrame) -> DataFr
     merges = run_log.where(is_merge_task & (F.col("status") == SUCCESS)).select(
         F.regexp_replace("task_name", "^merge_", "").alias("feed"), F.col("start_date").alias("at")
     )
-    timeline = batches.withColumnRenamed(BATCH, "at").unionByName(merges.distinct(), allowMissingColumns=True)
+    timeline = batches.withColumnRenamed(BATCH, "at").unionByName(merges, allowMissingColumns=True)
     is_merge, at = F.col("is_merge"), F.col("at")
+
+    def look_ahead(events: DataFrame, walk: Walk) -> DataFrame:
+        upcoming = {"next_merge": least_after(F.when(is_merge, at)), "next_batch": least_after(F.when(~is_merge, at))}
+        return walk.running(events.withColumn("is_merge", F.isnull("row_count")), ["at", "is_merge"], **upcoming)
+
     # A batch is one row here, so only the merges can make a feed's timeline long.
-    ahead = Groups.of(merges, ["feed"]).running(
-        timeline.withColumn("is_merge", F.isnull("row_count")),
-        ["at", "is_merge"],
-        next_merge=least_after(F.when(is_merge, at)),
-        next_batch=least_after(F.when(~is_merge, at)),
-    )
+    ahead = per_group(timeline, ["feed"], look_ahead, sized_by=merges)
 
     next_merge = F.col("next_merge")
     merged_at = F.when(F.isnull("next_batch") | (next_merge < F.col("next_batch")), next_merge)

@@ -6,13 +6,13 @@ many rows as there are batches, even for a placeholder id that thousands of reco
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.operators.conform import typed_batches
 from hireforge.operators.dedup import batch_survivors, keyless_batch
-from hireforge.operators.groups import Groups
+from hireforge.operators.groups import Walk, per_group
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import FLAG, INT, TIME, columns
 
@@ -27,17 +27,20 @@ def history_of(feed: Feed) -> TableSpec:
 
 def version_history(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One row per version of each non-null key. A batch that repeats the current values starts no new one."""
-    survivors = _survivors(typed_batches(bronze, feed).dropna(subset=list(feed.keys)), feed)
-    starts = survivors.withColumn("_differs", _differs_from_previous(feed)).where(F.coalesce("_differs", F.lit(True)))
-    valid_to = F.lead(BATCH).over(_in_batch_order(feed))
-    return starts.select(
-        *feed.keys,
-        F.row_number().over(_in_batch_order(feed)).alias("version_no"),
-        *feed.values,
-        F.col(BATCH).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-    )
+    in_order = _in_batch_order(feed)
+
+    def versions(typed: DataFrame, _: Walk) -> DataFrame:
+        starts = _compared_survivors(typed, feed).where(F.coalesce("_differs", F.lit(True)))
+        return starts.select(
+            *feed.keys,
+            F.row_number().over(in_order).alias("version_no"),
+            *feed.values,
+            F.col(BATCH).alias("valid_from"),
+            F.lead(BATCH).over(in_order).alias("valid_to"),
+        )
+
+    keyed = typed_batches(bronze, feed).dropna(subset=list(feed.keys))
+    return per_group(keyed, feed.keys, versions).withColumn("is_current", F.isnull("valid_to"))
 
 
 def store_version_history(spark: SparkSession, feed: Feed, bronze_table: str, history_table: str) -> int:
@@ -47,31 +50,26 @@ def store_version_history(spark: SparkSession, feed: Feed, bronze_table: str, hi
 
 def replay_metrics(bronze: DataFrame, feed: Feed) -> DataFrame:
     """What each batch inserts, changes and merely repeats when all are merged into an empty table in order."""
-    survivors = _survivors(typed_batches(bronze, feed), feed)
-    differs = F.when(keyless_batch(feed.keys).isNull(), _differs_from_previous(feed))
-    per_batch = (
-        survivors.withColumn("_differs", differs)
-        .groupBy(BATCH)
-        .agg(
-            F.sum("_rows").alias("source_rows"),
-            F.count_if(F.isnull("_differs")).alias("inserted"),
-            F.count_if("_differs").alias("changed"),
-            F.count_if(~F.col("_differs")).alias("unchanged"),
-        )
+    survivors = per_group(typed_batches(bronze, feed), feed.keys, lambda typed, _: _compared_survivors(typed, feed))
+    per_batch = survivors.groupBy(BATCH).agg(
+        F.sum("_rows").alias("source_rows"),
+        F.count_if(F.isnull("_differs")).alias("inserted"),
+        F.count_if("_differs").alias("changed"),
+        F.count_if(~F.col("_differs")).alias("unchanged"),
     )
     # The window sees one row per batch.
     return per_batch.withColumn("total_rows", F.sum("inserted").over(Window.orderBy(BATCH)))
 
 
-def _survivors(typed: DataFrame, feed: Feed) -> DataFrame:
-    return batch_survivors(Groups.of(typed, feed.keys).clustered(typed), feed.keys, count_as="_rows")
+def _compared_survivors(typed: DataFrame, feed: Feed) -> DataFrame:
+    """Each batch's survivors with the `_rows` they stand for. `_differs` compares with the key's previous one.
+
+    It is null for a key's first survivor and for those without a key. Inside a struct, nulls compare as equal.
+    """
+    values = F.struct(*feed.values)
+    differs = F.when(keyless_batch(feed.keys).isNull(), values != F.lag(values).over(_in_batch_order(feed)))
+    return batch_survivors(typed, feed.keys, count_as="_rows").withColumn("_differs", differs)
 
 
 def _in_batch_order(feed: Feed) -> WindowSpec:
     return Window.partitionBy(*feed.keys).orderBy(BATCH)
-
-
-def _differs_from_previous(feed: Feed) -> Column:
-    """Null for a key's first row. Inside a struct, null values compare as equal."""
-    values = F.struct(*feed.values)
-    return values != F.lag(values).over(_in_batch_order(feed))

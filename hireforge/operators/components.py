@@ -6,7 +6,7 @@ logarithm of the longest chain, the number of edges never grows, and no node's n
 
 from __future__ import annotations
 
-from itertools import cycle
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,48 +16,53 @@ from hireforge.operators.sizes import Footprint
 from hireforge.sources.scratch import Scratch
 
 
+class _Edges(NamedTuple):
+    """Stored edges from a `high` to a `low` node, and whether the step that gave them moved any."""
+
+    rows: DataFrame
+    row_count: int
+    moved: bool
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Return (node, component) for each node linked to another. A component is named by its smallest node.
 
     The nodes are numbers. Every step is written to shared storage, so a lost executor costs one step at most.
     """
     scratch = Scratch(links.sparkSession)
-    proposed = links.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("high"), F.least(left, right).alias("low"), F.lit(True).alias("moved")
-    )
-    idle_steps = 0
-    for step in cycle((_small_star, _large_star)):
+
+    def stored(stepped: DataFrame) -> _Edges:
         seen = Observation()
-        distinct = proposed.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        counted = distinct.observe(seen, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
-        edges = scratch.materialize(counted.drop("moved"))
-        idle_steps = 0 if seen.get["moved"] else idle_steps + 1
-        if idle_steps == 2:
-            break
-        proposed = step(edges, Footprint.of_numbers(seen.get["edges"], key_columns=1, columns=2))
-
-    members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        counted = stepped.observe(seen, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
+        return _Edges(scratch.materialize(counted.drop("moved")), seen.get["edges"], seen.get["moved"] > 0)
+
+    ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    edges = stored(links.where(F.col(left) != F.col(right)).select(*ends, F.lit(True).alias("moved")).distinct())
+    while (edges := stored(_small_star(edges))).moved:
+        edges = stored(_large_star(edges))
+    # No node has two smaller neighbours any more, so what is left is to flatten trees.
+    while (edges := stored(_large_star(edges))).moved:
+        continue
+
+    members = edges.rows.toDF("node", "component")
     return members.unionByName(members.select("component").distinct().withColumn("node", F.col("component")))
 
 
-def _large_star(edges: DataFrame, size: Footprint) -> DataFrame:
+def _large_star(edges: _Edges) -> DataFrame:
     """Move the lower end of every edge on to that end's own smallest neighbour."""
-    return _with_smallest_neighbour(edges, size, "low").select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
+    return _with_smallest_neighbour(edges, "low").select(
+        "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame, size: Footprint) -> DataFrame:
+def _small_star(edges: _Edges) -> DataFrame:
     """Attach each node, and all its smaller neighbours, to the smallest of them."""
     moved = F.col("low") != F.col("smallest")
-    return _with_smallest_neighbour(edges, size, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("smallest").alias("low"),
-        moved.alias("moved"),
-    )
+    ends = F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("smallest").alias("low")
+    return _with_smallest_neighbour(edges, "high").groupBy(*ends).agg(F.max(moved).alias("moved"))
 
 
-def _with_smallest_neighbour(edges: DataFrame, size: Footprint, end: str) -> DataFrame:
-    """There is at most one smallest neighbour per edge, so the size of the edges bounds the lookup."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
-    return lookup_join(edges, smallest, [end], size=size)
+def _with_smallest_neighbour(edges: _Edges, end: str) -> DataFrame:
+    smallest = edges.rows.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+    at_most_one_per_edge = Footprint.of_numbers(edges.row_count, key_columns=1, columns=2)
+    return lookup_join(edges.rows, smallest, [end], size=at_most_one_per_edge)

@@ -1,4 +1,4 @@
-"""Window calculations over groups, some of which may be too large for one task.
+"""Calculations along the ordered rows of groups, some of which may be too large for one task.
 
 A window sends a whole group to one task, which is right for ordinary groups. Hot groups are instead
 range-partitioned into blocks of about equal size. Each calculation runs within the blocks and is then
@@ -7,19 +7,38 @@ corrected by a carry from the group's other blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireforge.operators.skew import hot_keys
+from hireforge.operators.skew import hot_keys, shuffle_partitions
 from hireforge.sources.scratch import materialize
 
 _BLOCK = "_block"
 _CARRY = "_carry"
 
 
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    calculate: Callable[[DataFrame, Walk], DataFrame],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Apply a calculation that never mixes groups, once to the ordinary groups and once to the hot ones.
+
+    Ordinary groups are shuffled once for all aggregations and windows of the calculation. Hot groups stay
+    where they are, so that each aggregation reduces them before its shuffle, and are walked in blocks.
+    `sized_by` is a table with about the same group sizes, for when `rows` are costly to compute.
+    """
+    hot = hot_keys(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        return calculate(rows.repartition(*keys), Walk(keys))
+    ordinary = calculate(rows.where(~hot.condition).repartition(*keys), Walk(keys))
+    return ordinary.unionByName(calculate(rows.where(hot.condition), BlockWalk(keys)))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the rows before, or after, each row of a group, and how to join two parts of it."""
@@ -55,84 +74,62 @@ def least_after(value: Column) -> Running:
 
 
 @dataclass(frozen=True)
-class Groups:
-    """A grouping by `keys`, and the condition that picks its hot groups, if it has any."""
+class Walk:
+    """Walks each group of rows with equal `keys` in one task."""
 
     keys: Sequence[str]
-    is_hot: Column | None
-
-    @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
-        """Measure the groups of a table. The result serves for all rows derived from it by those keys."""
-        hot = hot_keys(table, keys)
-        return cls(keys, hot.condition if hot else None)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Without hot groups, shuffle `rows` once for all the aggregations and windows that follow.
-
-        With hot groups they stay where they are, and each aggregation reduces them before its own shuffle.
-        """
-        return rows.repartition(*self.keys) if self.is_hot is None else rows
 
     def running(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add running aggregates under the given names. Rows that tie in `order` may come either way round."""
-
-        def results(keys: Sequence[str], carry: Callable[[str], Column]) -> dict[str, Column]:
-            return {name: column.with_carry(carry(name), keys, order) for name, column in columns.items()}
-
-        def in_blocks(blocks: DataFrame) -> DataFrame:
-            totals = (column.aggregate(column.value).alias(name) for name, column in columns.items())
-            carries = (column.over(F.col(name), self.keys, [_BLOCK]).alias(name) for name, column in columns.items())
-            carried = self._with_carry(blocks, blocks.groupBy(self._block).agg(*totals), F.struct(*carries))
-            return carried.withColumns(results(self._block, F.col(_CARRY).getField))
-
-        return self._extended(rows, order, results(self.keys, lambda name: F.lit(None)), in_blocks)
+        results = {name: column.with_carry(F.lit(None), self.keys, order) for name, column in columns.items()}
+        return rows.withColumns(results)
 
     def values_before(self, rows: DataFrame, order: Sequence[str], value: str, count: int, name: str) -> DataFrame:
-        """Add an array of the column `value`, which must not be null, on up to `count` preceding rows.
+        """Add an array of the non-null column `value` on up to `count` preceding rows, the nearest first."""
+        return rows.withColumn(name, _preceding(value, count, self.keys, order))
 
-        The nearest row comes first.
-        """
 
-        def preceding(column: str, keys: Sequence[str], by: Sequence[str]) -> Column:
-            frame = Window.partitionBy(*keys).orderBy(*by).rowsBetween(-count, -1)
-            return F.reverse(F.collect_list(column).over(frame))
+class BlockWalk(Walk):
+    """Gives the same results with many tasks per group. It is meant for a few large groups."""
 
-        def in_blocks(blocks: DataFrame) -> DataFrame:
-            from_end = F.row_number().over(Window.partitionBy(self._block).orderBy(*map(F.desc, order)))
-            tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
-            nearest_first = F.sort_array(F.collect_list(F.struct("_from_end", value)))[value]
-            carry = F.slice(F.flatten(preceding(name, self.keys, [_BLOCK])), 1, count)
-            carried = self._with_carry(blocks, tails.groupBy(self._block).agg(nearest_first.alias(name)), carry)
-            return carried.withColumn(name, F.slice(F.concat(preceding(value, self._block, order), _CARRY), 1, count))
+    def running(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+        blocks = self._cut(rows, order)
+        totals = (column.aggregate(column.value).alias(name) for name, column in columns.items())
+        carries = (column.over(F.col(name), self.keys, [_BLOCK]).alias(name) for name, column in columns.items())
+        carried = self._with_carry(blocks, blocks.groupBy(self._block).agg(*totals), F.struct(*carries))
+        results = {name: column.with_carry(F.col(_CARRY)[name], self._block, order) for name, column in columns.items()}
+        return carried.withColumns(results).drop(_BLOCK, _CARRY)
 
-        return self._extended(rows, order, {name: preceding(value, self.keys, order)}, in_blocks)
+    def values_before(self, rows: DataFrame, order: Sequence[str], value: str, count: int, name: str) -> DataFrame:
+        blocks = self._cut(rows, order)
+        from_end = F.row_number().over(Window.partitionBy(self._block).orderBy(*map(F.desc, order)))
+        tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
+        nearest_first = F.sort_array(F.collect_list(F.struct("_from_end", value)))[value]
+        carry = F.slice(F.flatten(_preceding(name, count, self.keys, [_BLOCK])), 1, count)
+        carried = self._with_carry(blocks, tails.groupBy(self._block).agg(nearest_first.alias(name)), carry)
+        values = F.concat(_preceding(value, count, self._block, order), _CARRY)
+        return carried.withColumn(name, F.slice(values, 1, count)).drop(_BLOCK, _CARRY)
 
     @property
     def _block(self) -> list[str]:
         return [*self.keys, _BLOCK]
 
-    def _extended(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        in_whole_groups: Mapping[str, Column],
-        in_blocks: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        if self.is_hot is None:
-            return rows.withColumns(in_whole_groups)
-        # The blocks are written out, because two runs of a range partitioning may choose different cuts.
-        cut = rows.where(self.is_hot).repartitionByRange(*self.keys, *order)
-        blocks = materialize(cut.withColumn(_BLOCK, F.spark_partition_id()))
-        ordinary = rows.where(~self.is_hot).withColumns(in_whole_groups)
-        return ordinary.unionByName(in_blocks(blocks).drop(_BLOCK, _CARRY))
+    def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The blocks are written out, because two runs of a range partitioning may choose different cuts."""
+        return materialize(rows.repartitionByRange(*self.keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
 
     def _with_carry(self, blocks: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
         # As one struct, null keys find their carry too.
         block = F.struct(*self._block).alias("_of_block")
         # There is one carry per hot group and per cut, so at most three for each shuffle partition.
         carries = F.broadcast(summaries.select(block, carry.alias(_CARRY)))
-        return blocks.select("*", block).join(carries, "_of_block").drop("_of_block")
+        # Hashing would put several blocks into some tasks and none into others.
+        one_per_task = blocks.repartitionById(shuffle_partitions(blocks), _BLOCK)
+        return one_per_task.select("*", block).join(carries, "_of_block").drop("_of_block")
+
+
+def _preceding(value: str, count: int, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.reverse(F.collect_list(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(-count, -1)))
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 BROADCAST_BYTES = "spark.hireforge.broadcastBytes"
 """The session setting for the most uncompressed bytes that a job may send to every executor."""
 
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _SLOT = 8
 
 

@@ -180,16 +180,20 @@ def rebuild_silver(
 def prepare_merge(
     run: StageRun, read_bronze: Callable[[], DataFrame], silver: Table, feed: Feed
 ) -> tuple[DataFrame, Survivors]:
-    """Take a run through the steps before its write, and return silver's rows and the rows offered to it."""
+    """Take a run through the steps before its write, and return silver's rows and the rows offered to it.
+
+    The bucket number of a bucketed table is no delivered value and is left out of both.
+    """
     run.step = Step.READ_BRONZE
     raw = read_bronze()
 
     run.step = Step.READ_SILVER
     target = silver.read()
-    delivered_columns = StructType([field for field in target.schema if field.name != silver.partition_column])
+    if silver.partition_column:
+        target = target.drop(silver.partition_column)
 
     run.step = Step.TRANSFORM
-    survivors = Survivors(raw, delivered_columns, feed.keys)
+    survivors = Survivors(raw, target.schema, feed.keys)
 
     run.step = Step.MERGE
     return target, survivors

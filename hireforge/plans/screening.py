@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireforge.feeds import BATCH, Feed
 from hireforge.functions.csv_lines import holds_record, with_fields
 from hireforge.functions.hashes import digest_words
-from hireforge.operators.groups import Groups, sum_before
+from hireforge.operators.groups import per_group, sum_before
 from hireforge.operators.joins import lookup_join
 from hireforge.plans.audit import Step, audited
 from hireforge.quality.lines import judge_lines
@@ -141,7 +141,7 @@ def _with_originals(new_files: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
-    counted = Groups.of(lines, _FILE).running(lines, order, earlier=sum_before(F.lit(1)))
+    counted = per_group(lines, _FILE, lambda files, walk: walk.running(files, order, earlier=sum_before(F.lit(1))))
     return counted.select(*_FILE, (F.col("earlier") + 1).alias("line_no"), "line")
 
 

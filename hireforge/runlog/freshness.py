@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireforge.functions.times import seconds_between
-from hireforge.operators.groups import Groups, least_after
+from hireforge.operators.groups import Walk, least_after, per_group
 from hireforge.plans.audit import SUCCESS
 from hireforge.runlog.runs import TASK
 from hireforge.sources.scratch import materialize
@@ -27,9 +27,9 @@ def delivery_lags(run_log: DataFrame) -> DataFrame:
     """
     runs = materialize(_stage_runs(run_log))
     ingests, merges, loads = (runs.where(F.col("stage") == stage) for stage in (_INGEST, _MERGE, _GOLD))
-    waiting = ingests.select("site", "feed", F.col("end_date").alias("ingested_at")).distinct()
-    merged = _first_end_after(waiting, "ingested_at", merges, Groups.of(runs, ["site", "feed"]), "merged_at")
-    published = _first_end_after(materialize(merged), "merged_at", loads, Groups.of(runs, ["site"]), "published_at")
+    waiting = ingests.select("site", "feed", F.col("end_date").alias("ingested_at"))
+    merged = materialize(_first_end_after(waiting, "ingested_at", merges, ["site", "feed"], "merged_at"))
+    published = _first_end_after(merged, "merged_at", loads, ["site"], "published_at")
     return published.withColumn("lag_seconds", seconds_between("ingested_at", "published_at"))
 
 
@@ -46,15 +46,18 @@ def _stage_runs(run_log: DataFrame) -> DataFrame:
     return runs.where(F.col("stage").isin(_INGEST, _MERGE, _GOLD) & (F.col("end_date") >= F.col("start_date")))
 
 
-def _first_end_after(waiting: DataFrame, since: str, runs: DataFrame, groups: Groups, name: str) -> DataFrame:
-    """Add the earliest end among the group's `runs` that start at or after the column `since`.
+def _first_end_after(waiting: DataFrame, since: str, runs: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Give each distinct waiting row the earliest end among its keys' `runs` that start at or after `since`.
 
     Both are laid on one timeline, so no pairs are formed. At one instant the waiting rows come first.
     """
     timeline = waiting.withColumns({"at": F.col(since), "is_run": F.lit(False)}).unionByName(
-        runs.select(*groups.keys, F.col("start_date").alias("at"), F.lit(True).alias("is_run"), "end_date"),
+        runs.select(*keys, F.col("start_date").alias("at"), F.lit(True).alias("is_run"), "end_date"),
         allowMissingColumns=True,
     )
-    ahead = groups.running(timeline, ["at", "is_run"], first_end=least_after(F.col("end_date")))
+
+    def look_ahead(events: DataFrame, walk: Walk) -> DataFrame:
+        return walk.running(events.distinct(), ["at", "is_run"], first_end=least_after(F.col("end_date")))
+
     found = F.when(F.isnotnull(since), F.col("first_end")).alias(name)
-    return ahead.where(~F.col("is_run")).select(*waiting.columns, found)
+    return per_group(timeline, keys, look_ahead).where(~F.col("is_run")).select(*waiting.columns, found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireforge.operators.groups import Groups, sum_after, sum_before
+from hireforge.operators.groups import Walk, per_group, sum_after, sum_before
 from hireforge.runlog.runs import TASK, duration, failed
 
 
@@ -15,28 +15,7 @@ def monthly_health(run_log: DataFrame) -> DataFrame:
     The median needs no list of a group's durations. A duration is in the middle if neither the shorter nor
     the longer runs make up more than half.
     """
-    dated, succeeded = run_log.withColumn("month", F.trunc(F.to_date("start_date"), "month")), ~failed()
-    months = Groups.of(dated, [TASK, "month"])
-    tallies = {
-        "runs": F.count("*"),
-        "failures": F.count_if(failed()),
-        "rows_read": F.sum(F.when(succeeded, F.col("source_count")).otherwise(0)),
-        "rows_written": F.sum(F.when(succeeded, F.col("target_count")).otherwise(0)),
-    }
-    by_duration = (
-        months.clustered(dated)
-        .distinct()
-        .groupBy(*months.keys, F.when(succeeded & (duration() >= 0), duration()).alias("seconds"))
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-    )
-    timed = F.when(F.isnotnull("seconds"), F.col("runs")).otherwise(0)
-    ranked = months.running(by_duration, ["seconds"], shorter=sum_before(timed), longer=sum_after(timed))
-    middle = F.when(F.abs(F.col("shorter") - F.col("longer")) <= timed, F.col("seconds"))
-    return ranked.groupBy(*months.keys).agg(
-        *(F.sum(name).alias(name) for name in tallies),
-        F.avg(middle).alias("median_seconds"),
-        F.max("seconds").alias("max_seconds"),
-    )
+    return per_group(run_log.withColumn("month", F.trunc(F.to_date("start_date"), "month")), [TASK, "month"], _health)
 
 
 def errors_by_step(run_log: DataFrame) -> DataFrame:
@@ -56,3 +35,26 @@ def errors_by_step(run_log: DataFrame) -> DataFrame:
             F.max("start_date").alias("last_seen"),
         )
     )
+
+
+def _health(run_log: DataFrame, walk: Walk) -> DataFrame:
+    succeeded = ~failed()
+    tallies = {
+        "runs": F.count("*"),
+        "failures": F.count_if(failed()),
+        "rows_read": F.sum(F.when(succeeded, F.col("source_count")).otherwise(0)),
+        "rows_written": F.sum(F.when(succeeded, F.col("target_count")).otherwise(0)),
+    }
+    by_duration = (
+        run_log.distinct()
+        .groupBy(*walk.keys, F.when(succeeded & (duration() >= 0), duration()).alias("seconds"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+    )
+    timed = F.when(F.isnotnull("seconds"), F.col("runs")).otherwise(0)
+    ranked = walk.running(by_duration, ["seconds"], shorter=sum_before(timed), longer=sum_after(timed))
+    middle = F.when(F.abs(F.col("shorter") - F.col("longer")) <= timed, F.col("seconds"))
+    return ranked.groupBy(*walk.keys).agg(
+        *(F.sum(name).alias(name) for name in tallies),
+        F.avg(middle).alias("median_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )

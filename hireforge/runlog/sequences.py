@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireforge.functions.once import computed_once
 from hireforge.functions.times import seconds_between
-from hireforge.operators.groups import Groups, least_after, sum_before
+from hireforge.operators.groups import Walk, least_after, per_group, sum_before
 from hireforge.runlog.runs import TASK, failed
 
 _TIMES = ["start_date", "end_date"]
@@ -16,21 +16,55 @@ _RUN = [TASK, *_TIMES]
 
 def failure_streaks(run_log: DataFrame) -> DataFrame:
     """Each task's unbroken series of failed runs, and when the next successful run ended."""
-    tasks, succeeded = Groups.of(run_log, [TASK]), F.col("succeeded")
-    runs = tasks.clustered(run_log).distinct().groupBy(*_RUN, (~failed()).alias("succeeded")).count()
+    return per_group(run_log, [TASK], _streaks)
+
+
+def overlapping_runs(run_log: DataFrame) -> DataFrame:
+    """The runs that were active at the same time as another run of their task.
+
+    No pairs are formed. A run overlaps those that started before it ended, less those that had ended
+    when it started, and both are running counts over the starts and ends in time order.
+    """
+    return per_group(run_log.where(F.col("end_date") > F.col("start_date")).select(_RUN), [TASK], _overlaps)
+
+
+def volume_anomalies(run_log: DataFrame, history: int = 8, factor: int = 3) -> DataFrame:
+    """The successful runs that read over `factor` times more or less than the median of the `history` before."""
+    if history < 1:
+        raise ValueError(f"history must be at least 1, got {history}")
+
+    def with_recent_counts(runs: DataFrame, walk: Walk) -> DataFrame:
+        return walk.values_before(runs.distinct(), [*_TIMES, "source_count"], "source_count", history, "recent")
+
+    recent = per_group(run_log.where(~failed()).select(*_RUN, "source_count"), [TASK], with_recent_counts)
+
+    # Decimals, and both sides doubled, keep the comparison exact for counts of any size.
+    by_size, exact = F.sort_array("recent"), "decimal(19,0)"
+    middle_two = F.get(by_size, (history - 1) // 2).cast(exact) + F.get(by_size, history // 2)
+    judged = recent.where(F.size("recent") == history).withColumn("twice_usual", computed_once(middle_two))
+    twice_usual, twice_read = F.col("twice_usual"), F.col("source_count").cast(exact) * 2
+    direction = F.when(twice_read > twice_usual * factor, "high").when(twice_read * factor < twice_usual, "low")
+    return judged.select(
+        *_RUN, "source_count", (twice_usual.cast("double") / 2).alias("usual_count"), direction.alias("direction")
+    ).dropna(subset="direction")
+
+
+def _streaks(run_log: DataFrame, walk: Walk) -> DataFrame:
+    succeeded = F.col("succeeded")
+    runs = run_log.distinct().select(*_RUN, (~failed()).alias("succeeded"))
 
     # A streak and the success that ends it have the same number of successes before them.
     streaks = (
-        tasks.running(runs, [*_TIMES, "succeeded"], successes_before=sum_before(succeeded.cast("int")))
+        walk.running(runs, [*_TIMES, "succeeded"], successes_before=sum_before(succeeded.cast("int")))
         .groupBy(TASK, "successes_before")
         .agg(
-            F.sum(F.when(~succeeded, F.col("count"))).alias("failures"),
+            F.count_if(~succeeded).alias("failures"),
             F.min(F.when(~succeeded, F.col("start_date"))).alias("began_at"),
             F.min(F.when(succeeded, F.col("end_date"))).alias("recovered_at"),
         )
-        .where(F.isnotnull("failures"))
+        .where(F.col("failures") > 0)
     )
-    return tasks.running(streaks, ["successes_before"], earlier=sum_before(F.lit(1))).select(
+    return walk.running(streaks, ["successes_before"], earlier=sum_before(F.lit(1))).select(
         TASK,
         (F.col("earlier") + 1).cast("int").alias("streak_no"),
         "failures",
@@ -40,19 +74,13 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(run_log: DataFrame) -> DataFrame:
-    """The runs that were active at the same time as another run of their task.
-
-    No pairs are formed. A run overlaps those that started before it ended, less those that had ended
-    when it started, and both are running counts over the starts and ends in time order.
-    """
-    spans = run_log.where(F.col("end_date") > F.col("start_date")).select(_RUN)
-    tasks, is_start = Groups.of(spans, [TASK]), F.col("is_start")
+def _overlaps(spans: DataFrame, walk: Walk) -> DataFrame:
+    is_start = F.col("is_start")
     ends = F.create_map(F.lit(True), F.col("start_date"), F.lit(False), F.col("end_date"))
-    events = tasks.clustered(spans).distinct().select(*_RUN, F.explode(ends).alias("is_start", "at"))
+    events = spans.distinct().select(*_RUN, F.explode(ends).alias("is_start", "at"))
 
     # At one instant ends sort before starts, so runs that only touch do not overlap.
-    swept = tasks.running(
+    swept = walk.running(
         events,
         ["at", "is_start", *_TIMES],
         started=sum_before(is_start.cast("int")),
@@ -68,23 +96,3 @@ def overlapping_runs(run_log: DataFrame) -> DataFrame:
         )
         .where(F.col("overlapping_runs") > 0)
     )
-
-
-def volume_anomalies(run_log: DataFrame, history: int = 8, factor: int = 3) -> DataFrame:
-    """The successful runs that read over `factor` times more or less than the median of the `history` before."""
-    if history < 1:
-        raise ValueError(f"history must be at least 1, got {history}")
-    successes = run_log.where(~failed()).select(*_RUN, "source_count")
-    tasks = Groups.of(successes, [TASK])
-    runs = tasks.clustered(successes).distinct()
-    recent = tasks.values_before(runs, [*_TIMES, "source_count"], "source_count", history, "recent")
-
-    # Decimals, and both sides doubled, keep the comparison exact for counts of any size.
-    by_size, exact = F.sort_array("recent"), "decimal(19,0)"
-    middle_two = F.get(by_size, (history - 1) // 2).cast(exact) + F.get(by_size, history // 2)
-    judged = recent.where(F.size("recent") == history).withColumn("twice_usual", computed_once(middle_two))
-    twice_usual, twice_read = F.col("twice_usual"), F.col("source_count").cast(exact) * 2
-    direction = F.when(twice_read > twice_usual * factor, "high").when(twice_read * factor < twice_usual, "low")
-    return judged.select(
-        *_RUN, "source_count", (twice_usual.cast("double") / 2).alias("usual_count"), direction.alias("direction")
-    ).dropna(subset="direction")

@@ -13,6 +13,7 @@ from hireforge.cli.commands import Commands
 from hireforge.cli.main import build_parser, main
 from hireforge.feeds import HIRES, feeds_from_json
 from hireforge.folder import TableFolder
+from hireforge.plans.buckets import bucketed_silver_of
 from hireforge.streaming import bronze, gold, monitors
 from hireforge.warehouse import HIRES_BY_QUARTER
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag
@@ -90,6 +91,8 @@ def test_streams(run, landing, tables, tmp_path):
     }
     for command, arguments in streams.items():
         run(command, *arguments, "--checkpoint", tmp_path / command)
+    run("stream-merge", HIRES.name, "--buckets", 4, "--checkpoint", tmp_path / "buckets")
+    assert bag(tables.read(bucketed_silver_of(HIRES, 4)).select(*HIRES.columns)) == bag(tables.silver(HIRES))
     assert bag(tables.silver(HIRES).select("datetime")) == bag([("2021-01-05",), ("2021-05-05",)])
     assert bag(tables.read(gold.LIVE_HIRES_BY_QUARTER)) == bag([("Sales", "Clerk", 1, 1, 0, 0)])
     filled = bronze.streamed_bronze_of(HIRES), bronze.distinct_records_of(HIRES), monitors.DAILY_FAULTS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireforge.feeds import HIRES
 from hireforge.functions.casts import hired_in, to_date, to_id
-from hireforge.functions.csv_lines import field_count, holds_record, with_fields
+from hireforge.functions.csv_lines import field_count, with_fields
 from hireforge.functions.names import folded
 from hireforge.functions.times import literal, seconds_between
 from hireforge.sources.landing import read_records
@@ -59,7 +59,7 @@ def test_fields_are_counted_outside_quotes(spark):
 
 def test_single_lines_are_read_like_the_lines_of_a_file(spark, landing):
     from_file = read_records(spark, landing.land(JANUARY, *BROKEN_LINES), HIRES)
-    lines = frame(spark, [(line,) for line in BROKEN_LINES], "line STRING").where(holds_record(F.col("line")))
+    lines = frame(spark, [(line,) for line in BROKEN_LINES], "line STRING")
     assert bag(with_fields(lines, HIRES.file_schema).drop("line")) == bag(from_file)
 
 

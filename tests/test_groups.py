@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireforge.operators.components import connected_components
-from hireforge.operators.groups import Groups, least_after, sum_after, sum_before
+from hireforge.operators.groups import BlockWalk, Walk, least_after, per_group, sum_after, sum_before
 from tests.support.frames import bag, frame
 
 pytestmark = pytest.mark.usefixtures("unfriendly")
@@ -20,19 +20,28 @@ SERIES = {
 }
 
 
-@pytest.fixture(params=["whole", "in blocks"])
-def series(spark, request):
+@pytest.fixture
+def rows(spark):
     listed = [(group, at, value) for group, values in SERIES.items() for at, value in enumerate(values)]
-    rows = frame(spark, listed, "group STRING, at INT, value INT")
-    groups = Groups.of(rows, ["group"]) if request.param == "in blocks" else Groups(["group"], None)
-    assert (groups.is_hot is None) == (request.param == "whole")
-    return groups, rows
+    return frame(spark, listed, "group STRING, at INT, value INT")
 
 
-def test_running_aggregates_reach_across_blocks(series):
-    groups, rows = series
+@pytest.fixture(params=[Walk, BlockWalk])
+def walk(request):
+    return request.param(["group"])
+
+
+def test_only_hot_groups_are_walked_in_blocks(rows):
+    def sizes(groups, walk):
+        return groups.groupBy("group").agg(F.count("*"), F.lit(isinstance(walk, BlockWalk)).alias("in_blocks"))
+
+    expected = [("hot", 120, True), (None, 60, True), ("plain", 5, False), ("single", 1, False)]
+    assert bag(per_group(rows, ["group"], sizes)) == bag(expected)
+
+
+def test_running_aggregates_reach_across_blocks(rows, walk):
     value = F.col("value")
-    result = groups.running(rows, ["at"], before=sum_before(value), after=sum_after(value), least=least_after(value))
+    result = walk.running(rows, ["at"], before=sum_before(value), after=sum_after(value), least=least_after(value))
     assert bag(result) == bag(
         (group, at, values[at], sum(values[:at]), sum(values[at + 1 :]), min(values[at + 1 :], default=None))
         for group, values in SERIES.items()
@@ -41,9 +50,8 @@ def test_running_aggregates_reach_across_blocks(series):
 
 
 @pytest.mark.parametrize("count", [3, 50])
-def test_preceding_values_reach_across_blocks(series, count):
-    groups, rows = series
-    result = groups.values_before(rows, ["at"], "value", count, "recent").collect()
+def test_preceding_values_reach_across_blocks(rows, walk, count):
+    result = walk.values_before(rows, ["at"], "value", count, "recent").collect()
     assert {(row.group, row.at): row.recent for row in result} == {
         (group, at): values[:at][::-1][:count] for group, values in SERIES.items() for at in range(len(values))
     }

@@ -132,3 +132,12 @@ def test_bucketed_merge_leaves_the_files_of_other_buckets_alone(spark, warehouse
 
     hires.merge()
     assert stored(spark, bucketed, *HIRES.columns) == stored(spark, hires.silver)
+
+
+def test_each_merge_refuses_the_other_layout(spark, warehouse, hires):
+    hires.add_batch(JANUARY, ("7", "Ana"))
+    bucketed = warehouse.create(spark, buckets.bucketed_silver_of(HIRES, 4))
+    with pytest.raises(ValueError, match="is partitioned"):
+        merge(spark, hires.bronze, bucketed, HIRES.name, "merge", hires.log)
+    with pytest.raises(ValueError, match="is not partitioned"):
+        hires.merge(buckets.merge_into_buckets)
