@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from hireforge.feeds import HIRES, LOOKUPS, Feed, find_feed
 from hireforge.folder import TableFolder
 from hireforge.history import versions
 from hireforge.plans import buckets, full_run, gold, merge, repairs, retention, screening, setup
+from hireforge.plans.audit import Step, audited
 from hireforge.plans.checks import Verdict
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.ingest import ingest
@@ -32,6 +34,17 @@ from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse,
 _SHOWN_ROWS = 100
 
 
+def _logged(command: Callable[[Commands], None]) -> Callable[[Commands], None]:
+    """Give a command whose job keeps no log a row in the run log, so that every change of a table leaves a trace."""
+
+    @wraps(command)
+    def run(commands: Commands) -> None:
+        with audited(commands.spark, *commands.audit, Step.UPKEEP):
+            command(commands)
+
+    return run
+
+
 @dataclass(frozen=True)
 class Commands:
     """Each public method is one command. Its docstring is the command's help."""
@@ -51,29 +64,29 @@ class Commands:
     def ingest(self) -> None:
         """Append CSV files to a feed's bronze table as one batch."""
         args, feeds = self.args, self.warehouse.feeds
-        rows = ingest(self.spark, args.path, args.feed, self._bronze, *self._audit, batch_time=args.batch, feeds=feeds)
+        rows = ingest(self.spark, args.path, args.feed, self._bronze, *self.audit, batch_time=args.batch, feeds=feeds)
         print(f"Appended {rows} rows")
 
     def ingest_sound(self) -> None:
-        """Ingest the sound lines in a feed's landing folder and quarantine the broken ones."""
+        """Ingest the sound lines of a delivery and quarantine the broken ones."""
         lines, quarantine = screening.read_lines(self.spark, self.args.path), self._own(screening.REJECTED_LINES)
-        rows = screening.ingest_sound_lines(lines, self._feed, self._bronze, quarantine, *self._audit)
+        rows = screening.ingest_sound_lines(lines, self._feed, self._bronze, quarantine, *self.audit)
         print(f"Appended {rows} rows")
 
     def ingest_new(self) -> None:
         """Ingest the files in a feed's landing folder whose content has not been seen before."""
         lines, seen = screening.read_lines(self.spark, self.args.path), self._own(screening.SEEN_FILES)
-        rows = screening.ingest_new_files(lines, self._feed, self._bronze, seen, *self._audit)
+        rows = screening.ingest_new_files(lines, self._feed, self._bronze, seen, *self.audit)
         print(f"Appended {rows} rows")
 
     def merge(self) -> None:
         """Upsert a feed's newest bronze batch into silver."""
         job = merge.merge_since_last_success if self.args.catch_up else merge.merge
-        print(job(self.spark, self._bronze, self._silver, self.args.feed, *self._audit, feeds=self.warehouse.feeds))
+        print(job(self.spark, self._bronze, self._silver, self.args.feed, *self.audit, feeds=self.warehouse.feeds))
 
     def gated_merge(self) -> None:
         """Merge the batches that casting damages little, and hold the others back."""
-        task_name, log_table = self._audit
+        task_name, log_table = self.audit
         report = gated_merge(
             self.spark,
             self._feed,
@@ -87,6 +100,7 @@ class Commands:
         )
         _show(report)
 
+    @_logged
     def fill_buckets(self) -> None:
         """Copy a feed's silver table into one that is split into key buckets."""
         print(f"Wrote {buckets.fill_buckets(self.spark, self._feed, self._silver, self._bucketed)} rows")
@@ -94,34 +108,39 @@ class Commands:
     def merge_buckets(self) -> None:
         """Upsert a feed's newest bronze batch into just the buckets that it touches."""
         tables, feeds = (self._bronze, self._bucketed), self.warehouse.feeds
-        touched = buckets.merge_into_buckets(self.spark, *tables, self.args.feed, *self._audit, feeds=feeds)
+        touched = buckets.merge_into_buckets(self.spark, *tables, self.args.feed, *self.audit, feeds=feeds)
         print(f"Rewrote {len(touched)} of {self.args.buckets} buckets")
 
     def rebuild(self) -> None:
         """Replace a feed's silver table by what all its bronze batches give."""
         tables, feeds = (self._bronze, self._silver), self.warehouse.feeds
-        print(f"Wrote {merge.rebuild_silver(self.spark, *tables, self.args.feed, *self._audit, feeds=feeds)} rows")
+        print(f"Wrote {merge.rebuild_silver(self.spark, *tables, self.args.feed, *self.audit, feeds=feeds)} rows")
 
+    @_logged
     def collapse(self) -> None:
         """Leave one silver row per key and set the others aside."""
         set_aside = self._table(repairs.set_aside_of(self._feed))
         print(f"Collapsed {repairs.collapse_repeated_keys(self.spark, self._feed, self._silver, set_aside)} keys")
 
+    @_logged
     def restore_lookups(self) -> None:
         """Add the departments and jobs that hires use, silver lacks and bronze has."""
         for feed in LOOKUPS:
             tables = self.warehouse.bronze(feed.name), self.warehouse.silver(feed.name), self._star.hires
             _show(repairs.restore_lookup_entries(self.spark, feed, *tables))
 
+    @_logged
     def withdraw(self) -> None:
         """Move a faulty batch to the quarantine and undo it in silver."""
         tables = self._bronze, self._silver, self._table(quarantine_of(self._feed))
         print(f"Withdrew {repairs.withdraw_batch(self.spark, self._feed, self.args.batch, *tables)} rows")
 
+    @_logged
     def purge(self) -> None:
         """Remove old bronze rows that a later batch has superseded."""
         _show(retention.purge_superseded(self.spark, self._feed, self._bronze, timedelta(days=self.args.days)))
 
+    @_logged
     def history(self) -> None:
         """Store which version of each record was valid when."""
         table = self._table(versions.history_of(self._feed))
@@ -137,11 +156,13 @@ class Commands:
         audit = f"merge_{HIRES.name}", self.warehouse.name(RUN_LOG)
         _show(gold.merge_and_refresh_quarter_mart(self.spark, *tables, *audit, year=self.args.year))
 
+    @_logged
     def backfill(self) -> None:
         """Reload some or all years of the quarter mart that is partitioned by year."""
         table = self._table(gold.HIRES_BY_YEAR)
         print(f"Wrote {gold.load_quarter_mart_years(self.spark, self._star, table, self.args.years or None)} rows")
 
+    @_logged
     def export(self) -> None:
         """Replace the drill-down export of all hires."""
         print(f"Wrote {gold.export_hire_details(self.spark, self._star, self._table(gold.HIRE_DETAILS))} rows")
@@ -150,6 +171,7 @@ class Commands:
         """Compare bronze with silver and record the verdicts."""
         _show_verdicts(full_run.check_warehouse(self.spark, self.warehouse, self.args.strict))
 
+    @_logged
     def key_growth(self) -> None:
         """Sketch the ids of new hire batches, and estimate the employees up to each batch."""
         table = self._table(estimates.BATCH_SKETCHES)
@@ -159,13 +181,13 @@ class Commands:
     def stream_ingest(self) -> StreamingQuery:
         """Ingest the files in a feed's landing folder as they land."""
         table, source = self._table(bronze_streams.streamed_bronze_of(self._feed)), self._following(self.args.path)
-        return bronze_streams.ingest_landing_files(self.spark, source, self._feed, table, *self._audit)
+        return bronze_streams.ingest_landing_files(self.spark, source, self._feed, table, *self.audit)
 
     def stream_merge(self) -> StreamingQuery:
         """Keep a feed's silver table current from bronze."""
         source = self._following_table(bronze_of(self._feed))
         silver = self._bucketed if self.args.buckets else self._silver
-        return merge_increments(self.spark, source, self._feed, silver, *self._audit)
+        return merge_increments(self.spark, source, self._feed, silver, *self.audit)
 
     def stream_distinct(self) -> StreamingQuery:
         """Pass each distinct bronze record of a feed on once."""
@@ -220,10 +242,10 @@ class Commands:
         return self._table(buckets.bucketed_silver_of(self._feed, self.args.buckets))
 
     @property
-    def _audit(self) -> tuple[str, str]:
+    def audit(self) -> tuple[str, str]:
         """The task name and the log table."""
-        task_name = self.args.task_name or f"{self.args.command.__name__}_{self.args.feed}"
-        return task_name, self.args.log_table or self.warehouse.name(RUN_LOG)
+        default_name = "_".join(filter(None, (self.args.command.__name__, self.args.feed)))
+        return self.args.task_name or default_name, self.args.log_table or self.warehouse.name(RUN_LOG)
 
     @property
     def _star(self) -> gold.SilverTables:

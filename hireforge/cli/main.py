@@ -53,6 +53,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--root", required=True, help="the folder on shared storage that holds the tables")
     parser.add_argument("--database", default="hiring", help="their database in the catalog (default: %(default)s)")
     parser.add_argument("--feeds", type=Path, help="a JSON file that declares further feeds")
+    parser.set_defaults(feed=None, task_name=None, log_table=None)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, options in _options_of_commands().items():
         name, text = command.__name__.replace("_", "-"), command.__doc__
@@ -87,7 +88,7 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
             bronze,
             *audit,
         ],
-        Commands.ingest_sound: [feed, feed_folder, bronze, *audit],
+        Commands.ingest_sound: [feed, _option("path", help="a delivery's folder in the landing area"), bronze, *audit],
         Commands.ingest_new: [feed, feed_folder, bronze, *audit],
         Commands.merge: [
             feed,

@@ -18,7 +18,12 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
 
 def per_feed(feeds: Iterable[Feed], report: Callable[[Feed], DataFrame]) -> DataFrame:
     """The same report for several feeds, told apart by a leading `feed` column."""
-    return stacked(report(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
+    return stacked(with_feed_name(report(feed), feed) for feed in feeds)
+
+
+def with_feed_name(rows: DataFrame, feed: Feed) -> DataFrame:
+    """`rows` behind a `feed` column."""
+    return rows.select(F.lit(feed.name).alias("feed"), "*")
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

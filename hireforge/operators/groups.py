@@ -80,7 +80,7 @@ class Walk:
     keys: Sequence[str]
 
     def running(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-        """Add running aggregates under the given names. Rows that tie in `order` may come either way round."""
+        """Add running aggregates under the given names. Rows that tie in `order` come in any order."""
         results = {name: column.with_carry(F.lit(None), self.keys, order) for name, column in columns.items()}
         return rows.withColumns(results)
 

@@ -33,6 +33,7 @@ class Step(Enum):
     QUARTER_MART = "Error in Query 1"
     ABOVE_MEAN_MART = "Error in Query 2"
     CHECKS = "Error in Quality Checks"
+    UPKEEP = "Error in Upkeep"
 
 
 @dataclass

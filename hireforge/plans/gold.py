@@ -29,14 +29,16 @@ HIRE_DETAILS = TableSpec(
         id=BIGINT,
         name=TEXT,
         hire_date=DATE,
+        hire_year=INT,
         quarter=INT,
         department_id=BIGINT,
         department=TEXT,
         job_id=BIGINT,
         jobs=TEXT,
-        hire_year=INT,
+        hired_in=TEXT,
     ),
-    partition_column="hire_year",
+    # The year as text, or 'undated'. Spark cannot overwrite the null partition of a numeric column.
+    partition_column="hired_in",
 )
 
 _AHEAD_OF = "ahead_of_silver"
@@ -109,7 +111,9 @@ def export_hire_details(spark: SparkSession, silver: SilverTables, export_table:
     There are few years, so each task writes its own file for each of them and the hires are not shuffled.
     """
     export = Table(spark, export_table)
-    return export.replace_partitions(details.hire_details(*silver.read(spark)), export.partitions())
+    hired_in = F.coalesce(F.col("hire_year").cast(TEXT), F.lit("undated"))
+    rows = details.hire_details(*silver.read(spark)).withColumn("hired_in", hired_in)
+    return export.replace_partitions(rows, export.partitions())
 
 
 def merge_and_refresh_quarter_mart(

@@ -258,9 +258,7 @@ def hire_details_export(spark: SparkSession, folder: str) -> DataFrame:
     trial = Rehearsal(spark, folder)
     export = trial.empty(gold.HIRE_DETAILS)
     gold.export_hire_details(spark, _silver_views(trial), export)
-    return spark.table(export).select(
-        "id", "name", "hire_date", "hire_year", "quarter", "department_id", "department", "job_id", "jobs"
-    )
+    return spark.table(export).drop(gold.HIRE_DETAILS.partition_column)
 
 
 def _merge_newest(trial: Rehearsal, feed: Feed, trail_table: str | None = None) -> MergeCounts:

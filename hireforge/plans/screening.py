@@ -56,7 +56,10 @@ def read_lines(spark: SparkSession, feed_folder: str) -> DataFrame:
 def ingest_sound_lines(
     lines: DataFrame, feed: Feed, bronze_table: str, quarantine_table: str, task_name: str, log_table: str
 ) -> int:
-    """Append sound records to bronze and broken lines to the quarantine. Returns the records accepted."""
+    """Append sound records to bronze and broken lines to the quarantine. Returns the records accepted.
+
+    As with the plain ingest, running it again on the same lines adds them again.
+    """
     spark = lines.sparkSession
     with audited(spark, task_name, log_table, Step.READ_SOURCE) as run:
         judged = judge_lines(lines, feed)

@@ -48,16 +48,21 @@ def mix_shifts(bronze: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     batches = scratch.materialize(
         counts.groupBy(BATCH, "column_name")
         .agg(F.sum("count").alias("row_count"))
-        .withColumn("prior_batch", F.lag(BATCH).over(in_order))
+        .withColumns({"prior_batch": F.lag(BATCH).over(in_order), "prior_row_count": F.lag("row_count").over(in_order)})
     )
-    shares = lookup_join(counts, batches, [BATCH, "column_name"], "inner")
+    sized = lookup_join(counts, batches, [BATCH, "column_name"], "inner")
 
     # What two mixes have in common is the smaller share of each id, so only ids that are in both matter.
-    share, of_id = F.col("count") / F.col("row_count"), Window.partitionBy("column_name", "id").orderBy(BATCH)
+    # Over a common denominator the shares are whole numbers, whose sum does not depend on its order.
+    of_id = Window.partitionBy("column_name", "id").orderBy(BATCH)
+    size, prior_size = (F.col(name).cast("decimal(19,0)") for name in ("row_count", "prior_row_count"))
+    smaller_share = F.least(F.col("count") * prior_size, F.lag("count").over(of_id) * size)
     in_both = F.lag(BATCH).over(of_id) == F.col("prior_batch")
-    common = shares.withColumn("common", F.when(in_both, F.least(share, F.lag(share).over(of_id))).otherwise(0.0))
+    whole = size * prior_size
     return (
-        common.dropna(subset="prior_batch")
-        .groupBy(BATCH, "column_name", "prior_batch", "row_count")
-        .agg(F.greatest(1 - F.sum("common"), F.lit(0.0)).alias("shift"))
+        sized.withColumn("common", F.when(in_both, smaller_share).otherwise(0))
+        .dropna(subset="prior_batch")
+        .groupBy(BATCH, "column_name", "prior_batch", "row_count", "prior_row_count")
+        .agg(((whole - F.sum("common")).cast("double") / whole.cast("double")).alias("shift"))
+        .drop("prior_row_count")
     )

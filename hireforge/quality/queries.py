@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireforge.concurrency import run_for_each
-from hireforge.feeds import COLUMN_OF_LOOKUP, FEEDS, HIRES, LOOKUP_OF_COLUMN, LOOKUPS
+from hireforge.feeds import COLUMN_OF_LOOKUP, FEEDS, HIRES, LOOKUP_OF_COLUMN, LOOKUPS, Feed
 from hireforge.folder import HIRE_FILE_LINES, Rehearsal, TableFolder
-from hireforge.operators.combine import per_feed
+from hireforge.operators.combine import per_feed, stacked, with_feed_name
 from hireforge.operators.sketches import frequent_values
 from hireforge.quality import deliveries, estimates, lines, parity, reentries, values, verdict_history
 from hireforge.warehouse import BIGINT, DATE, VERDICTS, bronze_of, columns
@@ -18,8 +18,11 @@ DOMINANT_SHARE = 0.002
 def qc_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that stand on more than one row of a silver table."""
     tables = TableFolder(spark, folder)
-    found = run_for_each(spark, lambda feed: parity.duplicate_keys(tables.silver(feed), feed.keys), FEEDS)
-    return per_feed(FEEDS, dict(zip(FEEDS, found, strict=True)).get)
+
+    def duplicates(feed: Feed) -> DataFrame:
+        return with_feed_name(parity.duplicate_keys(tables.silver(feed), feed.keys), feed)
+
+    return stacked(run_for_each(spark, duplicates, FEEDS))
 
 
 def qc_count_parity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import shutil
 from decimal import Decimal
 from uuid import uuid4
 
@@ -15,8 +16,9 @@ from hireforge.feeds import HIRES, feeds_from_json
 from hireforge.folder import TableFolder
 from hireforge.plans.buckets import bucketed_silver_of
 from hireforge.streaming import bronze, gold, monitors
-from hireforge.warehouse import HIRES_BY_QUARTER
+from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag
+from tests.support.jobs import Landing
 
 
 @pytest.fixture
@@ -36,12 +38,22 @@ def run(spark, tmp_path, capsys):
     return ran
 
 
-@pytest.fixture
-def loaded(run, landing):
+@pytest.fixture(scope="module")
+def first_run(spark, tmp_path_factory):
+    """A folder with a landing area and the warehouse that one full run has made of it."""
+    folder = tmp_path_factory.mktemp("first_run")
+    landing = Landing(folder / "Landing")
     landing.land(JANUARY, "1,Ana,2021-01-05,1,1", "2,Bo,2020-05-05,1,1")
     landing.land(JANUARY, "1,Sales", feed="departments")
     landing.land(JANUARY, "1,Clerk", feed="jobs")
-    assert run("run", landing).count("passed") == 3
+    assert main(["--root", str(folder / "root"), "--database", "first_run", "run", str(landing)]) == 0
+    return folder
+
+
+@pytest.fixture
+def loaded(first_run, tmp_path):
+    """A copy of that folder. A warehouse keeps no absolute paths, so the copy is a warehouse too."""
+    shutil.copytree(first_run, tmp_path, dirs_exist_ok=True)
 
 
 def test_help_lists_every_command():
@@ -52,6 +64,7 @@ def test_help_lists_every_command():
 
 @pytest.mark.usefixtures("loaded")
 def test_stages_one_by_one(run, landing, tables):
+    assert run("check", "--strict").count("passed") == 3
     assert run("ingest", HIRES.name, landing.land(FEBRUARY, "3,Cy,2021-12-01,1,1")) == "Appended 1 rows\n"
     run("check", "--strict", status=1)
     assert "update" in run("refresh")
@@ -76,6 +89,8 @@ def test_repairs(run, landing, tables):
     assert "hires" in run("restore-lookups")
     assert run("rebuild", HIRES.name) == run("fill-buckets", HIRES.name, 4) == "Wrote 2 rows\n"
     assert run("merge-buckets", HIRES.name, 4).endswith("of 4 buckets\n")
+    logged = {row.task_name for row in tables.read(RUN_LOG).collect()}
+    assert {"withdraw_hired_employees", "purge_hired_employees", "restore_lookups"} <= logged
 
 
 @pytest.mark.usefixtures("loaded")

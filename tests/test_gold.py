@@ -99,7 +99,7 @@ def test_reloading_a_year_leaves_the_other_years_alone(spark, warehouse, silver)
 def test_export_replaces_all_of_the_earlier_one(spark, warehouse, silver):
     export = warehouse.create(spark, gold.HIRE_DETAILS)
     assert gold.export_hire_details(spark, silver, export) == 5
-    assert Table(spark, export).partitions() == [None, 2020, 2021]
+    assert Table(spark, export).partitions() == ["2020", "2021", "undated"]
     Table(spark, silver.hires).replace(hired(spark, ("2021", 1, 9)))
     gold.export_hire_details(spark, silver, export)
     assert stored(spark, export, "hire_year", "department", "jobs") == bag([(2021, "Sales", None)])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hireforge.plans.queries import quality_check_run
 from hireforge.reports import REPORTS
 from hireforge.statements import statement
-from tests.support.frames import assert_matches_sql
+from tests.support.frames import UNFRIENDLY_SETTINGS, assert_matches_sql, settings
 
 # These hold estimates or the clock time, and have tests of their own.
 OPEN_RESULTS = {
@@ -21,11 +22,26 @@ OPEN_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS.keys() - OPEN_RESULTS))
-def test_result_matches_statement(spark, folder, name):
-    report = REPORTS[name]
-    package = report.__module__.split(".")[1]
-    assert_matches_sql(report(spark, folder), folder, statement(package, name))
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The comparisons of all selected reports on one set of tables. Each uses few cores, so several run at a time."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    calls = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [call["name"] for call in calls if call[request.fixturename] == request.param]
+
+    def compare(name):
+        package = REPORTS[name].__module__.split(".")[1]
+        assert_matches_sql(REPORTS[name](spark, folder), folder, statement(package, name))
+
+    with settings(spark, UNFRIENDLY_SETTINGS if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestReports:
+    @pytest.mark.parametrize("name", sorted(REPORTS.keys() - OPEN_RESULTS))
+    def test_result_matches_statement(self, comparisons, name):
+        comparisons[name].result()
 
 
 def test_verdicts_match_statement(spark, folder):
