@@ -4,15 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType
 
 # Spark's own cast also takes signed and longer years, which would turn the spreadsheet day number
 # 44197 into a date in the year 44197.
 _FOUR_DIGIT_YEAR = r"^[\x00-\x20\x7f]*+[0-9]{4}(?![0-9])"
 
 
+def to_type(column: str, data_type: DataType) -> Column:
+    """The value of that type which a text spells."""
+    match data_type:
+        case LongType():
+            return to_id(column)
+        case IntegerType():
+            wide = to_id(column)
+            return F.when(wide.between(-(2**31), 2**31 - 1), wide).cast(data_type)
+        case DateType():
+            return to_date(column)
+    return F.col(column).try_cast(data_type)
+
+
 def to_id(column: str) -> Column:
     """The integer that a text spells: ' 7 ', '+7' and '007' give 7, while '7.0' and 'E7' give null."""
-    return F.col(column).try_cast("bigint")
+    text = F.col(column).cast("string")
+    # A failing cast costs Spark an exception, so words and fractions are ruled out first. All that may lead an
+    # integer sorts before the colon, except for the control character DEL.
+    may_fit = ((text < ":") | text.startswith("\x7f")) & ~text.contains(".")
+    return F.when(may_fit, text.try_cast("bigint"))
 
 
 def to_date(column: str) -> Column:

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.functions.casts import to_date
+from hireforge.functions.casts import to_type
 
 
 def conform(rows: DataFrame, target: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,5 +37,4 @@ def lost_by_cast(field: StructField) -> Column:
 
 def typed_value(field: StructField) -> Column:
     """The raw column of that name in the field's type, or null where it does not fit."""
-    value = to_date(field.name) if isinstance(field.dataType, DateType) else F.col(field.name).try_cast(field.dataType)
-    return value.alias(field.name)
+    return to_type(field.name, field.dataType).alias(field.name)

@@ -1,4 +1,4 @@
-"""Cheap stand-ins for the exact checks. Each reads its table once and shuffles only sketches."""
+"""Cheap stand-ins for the exact checks. Each reads its table once and shuffles only sketches or counts."""
 
 from __future__ import annotations
 
@@ -19,8 +19,7 @@ BATCH_SKETCHES = TableSpec("batch_id_sketches", columns(process_date=TIME, row_c
 _THETA_ENTRIES_LOG2 = 15
 _HLL_BUCKETS_LOG2 = 14
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+_LAG_PERCENTILES = (50, 90, 99)
 
 
 def estimate_key_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -76,16 +75,22 @@ def key_growth(sketches: DataFrame) -> DataFrame:
 
 
 def arrival_lag(bronze_hires: DataFrame) -> DataFrame:
-    """Per department id, the days from hire date to ingest: exact extremes and approximate quantiles."""
-    quantiles = {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}
-    lags = bronze_hires.select(
-        to_id("department_id").alias("department_id"), F.datediff(F.to_date(BATCH), hire_date()).alias("lag")
+    """Per department id, the extremes and percentiles of the days from hire date to ingest.
+
+    Lags are whole days, so a count per day is as small as a quantile sketch. Unlike sketches, the counts of a
+    large department are added up by many tasks, and the percentiles come out exact.
+    """
+    lag = F.datediff(F.to_date(BATCH), hire_date()).alias("lag")
+    histogram = bronze_hires.groupBy(to_id("department_id").alias("department_id"), lag).count().dropna(subset="lag")
+    # The windows see one row per day.
+    department = Window.partitionBy("department_id")
+    ranked = histogram.withColumns(
+        {"so_far": F.sum("count").over(department.orderBy("lag")), "row_count": F.sum("count").over(department)}
+    )
+    percentiles = (
+        F.min(F.when(F.col("so_far") * 100 >= F.col("row_count") * percent, F.col("lag"))).alias(f"p{percent}_lag")
+        for percent in _LAG_PERCENTILES
     )
-    summary = lags.groupBy("department_id").agg(
-        F.count("lag").alias("row_count"),
-        F.min("lag").alias("min_lag"),
-        F.max("lag").alias("max_lag"),
-        F.percentile_approx("lag", list(quantiles.values()), _RANK_ACCURACY).alias("quantiles"),
+    return ranked.groupBy("department_id", "row_count").agg(
+        F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"), *percentiles
     )
-    named = {name: F.col("quantiles")[position] for position, name in enumerate(quantiles)}
-    return summary.where(F.col("row_count") > 0).withColumns(named).drop("quantiles")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireforge.feeds import HIRES
-from hireforge.functions.casts import hired_in, to_date, to_id
+from hireforge.functions.casts import hired_in, to_date, to_id, to_type
 from hireforge.functions.csv_lines import field_count, with_fields
 from hireforge.functions.names import folded
 from hireforge.functions.times import literal, seconds_between
 from hireforge.sources.landing import read_records
+from hireforge.warehouse import BIGINT, INT
 from tests.support.awkward import BROKEN_LINES, UNUSABLE_IDS
 from tests.support.frames import JANUARY, bag, frame, settings
 
@@ -34,6 +35,15 @@ def test_id_is_the_integer_that_the_text_spells(spark):
     assert results(spark, expected, to_id("text")) == expected
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+@pytest.mark.parametrize("data_type", [INT, BIGINT], ids=["int", "bigint"])
+def test_short_cuts_give_what_the_plain_cast_gives(spark, data_type):
+    marks = [*map(chr, range(256)), "\uff17"]
+    texts = [form.format(mark) for mark in marks for form in ("{}", "{}7", "7{}", "7{}7")]
+    texts += [str(sign * 2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-1, 0, 1)]
+    assert results(spark, texts, to_type("text", data_type)) == results(spark, texts, F.col("text").try_cast(data_type))
+
+
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_date_is_read_from_the_start_of_the_text_and_never_shifted(spark):
     expected = {

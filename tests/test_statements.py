@@ -14,7 +14,6 @@ from tests.support.frames import UNFRIENDLY_SETTINGS, assert_matches_sql, settin
 
 # These hold estimates or the clock time, and have tests of their own.
 OPEN_RESULTS = {
-    "approx_arrival_lag",
     "approx_count_parity",
     "approx_frequent_values",
     "approx_key_growth",
