@@ -37,13 +37,14 @@ def withdraw_batch(
     The batch leaves bronze last and the steps before can be repeated, so after a stop, run it again.
     """
     bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
+    if batch_time not in bronze.partitions():
+        return 0
     raw, target = bronze.read(), silver.read()
     moved = Table(spark, quarantine_table).replace_partitions(in_batches(raw, [batch_time]))
-    if moved:
-        with Scratch(spark) as scratch:
-            typed = conform(raw, target.schema, keep=[BATCH])
-            silver.replace(_without_batch(target, typed, feed.keys, batch_time, scratch))
-        bronze.drop_partitions([batch_time])
+    with Scratch(spark) as scratch:
+        typed = conform(raw, target.schema, keep=[BATCH])
+        silver.replace(_without_batch(target, typed, feed.keys, batch_time, scratch))
+    bronze.drop_partitions([batch_time])
     return moved
 
 

@@ -59,6 +59,8 @@ class CatalogEntry:
 
     def partitions(self) -> dict:
         """Each partition's value, mapped to the catalog's spelling of it."""
+        if not self.partition_column:
+            raise ValueError(f"{self._name} is not partitioned")
         types = {column["name"]: column["type"]["name"] for column in self._details["columns"]}
         parse = _PARTITION_PARSERS.get(types[self.partition_column], str)
         listed = (unquote(row[0].partition("=")[2]) for row in self._sql(f"SHOW PARTITIONS {self._name}").collect())

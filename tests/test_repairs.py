@@ -9,7 +9,7 @@ import pytest
 
 from hireforge.feeds import HIRES, JOBS
 from hireforge.plans import repairs, retention
-from hireforge.sources.tables import Table
+from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import quarantine_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, stored
 from tests.support.jobs import data_files, killed_at
@@ -34,6 +34,15 @@ def test_withdrawn_batch_moves_to_the_quarantine_and_is_undone_in_silver(spark,
     assert data_files(spark, hires.bronze) == others
 
 
+def test_withdrawal_from_an_unpartitioned_table_fails_before_it_changes_anything(spark, warehouse, hires):
+    flat = warehouse.create(spark, TableSpec("flat_bronze", HIRES.bronze_schema))
+    fill(spark, flat, [("1", "faulty", None, None, None, JANUARY)])
+    hires.add_silver((1, "faulty"))
+    with pytest.raises(ValueError, match="not partitioned"):
+        repairs.withdraw_batch(spark, HIRES, JANUARY, flat, hires.silver, warehouse.create(spark, quarantine_of(HIRES)))
+    assert hires.names() == bag([(1, "faulty")])
+
+
 def test_purge_removes_only_old_rows_that_a_later_batch_supersedes(spark, hires):
     hires.add_batch(JANUARY - timedelta(days=1), ("01", "superseded"))
     hires.add_batch(JANUARY, ("1", "superseded"), ("2", "last"), (None, "keyless"))
