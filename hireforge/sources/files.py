@@ -67,11 +67,14 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either complete or not at all."""
         draft = StoragePath(self._fs, self._path_class, f"{self._text}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)
