@@ -53,16 +53,21 @@ def map_texts(
             for rows, texts in portions(batch["text"], portion_bytes):
                 yield batch[0][rows], *compute(texts)
 
-    keyed = docs.select(key, text_bytes())
-    schema = StructType([StructField(key, keyed.schema[0].dataType), *StructType.fromDDL(columns)])
-    return map_batches(keyed, computed, schema)
+    return map_batches(docs.select(key, text_bytes()), computed, keyed_schema(docs, key, columns))
 
 
-def text_column(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], data_type: str) -> Column:
+def keyed_schema(rows: DataFrame, key: str, columns: str) -> StructType:
+    """The key column of `rows`, of whatever type it is, followed by further columns."""
+    return StructType([StructField(key, rows.select(key).schema[0].dataType), *StructType.fromDDL(columns)])
+
+
+def text_column(
+    spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], data_type: str, portion_bytes: int = _PORTION_BYTES
+) -> Column:
     """An expression that applies `compute` to the column `text`."""
 
     def computed(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts) for _, texts in portions(column)] or [compute([])])
+        return pa.concat_arrays([compute(texts) for _, texts in portions(column, portion_bytes)] or [compute([])])
 
     _send_package(spark)
     return F.arrow_udf(computed, data_type)(text_bytes())

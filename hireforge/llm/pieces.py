@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hireforge.llm.arrays import bounds_of, list_column, opens_run, owners, ragged, runs
-from hireforge.llm.batches import Columns, map_batches, map_texts
+from hireforge.llm.batches import Columns, keyed_schema, map_batches, map_texts
 from hireforge.llm.piece_lattice import UNKNOWN, PieceLattice
 from hireforge.llm.word_memo import WordMemo, byte_pairs
 
@@ -131,4 +131,4 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 yield batch[0][rows], [text.decode(errors="replace") for text in texts]
 
     ids = encoded.select("doc_id", F.coalesce(F.array_compact("ids"), F.array()).alias("ids"))
-    return map_batches(ids, decoded, ids.select("doc_id", F.lit(None).cast("string").alias("text")).schema)
+    return map_batches(ids, decoded, keyed_schema(ids, "doc_id", "text string"))
