@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.llm.compression import judge_quality
+from hireforge.llm.decontamination import flag_contamination
+from hireforge.llm.jaccard import JaccardJoin, Similarity
+from hireforge.llm.language import identify_language, train_language_classifier
+from hireforge.llm.language_model import score_texts, train_language_model
 from hireforge.llm.pieces import encode_pieces
+from hireforge.llm.pii import find_personal_data
+from hireforge.llm.pii_patterns import PATTERN_KINDS
+from hireforge.llm.quality_classifier import score_quality, train_quality_network
 from hireforge.llm.token_counts import count_tokens
 from hireforge.llm.token_store import fetch_tokens, stored_documents, write_token_store
 from hireforge.llm.tokenizer_files import tokenizer_path
@@ -23,11 +30,37 @@ def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pattern matches by kind, a digest of them, and all its spans as `kind:start:end`."""
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return find_personal_data(read_table(spark, sf_dir)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(joined(matches), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def sentencepiece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return encode_pieces(read_table(spark, sf_dir), tokenizer_path(PIECE_MODEL))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality. A third of the labels is held out to judge it by."""
+    docs, held_out = read_table(spark, sf_dir), _held_out(folds=3, remainder=1)
+    network = train_quality_network(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, read each back by its key, and give its place, length and checksum."""
     folder = str(Scratch(spark).folder)
@@ -36,6 +69,15 @@ def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the corpus, of which a seventh is held out."""
+    docs, held_out = read_table(spark, sf_dir), _held_out(folds=7, remainder=2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return score_texts(docs, model).select(*columns)
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's word statistics and compression ratio, and whether the rules keep it."""
     return judge_quality(read_table(spark, sf_dir))
@@ -46,3 +88,25 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = count_tokens(read_table(spark, sf_dir), tokenizer_path(COUNT_TOKENIZER))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark, and of how many items."""
+    return flag_contamination(read_table(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's component, where documents link that share nine tenths of their three-word shingles."""
+    return JaccardJoin(read_table(spark, sf_dir), Similarity(shingle_words=3, percent=90)).components()
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language. A fifth of the documents is held out to judge it by."""
+    docs, held_out = read_table(spark, sf_dir), _held_out(folds=5, remainder=0)
+    predicted = identify_language(docs, train_language_classifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _held_out(folds: int, remainder: int) -> Column:
+    """A split by id that any other tool can repeat. A row without an id is never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
