@@ -69,7 +69,8 @@ def test_counts_and_base_scores_are_exact_on_odd_rows_without_broadcasts(spark,
 
 
 def test_word_order_is_learned_whatever_the_partitioning(spark):
-    docs, training = documents(spark, ((key, " ".join(_counting(key))) for key in range(300))), Training(SMALL, rounds=3)
+    docs = documents(spark, ((key, " ".join(_counting(key))) for key in range(300)))
+    training = Training(SMALL, rounds=3)
     model, words = train_language_model(docs, training), _counting(999)
     held_out = documents(spark, enumerate(map(" ".join, (words, reversed(words)))))
     forward, backward = score_texts(held_out, model).orderBy("doc_id").collect()

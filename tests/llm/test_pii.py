@@ -83,7 +83,8 @@ def test_decoding_and_gradients_equal_an_enumeration_of_all_labellings(seed):
     all_counts = np.array([counts(labelling) for labelling in labellings])
     odds = np.exp((all_counts * np.vstack([model.weights, model.transitions])).sum(axis=(1, 2)))
     entities = [np.array([part for part in own if part[2]], int).reshape(-1, 3) for own in labellings]
-    assert np.array_equal(model.entities(SimpleNamespace(bounds=bounds, candidates=candidates)), entities[odds.argmax()])
+    decoded = model.entities(SimpleNamespace(bounds=bounds, candidates=candidates))
+    assert np.array_equal(decoded, entities[odds.argmax()])
     truth = chance.integers(len(labellings))
     slopes = np.vstack(model.gradients(bounds, candidates(np.arange(length)), entities[truth]))
     assert slopes == pytest.approx(all_counts[truth] - np.average(all_counts, axis=0, weights=odds), abs=1e-4)
