@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hireforge.feeds import Feed
 from hireforge.functions.csv_lines import ends_inside_quotes, field_count, with_fields
 from hireforge.operators.conform import lost_by_cast
+from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import materialize
 
 _PLACE = ["file_name", "landed_at", "line_no"]
@@ -37,16 +38,19 @@ def mended_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The sound records that lines with a wrong number of fields give after a correction that guesses no value.
 
     `mend` is the first correction that applies: 'rejoined' (the line ends inside quotes and goes on in the
-    next, after a space), 'semicolons' (they stand for the commas) or 'trailing_commas' (all surplus fields
-    are empty). Each record comes with the place where it starts.
+    next; the value keeps the line break), 'semicolons' (they separate the fields, and commas are text) or
+    'trailing_commas' (all surplus fields are empty). Each record comes with the place where it starts.
     """
     line, surplus = F.col("line"), F.col("surplus")
     counted = lines.select(*_PLACE, line, (field_count(line) - len(feed.columns)).alias("surplus"))
     broken = materialize(counted.where(surplus != 0))
-    following = broken.withColumn("line_no", F.col("line_no") - 1).select(*_PLACE, line.alias("next_line"))
+    moved_up = lines.withColumn("line_no", F.col("line_no") - 1).select(*_PLACE, line.alias("next_line"))
+    following = lookup_join(moved_up, broken.where(ends_inside_quotes(line)), _PLACE, "left_semi")
+    in_semicolons = ~line.contains('"') & (F.regexp_count(line, F.lit(";")) == len(feed.columns) - 1)
+    requoted = F.replace(F.replace(line, F.lit("\\"), F.lit("\\\\")), F.lit(";"), F.lit('","'))
     mends = {
-        "rejoined": (ends_inside_quotes(line), F.concat(line, F.lit(" "), "next_line")),
-        "semicolons": (~line.rlike('[",]'), F.translate(line, ";", ",")),
+        "rejoined": (ends_inside_quotes(line), F.concat(line, F.lit("\n"), "next_line")),
+        "semicolons": (in_semicolons, F.concat(F.lit('"'), requoted, F.lit('"'))),
         "trailing_commas": (line.endswith(F.repeat(F.lit(","), surplus)), F.left(line, F.length(line) - surplus)),
     }
     proposals = (

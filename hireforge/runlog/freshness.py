@@ -19,20 +19,35 @@ _INGEST, _MERGE, _GOLD = "ingest", "merge", "load_gold"
 
 
 def delivery_lags(run_log: DataFrame) -> DataFrame:
-    """For each successful ingest, when its rows could first be in silver, and when in gold.
+    """For each successful ingest, whether and when its rows reached silver, and when gold.
 
-    `merged_at` is the earliest end among the feed's successful merges that started once the ingest had
-    ended. `published_at` is the same for the site's gold loads after that merge. Either is null while the
-    delivery is still waiting, and `lag_seconds` runs from the end of the ingest to `published_at`.
+    A merge takes only the newest batch. So a delivery is 'merged' by the first successful merge that starts after its
+    ingest has ended and before the feed's next one starts. It is 'skipped' if the first merge came later than that, and
+    'pending' if none has come. `merged_at` is that merge's end, `published_at` the earliest end among the site's gold
+    loads that started after it, and `lag_seconds` runs from the end of the ingest to `published_at`.
     """
     runs = materialize(_stage_runs(run_log))
-    ingests, merges, loads = (runs.where(F.col("stage") == stage) for stage in (_INGEST, _MERGE, _GOLD))
-    waiting = ingests.select("site", "feed", F.col("end_date").alias("ingested_at"))
-    merged = materialize(_first_end_after(waiting, "ingested_at", merges, ["site", "feed"], "merged_at"))
-    published = _first_end_after(merged, "merged_at", loads, ["site"], "published_at")
+    merged = materialize(per_group(runs.where(F.col("stage") != _GOLD), ["site", "feed"], _merges_of_deliveries))
+    published = _first_end_after(merged, "merged_at", runs.where(F.col("stage") == _GOLD), ["site"], "published_at")
     return published.withColumn("lag_seconds", seconds_between("ingested_at", "published_at"))
 
 
+def _merges_of_deliveries(runs: DataFrame, walk: Walk) -> DataFrame:
+    """Lay ingests by their end and merges by their start on one timeline. At one instant the ingest comes first."""
+    is_merge = F.col("stage") == _MERGE
+    at = F.when(is_merge, F.col("start_date")).otherwise(F.col("end_date"))
+    other_end = F.when(is_merge, F.col("end_date")).otherwise(F.col("start_date"))
+    events = runs.groupBy("site", "feed", at.alias("at"), "stage").agg(F.min(other_end).alias("other_end"))
+
+    event = F.struct("at", "other_end")
+    upcoming = {"merge": least_after(F.when(is_merge, event)), "ingest": least_after(F.when(~is_merge, event))}
+    in_time = F.isnull("ingest") | (F.col("merge.at") < F.col("ingest.other_end"))
+    state = F.when(F.isnull("merge"), "pending").when(in_time, "merged").otherwise("skipped")
+    merged_at = F.when(in_time, F.col("merge.other_end")).alias("merged_at")
+    deliveries = walk.running(events, ["at", "stage"], **upcoming).where(~is_merge)
+    return deliveries.select("site", "feed", F.col("at").alias("ingested_at"), state.alias("state"), merged_at)
+
+
 def _stage_runs(run_log: DataFrame) -> DataFrame:
     own_name = F.substring_index(TASK, ".", -1)
     stage = F.when(own_name == _GOLD, _GOLD).otherwise(F.substring_index(own_name, "_", 1))
