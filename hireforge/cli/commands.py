@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hireforge.feeds import HIRES, LOOKUPS, Feed, find_feed
 from hireforge.folder import TableFolder
 from hireforge.history import versions
-from hireforge.plans import buckets, full_run, gold, merge, repairs, retention, screening, setup
+from hireforge.plans import buckets, erasure, full_run, gold, merge, repairs, retention, screening, setup, slices
 from hireforge.plans.audit import Step, audited
 from hireforge.plans.checks import Verdict
 from hireforge.plans.gated_merge import gated_merge
@@ -26,10 +26,10 @@ from hireforge.sources.tables import TableSpec
 from hireforge.sources.versions import superseded_versions
 from hireforge.streaming import bronze as bronze_streams
 from hireforge.streaming import monitors
-from hireforge.streaming.gold import COUNTED_VERSIONS, LIVE_HIRES_BY_QUARTER, maintain_quarter_mart
+from hireforge.streaming.gold import LIVE_HIRES_BY_QUARTER, counted_versions, maintain_quarter_mart
 from hireforge.streaming.increments import StreamSource
-from hireforge.streaming.silver import merge_increments
-from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse, bronze_of, quarantine_of
+from hireforge.streaming.silver import merge_increments, streamed_versions
+from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse, bronze_of, quarantine_of, silver_of
 
 _SHOWN_ROWS = 100
 
@@ -61,6 +61,15 @@ class Commands:
         """Take every waiting delivery from the landing area to gold, exactly once."""
         _show_verdicts(full_run.run_all_stages(self.spark, self.warehouse, self.args.landing, self.args.year))
 
+    def load(self) -> None:
+        """Take every feed's newest bronze batch to silver and gold, and check the result."""
+        _show_verdicts(full_run.load_from_bronze(self.spark, self.warehouse, self.args.year))
+
+    @_logged
+    def add_columns(self) -> None:
+        """Give a feed's bronze and silver tables the columns that its declaration has gained."""
+        setup.add_declared_columns(self.spark, self._feed, self._bronze, self._silver)
+
     def ingest(self) -> None:
         """Append CSV files to a feed's bronze table as one batch."""
         args, feeds = self.args, self.warehouse.feeds
@@ -101,15 +110,20 @@ class Commands:
         _show(report)
 
     @_logged
-    def fill_buckets(self) -> None:
-        """Copy a feed's silver table into one that is split into key buckets."""
-        print(f"Wrote {buckets.fill_buckets(self.spark, self._feed, self._silver, self._bucketed)} rows")
+    def bucket(self) -> None:
+        """Store a feed's silver table in buckets by key, so that no merge shuffles it."""
+        print(f"Wrote {buckets.bucket_silver(self.spark, self._feed, self._silver, self.args.buckets)} rows")
 
-    def merge_buckets(self) -> None:
-        """Upsert a feed's newest bronze batch into just the buckets that it touches."""
-        tables, feeds = (self._bronze, self._bucketed), self.warehouse.feeds
-        touched = buckets.merge_into_buckets(self.spark, *tables, self.args.feed, *self.audit, feeds=feeds)
-        print(f"Rewrote {len(touched)} of {self.args.buckets} buckets")
+    @_logged
+    def fill_slices(self) -> None:
+        """Copy a feed's silver table into one that is partitioned by key."""
+        print(f"Wrote {slices.fill_slices(self.spark, self._feed, self._silver, self._sliced)} rows")
+
+    def merge_slices(self) -> None:
+        """Upsert a feed's newest bronze batch into just the slices that it touches."""
+        tables, feeds = (self._bronze, self._sliced), self.warehouse.feeds
+        touched = slices.merge_into_slices(self.spark, *tables, self.args.feed, *self.audit, feeds=feeds)
+        print(f"Rewrote {len(touched)} of {self.args.slices} slices")
 
     def rebuild(self) -> None:
         """Replace a feed's silver table by what all its bronze batches give."""
@@ -140,6 +154,14 @@ class Commands:
         """Remove old bronze rows that a later batch has superseded."""
         _show(retention.purge_superseded(self.spark, self._feed, self._bronze, timedelta(days=self.args.days)))
 
+    def erase_names(self) -> None:
+        """Erase the names of the people last hired before a date, in bronze and silver."""
+        tables = self.warehouse.bronze(HIRES.name), self._star.hires
+        done = erasure.erase_names(self.spark, self.args.before, *tables, *self.audit)
+        print(f"Erased {done.names_erased} names")
+        for path in done.leftovers:
+            print(f"May still hold names, delete it by hand: {path}")
+
     @_logged
     def history(self) -> None:
         """Store which version of each record was valid when."""
@@ -186,8 +208,9 @@ class Commands:
     def stream_merge(self) -> StreamingQuery:
         """Keep a feed's silver table current from bronze."""
         source = self._following_table(bronze_of(self._feed))
-        silver = self._bucketed if self.args.buckets else self._silver
-        return merge_increments(self.spark, source, self._feed, silver, *self.audit)
+        silver = self._sliced if self.args.slices else self._silver
+        current = self._table(streamed_versions(self.spark, self._feed, silver, self.args.state_slices))
+        return merge_increments(self.spark, source, self._feed, silver, current, *self.audit)
 
     def stream_distinct(self) -> StreamingQuery:
         """Pass each distinct bronze record of a feed on once."""
@@ -197,7 +220,8 @@ class Commands:
 
     def stream_mart(self) -> StreamingQuery:
         """Keep a live quarter mart from the bronze hires."""
-        source, tables = self._following_table(bronze_of(HIRES)), (LIVE_HIRES_BY_QUARTER, COUNTED_VERSIONS)
+        source = self._following_table(bronze_of(HIRES))
+        tables = LIVE_HIRES_BY_QUARTER, counted_versions(self.args.state_slices)
         return maintain_quarter_mart(self.spark, source, *self._lookups, *map(self._table, tables), self.args.year)
 
     def stream_faults(self) -> StreamingQuery:
@@ -238,8 +262,8 @@ class Commands:
         return self.args.silver_table or self.warehouse.silver(self.args.feed)
 
     @property
-    def _bucketed(self) -> str:
-        return self._table(buckets.bucketed_silver_of(self._feed, self.args.buckets))
+    def _sliced(self) -> str:
+        return self._table(slices.sliced(silver_of(self._feed), self.args.slices))
 
     @property
     def audit(self) -> tuple[str, str]:

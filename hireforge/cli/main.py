@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,8 @@ from hireforge.plans.setup import create_tables
 from hireforge.reports import REPORTS
 from hireforge.session import build_session
 from hireforge.sources.files import StoragePath
-from hireforge.warehouse import Warehouse
+from hireforge.streaming.current import DEFAULT_SLICES
+from hireforge.warehouse import LayeredWarehouse, Warehouse
 
 # These read the warehouse's folders directly. The tables of a rehearsal stay out of a lasting catalog.
 _READ_ONLY = (Commands.report, Commands.superseded)
@@ -33,8 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     writes = args.command not in _READ_ONLY
     spark = SparkSession.getActiveSession() or build_session({} if writes else _READ_ONLY_SETTINGS)
-    further_feeds = feeds_from_json(args.feeds.read_text()) if args.feeds else ()
-    warehouse = Warehouse(args.database, str(StoragePath.of(spark, args.root)), (*FEEDS, *further_feeds))
+    declared = feeds_from_json(args.feeds.read_text()) if args.feeds else ()
+    feeds = tuple({feed.name: feed for feed in (*FEEDS, *declared)}.values())
+    layout = LayeredWarehouse if args.layers_in else Warehouse
+    warehouse = layout(args.layers_in or args.database, str(StoragePath.of(spark, args.root)), feeds)
     if writes:
         create_tables(spark, warehouse)
     try:
@@ -52,7 +55,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hireforge", description="A bronze, silver and gold warehouse for hiring feeds.")
     parser.add_argument("--root", required=True, help="the folder on shared storage that holds the tables")
     parser.add_argument("--database", default="hiring", help="their database in the catalog (default: %(default)s)")
-    parser.add_argument("--feeds", type=Path, help="a JSON file that declares further feeds")
+    parser.add_argument("--layers-in", metavar="CATALOG[.PREFIX]", help="use one schema per layer there instead")
+    parser.add_argument("--feeds", type=Path, help="a JSON file that declares further feeds, or changes known ones")
     parser.set_defaults(feed=None, task_name=None, log_table=None)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, options in _options_of_commands().items():
@@ -67,7 +71,8 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
     year = _option("--year", type=int, default=REPORT_YEAR, help="the report year (default: %(default)s)")
     bronze = _option("--bronze-table", help="instead of the feed's own bronze table")
     silver = _option("--silver-table", help="instead of the feed's own silver table")
-    buckets = _option("buckets", type=int, help="the number of buckets")
+    slices = _option("slices", type=int, help="the number of slices")
+    state = _option("--state-slices", type=int, default=DEFAULT_SLICES, help="of the stream's table; keep it fixed")
     audit = [
         _option("--task-name", help="the run's name in the log (default: <command>_<feed>)"),
         _option("--log-table", help="instead of the warehouse's run log"),
@@ -81,6 +86,8 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
     return {
         Commands.setup: [],
         Commands.run: [_option("landing", help="the landing area"), year],
+        Commands.load: [year],
+        Commands.add_columns: [feed, bronze, silver],
         Commands.ingest: [
             feed,
             _option("path", help="a file, folder or glob"),
@@ -104,8 +111,9 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
             silver,
             *audit,
         ],
-        Commands.fill_buckets: [feed, buckets, silver],
-        Commands.merge_buckets: [feed, buckets, bronze, *audit],
+        Commands.bucket: [feed, _option("buckets", type=int, help="the number of buckets"), silver],
+        Commands.fill_slices: [feed, slices, silver],
+        Commands.merge_slices: [feed, slices, bronze, *audit],
         Commands.rebuild: [feed, bronze, silver, *audit],
         Commands.collapse: [feed, silver],
         Commands.restore_lookups: [],
@@ -115,6 +123,7 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
             _option("--days", type=int, default=RETENTION.days, help="how long batches stay whole"),
             bronze,
         ],
+        Commands.erase_names: [_option("before", type=date.fromisoformat, help="the first hire date that is kept")],
         Commands.history: [feed, bronze],
         Commands.gold: [year],
         Commands.refresh: [year],
@@ -127,11 +136,12 @@ def _options_of_commands() -> dict[Callable, list[ArgumentParser]]:
             feed,
             *table_stream,
             silver,
-            _option("--buckets", type=int, help="keep the feed's table of that many buckets current instead"),
+            _option("--slices", type=int, help="keep the feed's table of that many slices current instead"),
+            state,
             *audit,
         ],
         Commands.stream_distinct: [feed, *table_stream],
-        Commands.stream_mart: [*table_stream, year],
+        Commands.stream_mart: [*table_stream, state, year],
         Commands.stream_faults: table_stream,
         Commands.stream_alerts: table_stream,
         Commands.report: [

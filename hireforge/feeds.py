@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -38,6 +38,10 @@ class Feed:
         if not self.keys or not set(self.keys) <= set(self.columns):
             raise ValueError(f"Feed {self.name} needs keys from among its columns, got {self.keys}")
 
+    def with_column(self, name: str, data_type: DataType) -> Feed:
+        """The feed after its files have gained a field at the end of each line."""
+        return replace(self, columns={**self.columns, name: data_type})
+
     @property
     def values(self) -> list[str]:
         """The columns outside the key, in the order in which they break ties between versions."""

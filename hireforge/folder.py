@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireforge.concurrency import run_for_each
-from hireforge.feeds import FEEDS, Feed
+from hireforge.feeds import BATCH, FEEDS, HIRES, Feed
 from hireforge.sources.files import StoragePath
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import TableSpec
@@ -18,6 +19,9 @@ from hireforge.warehouse import BIGINT, TEXT, TIME, Warehouse, bronze_of, column
 HIRE_FILE_LINES = TableSpec("hire_file_lines", columns(file_name=TEXT, landed_at=TIME, line_no=BIGINT, line=TEXT))
 """An extract of the hire files that wait to be ingested, line by line."""
 
+HIRE_CORRECTIONS = TableSpec("hire_corrections", HIRES.silver_schema.add(BATCH, TIME))
+"""An extract of small, already typed batches of fixes that wait to be merged."""
+
 
 class TableFolder:
     """A folder that holds tables either as `<name>.parquet` extracts or as the root of a warehouse does."""
@@ -46,13 +50,21 @@ class TableFolder:
 class Rehearsal:
     """A throwaway warehouse in scratch storage, in which a writing job runs on a folder's tables.
 
-    Each method provides one table and returns its name, ready to be passed to a job.
+    Each method provides one table and returns its name, ready to be passed to a job. The warehouse leaves
+    the catalog when the program ends, or earlier with `drop`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feeds: tuple[Feed, ...] = FEEDS) -> None:
         self.spark = spark
         self.source = TableFolder(spark, folder)
         self.warehouse = Warehouse(f"rehearsal_{uuid4().hex}", str(Scratch(spark).folder), feeds)
+        atexit.register(self.drop)
+
+    def drop(self) -> None:
+        """Take the warehouse out of the catalog, together with any further databases that are named after it."""
+        if self.spark.sparkContext._jsc is not None:
+            for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.warehouse.database}*'").collect():
+                self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
     def empty(self, spec: TableSpec) -> str:
         """For a table that the job fills."""

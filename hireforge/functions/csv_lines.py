@@ -1,8 +1,10 @@
-"""Expressions over single CSV lines, in the dialect of the feeds' files."""
+"""Expressions over single CSV lines. All jobs read their files through these, so all agree on what a line holds.
 
-from __future__ import annotations
+Commas separate fields. A double quote that opens a field protects them until it closes or the line ends, and within
+it a backslash escapes a quote or a backslash. A line may have any number of fields.
+"""
 
-from itertools import starmap
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +12,13 @@ from pyspark.sql.types import StructType
 
 from hireforge.functions.once import computed_once
 
-CSV_DIALECT = {
-    "header": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": "\\",
-    "mode": "PERMISSIVE",
-    "maxColumns": "262144",
-}
-"""One record per line; missing and empty fields are null and extra fields are dropped."""
-
 _NOT_BLANK = r"[^\x00-\x20\x7f]"
 
-# A quote that opens a field, up to its closing quote or the end of the line. The possessive
-# quantifiers keep the matcher from recursing on long fields.
-_QUOTED_PART = r'(?s)(?<![^,])"(?:[^"\\]++|\\.?)*+"?'
-
-# `from_csv` takes this character for a line end and lets the rest spill into the next row.
-_PARSER_LINE_END = "\uffff"
+# The possessive quantifiers keep the matcher from recursing on long fields.
+_WITHIN_QUOTES = r'(?:[^"\\]++|\\.?)*+'
+_QUOTED_PART = rf'(?s)(?<![^,])"{_WITHIN_QUOTES}"?'
+_COMMA_AND_FIELD = rf'(?s),((?:"{_WITHIN_QUOTES})?[^,]*+)'
+_WHOLLY_QUOTED = rf'(?s)\A"({_WITHIN_QUOTES})"?\z'
 
 
 def holds_record(line: Column) -> Column:
@@ -46,20 +37,20 @@ def ends_inside_quotes(line: Column) -> Column:
     return field_count(F.concat(line, F.lit(","))) == field_count(line)
 
 
-def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Drop the rows whose column `line` is blank, and give the others one text column per field of `schema`.
+def with_fields(lines: DataFrame, schema: StructType, line_column: str = "line") -> DataFrame:
+    """Drop the blank lines, and give the others one text column per field of `schema`.
 
-    Only a line with a quote needs the CSV parser. The others are split at their commas.
+    Empty and missing fields are null, and extra ones are dropped. A field that goes on after its closing quote keeps
+    its quotes.
     """
-    line, line_end, stand_in = F.col("line"), F.lit(_PARSER_LINE_END), F.lit("\n")
-    has_quote = line.contains('"')
-    parsed = F.when(has_quote, F.from_csv(F.replace(line, line_end, stand_in), schema.toDDL(), CSV_DIALECT))
-    split = F.when(~has_quote, F.split(line, ","))
-    both = computed_once(F.struct(parsed.alias("parsed"), split.alias("split")))
-    read = lines.where(holds_record(line)).withColumn("_read", both)
-
-    def field(position: int, name: str) -> Column:
-        quoted = F.replace(F.col("_read.parsed")[name], stand_in, line_end)
-        return F.coalesce(quoted, F.nullif(F.get("_read.split", position), F.lit(""))).alias(name)
-
-    return read.select(*lines.columns, *starmap(field, enumerate(schema.names)))
+    line = F.col(line_column)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    fields = F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",", len(schema) + 1))
+    read = lines.where(holds_record(line)).withColumn("_fields", computed_once(fields))
+    values = (_unquoted(F.get("_fields", position)).alias(name) for position, name in enumerate(schema.names))
+    return read.select(*lines.columns, *values)
+
+
+def _unquoted(field: Column) -> Column:
+    content = F.regexp_replace(F.regexp_replace(field, _WHOLLY_QUOTED, "$1"), r'\\(["\\])', "$1")
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), content).otherwise(field)

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def clock() -> datetime:
     """The present moment on the warehouse clock."""
@@ -23,6 +25,16 @@ def literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{on_warehouse_clock(moment).isoformat()}'")
 
 
+def clock_reading(instant: Column) -> Column:
+    """A TIMESTAMP as the warehouse clock shows it."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), literal(_EPOCH))
+
+
+def instant_of(reading: Column) -> Column:
+    """The TIMESTAMP at which the warehouse clock shows that time."""
+    return F.timestamp_seconds((reading - literal(_EPOCH)).cast("decimal(20,6)"))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds, to the microsecond."""
     return (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double")

@@ -27,6 +27,11 @@ def in_batches(bronze: DataFrame, batch_times: Iterable[datetime]) -> DataFrame:
     return bronze.where(F.col(BATCH).isin([literal(batch_time) for batch_time in batch_times]))
 
 
+def outside_batches(bronze: DataFrame, batch_times: Iterable[datetime]) -> DataFrame:
+    """The rows of all but the named batches."""
+    return bronze.where(~F.col(BATCH).isin([literal(batch_time) for batch_time in batch_times]))
+
+
 def batches_after(bronze: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows of the batches stamped after `mark`, or all rows if there is no mark."""
     return bronze if mark is None else bronze.where(F.col(BATCH) > literal(mark))

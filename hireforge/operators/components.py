@@ -28,13 +28,18 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Return (node, component) for each node linked to another. A component is named by its smallest node.
 
     The nodes are numbers. Every step is written to shared storage, so a lost executor costs one step at most.
+    It takes the place of the step before.
     """
-    scratch = Scratch(links.sparkSession)
+    folders: list[Scratch] = []
 
     def stored(stepped: DataFrame) -> _Edges:
         seen = Observation()
         counted = stepped.observe(seen, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
-        return _Edges(scratch.materialize(counted.drop("moved")), seen.get["edges"], seen.get["moved"] > 0)
+        folders.append(Scratch(links.sparkSession))
+        rows = folders[-1].materialize(counted.drop("moved"))
+        if len(folders) > 1:
+            folders.pop(0).folder.remove()
+        return _Edges(rows, seen.get["edges"], seen.get["moved"] > 0)
 
     ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     edges = stored(links.where(F.col(left) != F.col(right)).select(*ends, F.lit(True).alias("moved")).distinct())

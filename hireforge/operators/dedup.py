@@ -58,11 +58,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
 
 
-def record_identity(keys: Sequence[str]) -> Column:
-    """What all versions of one record share: the key, and if the key has a null, the batch as well."""
-    return F.struct(*keys, keyless_batch(keys).alias("_keyless_batch"))
-
-
 def keyless_batch(keys: Sequence[str]) -> Column:
     """The batch of a row whose key has a null, else null."""
-    return F.when(reduce(or_, (F.col(key).isNull() for key in keys)), F.col(BATCH))
+    return F.when(is_keyless(keys), F.col(BATCH))
+
+
+def is_keyless(keys: Sequence[str]) -> Column:
+    """Whether a row's key has a null, so that it matches nothing in a merge."""
+    return reduce(or_, map(F.isnull, keys))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireforge.operators.dedup import is_keyless
 from hireforge.operators.sizes import Footprint, broadcast_limit
-from hireforge.operators.skew import hot_keys, shuffle_partitions
+from hireforge.operators.skew import has_hot_key, hot_keys, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "full", "left_semi", "left_anti")
 
@@ -50,6 +51,20 @@ def lookup_join(
     return matched.unionByName(rows.join(F.broadcast(listed), keys, "left_anti"), allowMissingColumns=True)
 
 
+def bucket_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full join of a table that is bucketed by `keys` with a `lookup` of one row per key. Only that is shuffled.
+
+    One task joins a whole bucket, so the rows of hot keys are joined apart, by as many tasks as they have splits.
+    """
+    keys, is_hot = list(keys), has_hot_key(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup, keys, "full")
+    ordinary = rows.where(~is_hot).join(lookup.where(~is_hot), keys, "full")
+    # What is broadcast is one row for each hot key.
+    hot = _broadcast_join(rows.where(is_hot), lookup.where(is_hot & ~is_keyless(keys)), keys, "full")
+    return ordinary.unionByName(hot).unionByName(lookup.where(is_hot & is_keyless(keys)), allowMissingColumns=True)
+
+
 def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     if how != "full":
         return rows.join(F.broadcast(lookup), keys, how)

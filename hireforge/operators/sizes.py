@@ -30,9 +30,14 @@ class Footprint:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Footprint:
         """Count both in one pass over `rows`."""
-        shapes = rows.select(*keys).schema, rows.schema
-        totals = rows.agg(*(F.sum(_size(F.struct(*shape.names), shape)) for shape in shapes)).first()
-        return cls(*(total or 0 for total in totals))
+        return cls(*rows.agg(*cls.aggregates(rows, keys)).first())
+
+    @staticmethod
+    def aggregates(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+        """The sums `key_bytes` and `row_bytes`, for a job that can take them during a write of its own."""
+        shapes = {"key_bytes": rows.select(*keys).schema, "row_bytes": rows.schema}
+        sums = {name: F.sum(_size(F.struct(*shape.names), shape)) for name, shape in shapes.items()}
+        return [F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()]
 
     @classmethod
     def of_numbers(cls, row_count: int, key_columns: int, columns: int) -> Footprint:

@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +63,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     total = sampled.pop(None, 0)
     shares = {key: size / total for key, size in sampled.items() if size * most_keys >= total}
     return HotKeys(key_hash, shares) if shares else None
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition of `hot_keys` spelled out by value, so that a scan can skip the files that hold just one side."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return None
+    values = rows.where(hot.condition).select(*keys).distinct().collect()
+    return _any([reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in values])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs stays shallow however many there are."""
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]

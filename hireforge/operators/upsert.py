@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from hireforge.operators.joins import lookup_join
 ACTION = "action"
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
+FullJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+_ANY_FULL_JOIN = partial(lookup_join, how="full")
+
 
 def upsert(
     target: DataFrame,
@@ -21,6 +26,7 @@ def upsert(
     *,
     sequence_by: Sequence[str] = (),
     source_is_unique: bool = False,
+    join: FullJoin = _ANY_FULL_JOIN,
 ) -> DataFrame:
     """Return the merged table, with an `action` column that tells what happened to each row.
 
@@ -28,7 +34,8 @@ def upsert(
     with a null never matches. With `sequence_by`, a match is replaced only if the source row is greater
     in those columns, so that late and repeated rows do no harm.
 
-    A source with two rows for one key is refused. `source_is_unique` saves that check.
+    A source with two rows for one key is refused. `source_is_unique` saves that check. A caller that
+    knows the source's size or the target's layout can pass a `join` that makes use of it.
     """
     if not source_is_unique:
         _require_unique_keys(source, keys)
@@ -40,7 +47,7 @@ def upsert(
 
     is_kept = F.col(ACTION) == KEPT
     values = (F.when(is_kept, F.col(name)).otherwise(F.col(new[name])).alias(name) for name in target.columns)
-    return _paired(target, source, keys).withColumn(ACTION, action).select(*values, ACTION)
+    return _paired(target, source, keys, join).withColumn(ACTION, action).select(*values, ACTION)
 
 
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,11 +69,11 @@ def _source_names(target: DataFrame, keys: Sequence[str]) -> dict[str, str]:
     return {name: name if name in keys else f"_new_{name}" for name in target.columns}
 
 
-def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str], join: FullJoin = _ANY_FULL_JOIN) -> DataFrame:
     """The full join of both tables. `_stored` is null on a row that the target lacks, `_offered` the other way."""
     offered = source.select(*(F.col(name).alias(alias) for name, alias in _source_names(target, keys).items()))
     present = F.lit(True)
-    return lookup_join(target.withColumn("_stored", present), offered.withColumn("_offered", present), keys, "full")
+    return join(target.withColumn("_stored", present), offered.withColumn("_offered", present), keys)
 
 
 def _require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hireforge.functions.times import clock
 from hireforge.sources.literals import literal_rows
@@ -38,11 +38,15 @@ class Step(Enum):
 
 @dataclass
 class StageRun:
-    """What a stage reports while it runs: the step it is at, and the rows it has read and written."""
+    """What a stage reports while it runs: the step it is at, and the rows it has read and written.
+
+    Rows are counted while they are written. If the stage fails before that, its `source` is counted for the log.
+    """
 
     step: Step
     source_count: int = 0
     target_count: int = 0
+    source: DataFrame | None = None
 
 
 @contextmanager
@@ -57,6 +61,10 @@ def audited(spark: SparkSession, task_name: str, log_table: str, first_step: Ste
     try:
         yield run
     except Exception as error:
+        if run.source is not None and not run.source_count:
+            # If the source itself is at fault, the first error is the one to report.
+            with suppress(Exception):
+                run.source_count = run.source.count()
         log(ERROR, f"{run.step.value}: {error}")
         raise
     log(SUCCESS, ALL_OK)

@@ -1,96 +1,32 @@
-"""Silver split by a hash of its key, for a table so large that a small batch must not rewrite all of it.
+"""Silver in Spark's own buckets, for a table whose batches are too large to broadcast.
 
-A merge reads and rewrites only the buckets that its keys fall in. That pays when batches have fewer keys
-than the table has buckets, as corrections do. The price is that the buckets are swapped in one by one, so
-readers may see a merge half done, and after a stop it has to be run again.
+A merge then shuffles only the batch. Each task joins it with one bucket and writes that bucket of the next version, so
+a stop still leaves the table wholly old or wholly new. The table keeps its name and columns, and all jobs keep its
+layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from hireforge.feeds import FEEDS, Feed, find_feed
-from hireforge.operators.upsert import INSERTED, KEPT, UPDATED, upsert
-from hireforge.plans.audit import Step, audited
-from hireforge.plans.merge import BatchChoice, counting_actions, newest_batch, prepare_merge
-from hireforge.sources.scratch import Scratch
-from hireforge.sources.tables import Table, TableSpec
-from hireforge.warehouse import INT
-
-# The partition column is named after the number of buckets, so no job can assume another number.
-_BUCKET_PREFIX = "bucket_of_"
-
-
-def bucketed_silver_of(feed: Feed, buckets: int) -> TableSpec:
-    """The feed's current records, in that many partitions."""
-    if buckets < 1:
-        raise ValueError(f"buckets must be at least 1, got {buckets}")
-    column = f"{_BUCKET_PREFIX}{buckets}"
-    return TableSpec(f"silver_{feed.name}_in_{buckets}_buckets", feed.silver_schema.add(column, INT), column)
-
-
-def fill_buckets(spark: SparkSession, feed: Feed, silver_table: str, bucketed_table: str) -> int:
-    """Make the rows of a plain silver table the whole content of a bucketed one. Returns their number."""
-    bucketed = Table(spark, bucketed_table)
-    # A hash depends on the type of its input, so the rows take the bucketed table's types first.
-    rows = Table(spark, silver_table).read().to(bucketed.read().drop(_bucket_column(bucketed)).schema)
-    spread = _with_bucket(rows, feed.keys, bucketed).hint("rebalance", bucketed.partition_column)
-    return bucketed.replace_partitions(spread, bucketed.partitions())
-
-
-def merge_into_buckets(
-    spark: SparkSession,
-    bronze_table: str,
-    bucketed_table: str,
-    feed_name: str,
-    task_name: str,
-    log_table: str,
-    *,
-    batches: BatchChoice = newest_batch,
-    feeds: Iterable[Feed] = FEEDS,
-) -> list[int]:
-    """Upsert bronze rows as the plain merge does, log the run, and return the buckets that were rewritten."""
-    with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
-        bronze, silver = Table(spark, bronze_table), Table(spark, bucketed_table)
-        _, survivors = prepare_merge(run, lambda: batches(bronze), silver, find_feed(feed_name, feeds))
-        offered = scratch.materialize(survivors.rows)
-        run.source_count = survivors.source_rows
-
-        touched = TouchedBuckets(silver, offered, survivors.keys)
-        actions = touched.store(upsert(touched.rows, offered, survivors.keys, source_is_unique=True))
-        run.target_count = actions[UPDATED] + actions[INSERTED]
-    return touched.numbers
-
-
-class TouchedBuckets:
-    """The part of a bucketed table that the keys of some `offered` rows fall in."""
-
-    def __init__(self, table: Table, offered: DataFrame, keys: Sequence[str]) -> None:
-        self._table = table
-        self._keys = keys
-        column = _bucket_column(table)
-        self.numbers = sorted(_with_bucket(offered, keys, table).agg(F.collect_set(column)).first()[0])
-        self.rows = table.read().where(F.col(column).isin(self.numbers)).drop(column)
-
-    def store(self, merged: DataFrame) -> dict[str, int]:
-        """Replace that part by the result of an upsert into `rows`, and return the number of rows per action."""
-        if not self.numbers:
-            return dict.fromkeys((UPDATED, INSERTED, KEPT), 0)
-        actions = Observation()
-        spread = _with_bucket(merged, self._keys, self._table).hint("rebalance", self._table.partition_column)
-        self._table.replace_partitions(counting_actions(spread, actions))
-        return actions.get
-
-
-def _with_bucket(rows: DataFrame, keys: Sequence[str], table: Table) -> DataFrame:
-    column = _bucket_column(table)
-    return rows.withColumn(column, F.pmod(F.xxhash64(*keys), int(column.removeprefix(_BUCKET_PREFIX))).cast("int"))
-
-
-def _bucket_column(table: Table) -> str:
-    if not (table.partition_column or "").startswith(_BUCKET_PREFIX):
-        raise ValueError(f"{table.name} is not partitioned by a column named {_BUCKET_PREFIX}<number>")
-    return table.partition_column
+from pyspark.sql import SparkSession
+
+from hireforge.feeds import Feed
+from hireforge.operators.skew import has_hot_key
+from hireforge.sources.catalog import Buckets
+from hireforge.sources.tables import Table
+
+
+def bucket_silver(spark: SparkSession, feed: Feed, silver_table: str, count: int) -> int:
+    """Store the table in that many buckets by the feed's keys, and return its number of rows.
+
+    The rows of hot keys are not shuffled, and so get files of their own, which a merge's task for their bucket skips.
+    """
+    if count < 1:
+        raise ValueError(f"count must be at least 1, got {count}")
+    silver = Table(spark, silver_table)
+    rows = silver.read()
+    is_hot = has_hot_key(rows, feed.keys)
+    if is_hot is None:
+        arranged = rows.repartition(count, *feed.keys)
+    else:
+        arranged = rows.where(~is_hot).repartition(count, *feed.keys).unionByName(rows.where(is_hot))
+    return silver.replace(arranged, in_buckets=Buckets(count, list(feed.keys)))

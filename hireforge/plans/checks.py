@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from hireforge.feeds import BATCH, Feed
+from hireforge.feeds import Feed
 from hireforge.functions.times import clock
 from hireforge.operators.combine import per_feed
 from hireforge.quality.parity import layer_summary
 from hireforge.sources.literals import literal_rows
 from hireforge.sources.tables import Table
-from hireforge.warehouse import VERDICTS
+from hireforge.warehouse import SCOPE_IN_LAYERS, VERDICTS
 
 # The names and scopes under which the three checks appear in the verdict table.
 DUPLICATES = ("Duplicates of records in Silver", "All silver tables")
@@ -54,15 +54,14 @@ def run_checks(
     """
 
     def summary(feed: Feed) -> DataFrame:
-        # A streamed silver table notes each row's batch, which is no delivered value.
-        silver = Table(spark, silver_tables[feed]).read().drop(BATCH)
+        silver = Table(spark, silver_tables[feed]).read()
         return layer_summary(Table(spark, bronze_tables[feed]).read(), silver, feed.keys)
 
     verdicts = _judge({row.feed: row for row in per_feed(silver_tables, summary).collect()})
 
     now = time_of_test()
     rows = [(v.name_of_test, v.tested_tables, now, repr(v.results), repr(v.passed)) for v in verdicts]
-    Table(spark, verdict_table).append(literal_rows(spark, rows, VERDICTS.schema))
+    append_verdicts(Table(spark, verdict_table), literal_rows(spark, rows, VERDICTS.schema))
 
     failed = [verdict.name_of_test for verdict in verdicts if not verdict.passed]
     if failed and raise_on_fail:
@@ -70,6 +69,12 @@ def run_checks(
     return verdicts
 
 
+def append_verdicts(table: Table, verdicts: DataFrame) -> None:
+    """Store verdicts, under whichever of its two names the table has the column for their scope."""
+    is_layered = SCOPE_IN_LAYERS in table.columns
+    table.append(verdicts.withColumnRenamed("tested_tables", SCOPE_IN_LAYERS) if is_layered else verdicts)
+
+
 def time_of_test() -> str:
     """The present, as the verdict table spells times."""
     return clock().isoformat(sep=" ", timespec="seconds")

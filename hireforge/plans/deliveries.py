@@ -1,7 +1,7 @@
 """Loading the landing area so that each delivery takes effect exactly once, across stops and restarts.
 
 All progress is in storage. The ledger fixes each delivery's batch time before anything else is written,
-bronze keeps a receipt for each append, and silver stores the newest merged batch with its rows.
+bronze keeps a receipt for each append, and silver stores with its rows how far this job has come.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from hireforge.concurrency import run_for_each
-from hireforge.feeds import Feed
+from hireforge.feeds import BATCH, Feed
+from hireforge.functions.times import literal
 from hireforge.operators.batches import in_batches
 from hireforge.plans.ingest import ingest, ingest_deliveries
 from hireforge.plans.merge import merge, merged_through
@@ -25,6 +27,7 @@ from hireforge.warehouse import RUN_LOG, TEXT, TIME, Warehouse, columns
 
 LEDGER = TableSpec("delivery_ledger", columns(feed=TEXT, landed_at=TIME, process_date=TIME))
 
+_JOB = "deliveries"
 _TICK = timedelta(microseconds=1)
 
 
@@ -39,7 +42,11 @@ class _Batch:
 
 
 def load_deliveries(
-    spark: SparkSession, warehouse: Warehouse, landing: str, on_stage: Callable[[str], None] = lambda task_name: None
+    spark: SparkSession,
+    warehouse: Warehouse,
+    landing: str,
+    on_stage: Callable[[str], None] = lambda task_name: None,
+    appends_at_once: int = 8,
 ) -> None:
     """Ingest and merge every delivery that has not taken effect yet, oldest first.
 
@@ -50,18 +57,30 @@ def load_deliveries(
     landed = list_deliveries(spark, landing)
     known = {feed.name for feed in warehouse.feeds}
     ingest_deliveries(spark, warehouse, [delivery for delivery in landed if delivery.feed.lower() not in known])
-    batches = _enter_in_ledger(spark, warehouse, [delivery for delivery in landed if delivery.feed.lower() in known])
-    run_for_each(spark, lambda feed: _load_feed(spark, warehouse, feed, batches[feed.name], on_stage), warehouse.feeds)
+    pending = _enter_in_ledger(spark, warehouse, [delivery for delivery in landed if delivery.feed.lower() in known])
+
+    def load(feed: Feed) -> None:
+        _load_feed(spark, warehouse, feed, sorted(pending[feed.name]), on_stage, appends_at_once)
+
+    run_for_each(spark, load, [feed for feed in warehouse.feeds if pending[feed.name]])
 
 
 def _enter_in_ledger(spark: SparkSession, warehouse: Warehouse, deliveries: list[Delivery]) -> dict[str, list[_Batch]]:
-    """Give each new delivery its batch time, and return all of the ledger's batches by feed.
+    """Give each new delivery its batch time, and return the batches that are still to be merged, by feed.
 
     The batch time is the arrival time. If the feed already has a batch at or after that, it is the next
     instant after the newest one, so a delivery never joins another batch or hides behind one.
     """
     ledger = Table(spark, warehouse.create(spark, LEDGER))
-    times = {(row.feed, row.landed_at): row.process_date for row in ledger.read().collect()}
+    marks = {
+        feed.name: merged_through(Table(spark, warehouse.silver(feed.name)), _JOB) or datetime.min
+        for feed in warehouse.feeds
+    }
+    # Of the finished deliveries, only those matter that may still lie in the landing area.
+    oldest = min((delivery.landed_at for delivery in deliveries), default=datetime.max)
+    mark = F.coalesce(*(F.when(F.col("feed") == name, literal(time)) for name, time in marks.items()))
+    entered = ledger.read().where((F.col(BATCH) > mark) | (F.col("landed_at") >= literal(oldest)))
+    times = {(row.feed, row.landed_at): row.process_date for row in entered.collect() if row.feed in marks}
     paths = defaultdict(tuple)
     for delivery in deliveries:
         paths[delivery.feed.lower(), delivery.landed_at] += (delivery.path,)
@@ -69,7 +88,7 @@ def _enter_in_ledger(spark: SparkSession, warehouse: Warehouse, deliveries: list
     entries, newest = [], {}
     for feed_name, landed_at in sorted(paths.keys() - times.keys()):
         if feed_name not in newest:
-            newest[feed_name] = _newest_batch_time(spark, warehouse, feed_name, times)
+            newest[feed_name] = max(marks[feed_name], _newest_batch_time(spark, warehouse, feed_name, times))
         newest[feed_name] = times[feed_name, landed_at] = max(landed_at, newest[feed_name] + _TICK)
         entries.append((feed_name, landed_at, newest[feed_name]))
     if entries:
@@ -77,7 +96,8 @@ def _enter_in_ledger(spark: SparkSession, warehouse: Warehouse, deliveries: list
 
     batches = defaultdict(list)
     for (feed_name, landed_at), batch_time in times.items():
-        batches[feed_name].append(_Batch(batch_time, paths[feed_name, landed_at]))
+        if batch_time > marks[feed_name]:
+            batches[feed_name].append(_Batch(batch_time, paths[feed_name, landed_at]))
     return batches
 
 
@@ -86,12 +106,16 @@ def _newest_batch_time(
 ) -> datetime:
     taken = [batch_time for (name, _), batch_time in entered.items() if name == feed_name]
     taken += Table(spark, warehouse.bronze(feed_name)).partitions()
-    taken.append(merged_through(Table(spark, warehouse.silver(feed_name))))
     return max(filter(None, taken), default=datetime.min)
 
 
 def _load_feed(
-    spark: SparkSession, warehouse: Warehouse, feed: Feed, batches: list[_Batch], on_stage: Callable[[str], None]
+    spark: SparkSession,
+    warehouse: Warehouse,
+    feed: Feed,
+    batches: list[_Batch],
+    on_stage: Callable[[str], None],
+    appends_at_once: int,
 ) -> None:
     bronze, silver, log = warehouse.bronze(feed.name), warehouse.silver(feed.name), warehouse.name(RUN_LOG)
     ingest_task, merge_task = f"ingest_{feed.name}", f"merge_{feed.name}"
@@ -103,11 +127,10 @@ def _load_feed(
 
     # The ledger has fixed the order of the batches, so their appends need not wait for each other.
     receipts = Table(spark, bronze)
-    run_for_each(spark, append, [batch for batch in sorted(batches) if not receipts.append_finished(batch.token)])
-
-    mark = merged_through(Table(spark, silver)) or datetime.min
-    pending = [batch.time for batch in batches if batch.time > mark]
-    if pending:
-        rows = in_batches(receipts.read(), pending)
-        merge(spark, bronze, silver, feed.name, merge_task, log, batches=lambda _: rows, feeds=[feed])
-        on_stage(merge_task)
+    waiting = [batch for batch in batches if not receipts.append_finished(batch.token)]
+    for first in range(0, len(waiting), appends_at_once):
+        run_for_each(spark, append, waiting[first : first + appends_at_once])
+
+    rows = in_batches(receipts.read(), [batch.time for batch in batches])
+    merge(spark, bronze, silver, feed.name, merge_task, log, batches=lambda _: rows, job=_JOB, feeds=[feed])
+    on_stage(merge_task)

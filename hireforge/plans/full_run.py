@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from hireforge.concurrency import run_together
+from hireforge.concurrency import run_for_each, run_together
+from hireforge.feeds import Feed
 from hireforge.marts.quarters import REPORT_YEAR
 from hireforge.plans.audit import Step, audited
 from hireforge.plans.checks import Verdict, run_checks
 from hireforge.plans.deliveries import load_deliveries
 from hireforge.plans.gold import SilverTables, load_gold
+from hireforge.plans.merge import merge
 from hireforge.plans.setup import set_up
 from hireforge.warehouse import DEPARTMENTS_ABOVE_MEAN, HIRES_BY_QUARTER, RUN_LOG, VERDICTS, Warehouse
 
@@ -27,6 +29,17 @@ def run_all_stages(spark: SparkSession, warehouse: Warehouse, landing: str, year
     return verdicts
 
 
+def load_from_bronze(spark: SparkSession, warehouse: Warehouse, year: int = REPORT_YEAR) -> list[Verdict]:
+    """Merge every feed's newest batch, load gold, and return the checks' verdicts, for bronze that others fill."""
+
+    def merge_newest(feed: Feed) -> None:
+        tables, log = (warehouse.bronze(feed.name), warehouse.silver(feed.name)), warehouse.name(RUN_LOG)
+        merge(spark, *tables, feed.name, f"merge_{feed.name}", log, feeds=[feed])
+
+    run_for_each(spark, merge_newest, warehouse.feeds)
+    return run_together(spark, lambda: load_warehouse_gold(spark, warehouse, year), lambda: judge(spark, warehouse))[1]
+
+
 def load_warehouse_gold(spark: SparkSession, warehouse: Warehouse, year: int = REPORT_YEAR) -> int:
     """The gold stage on a warehouse's own tables."""
     marts = warehouse.name(HIRES_BY_QUARTER), warehouse.name(DEPARTMENTS_ABOVE_MEAN)
@@ -35,9 +48,14 @@ def load_warehouse_gold(spark: SparkSession, warehouse: Warehouse, year: int = R
 
 def check_warehouse(spark: SparkSession, warehouse: Warehouse, raise_on_fail: bool = False) -> list[Verdict]:
     """The check stage on all of a warehouse's feeds, as a logged run that counts the verdicts it wrote."""
-    bronze = {feed: warehouse.bronze(feed.name) for feed in warehouse.feeds}
-    silver = {feed: warehouse.silver(feed.name) for feed in warehouse.feeds}
     with audited(spark, "quality_checks", warehouse.name(RUN_LOG), Step.CHECKS) as run:
-        verdicts = run_checks(spark, bronze, silver, warehouse.name(VERDICTS), raise_on_fail=raise_on_fail)
+        verdicts = judge(spark, warehouse, raise_on_fail)
         run.source_count = run.target_count = len(verdicts)
     return verdicts
+
+
+def judge(spark: SparkSession, warehouse: Warehouse, raise_on_fail: bool = False) -> list[Verdict]:
+    """The same without a row in the log."""
+    bronze = {feed: warehouse.bronze(feed.name) for feed in warehouse.feeds}
+    silver = {feed: warehouse.silver(feed.name) for feed in warehouse.feeds}
+    return run_checks(spark, bronze, silver, warehouse.name(VERDICTS), raise_on_fail=raise_on_fail)

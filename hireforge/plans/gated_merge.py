@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -10,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireforge.feeds import BATCH, Feed
-from hireforge.operators.batches import batches_after, clustered_by_batch
+from hireforge.operators.batches import batches_after, clustered_by_batch, in_batches, outside_batches
 from hireforge.operators.conform import conform, lost_by_cast
 from hireforge.operators.dedup import keyless_batch
-from hireforge.operators.joins import lookup_join
-from hireforge.plans.checks import time_of_test
-from hireforge.plans.merge import merge, merged_through
-from hireforge.sources.scratch import Scratch
+from hireforge.plans.audit import Step, audited
+from hireforge.plans.checks import append_verdicts, time_of_test
+from hireforge.plans.merge import Survivors, merge_survivors, merged_through
+from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table
+from hireforge.warehouse import SCOPE_IN_LAYERS
 
 ALLOWED_DAMAGE = 0.05
 
+_JOB = "gate"
+
 
 def gated_merge(
     spark: SparkSession,
@@ -34,32 +38,52 @@ def gated_merge(
     log_table: str,
     allowed_share: float = ALLOWED_DAMAGE,
 ) -> DataFrame:
-    """Offer silver the batches after the newest it has taken, oldest first, and merge those with little damage.
+    """Offer silver the batches that the gate has not seen yet, oldest first, and merge those with little damage.
 
     A row is damaged if typing loses one of its values. A batch with more than `allowed_share` of such
-    rows goes to the quarantine unchanged and does not block later ones. Each batch gets a verdict.
+    rows goes to the quarantine unchanged and does not block later ones. Each batch gets one verdict, also
+    if the job is stopped and run again. Bronze is read once, and the held batches once more.
+
     Returns one row per batch: row_count, damaged_rows, accepted, and the size of silver after its turn.
     """
     if not 0 <= allowed_share <= 1:
         raise ValueError(f"allowed_share must be from 0 to 1, got {allowed_share}")
-    scratch = Scratch(spark)
-    silver = Table(spark, silver_table)
-    target = silver.read()
-    raw = batches_after(Table(spark, bronze_table).read(), merged_through(silver))
-    judged = scratch.materialize(_judge_batches(raw, target, allowed_share))
-    accepted = lookup_join(raw, judged.where("accepted").select(BATCH), [BATCH], "left_semi")
-    held = lookup_join(raw, judged.where(~F.col("accepted")).select(BATCH), [BATCH], "left_semi")
-    report = scratch.materialize(_with_silver_size(judged, accepted, target, feed))
-
-    Table(spark, quarantine_table).replace_partitions(clustered_by_batch(held))
-    merge(spark, bronze_table, silver_table, feed.name, task_name, log_table, batches=lambda _: accepted, feeds=[feed])
-    Table(spark, verdict_table).append(_verdicts(judged, feed))
+    silver, quarantine, verdicts = (Table(spark, name) for name in (silver_table, quarantine_table, verdict_table))
+    with audited(spark, task_name, log_table, Step.READ_SILVER) as run, Scratch(spark) as scratch:
+        target, mark = silver.read(), merged_through(silver, _JOB) or datetime.min
+
+        run.step = Step.READ_BRONZE
+        held_before = [batch_time for batch_time in quarantine.partitions() if batch_time > mark]
+        raw = run.source = outside_batches(batches_after(Table(spark, bronze_table).read(), mark), held_before)
+
+        run.step = Step.TRANSFORM
+        tallied = scratch.materialize(_tallied_survivors(raw, target, feed))
+        judged = scratch.materialize(_judge_batches(tallied, allowed_share))
+        held_batches = F.collect_list(F.when(~F.col("accepted"), F.col(BATCH)))
+        held, run.source_count = judged.agg(held_batches, F.coalesce(F.sum("row_count"), F.lit(0))).first()
+        accepted = outside_batches(tallied, held)
+        report = materialize(_with_silver_size(judged, accepted, target, feed))
+
+        run.step = Step.MERGE
+        given = verdicts.read().withColumnRenamed(SCOPE_IN_LAYERS, "tested_tables")
+        append_verdicts(verdicts, _verdicts(judged, feed).join(given, ["name_of_test", "tested_tables"], "left_anti"))
+        if held:
+            quarantine.append(clustered_by_batch(in_batches(raw, held)))
+        run.target_count = merge_survivors(silver, target, Survivors(accepted, target.schema, feed.keys), _JOB).affected
     return report
 
 
-def _judge_batches(raw: DataFrame, target: DataFrame, allowed_share: float) -> DataFrame:
-    damaged = reduce(or_, map(lost_by_cast, target.schema))
-    counts = raw.groupBy(BATCH).agg(F.count("*").alias("row_count"), F.count_if(damaged).alias("damaged_rows"))
+def _tallied_survivors(raw: DataFrame, target: DataFrame, feed: Feed) -> DataFrame:
+    """The survivor of each key in each batch, with the numbers of all and of damaged rows that it stands for."""
+    flagged = raw.withColumn("_damaged", reduce(or_, map(lost_by_cast, target.schema)))
+    survivor = F.max(F.struct(*target.columns)).alias("_row")
+    counts = F.count("*").alias("row_count"), F.count_if("_damaged").alias("damaged_rows")
+    typed = conform(flagged, target.schema, keep=[BATCH, "_damaged"])
+    return typed.groupBy(BATCH, *feed.keys).agg(survivor, *counts).select("_row.*", BATCH, "row_count", "damaged_rows")
+
+
+def _judge_batches(tallied: DataFrame, allowed_share: float) -> DataFrame:
+    counts = tallied.groupBy(BATCH).agg(*(F.sum(name).alias(name) for name in ("row_count", "damaged_rows")))
     # In decimal arithmetic, a batch exactly at the limit is accepted.
     return counts.withColumn("accepted", F.col("damaged_rows") <= F.col("row_count") * Decimal(str(allowed_share)))
 
@@ -68,8 +92,7 @@ def _with_silver_size(judged: DataFrame, accepted: DataFrame, target: DataFrame,
     """Silver grows by one row at the first accepted batch of each key that it lacks."""
     keys = list(feed.keys)
     first_seen = (
-        conform(accepted, target.schema, keep=[BATCH])
-        .groupBy(*keys, keyless_batch(keys))
+        accepted.groupBy(*keys, keyless_batch(keys))
         .agg(F.min(BATCH).alias(BATCH))
         .join(target.select(keys).distinct(), keys, "left_anti")
     )

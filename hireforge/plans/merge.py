@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireforge.feeds import BATCH, FEEDS, Feed, find_feed
+from hireforge.functions.times import literal
 from hireforge.operators.batches import batches_after, in_batches, latest_batch
 from hireforge.operators.conform import conform
-from hireforge.operators.dedup import replay_batches
+from hireforge.operators.dedup import is_keyless, keyless_batch, replay_batches
+from hireforge.operators.joins import bucket_join, lookup_join
+from hireforge.operators.sizes import Footprint
 from hireforge.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, upsert
 from hireforge.plans.audit import SUCCESS, StageRun, Step, audited
+from hireforge.sources.catalog import Buckets
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Progress, Table
 
-_MERGED_THROUGH = "merged_through"
+# The marks that silver stores with its rows.
+_MERGED_THROUGH = "merged_through:{job}"
+_KEYLESS_BATCHES = "keyless_batches"
 
 BatchChoice = Callable[[Table], DataFrame]
 """Picks the rows of a bronze table that a merge takes."""
@@ -54,8 +61,9 @@ class Survivors:
         self.keys = keys
         self._seen = Observation()
         chosen = replay_batches(conform(raw, schema, keep=[BATCH]), keys, count_as="_rows")
-        measures = F.count("*").alias("count"), F.sum("_rows").alias("read"), F.max(BATCH).alias("newest")
-        self.rows = chosen.observe(self._seen, *measures).drop("_rows")
+        counts = F.count("*").alias("count"), F.sum("_rows").alias("read"), *Footprint.aggregates(chosen, keys)
+        batches = F.max(BATCH).alias("newest"), F.collect_set(keyless_batch(keys)).alias("keyless")
+        self.rows = chosen.observe(self._seen, *counts, *batches).drop("_rows")
 
     @property
     def count(self) -> int:
@@ -65,10 +73,15 @@ class Survivors:
     def source_rows(self) -> int:
         return self._seen.get["read"] or 0
 
-    def mark(self, earlier: datetime | None = None) -> dict[str, str]:
-        """The progress of a table that takes these rows and had been merged through `earlier`."""
-        newest = max(filter(None, (self._seen.get["newest"], earlier)), default=None)
-        return {_MERGED_THROUGH: newest.isoformat()} if newest else {}
+    @property
+    def size(self) -> Footprint:
+        return Footprint(self._seen.get["key_bytes"], self._seen.get["row_bytes"])
+
+    def marks(self, earlier: dict, job: str | None = None) -> dict:
+        """The progress of a table that had the `earlier` marks and takes these rows from `job`."""
+        keyless = {*earlier.get(_KEYLESS_BATCHES, ()), *map(datetime.isoformat, self._seen.get["keyless"])}
+        own = {_MERGED_THROUGH.format(job=job): self._seen.get["newest"].isoformat()} if job and self.count else {}
+        return {_KEYLESS_BATCHES: sorted(keyless), **own}
 
 
 def newest_batch(bronze: Table) -> DataFrame:
@@ -89,6 +102,7 @@ def merge(
     log_table: str,
     *,
     batches: BatchChoice = newest_batch,
+    job: str | None = None,
     trail_table: str | None = None,
     before_write: Callable[[DataFrame], None] | None = None,
     feeds: Iterable[Feed] = FEEDS,
@@ -99,31 +113,61 @@ def merge(
     another, oldest first, at the cost of one merge. Columns and types come from the silver table itself.
     A stop leaves silver wholly old or wholly new. `trail_table`, if given, is replaced by the merged
     rows together with the action taken on each. `before_write` is shown the typed rows about to be merged.
+    `job` is explained at `merge_survivors`.
     """
-    with audited(spark, task_name, log_table, Step.FIND_KEYS) as run, Scratch(spark) as scratch:
+    with audited(spark, task_name, log_table, Step.FIND_KEYS) as run:
         bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
         target, survivors = prepare_merge(run, lambda: batches(bronze), silver, find_feed(feed_name, feeds))
-        offered = survivors.rows.select(target.columns)
+        counts = merge_survivors(silver, target, survivors, job, trail_table, before_write)
+        run.source_count, run.target_count = counts.source_rows, counts.affected
+    return counts
+
 
-        is_first_load = before_write is None and target.isEmpty()
-        if is_first_load:
-            merged = offered.withColumn(ACTION, F.lit(INSERTED))
+def merge_survivors(
+    silver: Table,
+    target: DataFrame,
+    survivors: Survivors,
+    job: str | None,
+    trail_table: str | None = None,
+    before_write: Callable[[DataFrame], None] | None = None,
+) -> MergeCounts:
+    """The write of a merge, with what `prepare_merge` has returned.
+
+    A `job` that must not miss a batch has a mark of its own, which only its own merges move. It may therefore come
+    upon a batch that another job has merged. It applies that one again, so that older batches do not win over it,
+    but does not add its keyless row a second time.
+    """
+    earlier, offered = silver.progress, survivors.rows
+    if job:
+        mark = merged_through(silver, job) or datetime.min
+        taken = [literal(at) for at in map(datetime.fromisoformat, earlier.get(_KEYLESS_BATCHES, ())) if at > mark]
+        offered = offered.where(~(is_keyless(survivors.keys) & F.col(BATCH).isin(taken)))
+    offered, marks = offered.select(target.columns), partial(survivors.marks, earlier, job)
+
+    with Scratch(silver.spark) as scratch:
+        if before_write is None and target.isEmpty():
+            actions = store_merged(silver, _via_trail(offered.withColumn(ACTION, F.lit(INSERTED)), trail_table), marks)
         else:
             # The upsert looks at the survivors several times, so they are computed once and stored.
             offered = scratch.materialize(offered)
-            run.source_count = survivors.source_rows
             if before_write:
                 before_write(offered)
-            merged = upsert(target, offered, survivors.keys, source_is_unique=True)
+            merged, buckets = upsert_into(silver, target, offered, survivors.keys, survivors.size)
+            merged = _via_trail(merged, trail_table)
+            if survivors.count:
+                actions = store_merged(silver, merged, marks, buckets)
+            else:
+                actions = {UPDATED: 0, INSERTED: 0, KEPT: target.count()}
+    return MergeCounts(survivors.source_rows, survivors.source_rows - survivors.count, **actions)
 
-        merged = _via_trail(merged, trail_table)
-        if is_first_load or survivors.count:
-            actions = store_merged(silver, merged, lambda: survivors.mark(merged_through(silver)))
-        else:
-            actions = {UPDATED: 0, INSERTED: 0, KEPT: target.count()}
-        counts = MergeCounts(survivors.source_rows, survivors.source_rows - survivors.count, **actions)
-        run.source_count, run.target_count = counts.source_rows, counts.affected
-    return counts
+
+def upsert_into(
+    silver: Table, target: DataFrame, offered: DataFrame, keys: Sequence[str], size: Footprint
+) -> tuple[DataFrame, Buckets | None]:
+    """The upsert of stored rows of at most that `size`, and the buckets in which its result is arranged, if any."""
+    if silver.buckets and silver.buckets.keys == list(keys):
+        return upsert(target, offered, keys, source_is_unique=True, join=bucket_join), silver.buckets
+    return upsert(target, offered, keys, source_is_unique=True, join=partial(lookup_join, how="full", size=size)), None
 
 
 def merge_since_last_success(
@@ -139,18 +183,20 @@ def merge_since_last_success(
     """Merge every batch stamped after the start of the task's last successful run, so none is skipped.
 
     This run's own log row moves that mark, and only if it succeeds. A run that was stopped between its
-    merge and its log row is not repeated, because silver also records the newest batch it has taken.
+    merge and its log row is not repeated, because silver also records how far this task has come.
     """
+    job = f"catch-up of {task_name}"
 
     def pending(bronze: Table) -> DataFrame:
         log = Table(spark, log_table).read()
         successes = log.where((F.col("task_name") == task_name) & (F.col("status") == SUCCESS))
         marks = [successes.agg(F.max("start_date")).first()[0]]
         if spark.catalog.tableExists(silver_table):
-            marks.append(merged_through(Table(spark, silver_table)))
+            marks.append(merged_through(Table(spark, silver_table), job))
         return batches_after(bronze.read(), max(filter(None, marks), default=None))
 
-    return merge(spark, bronze_table, silver_table, feed_name, task_name, log_table, batches=pending, feeds=feeds)
+    tables = bronze_table, silver_table
+    return merge(spark, *tables, feed_name, task_name, log_table, batches=pending, job=job, feeds=feeds)
 
 
 def rebuild_silver(
@@ -172,7 +218,7 @@ def rebuild_silver(
         bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
         target, survivors = prepare_merge(run, bronze.read, silver, find_feed(feed_name, feeds))
         rebuilt = _via_trail(survivors.rows, trail_table).select(target.columns)
-        run.target_count = silver.replace(rebuilt, survivors.mark)
+        run.target_count = silver.replace(rebuilt, lambda: survivors.marks({}))
         run.source_count = survivors.source_rows
     return run.target_count
 
@@ -182,10 +228,10 @@ def prepare_merge(
 ) -> tuple[DataFrame, Survivors]:
     """Take a run through the steps before its write, and return silver's rows and the rows offered to it.
 
-    The bucket number of a bucketed table is no delivered value and is left out of both.
+    The slice number of a sliced table is no delivered value and is left out of both.
     """
     run.step = Step.READ_BRONZE
-    raw = read_bronze()
+    raw = run.source = read_bronze()
 
     run.step = Step.READ_SILVER
     target = silver.read()
@@ -199,16 +245,18 @@ def prepare_merge(
     return target, survivors
 
 
-def merged_through(silver: Table) -> datetime | None:
-    """The newest batch that any merge has put into the table. It is stored in one step with the rows."""
-    mark = silver.progress.get(_MERGED_THROUGH)
+def merged_through(silver: Table, job: str) -> datetime | None:
+    """The newest batch that this job has put into the table. It is stored in one step with the rows."""
+    mark = silver.progress.get(_MERGED_THROUGH.format(job=job))
     return datetime.fromisoformat(mark) if mark else None
 
 
-def store_merged(silver: Table, merged: DataFrame, progress: Progress | None = None) -> dict[str, int]:
+def store_merged(
+    silver: Table, merged: DataFrame, progress: Progress | None = None, in_buckets: Buckets | None = None
+) -> dict[str, int]:
     """Replace silver by the result of an upsert, and return the number of rows per action."""
     actions = Observation()
-    silver.replace(counting_actions(merged, actions), progress)
+    silver.replace(counting_actions(merged, actions), progress, in_buckets)
     return actions.get
 
 

@@ -7,23 +7,26 @@ effect of a job can be inspected before it is let loose. The folder itself is ne
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.concurrency import run_for_each
 from hireforge.feeds import BATCH, DEPARTMENTS, FEEDS, HIRES, JOBS, LOOKUPS, Feed
-from hireforge.folder import HIRE_FILE_LINES, Rehearsal
+from hireforge.folder import HIRE_CORRECTIONS, HIRE_FILE_LINES, Rehearsal
+from hireforge.functions.casts import to_id
 from hireforge.marts.quarters import QUARTERS, REPORT_YEAR
+from hireforge.operators.batches import clustered_by_batch
 from hireforge.operators.combine import per_feed, side_by_side, stacked
 from hireforge.operators.conform import conform
 from hireforge.operators.upsert import ACTION
-from hireforge.plans import buckets, checks, gold, repairs, retention, setup
+from hireforge.plans import buckets, checks, erasure, full_run, gold, repairs, retention, setup, slices
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.merge import MergeCounts, merge, merge_since_last_success, rebuild_silver
 from hireforge.plans.screening import REJECTED_LINES, SEEN_FILES, ingest_new_files, ingest_sound_lines
 from hireforge.sources.literals import literal_rows
-from hireforge.sources.tables import TableSpec
+from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import (
     BIGINT,
     DATE,
@@ -34,6 +37,7 @@ from hireforge.warehouse import (
     TEXT,
     TIME,
     VERDICTS,
+    LayeredWarehouse,
     bronze_of,
     columns,
     core_tables,
@@ -42,7 +46,8 @@ from hireforge.warehouse import (
 )
 
 NARROW_HIRES = TableSpec("narrow_hires", columns(job_id=INT, department_id=INT, id=INT, datetime=DATE))
-SILVER_BUCKETS = 16
+SILVER_SLICES = 64
+NAME_CUTOFF = date(2020, 1, 1)
 
 
 def setup_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +56,25 @@ def setup_tables(spark: SparkSession, folder: str) -> DataFrame:
     setup.set_up(spark, trial.warehouse)
     trial.copy_all(spec for spec in core_tables() if spec not in (HIRES_BY_QUARTER, DEPARTMENTS_ABOVE_MEAN))
     setup.set_up(spark, trial.warehouse)
-    return setup.describe_tables(spark, map(trial.warehouse.name, core_tables()))
+    return setup.describe_tables(spark, map(trial.warehouse.name, core_tables())).drop("null_count")
+
+
+def layered_first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up one schema per layer, load them from the folder's bronze, and list each column's rows and nulls."""
+    trial = Rehearsal(spark, folder)
+    warehouse = LayeredWarehouse(f"{spark.catalog.currentCatalog()}.{trial.warehouse.database}_", trial.warehouse.root)
+    setup.set_up(spark, warehouse)
+
+    def fill(feed: Feed) -> None:
+        Table(spark, warehouse.bronze(feed.name)).append(clustered_by_batch(trial.source.bronze(feed)))
+
+    def described(spec: TableSpec) -> DataFrame:
+        layer, _ = warehouse.place(spec.name)
+        return setup.describe_tables(spark, [warehouse.name(spec)]).select(F.lit(layer).alias("layer"), "*")
+
+    run_for_each(spark, fill, FEEDS)
+    full_run.load_from_bronze(spark, warehouse)
+    return stacked(map(described, core_tables()))
 
 
 def ingest_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,13 +124,21 @@ def merge_composite_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_touched_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver hires split into key buckets, after the newest batch is merged into just the buckets it touches."""
+    """Silver hires stored in key buckets, after the newest batch is merged bucket by bucket."""
     trial = Rehearsal(spark, folder)
-    bronze, log = trial.view(bronze_of(HIRES)), trial.empty(RUN_LOG)
-    bucketed = trial.empty(buckets.bucketed_silver_of(HIRES, SILVER_BUCKETS))
-    buckets.fill_buckets(spark, HIRES, trial.view(silver_of(HIRES)), bucketed)
-    buckets.merge_into_buckets(spark, bronze, bucketed, HIRES.name, f"merge_{HIRES.name}", log)
-    return spark.table(bucketed).select(*HIRES.columns)
+    buckets.bucket_silver(spark, HIRES, trial.adopt(silver_of(HIRES)), 2 * spark.sparkContext.defaultParallelism)
+    _merge_newest(trial, HIRES)
+    return spark.table(trial.warehouse.silver(HIRES.name))
+
+
+def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver hires stored in key slices, after the waiting corrections are merged into just the slices they touch."""
+    trial = Rehearsal(spark, folder)
+    corrections, log = trial.view(HIRE_CORRECTIONS), trial.empty(RUN_LOG)
+    silver = trial.empty(slices.sliced(silver_of(HIRES), SILVER_SLICES))
+    slices.fill_slices(spark, HIRES, trial.view(silver_of(HIRES)), silver)
+    slices.merge_into_slices(spark, corrections, silver, HIRES.name, "merge_corrections", log, batches=Table.read)
+    return spark.table(silver).select(*HIRES.columns)
 
 
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +232,18 @@ def bronze_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.purge_superseded(spark, HIRES, Rehearsal(spark, folder).copy(bronze_of(HIRES)))
 
 
+def erase_expired_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze and silver hires after the names of the people last hired before 2020 are erased."""
+    trial = Rehearsal(spark, folder)
+    tables = trial.copy_all([bronze_of(HIRES), silver_of(HIRES)])
+    erasure.erase_names(spark, NAME_CUTOFF, *tables, "erase_names", trial.empty(RUN_LOG))
+    bronze, silver = (Table(spark, name).read().withColumn("id", to_id("id")) for name in tables)
+    shown = "id", "name", "datetime"
+    return bronze.select(F.lit("bronze").alias("layer"), *shown, BATCH).unionByName(
+        silver.select(F.lit("silver").alias("layer"), *shown), allowMissingColumns=True
+    )
+
+
 def gold_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quarter mart: hires of the report year per department, job and quarter."""
     trial = Rehearsal(spark, folder)

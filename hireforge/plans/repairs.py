@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from hireforge.operators.batches import batches_before, in_batches
 from hireforge.operators.conform import conform, typed_batches
 from hireforge.operators.dedup import keep_greatest, last_record, repeated_keys
 from hireforge.operators.joins import lookup_join
+from hireforge.operators.sizes import Footprint
+from hireforge.sources.rewrites import finish_rewrite
 from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import BIGINT
@@ -37,6 +40,7 @@ def withdraw_batch(
     The batch leaves bronze last and the steps before can be repeated, so after a stop, run it again.
     """
     bronze, silver = Table(spark, bronze_table), Table(spark, silver_table)
+    finish_rewrite(bronze)
     if batch_time not in bronze.partitions():
         return 0
     raw, target = bronze.read(), silver.read()
@@ -93,15 +97,22 @@ def restore_lookup_entries(
 def _without_batch(
     silver: DataFrame, typed: DataFrame, keys: Sequence[str], batch_time: datetime, scratch: Scratch
 ) -> DataFrame:
-    """Give each silver row that equals a row of the batch its key's previous version, or else delete it."""
+    """Give each silver row that equals a row of the batch its key's previous version, or else delete it.
+
+    Only the rows with one of the batch's keys are compared whole.
+    """
     keys, record = list(keys), F.struct(*silver.columns)
     faulty = scratch.materialize(
         in_batches(typed, [batch_time]).dropna(subset=keys).select(*keys, record.alias("_record")).distinct()
     )
-    earlier = lookup_join(batches_before(typed, batch_time), faulty.select(keys).distinct(), keys, "left_semi")
+    named = scratch.materialize(faulty.select(keys).distinct())
+    by_key = partial(lookup_join, lookup=named, keys=keys, size=Footprint.of(named, keys))
+    earlier = by_key(batches_before(typed, batch_time), how="left_semi")
     previous = scratch.materialize(last_record(earlier, keys).select(*keys, record.alias("_previous")))
     repairs = lookup_join(faulty, previous, keys).select("_record", "_previous", F.lit(True).alias("_tainted"))
 
-    marked = lookup_join(silver.select(record.alias("_record")), scratch.materialize(repairs), ["_record"])
+    suspects = scratch.materialize(by_key(silver, how="left_semi").select(record.alias("_record")))
+    marked = lookup_join(suspects, scratch.materialize(repairs), ["_record"])
     remaining = marked.where(F.isnull("_tainted") | F.isnotnull("_previous"))
-    return remaining.select(F.coalesce("_previous", "_record").alias("_row")).select("_row.*")
+    repaired = remaining.select(F.coalesce("_previous", "_record").alias("_row")).select("_row.*")
+    return by_key(silver, how="left_anti").unionByName(repaired)

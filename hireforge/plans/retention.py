@@ -12,6 +12,7 @@ from hireforge.functions.times import literal
 from hireforge.operators.batches import clustered_by_batch, in_batches
 from hireforge.operators.conform import typed_value
 from hireforge.operators.joins import lookup_join
+from hireforge.sources.rewrites import finish_rewrite, rewrite
 from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table
 
@@ -23,11 +24,12 @@ def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retenti
 
     A batch is old if it lies more than `retention` before the newest one. Only batches that lose a row
     are rewritten, and silver rebuilt from bronze stays the same. Returns one row per batch with
-    rows_before, rows_purged, and rows_kept as counted in the table afterwards.
+    rows_before, rows_purged, and rows_kept as counted in the table afterwards. After a stop, run it again.
     """
     if retention < timedelta(0):
         raise ValueError(f"retention must not be negative, got {retention}")
     bronze = Table(spark, bronze_table)
+    finish_rewrite(bronze)
     raw, batch_times = bronze.read(), bronze.partitions()
     sizes_before = materialize(raw.groupBy(BATCH).agg(F.count("*").alias("rows_before")))
     old = [batch_time for batch_time in batch_times if batch_times[-1] - batch_time > retention]
@@ -39,7 +41,7 @@ def purge_superseded(spark: SparkSession, feed: Feed, bronze_table: str, retenti
             superseded = scratch.materialize(_superseded(keyed, list(typed_keys), old[-1]))
             shrinking = [row[BATCH] for row in superseded.select(BATCH).distinct().collect()]
             staying = lookup_join(in_batches(keyed, shrinking), superseded, [*typed_keys, BATCH], "left_anti")
-            bronze.replace_partitions(clustered_by_batch(staying.drop(*typed_keys)), shrinking)
+            rewrite(bronze, clustered_by_batch(staying.drop(*typed_keys)), shrinking)
 
     sizes_after = bronze.read().groupBy(BATCH).count()
     kept = F.coalesce("count", F.lit(0))

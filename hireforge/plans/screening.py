@@ -15,7 +15,7 @@ from hireforge.operators.groups import per_group, sum_before
 from hireforge.operators.joins import lookup_join
 from hireforge.plans.audit import Step, audited
 from hireforge.quality.lines import judge_lines
-from hireforge.sources.landing import origin_columns
+from hireforge.sources.landing import origin_columns, read_text
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import BIGINT, FLAG, INT, TEXT, TIME, columns
@@ -43,7 +43,7 @@ _FILE = ["file_name", "landed_at"]
 
 def read_lines(spark: SparkSession, feed_folder: str) -> DataFrame:
     """The numbered lines of all files that have landed for a feed. Large files are read by many tasks."""
-    lines = spark.read.text(feed_folder, recursiveFileLookup=True).select(
+    lines = read_text(spark, feed_folder).select(
         *origin_columns(),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireforge.feeds import Feed
 from hireforge.operators.combine import stacked
 from hireforge.sources.tables import Table
 from hireforge.warehouse import VERDICTS, Warehouse, core_tables
@@ -24,13 +25,25 @@ def set_up(spark: SparkSession, warehouse: Warehouse) -> None:
     Table(spark, warehouse.name(VERDICTS)).truncate()
 
 
+def add_declared_columns(spark: SparkSession, feed: Feed, bronze_table: str, silver_table: str) -> None:
+    """Give a feed's tables the declared columns that they lack. They are null on the stored rows.
+
+    Only the catalog changes, so no file is read or rewritten, and lines without the new fields stay valid.
+    """
+    for name, schema in ((bronze_table, feed.file_schema), (silver_table, feed.silver_schema)):
+        table = Table(spark, name)
+        for column in schema:
+            table.add_column(column.name, column.dataType.simpleString())
+
+
 def describe_tables(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """One row per column of each table, as the catalog has it, with the table's row count."""
+    """One row per column of each table, as the catalog has it, with the table's rows and the column's nulls."""
     return stacked(_describe(Table(spark, name)) for name in names)
 
 
 def _describe(table: Table) -> DataFrame:
-    rows = table.read()
+    table.spark.catalog.refreshTable(table.name)
+    rows = table.spark.table(table.name)
     columns = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -41,4 +54,6 @@ def _describe(table: Table) -> DataFrame:
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
     table_name = F.lit(table.name.rpartition(".")[2]).alias("table_name")
-    return rows.agg(F.count("*").alias("row_count")).select(table_name, F.inline(F.array(*columns)), "row_count")
+    counts = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("values"))
+    listed = counts.select(table_name, F.inline(F.array(*columns)), "*")
+    return listed.withColumn("null_count", F.col("row_count") - F.element_at("values", F.col("ordinal"))).drop("values")

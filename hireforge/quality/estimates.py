@@ -8,12 +8,14 @@ from pyspark.sql.types import BinaryType
 
 from hireforge.feeds import BATCH
 from hireforge.functions.casts import hire_date, to_id
-from hireforge.functions.times import literal
+from hireforge.operators.batches import in_batches, outside_batches
 from hireforge.operators.sketches import merge_lane
 from hireforge.sources.tables import Table, TableSpec
-from hireforge.warehouse import BIGINT, TIME, columns
+from hireforge.warehouse import BIGINT, TEXT, TIME, columns
 
-BATCH_SKETCHES = TableSpec("batch_id_sketches", columns(process_date=TIME, row_count=BIGINT, ids=BinaryType()))
+BATCH_SKETCHES = TableSpec(
+    "batch_id_sketches", columns(process_date=TIME, row_count=BIGINT, last_file=TEXT, ids=BinaryType())
+)
 
 # Sizes as powers of two. The standard errors are 0.55 and 0.8 percent, at 256 KB and 16 KB a sketch.
 _THETA_ENTRIES_LOG2 = 15
@@ -47,19 +49,32 @@ def estimate_key_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def update_batch_sketches(spark: SparkSession, bronze_table: str, sketch_table: str) -> int:
-    """Store a sketch of the ids of each batch that has none yet, and return how many were added.
+    """Keep one sketch of the ids of each batch, and return how many had to be made.
 
-    Batches that have one are pruned from the scan.
+    A sketch goes when its batch has gone, and is made anew when the batch's size or last file has changed. On a
+    partitioned table, the files' footers tell both, so no column of an unchanged batch is read.
     """
-    sketches = Table(spark, sketch_table)
-    summarised = [literal(row[BATCH]) for row in sketches.read().select(BATCH).collect()]
-    new_rows = Table(spark, bronze_table).read().where(~F.col(BATCH).isin(summarised))
-    partial = new_rows.groupBy(BATCH, merge_lane()).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(to_id("id"), _HLL_BUCKETS_LOG2).alias("ids")
-    )
-    return sketches.append(
-        partial.groupBy(BATCH).agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("ids").alias("ids"))
-    )
+    sketches, bronze = Table(spark, sketch_table), Table(spark, bronze_table).read()
+    state = F.count("*").alias("row_count"), F.max("file").alias("last_file")
+
+    def with_file(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.select(*names, F.substring_index(F.input_file_name(), "/", -1).alias("file"))
+
+    present, stored = with_file(bronze, BATCH).groupBy(BATCH).agg(*state), sketches.read()
+    unmatched = present.withColumn("is_present", F.lit(True)).join(stored, present.columns, "full")
+    lacking, stale = unmatched.agg(
+        *(F.collect_list(F.when(F.isnull(side), F.col(BATCH))) for side in ("ids", "is_present"))
+    ).first()
+
+    ids = F.hll_sketch_agg(to_id("id"), _HLL_BUCKETS_LOG2).alias("ids")
+    partial = with_file(in_batches(bronze, lacking), BATCH, "id").groupBy(BATCH, merge_lane()).agg(*state, ids)
+    made = partial.groupBy(BATCH).agg(F.sum("row_count"), F.max("last_file"), F.hll_union_agg("ids"))
+    made = made.toDF(*BATCH_SKETCHES.schema.names)
+    if stale:
+        sketches.replace(outside_batches(stored, stale).unionByName(made))
+    elif lacking:
+        sketches.append(made)
+    return len(lacking)
 
 
 def key_growth(sketches: DataFrame) -> DataFrame:

@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireforge.functions.times import clock_reading
 from hireforge.sources.files import StoragePath
 
-# The path is kept in hexadecimal, because Spark shows no property with a word like "url" or "token" in it.
+# Their values are kept in hexadecimal, because Spark shows no property with a word like "url" or "token" in it.
 _OWN_FOLDER_PROPERTY = "hireforge.ownFolder"
+_PROGRESS_PROPERTY = "hireforge.progress"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 
+class Buckets(NamedTuple):
+    """Spark's own bucketing of a table: rows with equal `keys` lie in the same one of `count` sets of files."""
+
+    count: int
+    keys: Sequence[str]
+
+
 class CatalogEntry:
     """The entry as it was when first asked about, and the statements that change it."""
 
@@ -42,15 +54,33 @@ class CatalogEntry:
     @property
     def own_folder(self) -> StoragePath | None:
         """Where the table's versions go, if it was created over files that are not its own."""
-        stored = self._details.get("table_properties", {}).get(_OWN_FOLDER_PROPERTY)
-        return StoragePath.of(self._spark, bytes.fromhex(stored).decode()) if stored else None
+        stored = self._property(_OWN_FOLDER_PROPERTY)
+        return StoragePath.of(self._spark, stored) if stored else None
+
+    @property
+    def progress(self) -> dict:
+        """The marks that jobs keep with a table that has no version folders."""
+        return json.loads(self._property(_PROGRESS_PROPERTY) or "{}")
+
+    @property
+    def format(self) -> str:
+        return self._details.get("provider", "").lower()
+
+    @property
+    def buckets(self) -> Buckets | None:
+        keys = self._details.get("bucket_columns")
+        return Buckets(self._details["num_buckets"], keys) if keys else None
+
+    @property
+    def is_external(self) -> bool:
+        """Whether its files stay when the table is dropped."""
+        return self._details.get("type") == "EXTERNAL"
 
     @property
     def is_plain_parquet(self) -> bool:
-        """Whether it is a Parquet table without Spark's bucketing and with at most one partition column."""
-        details = self._details
-        is_parquet = details.get("provider", "").lower() == "parquet"
-        return is_parquet and not details.get("bucket_columns") and len(details.get("partition_columns", ())) <= 1
+        """Whether it is a Parquet table that is divided at most once: by one column, or into unsorted buckets."""
+        divisions = len(self._details.get("partition_columns", ())) + bool(self.buckets)
+        return self.format == "parquet" and divisions <= 1 and not self._details.get("sort_columns")
 
     @property
     def overwrites_by_partition(self) -> bool:
@@ -62,25 +92,49 @@ class CatalogEntry:
         if not self.partition_column:
             raise ValueError(f"{self._name} is not partitioned")
         types = {column["name"]: column["type"]["name"] for column in self._details["columns"]}
+        folders = self._sql(f"SHOW PARTITIONS {self._name}").collect()
+        listed = (folder.split("/")[0].partition("=")[2] for (folder,) in folders)
+        texts = [None if text == _NULL_PARTITION else unquote(text) for text in listed]
+        if types[self.partition_column] == "timestamp_ltz":
+            # Spark spells these in the session's time zone.
+            instants = F.from_json(F.lit(json.dumps(texts)), "array<string>").cast("array<timestamp>")
+            values = self._sql("VALUES (0)").select(F.transform(instants, clock_reading)).first()[0]
+            return dict(zip(values, texts, strict=True))
         parse = _PARTITION_PARSERS.get(types[self.partition_column], str)
-        listed = (unquote(row[0].partition("=")[2]) for row in self._sql(f"SHOW PARTITIONS {self._name}").collect())
-        return dict((None, None) if text == _NULL_PARTITION else (parse(text), text) for text in listed)
+        return {None if text is None else parse(text): text for text in texts}
 
     def refresh(self) -> None:
         self._details = self._describe()
 
     def create(
-        self, schema: StructType, partition_column: str | None, location: StoragePath, own_folder: StoragePath | None
+        self,
+        schema: StructType,
+        location: StoragePath,
+        *,
+        partition_column: str | None = None,
+        buckets: Buckets | None = None,
+        own_folder: StoragePath | None = None,
     ) -> None:
         """Register an external table. Dropping it never removes its files."""
         clauses = ["USING PARQUET OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location"]
         if partition_column:
             clauses.append(f"PARTITIONED BY (`{partition_column}`)")
+        if buckets:
+            clauses.append(f"CLUSTERED BY (`{'`, `'.join(buckets.keys)}`) INTO {buckets.count} BUCKETS")
         if own_folder:
             clauses.append(f"TBLPROPERTIES ('{_OWN_FOLDER_PROPERTY}' = '{str(own_folder).encode().hex()}')")
         statement = f"CREATE TABLE IF NOT EXISTS {self._name} ({schema.toDDL()}) {' '.join(clauses)}"
         self._sql(statement, location=str(location))
 
+    def unregister(self) -> None:
+        """Take an external table out of the catalog."""
+        self._sql(f"DROP TABLE {self._name}")
+
+    def set_progress(self, marks: Mapping[str, object]) -> None:
+        value = json.dumps(marks).encode().hex()
+        self._sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ('{_PROGRESS_PROPERTY}' = '{value}')")
+        self.refresh()
+
     def set_location(self, location: StoragePath) -> None:
         self._sql(f"ALTER TABLE {self._name} SET LOCATION :location", location=str(location))
         self._details["location"] = str(location)
@@ -110,7 +164,17 @@ class CatalogEntry:
         return self._describe()
 
     def _describe(self) -> dict:
-        return json.loads(self._sql(f"DESCRIBE TABLE EXTENDED {self._name} AS JSON").collect()[0][0])
+        try:
+            return json.loads(self._sql(f"DESCRIBE TABLE EXTENDED {self._name} AS JSON").collect()[0][0])
+        except AnalysisException as error:
+            if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+                raise
+        # A table of a catalog plugin is written by that plugin, so its layout is of no concern here.
+        columns = [{"name": name} for name in self._spark.table(self._name).columns]
+        return {"columns": columns, "table_properties": dict(self._sql(f"SHOW TBLPROPERTIES {self._name}").collect())}
+
+    def _property(self, name: str) -> str:
+        return bytes.fromhex(self._details.get("table_properties", {}).get(name, "")).decode()
 
     def _sql(self, statement: str, **values: object) -> DataFrame:
         return self._spark.sql(statement, args=values or None)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +12,14 @@ from pyspark.sql import SparkSession
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 """Writer options for a folder that nobody looks at before the write has returned."""
 
+_RENAMING = Lock()
+
+
+def is_hidden(relative_path: str) -> bool:
+    """Whether Spark's readers pass over that file."""
+    names = relative_path.split("/")
+    return any(name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_") for name in names)
+
 
 class StoragePath:
     """A file or folder on shared storage, in the manner of `pathlib.Path`."""
@@ -59,6 +68,22 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> dict[str, int]:
+        """The bytes of every file in and below a folder, hidden or not, by its path from there."""
+        found = {}
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                found |= {f"{name}/{file}": size for file, size in (self / name).files().items()}
+            else:
+                found[name] = status.getLen()
+        return found
+
+    def matches(self) -> list[StoragePath]:
+        """The existing paths that this one stands for as a glob."""
+        found = self._fs.globStatus(self._path) or ()
+        return [StoragePath(self._fs, self._path_class, status.getPath().toString()) for status in found]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -86,18 +111,24 @@ class StoragePath:
     def move_files(self, target: StoragePath) -> None:
         """Move the files in and below this folder to the same places under `target`.
 
-        Folders are not moved whole: one that another job has just created there would swallow them. Nothing is
-        overwritten. A file that is already there with the same size has been moved before, by an object store
-        that was interrupted between copying and deleting it.
+        A subfolder that `target` lacks moves whole, with one rename. Nothing is overwritten. A file that is already
+        there with the same size has been moved before, by an object store that was interrupted between copying and
+        deleting it.
         """
         target.make_folder()
         for name in self.names():
             source, destination = self / name, target / name
-            if source._status().isDirectory():
+            status = source._status()
+            with _RENAMING:
+                if not destination.exists():
+                    source.rename(destination)
+                    # If another process has made the folder at the last moment, this one has landed inside it.
+                    if not (status.isDirectory() and (destination / name).exists()):
+                        continue
+                    (destination / name).rename(source)
+            if status.isDirectory():
                 source.move_files(destination)
-            elif not destination.exists():
-                source.rename(destination)
-            elif source._status().getLen() != destination._status().getLen():
+            elif status.getLen() != destination._status().getLen():
                 raise FileExistsError(f"{destination} exists and is not a copy of {source}")
 
     def _status(self) -> JavaObject:

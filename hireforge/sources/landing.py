@@ -3,7 +3,7 @@
     <landing>/feed=<name>/landed_at=<yyyyMMddTHHmmss[.ffffff]>/<file>
 
 One `landed_at` folder is one delivery. A large file may come in parts, as a folder named
-`file_name=<name>` that holds them. Special characters in folder names are percent-encoded.
+`file_name=<name>.parts` that holds them. Special characters in folder names are percent-encoded.
 """
 
 from __future__ import annotations
@@ -17,10 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireforge.feeds import Feed
-from hireforge.functions.csv_lines import CSV_DIALECT
-from hireforge.sources.files import StoragePath
+from hireforge.functions.csv_lines import with_fields
+from hireforge.sources.files import StoragePath, is_hidden
 
 _LANDED_AT_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_PARTS_PREFIX, _PARTS_SUFFIX = "file_name=", ".parts"
+_LINE = "_line"
+
+
+class HiddenFileError(OSError):
+    """A delivery holds data under a name that Spark's readers pass over, or a file that is still being copied."""
 
 
 @dataclass(frozen=True, order=True)
@@ -44,25 +50,48 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     )
 
 
+def read_text(spark: SparkSession, source_path: str | Sequence[str]) -> DataFrame:
+    """Every line of the files, folders or globs, as the column `value`."""
+    paths = [source_path] if isinstance(source_path, str) else list(source_path)
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    for path in paths:
+        refuse_hidden_files(spark, path)
+    return lines
+
+
 def read_records(spark: SparkSession, source_path: str | Sequence[str], feed: Feed) -> DataFrame:
     """The records in files, folders or globs, under the feed's declared all-text schema."""
-    paths = [source_path] if isinstance(source_path, str) else list(source_path)
-    return spark.read.schema(feed.file_schema).options(recursiveFileLookup=True, **CSV_DIALECT).csv(paths)
+    return with_fields(read_text(spark, source_path).toDF(_LINE), feed.file_schema, _LINE).drop(_LINE)
 
 
 def stream_records(spark: SparkSession, feed_folder: str, feed: Feed, **options: object) -> DataFrame:
     """The records of a feed's deliveries as they land, each with its `file_name` and `landed_at`."""
-    reader = spark.readStream.schema(feed.file_schema).options(recursiveFileLookup=True, **CSV_DIALECT, **options)
-    return reader.csv(feed_folder).select("*", *origin_columns())
+    refuse_hidden_files(spark, feed_folder)
+    files = spark.readStream.options(recursiveFileLookup=True, **options).text(feed_folder)
+    lines = files.select(F.col("value").alias(_LINE), *origin_columns())
+    return with_fields(lines, feed.file_schema, _LINE).drop(_LINE)
+
+
+def refuse_hidden_files(spark: SparkSession, pattern: str) -> None:
+    """Fail if reading there would silently miss data. Empty marker files and Hadoop's checksum files hold none."""
+    hidden = [
+        file
+        for match in StoragePath.of(spark, pattern).matches()
+        for file, size in match.files().items()
+        if size and is_hidden(file) and not file.endswith(".crc")
+    ]
+    if hidden:
+        raise HiddenFileError(f"Spark would skip {len(hidden)} of the files in {pattern} by name, such as {hidden[0]}")
 
 
 def origin_columns() -> list[Column]:
     """`file_name` and `landed_at` of the rows of a file scan over the landing area."""
     below_feed = F.substring_index("_metadata.file_path", "/landed_at=", -1)
     entry = _percent_decoded(F.substring_index(F.substring_index(below_feed, "/", 2), "/", -1))
-    name_of_parts = _percent_decoded(F.substr(entry, F.lit(len("file_name=") + 1)))
+    is_in_parts = entry.startswith(_PARTS_PREFIX) & entry.endswith(_PARTS_SUFFIX)
+    within = F.substring(entry, len(_PARTS_PREFIX) + 1, F.length(entry) - len(_PARTS_PREFIX + _PARTS_SUFFIX))
     return [
-        F.when(entry.startswith("file_name="), name_of_parts).otherwise(entry).alias("file_name"),
+        F.when(is_in_parts, _percent_decoded(within)).otherwise(entry).alias("file_name"),
         F.to_timestamp_ntz(F.substring_index(below_feed, "/", 1), F.lit(_LANDED_AT_PATTERN)).alias("landed_at"),
     ]
 

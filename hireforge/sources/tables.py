@@ -1,29 +1,44 @@
-"""Writing to Parquet tables in Spark's catalog, so that a stopped job can simply be run again.
+"""Writing to tables in Spark's catalog, so that a stopped job can simply be run again.
 
 Plain Parquet has no MERGE, and its INSERT OVERWRITE empties a table before it writes. So an
 unpartitioned table is replaced by writing a new version folder and pointing the catalog at it, and
 appended rows are written aside and moved in once they are complete. Readers use `spark.table`.
 
 A table that was created by other means works too. What is written aside goes to a hidden folder in it.
+A table of another format or layout is handed to Spark's own writer, and is as safe under a stop as that is.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireforge.functions.times import clock_reading, instant_of
 from hireforge.sources import versions
-from hireforge.sources.catalog import CatalogEntry
+from hireforge.sources.catalog import Buckets, CatalogEntry
 from hireforge.sources.files import NO_SUCCESS_MARKER, OwnFolder, StoragePath
+from hireforge.sources.scratch import Scratch
 
 _HIDDEN_ROOT = "_hireforge"
-_APPENDS_FOLDER = "_appends"
+_RECEIPTS_FOLDER = "_appends"
+_STAGING_FOLDER = "_staging"
+_MOVE_BEGAN = "_move_began"
+_BUCKETS = "buckets"
+
+CLOCK_COLUMNS = ("process_date", "start_date", "end_date")
+"""The warehouse's own times. A table may store them as TIMESTAMP, and jobs still see them on the warehouse clock."""
+
+# Spark's writer uses one working folder per table, so its writes to a table must take turns.
+_TURNS: dict[str, Lock] = defaultdict(Lock)
 
 Progress = Mapping[str, object] | Callable[[], Mapping[str, object]]
 """Marks to store with a table's rows. A function is called after the write, so it can use what that observed."""
@@ -58,23 +73,39 @@ class Table:
         replaced. That data is neither copied nor ever written to.
         """
         if self.spark.catalog.tableExists(self.name):
-            self._finish_interrupted_replace()
+            self._finish_interrupted_writes()
             return
         root = StoragePath.of(self.spark, folder)
         location = root if spec.partition_column else versions.current_version(root)
         if first_rows and location.name == versions.FIRST_VERSION:
-            self._entry.create(spec.schema, None, StoragePath.of(self.spark, first_rows), own_folder=root)
+            self._entry.create(spec.schema, StoragePath.of(self.spark, first_rows), own_folder=root)
             return
         location.make_folder()
-        self._entry.create(spec.schema, spec.partition_column, location, own_folder=None)
+        self._entry.create(spec.schema, location, partition_column=spec.partition_column, buckets=_buckets_of(location))
         if spec.partition_column and (stored := root.names()):
             self._entry.add_partitions(stored)
+        if ((root / _HIDDEN_ROOT if spec.partition_column else root) / _STAGING_FOLDER).names():
+            self._finish_interrupted_writes()
 
     def read(self) -> DataFrame:
         """The table's present rows. A later `replace` fails if another job has replaced them meanwhile."""
         self._entry.refresh()
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        instants = [name for name in CLOCK_COLUMNS if (name, "timestamp") in rows.dtypes]
+        return rows.withColumns({name: clock_reading(F.col(name)) for name in instants}) if instants else rows
+
+    @property
+    def columns(self) -> list[str]:
+        return self._entry.columns
+
+    @property
+    def format(self) -> str:
+        return self._entry.format
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return self._entry.buckets
 
     @property
     def partition_column(self) -> str | None:
@@ -87,40 +118,68 @@ class Table:
     @property
     def version(self) -> str:
         """The name of an unpartitioned table's present version. Each `replace` changes it."""
+        if not self._entry.is_plain_parquet or self._shows_adopted_files():
+            return versions.FIRST_VERSION
         name = self._entry.location.name
-        return name if versions.is_version(name) and not self._shows_adopted_files() else versions.FIRST_VERSION
+        return name if versions.is_version(name) else versions.FIRST_VERSION
 
     @property
     def progress(self) -> dict:
         """The marks that jobs have stored together with the present rows."""
-        return versions.progress_of(self._root / self.version)
+        return versions.progress_of(self._root / self.version) if self._entry.is_plain_parquet else self._entry.progress
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    @property
+    def rewrite_receipt(self) -> StoragePath:
+        """Where `rewrites` notes an unfinished overwrite. It lies beside the table's files, which that one removes."""
+        location = self._entry.location
+        if self._entry.own_folder or versions.is_version(location.name):
+            return self._root / "_rewrites" / "open"
+        return location.parent / f"_rewrites-{location.name}" / "open"
+
+    def leftovers(self) -> list[StoragePath]:
+        """The folders in which earlier runs have left rows that the table no longer needs."""
+        aside = [self.rewrite_receipt.parent, *([self._root / _STAGING_FOLDER] if self._entry.is_plain_parquet else [])]
+        folders = [parent / name for parent in aside for name in parent.names() if not name.endswith(".done")]
+        if self.version != versions.FIRST_VERSION:
+            folders += versions.superseded_versions(self._root)
+            if self._root.name == _HIDDEN_ROOT:
+                folders += [self._root.parent / name for name in self._root.parent.names()]
+        return [folder for folder in folders if any(file.endswith(".parquet") for file in folder.files())]
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None, in_buckets: Buckets | None = None) -> int:
         """Make `rows`, which may be computed from the table itself, its whole content.
 
         A stop leaves the table wholly old or wholly new. `progress` takes effect in the same step as
-        the rows, which lets a job tell afterwards whether its input has been applied.
+        the rows, which lets a job tell afterwards whether its input has been applied. `in_buckets` says
+        that the rows are already arranged like that, and becomes the table's layout.
         """
         if self.partition_column:
             raise ValueError(f"{self.name} is partitioned, so it cannot be replaced in one step")
-        rows, old_version = self._aligned(rows), self.version
-        version = versions.begin_version(self._root, after=old_version)
-        try:
-            written = self._write(rows, version)
-            marks = {**self.progress, **(progress() if callable(progress) else progress or {})}
-            if versions.current_version(self._root).name != old_version:
-                raise ConcurrentWriteError(f"{self.name} was replaced by another job; run setup and try again")
-        except Exception:
-            version.remove()
-            raise
-        versions.finish_version(version, marks)
-        self._entry.set_location(version)
-        self._own_versions.append(version)
-        # The version just superseded stays for readers that are still scanning it.
-        while len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
+        if in_buckets not in (None, self.buckets) and not (self._entry.is_plain_parquet and self._entry.is_external):
+            raise ValueError(f"{self.name} is no external Parquet table, so its buckets cannot be changed")
+
+        def marks() -> dict:
+            layout = {_BUCKETS: in_buckets} if in_buckets else {}
+            return {**self.progress, **layout, **(progress() if callable(progress) else progress or {})}
+
+        rows = self._aligned(rows) if in_buckets else self._by_bucket(self._aligned(rows))
+        if self._entry.is_plain_parquet:
+            return self._add_version(rows, marks, in_buckets or self.buckets)
+        with Scratch(self.spark) as scratch:
+            written = self._insert(scratch.materialize(rows), overwrite=True)
+        if stored := marks():
+            self._entry.set_progress(stored)
         return written
 
+    def overwrite_version(self, version: str, rows: DataFrame, progress: Mapping[str, object]) -> None:
+        """Let Spark overwrite a version where it lies, so that no copy of its rows stays. It is for `rewrites`."""
+        self._require_own_location()
+        if version != self.version:
+            self._point_at(self._root / version, progress)
+        self._insert(self._by_bucket(self._aligned(rows)), overwrite=True)
+        if version != versions.FIRST_VERSION:
+            versions.finish_version(self._entry.location, progress)
+
     def truncate(self) -> None:
         """Empty an unpartitioned table."""
         rows = self.read()
@@ -128,9 +187,19 @@ class Table:
             self.replace(rows.limit(0))
 
     def append(self, rows: DataFrame) -> int:
-        """Add `rows`. Several jobs may do so at once, which writing straight into one folder does not allow."""
+        """Add `rows`. Several jobs may do so at once, which writing straight into one folder does not allow.
+
+        A failure takes back what was already moved in. After a stop in mid-move, the next setup moves in the rest.
+        """
+        if not self._entry.is_plain_parquet:
+            return self._insert(self._aligned(rows), overwrite=False)
         staging, written = self._stage(rows)
-        self._move_in(staging, staging.names())
+        files = staging.files()
+        try:
+            self._move_in(staging, staging.names(), is_one_step=len(files) <= 1)
+        except Exception:
+            self._move_back(staging, files)
+            raise
         staging.remove()
         return written
 
@@ -151,7 +220,7 @@ class Table:
         if done.exists():
             return json.loads(done.read_text())["rows"]
         receipt = json.loads(staged.read_text())
-        self._move_in(self._root / _APPENDS_FOLDER / receipt["folder"], receipt["entries"])
+        self._move_in(self._root / _STAGING_FOLDER / receipt["folder"], receipt["entries"])
         staged.rename(done)
         return receipt["rows"]
 
@@ -191,7 +260,7 @@ class Table:
     def _root(self) -> StoragePath:
         """The folder for versions and staged rows. A table of another format or layout has none."""
         if not self._entry.is_plain_parquet:
-            raise ValueError(f"{self.name} is not an unbucketed Parquet table with at most one partition column")
+            raise ValueError(f"{self.name} must be a plain Parquet table for an append to take effect exactly once")
         location = self._entry.location
         beside_or_inside = location.parent if versions.is_version(location.name) else location / _HIDDEN_ROOT
         return self._entry.own_folder or beside_or_inside
@@ -208,38 +277,114 @@ class Table:
         """`rows` with the table's column order and types. Missing and extra columns are both errors."""
         if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, self._entry.columns)):
             raise ValueError(f"{self.name} has the columns {self._entry.columns}, but the rows have {rows.columns}")
-        return rows.to(self.spark.table(self.name).schema)
+        stored = self.spark.table(self.name)
+        instants = [name for name, kind in stored.dtypes if kind == "timestamp"]
+        if readings := [name for name in instants if (name, "timestamp_ntz") in rows.dtypes]:
+            rows = rows.withColumns({name: instant_of(F.col(name)) for name in readings})
+        return rows.to(stored.schema)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a file for every bucket."""
+        if not self.buckets:
+            return rows
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(*self.buckets.keys), self.buckets.count))
+        return numbered.hint("rebalance", "_bucket").drop("_bucket")
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> int:
+        seen = Observation()
+        with _TURNS[self.name]:
+            rows.observe(seen, F.count("*").alias("rows")).write.insertInto(self.name, overwrite)
+        return seen.get["rows"]
 
-    def _write(self, rows: DataFrame, folder: OwnFolder) -> int:
+    def _write(self, rows: DataFrame, folder: OwnFolder, buckets: Buckets | None) -> int:
         """Fill a new folder. The count rides on the write, so the rows are computed only once."""
+        if self.rewrite_receipt.exists():
+            raise ConcurrentWriteError(f"{self.name} is being rewritten; if that job was stopped, run it again first")
         seen = Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**NO_SUCCESS_MARKER)
-        writer.mode("append").parquet(str(folder), partitionBy=self.partition_column)
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**NO_SUCCESS_MARKER).mode("append")
+        if not buckets:
+            writer.parquet(str(folder), partitionBy=self.partition_column)
+            return seen.get["rows"]
+        # Spark writes buckets only into a table, so the folder is registered as one meanwhile.
+        draft = CatalogEntry(self.spark, draft_name := f"{''.join(self.name.rpartition('.')[:2])}draft_{uuid4().hex}")
+        draft.create(rows.schema, folder, buckets=buckets)
+        try:
+            writer.insertInto(draft_name)
+        finally:
+            draft.unregister()
         return seen.get["rows"]
 
+    def _add_version(self, rows: DataFrame, marks: Callable[[], dict], buckets: Buckets | None) -> int:
+        old_version = self.version
+        version = versions.begin_version(self._root, after=old_version)
+        try:
+            written, progress = self._write(rows, version, buckets), marks()
+            if versions.current_version(self._root).name != old_version:
+                raise ConcurrentWriteError(f"{self.name} was replaced by another job; run setup and try again")
+        except Exception:
+            version.remove()
+            raise
+        versions.finish_version(version, progress)
+        self._point_at(version, progress)
+        self._own_versions.append(version)
+        # The version just superseded stays for readers that are still scanning it.
+        while len(self._own_versions) > 2:
+            self._own_versions.pop(0).remove()
+        return written
+
+    def _point_at(self, version: StoragePath, progress: Mapping) -> None:
+        buckets = Buckets(*progress[_BUCKETS]) if _BUCKETS in progress else self.buckets
+        if buckets == self.buckets:
+            self._entry.set_location(version)
+            return
+        schema = self.spark.table(self.name).schema
+        self._entry.unregister()
+        self._entry.create(schema, version, buckets=buckets)
+        self._entry.refresh()
+
     def _stage(self, rows: DataFrame) -> tuple[OwnFolder, int]:
+        staging_root = self._root / _STAGING_FOLDER
         self._require_own_location()
-        rows = self._aligned(rows)
-        staging = OwnFolder(self._root / _APPENDS_FOLDER, "rows")
+        rows = self._by_bucket(self._aligned(rows))
+        staging = OwnFolder(staging_root, "rows")
         try:
-            return staging, self._write(rows, staging)
+            return staging, self._write(rows, staging, self.buckets)
         except Exception:
             staging.remove()
             raise
 
-    def _move_in(self, staging: StoragePath, entries: list[str]) -> None:
+    def _move_in(self, staging: StoragePath, entries: list[str], is_one_step: bool = False) -> None:
+        if not is_one_step:
+            (staging / _MOVE_BEGAN).make_folder()
         staging.move_files(self._entry.location)
         if self.partition_column:
             self._entry.add_partitions(entries)
         self.spark.catalog.refreshTable(self.name)
 
+    def _move_back(self, staging: OwnFolder, files: Iterable[str]) -> None:
+        for file in files:
+            if not (staging / file).exists():
+                (staging / file).parent.make_folder()
+                (self._entry.location / file).rename(staging / file)
+        staging.remove()
+        self.spark.catalog.refreshTable(self.name)
+
     def _receipt(self, token: str, state: str) -> StoragePath:
-        return self._root / _APPENDS_FOLDER / f"{token}.{state}"
+        return self._root / _RECEIPTS_FOLDER / f"{token}.{state}"
 
-    def _finish_interrupted_replace(self) -> None:
-        """Point the catalog at a version whose writer was stopped just before it could do so."""
-        if self.partition_column or not self._entry.is_plain_parquet:
+    def _finish_interrupted_writes(self) -> None:
+        """Complete the replacements and appends whose writers were stopped after the point of no return."""
+        if not self._entry.is_plain_parquet:
             return
         version = versions.current_version(self._root)
         if version.name not in (versions.FIRST_VERSION, self.version):
-            self._entry.set_location(version)
+            self._point_at(version, versions.progress_of(version))
+        for name in (self._root / _STAGING_FOLDER).names():
+            staging = self._root / _STAGING_FOLDER / name
+            if (staging / _MOVE_BEGAN).exists() and staging.files():
+                self._move_in(staging, sorted({*staging.names(), *self._entry.location.names()}))
+
+
+def _buckets_of(version: StoragePath) -> Buckets | None:
+    stored = versions.progress_of(version).get(_BUCKETS)
+    return Buckets(*stored) if stored else None

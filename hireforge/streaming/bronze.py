@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireforge.feeds import BATCH, Feed
 from hireforge.plans.audit import Step, audited
-from hireforge.sources.landing import stream_records
+from hireforge.sources.landing import refuse_hidden_files, stream_records
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.streaming.increments import Increment, StreamSource, first_sightings, start
 from hireforge.warehouse import TEXT, TIME
@@ -33,6 +33,7 @@ def ingest_landing_files(
 
     def append(increment: Increment) -> None:
         with audited(spark, task_name, log_table, Step.READ_SOURCE) as run:
+            refuse_hidden_files(spark, source.folder)
             run.source_count = run.target_count = bronze.append_once(increment.rows, increment.token)
 
     records = stream_records(spark, source.folder, feed, **source.reader_options)

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireforge.feeds import BATCH, HIRES
+from hireforge.feeds import HIRES
 from hireforge.marts.quarters import REPORT_YEAR, add_counts, hires_by_quarter
 from hireforge.operators.combine import stacked
 from hireforge.operators.conform import typed_batches
-from hireforge.operators.dedup import keyless_batch
-from hireforge.operators.sizes import Footprint, broadcast_limit
+from hireforge.operators.dedup import replay_batches
+from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table, TableSpec
+from hireforge.streaming.current import DEFAULT_SLICES, advance, current_versions
 from hireforge.streaming.increments import Increment, StreamSource, start
-from hireforge.warehouse import HIRES_BY_QUARTER, TEXT, TIME, columns
+from hireforge.warehouse import HIRES_BY_QUARTER
 
-_VERSION = columns(process_date=TIME, **HIRES.columns)
-COUNTED_VERSIONS = TableSpec("counted_hire_versions", columns(new=_VERSION, old=_VERSION, increment=TEXT), "increment")
 LIVE_HIRES_BY_QUARTER = TableSpec("gold_live_hires_by_quarter", HIRES_BY_QUARTER.schema)
 
 
+def counted_versions(slices: int = DEFAULT_SLICES) -> TableSpec:
+    """The version of each hire that the live mart counts."""
+    return current_versions("counted_hires", HIRES.silver_schema, HIRES.keys, slices)
+
+
 def maintain_quarter_mart(
     spark: SparkSession,
     source: StreamSource,
@@ -32,40 +36,18 @@ def maintain_quarter_mart(
 ) -> StreamingQuery:
     """Count the hires of the bronze stream into a mart that starts empty. A correction takes its old count back.
 
-    `versions_table` lists each version that was the best of its id when it came, beside the one it
-    displaced. It is only appended to, so an increment writes no more rows than it brings.
+    `versions_table` is made from `counted_versions`. An increment of only late and repeated rows writes nothing.
     """
     gold, versions = Table(spark, gold_table), Table(spark, versions_table)
 
     def count(increment: Increment) -> None:
-        advances = _advances(typed_batches(increment.rows, HIRES), versions.read().select("new.*"))
-        versions.append_once(advances.withColumn("increment", F.lit(increment.token)), increment.token)
-
-        stored = versions.read().where(F.col("increment") == increment.token)
-        signed = stacked(
-            stored.select(f"{side}.*", F.lit(sign).alias("sign")) for side, sign in (("new", 1), ("old", -1))
-        )
-        delta = hires_by_quarter(signed, departments, jobs, year, F.col("sign"))
-        increment.replace_once(gold, lambda mart: add_counts(mart, delta))
+        with Scratch(spark) as scratch:
+            survivors = scratch.materialize(replay_batches(typed_batches(increment.rows, HIRES), HIRES.keys))
+            advances = advance(versions, survivors, HIRES.keys, increment.token, scratch)
+            if advances is not None:
+                signs = {"new": 1, "old": -1}
+                signed = stacked(advances.select(f"{side}.*", F.lit(signs[side]).alias("sign")) for side in signs)
+                delta = hires_by_quarter(signed, departments, jobs, year, F.col("sign"))
+                increment.replace_once(gold, lambda mart: add_counts(mart, delta))
 
     return start(source.table_rows(spark, HIRES.bronze_schema), source, count)
-
-
-def _advances(offered: DataFrame, counted: DataFrame) -> DataFrame:
-    """The `new` versions that outrank all counted before, each with the `old` one that it displaces, if any."""
-    # A small increment spares the other ids' versions the shuffle. Hashing lets null ids find each other.
-    id_hash = F.xxhash64(*HIRES.keys).alias("_id_hash")
-    offered_ids = offered.select(id_hash)
-    if Footprint.of(offered_ids, ["_id_hash"]).row_bytes <= broadcast_limit(offered.sparkSession):
-        counted = counted.select("*", id_hash).join(F.broadcast(offered_ids), "_id_hash", "left_semi")
-
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*HIRES.keys, keyless_batch(HIRES.keys).alias(BATCH), F.struct(_VERSION.names).alias(side))
-
-    best = (
-        as_side(offered, "new")
-        .unionByName(as_side(counted, "old"), allowMissingColumns=True)
-        .groupBy(*HIRES.keys, BATCH)
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    )
-    return best.where(F.isnull("old") | (F.col("new") > F.col("old"))).select("new", "old")

@@ -56,11 +56,19 @@ class Increment:
     rows: DataFrame
     token: str
 
+    @property
+    def mark(self) -> dict[str, str]:
+        """The progress of a table that this increment replaces."""
+        return {_LAST_INCREMENT: self.token}
+
+    def has_replaced(self, table: Table) -> bool:
+        return table.progress.get(_LAST_INCREMENT) == self.token
+
     def replace_once(self, table: Table, updated: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by `updated` of its rows, unless this increment has done so before."""
         stored = table.read()
-        if table.progress.get(_LAST_INCREMENT) != self.token:
-            table.replace(updated(stored), {_LAST_INCREMENT: self.token})
+        if not self.has_replaced(table):
+            table.replace(updated(stored), self.mark)
 
 
 def start(

@@ -2,52 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireforge.feeds import BATCH, Feed
-from hireforge.operators.dedup import record_identity
-from hireforge.operators.upsert import INSERTED, UPDATED, upsert
+from hireforge.feeds import Feed
+from hireforge.operators.dedup import is_keyless
+from hireforge.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, change_feed
 from hireforge.plans.audit import Step, audited
-from hireforge.plans.buckets import TouchedBuckets
-from hireforge.plans.merge import prepare_merge, store_merged
+from hireforge.plans.merge import Survivors, prepare_merge, store_merged, upsert_into
+from hireforge.plans.slices import TouchedSlices
+from hireforge.sources.rewrites import finish_rewrite, was_rewritten
 from hireforge.sources.scratch import Scratch
-from hireforge.sources.tables import Table
+from hireforge.sources.tables import Table, TableSpec
+from hireforge.streaming.current import DEFAULT_SLICES, advance, current_versions
 from hireforge.streaming.increments import Increment, StreamSource, start
 
 
+def streamed_versions(spark: SparkSession, feed: Feed, silver_table: str, slices: int = DEFAULT_SLICES) -> TableSpec:
+    """The version of each record that the stream has put into that silver table."""
+    silver = Table(spark, silver_table)
+    typed = silver.read().select([name for name in silver.columns if name != silver.partition_column]).schema
+    return current_versions(silver_table.rpartition(".")[2], typed, feed.keys, slices)
+
+
 def merge_increments(
-    spark: SparkSession, source: StreamSource, feed: Feed, silver_table: str, task_name: str, log_table: str
+    spark: SparkSession,
+    source: StreamSource,
+    feed: Feed,
+    silver_table: str,
+    versions_table: str,
+    task_name: str,
+    log_table: str,
 ) -> StreamingQuery:
     """Upsert each increment of bronze, so that silver ends as if the batches were merged oldest first.
 
-    Silver gains a `process_date` column for the batch that each streamed row came from. A row replaces
-    only what ranks below it, so the order and grouping of arrivals do not matter, and neither does an
-    increment that is handled twice. Of a bucketed table, an increment rewrites only the buckets it touches.
+    A row replaces only what ranks below it in `versions_table`, which is made from `streamed_versions`. So the order
+    and grouping of arrivals do not matter, and silver keeps its columns. An increment that changes no value writes no
+    silver file, and of a sliced table only the slices with a change are rewritten.
     """
-    silver = Table(spark, silver_table)
-    silver.add_column(BATCH, "TIMESTAMP_NTZ")
+    silver, versions = Table(spark, silver_table), Table(spark, versions_table)
 
     def merge(increment: Increment) -> None:
         with audited(spark, task_name, log_table, Step.READ_SILVER) as run, Scratch(spark) as scratch:
             target, survivors = prepare_merge(run, lambda: increment.rows, silver, feed)
-            offered = scratch.materialize(survivors.rows)
+            advances = advance(versions, scratch.materialize(survivors.rows), feed.keys, increment.token, scratch)
             run.source_count = survivors.source_rows
-
-            if silver.partition_column:
-                touched = TouchedBuckets(silver, offered, feed.keys)
-                actions = touched.store(_upsert_newer(touched.rows, offered, feed.keys))
-            else:
-                actions = store_merged(silver, _upsert_newer(target, offered, feed.keys))
-            run.target_count = actions[UPDATED] + actions[INSERTED]
+            if advances is not None and not _has_taken(silver, increment):
+                run.target_count = _apply(silver, target, advances, survivors, increment, scratch)
 
     return start(source.table_rows(spark, feed.bronze_schema), source, merge)
 
 
-def _upsert_newer(target: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows rank by batch and then by their values. Those without a key meet only within their batch."""
-    rank = [BATCH, *(name for name in target.columns if name != BATCH)]
-    identified = (rows.withColumn("_record", record_identity(keys)) for rows in (target, offered))
-    return upsert(*identified, ["_record"], sequence_by=rank, source_is_unique=True).drop("_record")
+def _has_taken(silver: Table, increment: Increment) -> bool:
+    if not silver.partition_column:
+        return increment.has_replaced(silver)
+    finish_rewrite(silver)
+    return was_rewritten(silver, increment.token)
+
+
+def _apply(
+    silver: Table, target: DataFrame, advances: DataFrame, survivors: Survivors, increment: Increment, scratch: Scratch
+) -> int:
+    """Store the advances that differ from silver, and return the number of rows updated or inserted."""
+    keys, keyless = survivors.keys, is_keyless(survivors.keys)
+    new, old = (advances.dropna(subset=side).select(f"{side}.*").select(target.columns) for side in ("new", "old"))
+    if silver.partition_column:
+        target = TouchedSlices(silver, new, keys).rows
+    changed = scratch.materialize(change_feed(target, new, keys).where("change != 'before'").drop("change").distinct())
+    if changed.isEmpty():
+        return 0
+
+    touched = TouchedSlices(silver, changed, keys) if silver.partition_column else None
+    target = touched.rows if touched else target
+    merged, buckets = upsert_into(silver, target.where(~keyless), changed, keys, survivors.size)
+    # A keyless row matches nothing, so the one that its batch had inserted before is found by its values.
+    staying = target.where(keyless).exceptAll(old.where(keyless))
+    merged = merged.unionByName(staying.withColumn(ACTION, F.lit(KEPT)))
+    if touched:
+        return touched.store_merged(merged, increment.token)
+    actions = store_merged(silver, merged, increment.mark, buckets)
+    return actions[UPDATED] + actions[INSERTED]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import (
@@ -16,10 +16,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from hireforge.feeds import BATCH, FEEDS, Feed
-from hireforge.sources.tables import Table, TableSpec
+from hireforge.sources.tables import CLOCK_COLUMNS, Table, TableSpec
 
 TEXT, INT, BIGINT, FLAG, DATE, TIME = (
     StringType(),
@@ -74,6 +75,11 @@ VERDICTS = TableSpec(
     "qc_results", columns(name_of_test=TEXT, tested_tables=TEXT, time_of_test=TEXT, results=TEXT, conclusion=TEXT)
 )
 
+# What a warehouse with one schema per layer calls the two audit tables, and the verdicts' `tested_tables`.
+_NAMES_IN_LAYERS = {RUN_LOG.name: "gold_log_table", VERDICTS.name: "gold_qc_table"}
+SCOPE_IN_LAYERS = "tables"
+LAYERS = ("bronze", "silver", "gold")
+
 
 def core_tables(feeds: Iterable[Feed] = FEEDS) -> list[TableSpec]:
     """Bronze and silver for each feed, the two gold marts, the run log and the verdicts."""
@@ -91,17 +97,44 @@ class Warehouse:
 
     def name(self, spec: TableSpec) -> str:
         """The table's qualified name."""
-        return f"{self.database}.{spec.name}"
+        return self._qualified(spec.name)
 
     def bronze(self, feed_name: str) -> str:
-        return f"{self.database}.bronze_{feed_name}"
+        return self._qualified(f"bronze_{feed_name}")
 
     def silver(self, feed_name: str) -> str:
-        return f"{self.database}.silver_{feed_name}"
+        return self._qualified(f"silver_{feed_name}")
 
     def create(self, spark: SparkSession, spec: TableSpec, first_rows: str | None = None) -> str:
         """Create the table unless it exists, and return its qualified name."""
-        if not spark.catalog.databaseExists(self.database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", args={"root": self.root})
+        database = self.name(spec).rpartition(".")[0]
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", args={"root": self.root})
         Table(spark, self.name(spec)).create_if_absent(spec, f"{self.root}/{spec.name}", first_rows)
         return self.name(spec)
+
+    def _qualified(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
+
+class LayeredWarehouse(Warehouse):
+    """A warehouse with one schema per layer, as in `main.bronze.jobs`, whose times are of type TIMESTAMP.
+
+    `database` is the catalog. A prefix for the schemas may follow after a dot: `main.hr_` gives `main.hr_bronze.jobs`.
+    Tables that belong to no layer, like the run log, go into the gold schema.
+    """
+
+    def place(self, table: str) -> tuple[str, str]:
+        """The layer of a table, and its name there."""
+        layer, _, name = _NAMES_IN_LAYERS.get(table, table).partition("_")
+        return (layer, name) if layer in LAYERS else ("gold", table)
+
+    def create(self, spark: SparkSession, spec: TableSpec, first_rows: str | None = None) -> str:
+        names = {"tested_tables": SCOPE_IN_LAYERS} if spec == VERDICTS else {}
+        types = {name: TimestampType() for name in CLOCK_COLUMNS}
+        schema = columns(**{names.get(own.name, own.name): types.get(own.name, own.dataType) for own in spec.schema})
+        return super().create(spark, replace(spec, schema=schema), first_rows)
+
+    def _qualified(self, table: str) -> str:
+        catalog, _, prefix = self.database.partition(".")
+        return f"{catalog}.{prefix}{'.'.join(self.place(table))}"

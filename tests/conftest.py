@@ -51,13 +51,20 @@ def unfriendly(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_folder(data_folder: Path) -> str:
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_folder(data_folder: Path) -> str:
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

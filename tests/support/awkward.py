@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import DoubleType
 
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
-from hireforge.folder import HIRE_FILE_LINES
+from hireforge.folder import HIRE_CORRECTIONS, HIRE_FILE_LINES
 from hireforge.sources.tables import TableSpec
 from hireforge.warehouse import BIGINT, INT, RUN_LOG, TEXT, TIME, VERDICTS, bronze_of, columns, silver_of
 from tests.support.frames import arrow_table
@@ -44,9 +44,10 @@ HIRE_TIMES = [
     *("2021", "2021-07", "2021-03-14Tnoon", "2020-02-29", "1970-01-01T00:00:00Z", "2099-12-31", "2019-01-01 2021"),
     *(None, "", "pending", "05/03/2021", "2021-02-29", "2021-13", "2021-07 x", "+2021-01-01", "02021-01-01", "20210"),
 ]
-FILE_NAMES = ["a.csv", "A.csv", "_hidden.csv", "two words + 100%.csv", "sub/folder:[1]*.csv", "\u00e9t\u00e9.csv"]
+FILE_NAMES = ["a.csv", "A.csv", "_h._COPYING_", "two words + 100%.csv", "sub/folder:[1]*.csv", "\u00e9t\u00e9.csv"]
 BROKEN_LINES = [
-    *("", "  ", "\t", ",,,,", "7", "7,Bo", "7;Bo;2021;1;1", "7,Bo,2021,1,1,", "7,Bo,2021,1,1,x,y", "#8,Bo,2021,1,1"),
+    *("", "  ", "\t\x7f", ",,,,", "7", "7,Bo", "7;Bo;2021;1;1", "7,Bo,2021,1,1,", "7,Bo,2021,1,1,x,y"),
+    "#8,Bo,2021,1,1",
     *('9,"Split', 'Name",2021,1,1', '9,"Bo, \\"B\\"",2021,1,1', '"",""', '9,5\\" nail,2021,1,1', '9,"a\\\\",2021,1,1'),
     *("id,name,datetime,department_id,job_id", '"id","name","datetime","department_id","job_id"'),
     *("ID,name,datetime,department_id,job_id", "10,a\uffffb c,2021,1,1", '11,"' + 'long, \\" ' * 3000 + '",2021,1,1'),
@@ -91,6 +92,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> st
         RUN_LOG: _run_log(random),
         VERDICTS: _verdicts(random),
         ORDER_LINES: _order_lines(random),
+        HIRE_CORRECTIONS: [(*row, random.choice(BATCHES[-3:])) for row in _silver_hires(random, bronze_hires)[::4]],
     }
     for spec, rows in tables.items():
         random.shuffle(rows)

@@ -11,10 +11,11 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
 from hireforge.plans.merge import MergeCounts, merge
+from hireforge.sources.tables import Table
 from hireforge.warehouse import RUN_LOG, Warehouse
 from tests.support.frames import fill, stored
 
@@ -46,6 +47,25 @@ def killed_at(owner: object, method: str, when: Callable[..., bool] = lambda *ar
         yield
 
 
+@contextmanager
+def killed_in_overwrite(table_name: str) -> Iterator[None]:
+    """Expect the block to be killed when an overwrite of that table has removed old rows and added no new ones."""
+    real = DataFrameWriter.insertInto
+
+    def half_done(writer: DataFrameWriter, name: str, overwrite: bool | None = None) -> None:
+        if name != table_name or not overwrite:
+            return real(writer, name, overwrite)
+        table = Table(writer._spark, name)
+        if table.partition_column:
+            table.drop_partitions(row[table.partition_column] for row in writer._df.collect())
+        else:
+            real(writer._df.limit(0).write, name, True)
+        raise Killed
+
+    with patch.object(DataFrameWriter, "insertInto", half_done), pytest.raises(Killed):
+        yield
+
+
 @dataclass(frozen=True)
 class Landing:
     """A landing area on the local disk."""

@@ -12,11 +12,11 @@ import pytest
 
 from hireforge.cli.commands import Commands
 from hireforge.cli.main import build_parser, main
-from hireforge.feeds import HIRES, feeds_from_json
+from hireforge.feeds import HIRES, JOBS, feeds_from_json
 from hireforge.folder import TableFolder
-from hireforge.plans.buckets import bucketed_silver_of
+from hireforge.plans.slices import sliced
 from hireforge.streaming import bronze, gold, monitors
-from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG
+from hireforge.warehouse import HIRES_BY_QUARTER, RUN_LOG, TEXT, silver_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag
 from tests.support.jobs import Landing
 
@@ -87,8 +87,11 @@ def test_repairs(run, landing, tables):
     assert "rows_purged" in run("purge", HIRES.name, "--days", 0)
     assert run("collapse", HIRES.name) == "Collapsed 0 keys\n"
     assert "hires" in run("restore-lookups")
-    assert run("rebuild", HIRES.name) == run("fill-buckets", HIRES.name, 4) == "Wrote 2 rows\n"
-    assert run("merge-buckets", HIRES.name, 4).endswith("of 4 buckets\n")
+    assert run("rebuild", HIRES.name) == run("fill-slices", HIRES.name, 4) == "Wrote 2 rows\n"
+    assert run("merge-slices", HIRES.name, 4) == "Rewrote 1 of 4 slices\n"
+    assert run("bucket", HIRES.name, 4) == "Wrote 2 rows\n"
+    assert run("erase-names", "2021-01-01").startswith("Erased 2 names\nMay still hold names")
+    assert bag(tables.silver(HIRES).select("name")) == bag([("Ana",), (None,)])
     logged = {row.task_name for row in tables.read(RUN_LOG).collect()}
     assert {"withdraw_hired_employees", "purge_hired_employees", "restore_lookups"} <= logged
 
@@ -106,8 +109,8 @@ def test_streams(run, landing, tables, tmp_path):
     }
     for command, arguments in streams.items():
         run(command, *arguments, "--checkpoint", tmp_path / command)
-    run("stream-merge", HIRES.name, "--buckets", 4, "--checkpoint", tmp_path / "buckets")
-    assert bag(tables.read(bucketed_silver_of(HIRES, 4)).select(*HIRES.columns)) == bag(tables.silver(HIRES))
+    run("stream-merge", HIRES.name, "--slices", 4, "--checkpoint", tmp_path / "slices")
+    assert bag(tables.read(sliced(silver_of(HIRES), 4)).select(*HIRES.columns)) == bag(tables.silver(HIRES))
     assert bag(tables.silver(HIRES).select("datetime")) == bag([("2021-01-05",), ("2021-05-05",)])
     assert bag(tables.read(gold.LIVE_HIRES_BY_QUARTER)) == bag([("Sales", "Clerk", 1, 1, 0, 0)])
     filled = bronze.streamed_bronze_of(HIRES), bronze.distinct_records_of(HIRES), monitors.DAILY_FAULTS
@@ -136,3 +139,12 @@ def test_further_feed_needs_only_a_declaration(run, landing, tables, tmp_path):
     run("--feeds", declared, "setup")
     assert "'sil_offices_count': 1" in run("--feeds", declared, "run", landing)
     assert bag(tables.silver(*feeds_from_json(declared.read_text()))) == bag([(1, Decimal("1200.01"))])
+
+
+def test_known_feed_gains_a_column_in_a_layered_warehouse(run, landing, tables, tmp_path):
+    layers, declared = ("--layers-in", f"spark_catalog.cli_{uuid4().hex}_"), tmp_path / "feeds.json"
+    declared.write_text(json.dumps([{"name": "jobs", "columns": "id LONG, jobs STRING, grade STRING", "keys": ["id"]}]))
+    run(*layers, "setup")
+    for command in (["add-columns", "jobs"], ["ingest", "jobs", landing.land(JANUARY, "1,Clerk,B")], ["load"]):
+        run(*layers, "--feeds", declared, *command)
+    assert bag(tables.silver(JOBS.with_column("grade", TEXT))) == bag([(1, "Clerk", "B")])

@@ -70,6 +70,22 @@ def test_new_process_resumes_after_a_stop(spark, warehouse, two_deliveries, owne
     assert stored(spark, hires.bronze, "process_date") == bag([(JANUARY,)] * 3 + [(FEBRUARY,)] * 2)
 
 
+def test_resuming_is_not_misled_by_a_plain_merge_in_between(spark, warehouse, hires, two_deliveries):
+    with killed_at(versions, "finish_version"):
+        load_deliveries(spark, warehouse, two_deliveries)
+    hires.merge()
+    load_deliveries(spark, warehouse, two_deliveries)
+    assert hires.names() == LOADED
+
+
+def test_a_stop_between_two_appends_leaves_the_second_for_the_restart(spark, warehouse, hires, two_deliveries):
+    with killed_at(Table, "append", when=lambda table, rows: table.name == hires.log):
+        load_deliveries(spark, warehouse, two_deliveries, appends_at_once=1)
+    assert Table(spark, hires.bronze).partitions() == [JANUARY]
+    load_deliveries(spark, warehouse, two_deliveries)
+    assert hires.names() == LOADED
+
+
 def test_start_with_nothing_to_do_changes_no_file(spark, warehouse, hires, two_deliveries):
     def files():
         return [data_files(spark, name) for name in (hires.bronze, hires.silver, hires.log)]

@@ -12,8 +12,9 @@ from hireforge.feeds import HIRES
 from hireforge.models.forecast import forecast_quarters
 from hireforge.models.queries import impute_missing_department
 from hireforge.quality import estimates, queries
+from hireforge.sources.tables import Table
 from hireforge.statements import statement
-from tests.support.frames import FEBRUARY, JANUARY, bag, duckdb_result, frame
+from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, duckdb_result, frame
 from tests.support.jobs import data_files
 
 
@@ -64,6 +65,18 @@ def test_new_batch_only_adds_its_own_sketch(spark, warehouse, hires):
     assert bag(estimates.key_growth(spark.table(sketches))) == bag([(JANUARY, 4, 2, 2), (FEBRUARY, 2, 2, 3)])
 
 
+def test_sketches_follow_withdrawn_grown_and_redelivered_batches(spark, warehouse, hires):
+    sketches = warehouse.create(spark, estimates.BATCH_SKETCHES)
+    for batch_time in (JANUARY, FEBRUARY, MARCH):
+        hires.add_batch(batch_time, ("1",))
+    estimates.update_batch_sketches(spark, hires.bronze, sketches)
+    Table(spark, hires.bronze).drop_partitions([JANUARY, MARCH])
+    hires.add_batch(FEBRUARY, ("2",))
+    hires.add_batch(MARCH, ("3",))
+    assert [estimates.update_batch_sketches(spark, hires.bronze, sketches) for _ in range(2)] == [2, 0]
+    assert bag(estimates.key_growth(spark.table(sketches))) == bag([(FEBRUARY, 2, 2, 2), (MARCH, 1, 1, 3)])
+
+
 def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, tables):
     found = by_first_column(queries.approx_arrival_lag(spark, tables).collect())
     true = dict(exact(tables, "sorted_arrival_lags"))

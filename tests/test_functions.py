@@ -12,7 +12,6 @@ from hireforge.functions.casts import hired_in, to_date, to_id, to_type
 from hireforge.functions.csv_lines import field_count, with_fields
 from hireforge.functions.names import folded
 from hireforge.functions.times import literal, seconds_between
-from hireforge.sources.landing import read_records
 from hireforge.warehouse import BIGINT, INT
 from tests.support.awkward import BROKEN_LINES, UNUSABLE_IDS
 from tests.support.frames import JANUARY, bag, frame, settings
@@ -67,8 +66,10 @@ def test_fields_are_counted_outside_quotes(spark):
     assert results(spark, expected, field_count(F.col("text"))) == expected
 
 
-def test_single_lines_are_read_like_the_lines_of_a_file(spark, landing):
-    from_file = read_records(spark, landing.land(JANUARY, *BROKEN_LINES), HIRES)
+def test_lines_are_read_as_the_csv_source_of_spark_reads_them(spark, landing):
+    # That source takes DEL for content, while here it is one of the controls that make a line blank.
+    path = landing.land(JANUARY, *(line.replace("\x7f", "") for line in BROKEN_LINES))
+    from_file = spark.read.csv(path, HIRES.file_schema)
     lines = frame(spark, [(line,) for line in BROKEN_LINES], "line STRING")
     assert bag(with_fields(lines, HIRES.file_schema).drop("line")) == bag(from_file)
 

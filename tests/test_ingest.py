@@ -10,7 +10,7 @@ from hireforge.functions.times import clock
 from hireforge.plans import screening
 from hireforge.plans.ingest import ingest, ingest_deliveries
 from hireforge.plans.setup import set_up
-from hireforge.sources.landing import list_deliveries
+from hireforge.sources.landing import HiddenFileError, list_deliveries
 from hireforge.sources.tables import Table
 from hireforge.warehouse import VERDICTS
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, settings, stored
@@ -39,6 +39,25 @@ def test_records_arrive_as_text_in_one_batch_stamped_with_the_present(spark, hir
     assert (run.status, run.error_msg, run.source_count, run.target_count) == ("Success", "All run OK", 3, 3)
 
 
+def test_no_line_has_too_many_fields_and_one_of_only_controls_vanishes(spark, hires, landing):
+    path = landing.land(JANUARY, "1,a,b,c,d" + ",x" * 300_000, '"2","a,",b,"c","d"' + ',"x"' * 300_000, "\x7f")
+    assert ingest(spark, path, HIRES.name, hires.bronze, "ingest", hires.log) == 2
+    assert stored(spark, hires.bronze, *HIRES.columns) == bag([("1", "a", "b", "c", "d"), ("2", "a,", "b", "c", "d")])
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv", "x.csv._COPYING_", "_folder/x.csv"])
+def test_a_file_that_spark_would_skip_fails_its_delivery(spark, hires, landing, name):
+    landing.land(JANUARY, "1,Ana")
+    landing.land(JANUARY, name="_SUCCESS")
+    assert ingest(spark, landing.of(), HIRES.name, hires.bronze, "ingest", hires.log) == 1
+    landing.land(JANUARY, "2,Bo", name=name)
+    with pytest.raises(HiddenFileError, match=name):
+        ingest(spark, f"{landing.of()}/*", HIRES.name, hires.bronze, "ingest", hires.log)
+    with pytest.raises(HiddenFileError, match=name):
+        screening.read_lines(spark, landing.of())
+    assert hires.runs() == bag([("ingest", "Success", 1, 1), ("ingest", "ERROR", 0, 0)])
+
+
 def test_second_run_appends_the_file_again_as_a_new_batch(spark, hires, landing):
     path = landing.land(JANUARY, "1,Ana")
     for batch_time in (JANUARY, FEBRUARY):

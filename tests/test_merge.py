@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -9,14 +10,16 @@ import pytest
 
 from hireforge.feeds import HIRES
 from hireforge.functions.times import clock
-from hireforge.plans import buckets
+from hireforge.plans import slices
+from hireforge.plans.buckets import bucket_silver
 from hireforge.plans.gated_merge import gated_merge
 from hireforge.plans.merge import MergeCounts, merge, merge_since_last_success, rebuild_silver
 from hireforge.sources import versions
+from hireforge.sources.catalog import Buckets
 from hireforge.sources.tables import Table, TableSpec
-from hireforge.warehouse import DATE, INT, TEXT, VERDICTS, columns, quarantine_of
+from hireforge.warehouse import DATE, INT, TEXT, VERDICTS, columns, quarantine_of, silver_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, stored
-from tests.support.jobs import data_files, failing_at, killed_at
+from tests.support.jobs import data_files, failing_at, killed_at, killed_in_overwrite
 
 
 def test_newest_batch_is_upserted_and_counted(hires):
@@ -65,6 +68,7 @@ def test_first_failing_step_names_the_log_row(spark, warehouse, hires, fault, st
         merge(spark, task_name="merge", log_table=hires.log, **arguments)
     (run,) = spark.table(hires.log).collect()
     assert (run.status, run.error_msg, run.target_count) == ("ERROR", f"{step}: {raised.value}", 0)
+    assert run.source_count == (0 if fault.keys() & {"feed_name", "bronze_table"} else 1)
     assert not hires.names()
 
 
@@ -83,6 +87,14 @@ def test_catch_up_takes_each_batch_once(hires):
     assert hires.names() == bag([(1, "Ana"), (2, "Bo"), (3, "Cy"), (None, "first"), (None, "second")])
 
 
+def test_catch_up_is_not_misled_by_a_plain_merge_of_another_task(spark, hires):
+    hires.add_batch(JANUARY, ("1", "Zoe"), ("2", "Bo"), (None, "first"))
+    hires.add_batch(FEBRUARY, ("1", "Ana"), (None, "second"))
+    merge(spark, hires.bronze, hires.silver, HIRES.name, "by hand", hires.log)
+    hires.merge(merge_since_last_success)
+    assert hires.names() == bag([(1, "Ana"), (2, "Bo"), (None, "first"), (None, "second")])
+
+
 def test_rebuild_replaces_drifted_silver(hires):
     hires.add_silver((1, "edited by hand"), (9, "unknown to bronze"))
     hires.add_batch(JANUARY, ("1", "Zoe"), ("2", "Bo"))
@@ -92,52 +104,90 @@ def test_rebuild_replaces_drifted_silver(hires):
     assert hires.runs() == bag([("merge", "Success", 3, 2)])
 
 
-def test_gate_holds_back_only_batches_over_the_allowed_share(spark, warehouse, hires):
-    hires.add_silver((1, "old"))
-    hires.add_batch(JANUARY, ("1", "Ana"), ("n/a", "at the limit"))
-    hires.add_batch(FEBRUARY, ("2", "Bo", None, "7.5"))
-    quarantine, verdicts = warehouse.create(spark, quarantine_of(HIRES)), warehouse.name(VERDICTS)
-    run = partial(
+@pytest.fixture
+def gate(spark, warehouse, hires):
+    return partial(
         gated_merge,
         spark,
         HIRES,
         bronze_table=hires.bronze,
         silver_table=hires.silver,
-        quarantine_table=quarantine,
-        verdict_table=verdicts,
-        task_name="merge",
+        quarantine_table=warehouse.create(spark, quarantine_of(HIRES)),
+        verdict_table=warehouse.name(VERDICTS),
+        task_name="gate",
         log_table=hires.log,
         allowed_share=0.5,
     )
-    assert bag(run()) == bag([(JANUARY, 2, 1, True, 2), (FEBRUARY, 1, 1, False, 2)])
-    assert stored(spark, verdicts, "conclusion") == bag([("True",), ("False",)])
 
-    hires.add_batch(MARCH, ("3", "Cy"))
-    assert bag(run()) == bag([(FEBRUARY, 1, 1, False, 2), (MARCH, 1, 0, True, 3)])
-    assert hires.names() == bag([(1, "Ana"), (None, "at the limit"), (3, "Cy")])
-    assert stored(spark, quarantine) == bag([("2", "Bo", None, "7.5", None, FEBRUARY)])
 
+def test_gate_holds_back_only_batches_over_the_allowed_share(spark, warehouse, hires, gate):
+    hires.add_silver((1, "old"))
+    hires.add_batch(JANUARY, ("1", "Ana"), ("n/a", "at the limit"))
+    hires.add_batch(FEBRUARY, ("2", "Bo", None, "7.5"))
+    assert bag(gate()) == bag([(JANUARY, 2, 1, True, 2), (FEBRUARY, 1, 1, False, 2)])
 
-def test_bucketed_merge_leaves_the_files_of_other_buckets_alone(spark, warehouse, hires):
-    hires.add_silver(*((key, "old") for key in range(100)), (7, "again"))
-    hires.add_batch(JANUARY, ("7", "Ana"), ("500", "Bo"), (None, "Cy"))
-    bucketed = warehouse.create(spark, buckets.bucketed_silver_of(HIRES, 16))
-    assert buckets.fill_buckets(spark, HIRES, hires.silver, bucketed) == 101
-    before = data_files(spark, bucketed)
+    hires.add_batch(MARCH, ("3", "Cy"), ("3", "Al"))
+    assert bag(gate()) == bag([(MARCH, 2, 0, True, 3)])
+    assert hires.names() == bag([(1, "Ana"), (None, "at the limit"), (3, "Cy")])
+    assert stored(spark, warehouse.name(quarantine_of(HIRES))) == bag([("2", "Bo", None, "7.5", None, FEBRUARY)])
+    assert stored(spark, warehouse.name(VERDICTS), "conclusion") == bag([("True",), ("False",), ("True",)])
+    assert hires.runs() == bag([("gate", "Success", 3, 2), ("gate", "Success", 2, 1)])
 
-    touched = buckets.merge_into_buckets(spark, hires.bronze, bucketed, HIRES.name, "merge", hires.log)
-    assert 1 <= len(touched) <= 3
-    assert len(before - data_files(spark, bucketed)) == len(touched)
+
+def test_gate_judges_each_batch_once_despite_a_plain_merge_and_a_stop(spark, warehouse, hires, gate):
+    hires.add_batch(JANUARY, ("1", "Zoe"), ("2", "Bo"))
+    hires.add_batch(FEBRUARY, ("x", "held"))
+    hires.add_batch(MARCH, ("1", "Ana"), (None, "keyless"))
+    hires.merge()
+    with killed_at(versions, "finish_version"):
+        gate()
+    assert [gate().count(), gate().count()] == [2, 0]
+    assert hires.names() == bag([(1, "Ana"), (2, "Bo"), (None, "keyless")])
+    assert [stored(spark, warehouse.name(spec)).total() for spec in (VERDICTS, quarantine_of(HIRES))] == [3, 1]
+
+
+@pytest.mark.usefixtures("unfriendly")
+def test_bucketed_silver_keeps_its_layout_through_hot_keys_stops_and_restarts(spark, warehouse, hires):
+    old = [*((key, "old") for key in range(20)), *[(7, "old"), (None, "keyless")] * 10]
+    hires.add_silver(*old)
+    hires.add_batch(JANUARY, ("7", "Ana"), ("8", "Di"), ("500", "Bo"), (None, "Cy"))
+    assert bucket_silver(spark, HIRES, hires.silver, 4) == 40
+    with killed_at(versions, "finish_version"):
+        hires.merge()
+    assert hires.names() == bag(old)
+    assert hires.merge() == MergeCounts(4, 0, updated=12, inserted=2, kept=28)
+
+    hires.add_silver((600, "appended"))
+    hires.add_batch(FEBRUARY, ("500", "Ed"), ("600", "Flo"))
+    silver = replace(warehouse, database=f"{warehouse.database}_restarted").create(spark, silver_of(HIRES))
+    assert Table(spark, silver).buckets == Buckets(4, ["id"])
+    assert merge(spark, hires.bronze, silver, HIRES.name, "merge", hires.log).inserted == 0
+    renamed = [(key, {7: "Ana", 8: "Di"}.get(key, name)) for key, name in old]
+    assert stored(spark, silver, "id", "name") == bag([*renamed, (None, "Cy"), (500, "Ed"), (600, "Flo")])
+
+
+def test_sliced_merge_leaves_other_slices_alone_and_loses_no_row_in_a_stop(spark, warehouse, hires):
+    hires.add_silver(*((key * 1000, "old") for key in range(100)), (7000, "again"))
+    hires.add_batch(JANUARY, ("7000", "Ana"), ("7001", "Bo"), ("7002", "Cy"))
+    sliced = warehouse.create(spark, slices.sliced(silver_of(HIRES), 16))
+    assert slices.fill_slices(spark, HIRES, hires.silver, sliced) == 101
+    before = data_files(spark, sliced)
+
+    run = partial(slices.merge_into_slices, spark, hires.bronze, sliced, HIRES.name, "merge", hires.log)
+    with killed_in_overwrite(sliced):
+        run()
+    assert stored(spark, sliced).total() < 101
+    assert len(run()) == len(before - data_files(spark, sliced)) == 1
     assert hires.runs() == bag([("merge", "Success", 3, 4)])
 
     hires.merge()
-    assert stored(spark, bucketed, *HIRES.columns) == stored(spark, hires.silver)
+    assert stored(spark, sliced, *HIRES.columns) == stored(spark, hires.silver)
 
 
 def test_each_merge_refuses_the_other_layout(spark, warehouse, hires):
     hires.add_batch(JANUARY, ("7", "Ana"))
-    bucketed = warehouse.create(spark, buckets.bucketed_silver_of(HIRES, 4))
+    sliced = warehouse.create(spark, slices.sliced(silver_of(HIRES), 4))
     with pytest.raises(ValueError, match="is partitioned"):
-        merge(spark, hires.bronze, bucketed, HIRES.name, "merge", hires.log)
+        merge(spark, hires.bronze, sliced, HIRES.name, "merge", hires.log)
     with pytest.raises(ValueError, match="is not partitioned"):
-        hires.merge(buckets.merge_into_buckets)
+        hires.merge(slices.merge_into_slices)

@@ -12,12 +12,14 @@ from hireforge.marts.details import hire_details
 from hireforge.marts.quarters import hires_by_quarter
 from hireforge.operators.batches import latest_batch
 from hireforge.operators.dedup import last_record
+from hireforge.operators.sizes import Footprint
 from hireforge.operators.upsert import upsert
-from hireforge.plans.merge import newest_batch
+from hireforge.plans.buckets import bucket_silver
+from hireforge.plans.merge import newest_batch, upsert_into
 from hireforge.quality.lines import judge_lines
 from hireforge.quality.parity import layer_summary
 from hireforge.sources.tables import Table
-from tests.support.frames import FEBRUARY, JANUARY, frame, plan_of
+from tests.support.frames import FEBRUARY, JANUARY, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -56,6 +58,17 @@ def test_small_upsert_does_not_shuffle_the_rows_of_the_target(spark, tables):
     assert keys_only.endswith("ReadSchema: struct<id:bigint>")
 
 
+def test_large_upsert_into_buckets_shuffles_only_the_batch(spark, hires):
+    hires.add_silver((1, "Zoe"), (2, "Bo"))
+    bucket_silver(spark, HIRES, hires.silver, 4)
+    silver, source = Table(spark, hires.silver), frame(spark, [(1, "Ana", "2021", 1, 1)], HIRES.silver_schema)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(upsert_into(silver, silver.read(), source, HIRES.keys, Footprint(1 << 40, 1 << 40))[0])
+    (scan,) = scans(plan, "silver_hired_employees")
+    assert "Bucketed: true" in scan
+    assert "Exchange" not in plan[: plan.index(scan)] and plan.count("Exchange") == 1
+
+
 def test_quarter_mart_reads_three_columns_once_and_counts_before_joining(star):
     plan = plan_of(hires_by_quarter(*star))
     (scan,) = scans(plan, "silver_hired_employees")
@@ -76,4 +89,5 @@ def test_three_checks_share_one_scan_of_each_table(tables):
 
 
 def test_filter_on_the_reason_does_not_parse_a_line_again(tables):
-    assert plan_of(judge_lines(tables.read(HIRE_FILE_LINES), HIRES).where("reason IS NULL")).count("from_csv") == 1
+    sound = judge_lines(tables.read(HIRE_FILE_LINES), HIRES).where("reason IS NULL")
+    assert plan_of(sound).count("regexp_extract_all") == 1

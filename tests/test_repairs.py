@@ -12,7 +12,7 @@ from hireforge.plans import repairs, retention
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import quarantine_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, stored
-from tests.support.jobs import data_files, killed_at
+from tests.support.jobs import data_files, killed_at, killed_in_overwrite
 
 
 @pytest.mark.parametrize("stop", [None, "replace", "drop_partitions"])
@@ -58,6 +58,17 @@ def test_purge_removes_only_old_rows_that_a_later_batch_supersedes(spark, hires)
     assert recent <= data_files(spark, hires.bronze)
 
 
+def test_purge_that_is_stopped_in_mid_swap_loses_no_row(spark, hires):
+    hires.add_batch(JANUARY, ("1", "superseded"), ("2", "only copy"))
+    hires.add_batch(MARCH, ("1", "last"))
+    purge = partial(retention.purge_superseded, spark, HIRES, hires.bronze, timedelta(0))
+    with killed_in_overwrite(hires.bronze):
+        purge()
+    assert stored(spark, hires.bronze, "name") == bag([("last",)])
+    purge()
+    assert stored(spark, hires.bronze, "name") == bag([("only copy",), ("last",)])
+
+
 def test_collapsed_rows_are_set_aside_once_despite_a_stop(spark, warehouse, hires):
     hires.add_silver((1, "Ana"), (1, "Bo"), (1, "Bo"), (1, "Bo"), (2, "Cy"), (None, "Di"), (None, "Di"))
     set_aside = warehouse.create(spark, repairs.set_aside_of(HIRES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -11,12 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hireforge.feeds import HIRES, LOOKUPS
 from hireforge.folder import TableFolder
-from hireforge.plans.buckets import bucketed_silver_of, fill_buckets
+from hireforge.plans import repairs
+from hireforge.plans.buckets import bucket_silver
+from hireforge.plans.slices import fill_slices, sliced
+from hireforge.sources.tables import Table
 from hireforge.streaming import bronze, gold, monitors
 from hireforge.streaming.increments import StreamSource
-from hireforge.streaming.silver import merge_increments
-from hireforge.warehouse import RUN_LOG, bronze_of
+from hireforge.streaming.silver import merge_increments, streamed_versions
+from hireforge.warehouse import RUN_LOG, bronze_of, silver_of
 from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, stored
+from tests.support.jobs import data_files, failing_at
 
 
 @pytest.fixture
@@ -59,35 +64,66 @@ def test_each_landed_file_is_ingested_once(spark, warehouse, hires, landing, tmp
     assert set(hires.runs()) == {("ingest", "Success", 1, 1)}
 
 
-@pytest.mark.parametrize("layout", ["plain", "bucketed"])
-def test_late_rows_never_overwrite_newer_ones(spark, warehouse, hires, following, layout):
-    source, silver = following(bronze_of(HIRES)), hires.silver
-    hires.add_silver((1, "Zoe"), (1, "Zoe"), (9, "Cy"))
+@pytest.fixture
+def merging(spark, warehouse, hires, following):
+    source = following(bronze_of(HIRES))
+
+    def into(silver):
+        versions = warehouse.create(spark, streamed_versions(spark, HIRES, silver))
+        return partial(merge_increments, spark, source, HIRES, silver, versions, "merge", hires.log)
+
+    return into
+
+
+@pytest.mark.parametrize("layout", ["plain", "bucketed", "sliced"])
+def test_late_rows_never_overwrite_newer_ones(spark, warehouse, hires, merging, layout):
+    silver = hires.silver
+    hires.add_silver((1, "Zoe"), (1, "Zoe"), (9, "Cy"), (None, "a"))
     if layout == "bucketed":
-        silver = warehouse.create(spark, bucketed_silver_of(HIRES, 16))
-        fill_buckets(spark, HIRES, hires.silver, silver)
+        bucket_silver(spark, HIRES, silver, 4)
+    if layout == "sliced":
+        silver = warehouse.create(spark, sliced(silver_of(HIRES), 16))
+        fill_slices(spark, HIRES, hires.silver, silver)
 
     hires.add_batch(FEBRUARY, ("1", "Ana"), ("2", "Bo"), (None, "a"))
-    run_with_replay(lambda: merge_increments(spark, source, HIRES, silver, "merge", hires.log))
+    run_with_replay(merging(silver))
     hires.add_batch(JANUARY, ("1", "Late"), (None, "other batch"))
     hires.add_batch(FEBRUARY, ("2", "Di"), (None, "b"))
-    run_with_replay(lambda: merge_increments(spark, source, HIRES, silver, "merge", hires.log))
+    run_with_replay(merging(silver))
     assert stored(spark, silver, "id", "name") == bag(
-        [(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "b"), (None, "other batch")]
+        [(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "a"), (None, "b"), (None, "other batch")]
     )
 
 
+def test_streamed_silver_keeps_its_columns_and_is_written_only_for_a_change(spark, warehouse, hires, merging):
+    hires.add_silver((1, "Zoe"), (1, "Zoe"))
+    hires.add_batch(FEBRUARY, ("1", "Ana"))
+    merging(hires.silver)().awaitTermination()
+    files = data_files(spark, hires.silver)
+    hires.add_batch(JANUARY, ("1", "Late"))
+    hires.add_batch(MARCH, ("1", "Ana"))
+    merging(hires.silver)().awaitTermination()
+    assert data_files(spark, hires.silver) == files
+
+    set_aside = warehouse.create(spark, repairs.set_aside_of(HIRES))
+    assert repairs.collapse_repeated_keys(spark, HIRES, hires.silver, set_aside) == 1
+    assert stored(spark, hires.silver) == bag([(1, "Ana", None, None, None)])
+
+
 def test_correction_takes_back_what_the_earlier_version_counted(spark, warehouse, hires, following, lookups):
     source = following(bronze_of(HIRES))
-    mart, counted = (warehouse.create(spark, spec) for spec in (gold.LIVE_HIRES_BY_QUARTER, gold.COUNTED_VERSIONS))
+    mart, counted = (warehouse.create(spark, spec) for spec in (gold.LIVE_HIRES_BY_QUARTER, gold.counted_versions()))
     hires.add_batch(FEBRUARY, ("1", "Ana", "2021-01", "1", "1"), ("2", "Bo", "2021-04", "2", "2"))
     run_with_replay(lambda: gold.maintain_quarter_mart(spark, source, *lookups, mart, counted))
     assert stored(spark, mart) == bag([("Sales", "Clerk", 1, 0, 0, 0), ("Legal", "Analyst", 0, 1, 0, 0)])
 
     hires.add_batch(MARCH, ("1", "Ana", "2021-12", "2", "2"))
     hires.add_batch(JANUARY, ("2", "Late", "2021-07", "1", "1"))
+    with failing_at(Table, "replace", OSError("made-up fault")), pytest.raises(StreamingQueryException):
+        gold.maintain_quarter_mart(spark, source, *lookups, mart, counted).awaitTermination()
     run_with_replay(lambda: gold.maintain_quarter_mart(spark, source, *lookups, mart, counted))
     assert stored(spark, mart) == bag([("Legal", "Analyst", 0, 1, 0, 1)])
+    assert stored(spark, counted, "id") == bag([(1,), (2,)])
 
 
 def test_resent_records_are_dropped_after_a_restart(spark, warehouse, hires, following):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hireforge.concurrency import run_for_each
+from hireforge.folder import Rehearsal
 from hireforge.sources import versions
 from hireforge.sources.catalog import CatalogEntry
 from hireforge.sources.files import StoragePath
@@ -19,7 +21,7 @@ from hireforge.sources.scratch import Scratch, shared_folder
 from hireforge.sources.tables import ConcurrentWriteError, Table, TableSpec
 from hireforge.warehouse import BIGINT, TEXT, Warehouse, columns
 from tests.support.frames import bag, frame, stored
-from tests.support.jobs import data_files, killed_at
+from tests.support.jobs import data_files, failing_at, killed_at
 
 PLAIN = TableSpec("plain", columns(id=BIGINT, part=TEXT))
 SPLIT = TableSpec("split", PLAIN.schema, "part")
@@ -86,6 +88,36 @@ def test_append_under_a_token_takes_effect_once(spark, table_with_old_rows, rows
     assert stored(spark, name) == bag(OLD + NEW)
 
 
+def _second_move(moved):
+    """Whether a rename is the second one that brings rows into the table."""
+    return lambda source, target: "_staging" in str(source) and not moved.append(source) and len(moved) == 2
+
+
+def test_a_new_partition_is_published_by_one_rename(spark, table_with_old_rows, rows):
+    table, renamed = table_with_old_rows(SPLIT), []
+    with failing_at(StoragePath, "rename", OSError("made-up fault"), _second_move(renamed)):
+        assert table.append(rows([(key, "new") for key in range(8)]).repartition(4)) == 8
+    assert len(renamed) == 1 < len(data_files(spark, table.name, "part=new"))
+
+
+def test_a_partition_that_another_process_has_just_made_gets_the_files(table_with_old_rows, rows, after_restart):
+    table, real = table_with_old_rows(SPLIT), StoragePath.exists
+    with patch.object(StoragePath, "exists", lambda path: not str(path).endswith("split/part=a") and real(path)):
+        table.append(rows(NEW))
+    assert bag(table.read()) == after_restart(SPLIT) == bag(OLD + NEW)
+
+
+@pytest.mark.parametrize("spec", [PLAIN, SPLIT], ids=lambda spec: spec.name)
+def test_an_append_that_ends_in_mid_move_leaves_none_or_all(table_with_old_rows, rows, after_restart, spec):
+    table, added = table_with_old_rows(spec), [(key, "a") for key in range(10, 18)]
+    with failing_at(StoragePath, "rename", OSError("made-up fault"), _second_move([])), pytest.raises(OSError):
+        table.append(rows(added).repartition(4))
+    assert bag(table.read()) == bag(OLD)
+    with killed_at(StoragePath, "rename", _second_move([])):
+        table.append(rows(added).repartition(4))
+    assert after_restart(spec) == bag(OLD + added)
+
+
 def test_retried_tasks_write_and_count_their_rows_once(spark, table_with_old_rows):
     def failing_late_on_first_attempt(batches):
         yield from batches
@@ -173,11 +205,26 @@ def test_table_created_by_other_means_can_be_written(spark, rows):
     assert stored(spark, name) == bag(OLD[1:] + NEW)
 
 
-def test_table_of_another_format_is_refused(spark, rows):
-    name = f"in_json_{uuid4().hex}"
-    rows(OLD).write.format("json").saveAsTable(name)
-    with pytest.raises(ValueError, match="Parquet"):
-        Table(spark, name).append(rows(NEW))
+def test_table_of_another_format_is_written_by_spark(spark, rows):
+    name = f"in_orc_{uuid4().hex}"
+    rows(OLD).write.format("orc").saveAsTable(name)
+    table = Table(spark, name)
+    assert run_for_each(spark, lambda row: Table(spark, name).append(rows([row])), NEW) == [1, 1]
+    assert table.replace(table.read().where("id > 1"), {"mark": 7}) == 3
+    with pytest.raises(Exception, match="made-up fault"):
+        table.replace(rows(NEW).withColumn("part", F.raise_error("made-up fault").cast("string")))
+    with pytest.raises(ValueError, match="exactly once"):
+        table.append_once(rows(NEW), "token")
+    assert (stored(spark, name), table.format, Table(spark, name).progress) == (bag(OLD[1:] + NEW), "orc", {"mark": 7})
+
+
+def test_a_dropped_rehearsal_leaves_the_catalog_and_spares_adopted_files(spark, rows, tmp_path):
+    rows(OLD).write.parquet(str(tmp_path / "plain.parquet"))
+    trial = Rehearsal(spark, str(tmp_path))
+    trial.adopt(PLAIN)
+    trial.drop()
+    assert not spark.catalog.databaseExists(trial.warehouse.database)
+    assert bag(trial.source.read(PLAIN)) == bag(OLD)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
