@@ -107,6 +107,20 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+JOBS = (
+    personal_data,
+    sentencepiece_ids,
+    quality_scores,
+    token_store,
+    language_model_scores,
+    quality_rules,
+    token_counts,
+    benchmark_contamination,
+    similar_documents,
+    languages,
+)
+
+
 def _held_out(folds: int, remainder: int) -> Column:
     """A split by id that any other tool can repeat. A row without an id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
