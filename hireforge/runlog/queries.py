@@ -35,5 +35,5 @@ def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each ingested delivery waited for its merge and for the gold load after that."""
+    """Whether each ingested delivery was merged, skipped or is pending, and how long it took to reach gold."""
     return freshness.delivery_lags(TableFolder(spark, folder).read(RUN_LOG))
