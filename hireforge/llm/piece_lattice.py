@@ -25,6 +25,9 @@ UNKNOWN = -1
 _UNKNOWN_PENALTY = 10.0
 _CHARACTERS_PER_STEP = 1 << 17
 _VERDICT_BITS = 20
+# The stride has many divisors, so that the windows over a run of one piece mostly stay in step with it.
+_WINDOW_STRIDE, _WINDOW_OVERLAP = 480, 64
+_WINDOW = _WINDOW_STRIDE + _WINDOW_OVERLAP
 
 
 class PieceLattice:
@@ -46,20 +49,48 @@ class PieceLattice:
     def segment(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut a ragged array of code points. Return the pieces, and the place of each one's last character."""
         lengths = np.diff(bounds)
-        by_length = np.argsort(lengths)
         pieces, is_last = np.empty(len(codes), np.int64), np.zeros(len(codes), bool)
+        for word in np.flatnonzero(self._merges & (lengths > 2 * _WINDOW)):
+            own = slice(bounds[word], bounds[word + 1])
+            if self._splice_windows(codes[own], pieces[own], is_last[own]):
+                lengths[word] = 0
+
+        by_length = np.argsort(lengths)
         steps = bounds_of(lengths[by_length])[1:] // _CHARACTERS_PER_STEP
         for rows in runs(lengths[by_length] + steps):
             words = by_length[rows]
             places = np.arange(lengths[words[0]])[:, None] + bounds[words]
-            pieces[places] = backpointers = self._search(codes[places].astype(np.uint64))
+            pieces[places] = backpointers = self._search(codes[places])
             is_last[places] = self._trace_back(backpointers)
         return pieces[is_last], np.flatnonzero(is_last)
 
+    def _splice_windows(self, codes: np.ndarray, pieces: np.ndarray, is_last: np.ndarray) -> bool:
+        """Search a very long word as a batch of overlapping windows, and tell whether they could be joined.
+
+        Two paths are joined at a piece that both have in the same place. All neighbours then still stay apart.
+        """
+        origin = reached = 0
+        joined = 1
+        while reached < len(codes):
+            size, most = min(_WINDOW, len(codes) - origin), min(4 * joined, _CHARACTERS_PER_STEP // _WINDOW)
+            starts = np.array(range(origin, len(codes) - size + 1, _WINDOW_STRIDE)[:most])
+            backpointers, joined = self._search(codes[starts + np.arange(size)[:, None]]), 0
+            for start, own, on_path in zip(starts, backpointers.T, self._trace_back(backpointers).T, strict=True):
+                known, shared = slice(start, reached), slice(reached - start)
+                common = is_last[known] & on_path[shared] & (pieces[known] == own[shared])
+                if reached and not common.any():
+                    break
+                seam, reached, joined = common.argmax() if reached else 0, start + size, joined + 1
+                pieces[start + seam : reached], is_last[start + seam : reached] = own[seam:], on_path[seam:]
+            if not joined:
+                return False
+            origin = reached - _WINDOW_OVERLAP + is_last[reached - _WINDOW_OVERLAP : reached].argmax() + 1
+        return True
+
     def _search(self, codes: np.ndarray) -> np.ndarray:
         """For code points by position and word, the last piece of the best path up to each of them."""
         length, count = codes.shape
-        words = np.arange(count)
+        words, codes = np.arange(count), codes.astype(np.uint64)
         best, last = np.zeros((length + 1, count), np.float32), np.full((length + 1, count), UNKNOWN)
         hashes = np.zeros((min(length, self._longest) + 1, count), np.uint64)
         for end in range(1, length + 1):

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from sentencepiece import SentencePieceProcessor
 
+from hireforge.llm import piece_lattice
 from hireforge.llm.arrays import bounds_of
 from hireforge.llm.piece_lattice import PieceLattice
 from hireforge.llm.pieces import PieceModel, decode_pieces, encode_pieces
@@ -38,6 +39,14 @@ def test_ids_equal_the_library_on_glued_pieces_and_on_tied_merges():
     assert _encoded(texts) == LIBRARY.encode(texts)
 
 
+@pytest.mark.parametrize("overlap", [64, 1])
+def test_very_long_words_equal_the_library_whether_or_not_their_windows_meet(monkeypatch, overlap):
+    monkeypatch.setattr(piece_lattice, "_WINDOW_OVERLAP", overlap)
+    mixed = "".join(random.Random(2).choices(["an", "er", "a" * 700, "t"], [200, 200, 1, 50], k=1500))
+    texts = ["x" * 3000 * overlap, "-" * 2001, " " * 1500, "tension" * 300, mixed]
+    assert _encoded(texts) == LIBRARY.encode(texts)
+
+
 def test_a_unigram_lattice_finds_the_most_probable_segmentation():
     chance = random.Random(1)
     spellings = [*"abc", *("".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(40))]
