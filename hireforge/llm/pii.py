@@ -18,16 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireforge.llm.arrays import bounds_of, runs
 from hireforge.llm.batches import Columns, map_texts, text_column
 from hireforge.llm.pii_examples import made_up_examples
-from hireforge.llm.pii_features import ANCHOR, FEATURE_BITS, LONGEST_ENTITY, Tokens, stretches
+from hireforge.llm.pii_features import ANCHOR, FEATURE_BITS, LONGEST_ENTITY, Tokens, windows
 from hireforge.llm.pii_patterns import KINDS, Span, pattern_spans
 from hireforge.llm.semi_crf import SemiCrf
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _EXAMPLES_PER_STEP = 100
 _DEFAULT_EXAMPLES = 5000
-_PORTION_BYTES = 1 << 18
+_CHARACTERS_PER_STEP = 1 << 17
 
 
 def train_span_model(examples: Iterable[tuple[str, list[Span]]], epochs: int = 3) -> SemiCrf:
@@ -56,11 +57,15 @@ def default_span_model() -> SemiCrf:
 
 def model_spans(model: SemiCrf, texts: list[str]) -> list[list[Span]]:
     """The entities of each text's best labelling."""
-    pieces = [(number, *stretch) for number, text in enumerate(texts) for stretch in stretches(text)]
-    tokens, found = Tokens([(texts[number], start, end) for number, start, end in pieces]), [[] for _ in texts]
-    for first, last, label in model.entities(tokens).tolist():
-        number = pieces[bisect_right(tokens.bounds, first) - 1][0]
-        found[number].append(Span(int(tokens.starts[first]), label - 1, int(tokens.ends[last])))
+    cover = [(number, window) for number, text in enumerate(texts) for window in windows(text)]
+    found = [[] for _ in texts]
+    for step in runs(bounds_of([own.end - own.start for _, own in cover])[:-1] // _CHARACTERS_PER_STEP):
+        tokens = Tokens([(texts[number], own.start, own.end) for number, own in cover[step]])
+        for first, last, label in model.entities(tokens).tolist():
+            number, window = cover[step.start + bisect_right(tokens.bounds, first) - 1]
+            span = Span(int(tokens.starts[first]), label - 1, int(tokens.ends[last]))
+            if span.start in window.core:
+                found[number].append(span)
     return found
 
 
@@ -76,7 +81,7 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
         found = _spans(shared.value, texts)
         return [[[(KINDS[span.kind], span.start, span.end, certain) for span, certain in own] for own in found]]
 
-    return map_texts(docs, listed, _SPANS, portion_bytes=_PORTION_BYTES)
+    return map_texts(docs, listed, _SPANS)
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
@@ -90,7 +95,7 @@ def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataF
         found = zip(texts, _spans(shared.value, texts), strict=True)
         return pa.array([_redacted(text.decode(), spans) if spans else None for text, spans in found], pa.string())
 
-    redacted = text_column(docs.sparkSession, changed, "string", _PORTION_BYTES)
+    redacted = text_column(docs.sparkSession, changed, "string")
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 

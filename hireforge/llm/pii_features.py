@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -41,19 +42,39 @@ PARTS = {
 }
 _GROUPS = {word: group for group, words in (CUES | PARTS).items() for word in words}
 
-ANCHOR = rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:dot|{'|'.join(word for words in CUES.values() for word in words)})\b"
+ANCHOR = rf"(?i)[0-9@]+|[\[(]at[\])]|\b(?:dot|{'|'.join(word for words in CUES.values() for word in words)})\b"
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _TO_WORD_END = regex.compile(r"[\p{L}\p{N}]*")
 _TO_WORD_START = regex.compile(r"(?r)[\p{L}\p{N}]*")
 _REACH = 64
 _CUE_DISTANCE = 4
+_WINDOW, _MARGIN = 4096, 256
 
 # A token's fine and coarse shape and its cue, and then the counts that add up over a span.
 _TRAITS = "fine coarse cue even odd digits letters capitals over_255 dots colons at_signs marks".split()
 
 
-def stretches(text: str) -> Iterator[tuple[int, int]]:
+class Window(NamedTuple):
+    """Characters that are labelled together. The window answers for the entities that start in its `core`."""
+
+    start: int
+    end: int
+    core: range
+
+
+def windows(text: str) -> Iterator[Window]:
+    """A long stretch is covered by several windows, each with a margin of context on both sides."""
+    for start, end in _stretches(text):
+        first = start
+        while first < end:
+            last = _TO_WORD_END.match(text, min(first + _WINDOW, end)).end()
+            before = _TO_WORD_START.match(text, start, max(first - _MARGIN, start)).start()
+            yield Window(before, _TO_WORD_END.match(text, min(last + _MARGIN, end)).end(), range(first, last))
+            first = last
+
+
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
     """The stretches of a text that lie near an anchor, from and to the border of a word."""
     start = end = 0
     for anchor in _ANCHOR.finditer(text):
@@ -61,7 +82,8 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
             if end:
                 yield start, end
             start = _TO_WORD_START.match(text, end, anchor.start() - _REACH).start()
-        end = _TO_WORD_END.match(text, max(end, min(anchor.end() + _REACH, len(text)))).end()
+        if anchor.end() + _REACH > end:
+            end = _TO_WORD_END.match(text, min(anchor.end() + _REACH, len(text))).end()
     if end:
         yield start, end
 

@@ -117,6 +117,13 @@ def test_the_model_finds_what_no_pattern_does(kind, sentence):
     assert (KINDS[span.kind], span.start, span.end) == (kind, sentence.index("{"), sentence.index("}") - 1)
 
 
+def test_a_text_full_of_entities_loses_none_between_its_windows():
+    record = "entry 7 phone: (030) 555-0199, "
+    [spans] = model_spans(default_span_model(), [record * 6000])
+    starts = range(0, 6000 * len(record), len(record))
+    assert spans == [(start + 15, KINDS.index("phone"), start + 29) for start in starts]
+
+
 def test_look_alikes_are_left_alone():
     texts = [
         "Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.",
