@@ -44,8 +44,8 @@ def lookup_join(
     # A hash join spares the sorting, but each task has to hold its share of the lookup.
     lookup = lookup.hint("shuffle_hash" if lookup_bytes <= limit * shuffle_partitions(rows) else "merge")
     if size.key_bytes > limit:
-        return _salted_join(rows, lookup, keys, how)
-    matched = _salted_join(rows.join(F.broadcast(listed), keys, "left_semi"), lookup, keys, how)
+        return salted_join(rows, lookup, keys, how)
+    matched = salted_join(rows.join(F.broadcast(listed), keys, "left_semi"), lookup, keys, how)
     if how == "inner":
         return matched
     return matched.unionByName(rows.join(F.broadcast(listed), keys, "left_anti"), allowMissingColumns=True)
@@ -73,7 +73,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: st
     return _with_unmatched(rows.join(F.broadcast(lookup), keys, "left"), lookup, matched, keys)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut the rows of hot keys into small pieces, and repeat only those keys' lookup rows, once per piece."""
     hot = hot_keys(rows, keys)
     if hot is None:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from hireforge.sources.scratch import Scratch
+
 BROADCAST_BYTES = "spark.hireforge.broadcastBytes"
 """The session setting for the most uncompressed bytes that a job may send to every executor."""
 
@@ -45,6 +47,12 @@ class Footprint:
         return cls(row_count * _SLOT * (1 + key_columns), row_count * _SLOT * (1 + columns))
 
 
+def stored_with_size(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> tuple[DataFrame, Footprint]:
+    """Store `rows`, and count their size during that write instead of in a pass of its own."""
+    seen = Observation()
+    return scratch.materialize(rows.observe(seen, *Footprint.aggregates(rows, keys))), Footprint(**seen.get)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast. It is negative if the session has turned broadcast joins off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -13,7 +13,7 @@ from hireforge.functions.casts import hire_date, to_id
 from hireforge.operators.batches import clustered_by_batch, in_batches
 from hireforge.operators.combine import stacked
 from hireforge.operators.joins import lookup_join
-from hireforge.operators.sizes import Footprint
+from hireforge.operators.sizes import stored_with_size
 from hireforge.plans.audit import Step, audited
 from hireforge.sources.rewrites import finish_rewrite, rewrite
 from hireforge.sources.scratch import Scratch
@@ -44,8 +44,7 @@ def erase_names(
             finish_rewrite(table)
         dates = stacked(table.read().select(to_id("id").alias("_id"), hire_date().alias("_hired")) for table in tables)
         latest = dates.dropna().groupBy("_id").agg(F.max("_hired").alias("_hired"))
-        expired = scratch.materialize(latest.where(F.col("_hired") < cutoff))
-        size = Footprint.of(expired, ["_id"])
+        expired, size = stored_with_size(latest.where(F.col("_hired") < cutoff), ["_id"], scratch)
 
         def marked(rows: DataFrame) -> DataFrame:
             dated = lookup_join(rows.withColumn("_id", to_id("id")), expired, ["_id"], size=size)

@@ -14,7 +14,7 @@ from hireforge.operators.batches import batches_before, in_batches
 from hireforge.operators.conform import conform, typed_batches
 from hireforge.operators.dedup import keep_greatest, last_record, repeated_keys
 from hireforge.operators.joins import lookup_join
-from hireforge.operators.sizes import Footprint
+from hireforge.operators.sizes import stored_with_size
 from hireforge.sources.rewrites import finish_rewrite
 from hireforge.sources.scratch import Scratch, materialize
 from hireforge.sources.tables import Table, TableSpec
@@ -105,8 +105,8 @@ def _without_batch(
     faulty = scratch.materialize(
         in_batches(typed, [batch_time]).dropna(subset=keys).select(*keys, record.alias("_record")).distinct()
     )
-    named = scratch.materialize(faulty.select(keys).distinct())
-    by_key = partial(lookup_join, lookup=named, keys=keys, size=Footprint.of(named, keys))
+    named, size = stored_with_size(faulty.select(keys).distinct(), keys, scratch)
+    by_key = partial(lookup_join, lookup=named, keys=keys, size=size)
     earlier = by_key(batches_before(typed, batch_time), how="left_semi")
     previous = scratch.materialize(last_record(earlier, keys).select(*keys, record.alias("_previous")))
     repairs = lookup_join(faulty, previous, keys).select("_record", "_previous", F.lit(True).alias("_tainted"))

@@ -12,7 +12,8 @@ from hireforge.operators.combine import side_by_side
 from hireforge.operators.conform import typed_batches, typed_value
 from hireforge.operators.dedup import last_record, repeated_keys
 from hireforge.operators.joins import lookup_join
-from hireforge.sources.scratch import materialize
+from hireforge.operators.sizes import stored_with_size
+from hireforge.sources.scratch import Scratch
 
 
 def layer_summary(bronze: DataFrame, silver: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,8 +42,8 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     # As one struct, a null key finds its rows too.
     key = F.struct(*keys).alias("_key")
-    repeated = materialize(repeated_keys(rows, keys)).select(key)
-    suspects = lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi")
+    repeated, size = stored_with_size(repeated_keys(rows, keys).select(key), ["_key"], Scratch(rows.sparkSession))
+    suspects = lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi", size)
     versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return versions.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
 

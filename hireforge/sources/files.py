@@ -7,6 +7,7 @@ from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -117,19 +118,26 @@ class StoragePath:
         """
         target.make_folder()
         for name in self.names():
-            source, destination = self / name, target / name
-            status = source._status()
-            with _RENAMING:
-                if not destination.exists():
-                    source.rename(destination)
-                    # If another process has made the folder at the last moment, this one has landed inside it.
-                    if not (status.isDirectory() and (destination / name).exists()):
-                        continue
-                    (destination / name).rename(source)
-            if status.isDirectory():
-                source.move_files(destination)
-            elif status.getLen() != destination._status().getLen():
-                raise FileExistsError(f"{destination} exists and is not a copy of {source}")
+            try:
+                (self / name)._move(target / name)
+            except (OSError, Py4JJavaError):
+                # If the entry has gone, another process is finishing the same move.
+                if (self / name).exists():
+                    raise
+
+    def _move(self, destination: StoragePath) -> None:
+        status = self._status()
+        with _RENAMING:
+            if not destination.exists():
+                self.rename(destination)
+                # If another process has made the folder at the last moment, this one has landed inside it.
+                if not (status.isDirectory() and (destination / self.name).exists()):
+                    return
+                (destination / self.name).rename(self)
+        if status.isDirectory():
+            self.move_files(destination)
+        elif status.getLen() != destination._status().getLen():
+            raise FileExistsError(f"{destination} exists and is not a copy of {self}")
 
     def _status(self) -> JavaObject:
         return self._fs.getFileStatus(self._path)

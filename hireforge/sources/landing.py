@@ -73,12 +73,12 @@ def stream_records(spark: SparkSession, feed_folder: str, feed: Feed, **options:
 
 
 def refuse_hidden_files(spark: SparkSession, pattern: str) -> None:
-    """Fail if reading there would silently miss data. Empty marker files and Hadoop's checksum files hold none."""
+    """Fail if reading there would silently miss data. Empty files and Hadoop's checksums and markers hold none."""
     hidden = [
         file
         for match in StoragePath.of(spark, pattern).matches()
         for file, size in match.files().items()
-        if size and is_hidden(file) and not file.endswith(".crc")
+        if size and is_hidden(file) and not file.endswith((".crc", "_SUCCESS"))
     ]
     if hidden:
         raise HiddenFileError(f"Spark would skip {len(hidden)} of the files in {pattern} by name, such as {hidden[0]}")

@@ -20,6 +20,7 @@ def rewrite(table: Table, rows: DataFrame, partitions: Iterable = (), token: str
 
     A job must call `finish_rewrite` before it reads the table. With a `token`, `was_rewritten` tells afterwards.
     """
+    table.require_overwritable()
     copy = OwnFolder(table.rewrite_receipt.parent, "rows")
     try:
         rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(str(copy))

@@ -173,7 +173,7 @@ class Table:
 
     def overwrite_version(self, version: str, rows: DataFrame, progress: Mapping[str, object]) -> None:
         """Let Spark overwrite a version where it lies, so that no copy of its rows stays. It is for `rewrites`."""
-        self._require_own_location()
+        self.require_overwritable()
         if version != self.version:
             self._point_at(self._root / version, progress)
         self._insert(self._by_bucket(self._aligned(rows)), overwrite=True)
@@ -231,11 +231,15 @@ class Table:
     def append_finished(self, token: str) -> bool:
         return self._receipt(token, "done").exists()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable = ()) -> int:
-        """Overwrite the partitions that `rows` fall in, and drop those of `values` that get no row."""
+    def require_overwritable(self) -> None:
+        """Refuse a table in which an overwrite would remove more than it is meant to."""
         self._require_own_location()
-        if not self._entry.overwrites_by_partition:
+        if self.partition_column and not self._entry.overwrites_by_partition:
             raise ValueError(f"{self.name} lacks OPTIONS (partitionOverwriteMode 'dynamic') and would be emptied")
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable = ()) -> int:
+        """Overwrite the partitions that `rows` fall in, and drop those of `values` that get no row."""
+        self.require_overwritable()
         seen = Observation()
         filled = F.collect_set(F.struct(self.partition_column)).alias("filled")
         observed = self._aligned(rows).observe(seen, F.count("*").alias("rows"), filled)

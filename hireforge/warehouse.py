@@ -109,13 +109,16 @@ class Warehouse:
         """Create the table unless it exists, and return its qualified name."""
         database = self.name(spec).rpartition(".")[0]
         if not spark.catalog.databaseExists(database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", args={"root": self.root})
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", args={"home": self._home(database)})
         Table(spark, self.name(spec)).create_if_absent(spec, f"{self.root}/{spec.name}", first_rows)
         return self.name(spec)
 
     def _qualified(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def _home(self, database: str) -> str:
+        return self.root
+
 
 class LayeredWarehouse(Warehouse):
     """A warehouse with one schema per layer, as in `main.bronze.jobs`, whose times are of type TIMESTAMP.
@@ -138,3 +141,7 @@ class LayeredWarehouse(Warehouse):
     def _qualified(self, table: str) -> str:
         catalog, _, prefix = self.database.partition(".")
         return f"{catalog}.{prefix}{'.'.join(self.place(table))}"
+
+    def _home(self, database: str) -> str:
+        """Dropping a schema removes its folder, which must not hold the other layers."""
+        return f"{self.root}/_schemas/{database}"

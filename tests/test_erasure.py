@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hireforge.feeds import BATCH, HIRES
 from hireforge.plans.erasure import erase_names
 from hireforge.sources.tables import ConcurrentWriteError, Table
-from tests.support.frames import FEBRUARY, JANUARY, bag, stored
+from tests.support.frames import FEBRUARY, JANUARY, bag, frame, stored
 from tests.support.jobs import data_files, killed_in_overwrite
 
 SILVER = bag([(1, None), (2, "rehired"), (3, "on the day"), (None, None), (None, "undated")])
@@ -50,3 +51,12 @@ def test_a_stop_in_mid_overwrite_loses_no_row_and_no_mark(spark, hires, erase, l
     assert any(path.endswith("v00000000") for path in erase().leftovers)
     assert (hires.names(), stored(spark, hires.bronze, "id", "name")) == (SILVER, BRONZE)
     assert Table(spark, hires.silver).progress == {"mark": "kept"}
+
+
+def test_a_table_that_an_overwrite_would_empty_is_refused_and_stays_writable(spark, warehouse, hires):
+    bronze = f"{warehouse.database}.hand_made"
+    rows = frame(spark, [("1", "expired", "2015", None, None, JANUARY)], HIRES.bronze_schema)
+    rows.write.saveAsTable(bronze, partitionBy=BATCH)
+    with pytest.raises(ValueError, match="would be emptied"):
+        erase_names(spark, date(2020, 1, 1), bronze, hires.silver, "erase", hires.log)
+    assert Table(spark, bronze).append(rows) == 1

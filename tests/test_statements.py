@@ -43,6 +43,13 @@ class TestReports:
         comparisons[name].result()
 
 
+def test_delivery_lags_agree_with_the_fate_of_the_batches(spark, large_folder):
+    batches = sorted(REPORTS["skipped_batches"](spark, large_folder).collect())
+    lags = sorted(REPORTS["run_delivery_lag"](spark, large_folder).where("site = ''").collect())
+    assert [(row.feed, row.state) for row in lags] == [(row.feed, row.state) for row in batches]
+    assert {row.state for row in lags} == {"merged", "skipped", "pending"}
+
+
 def test_verdicts_match_statement(spark, folder):
     verdicts = quality_check_run(spark, folder)
     assert_matches_sql(verdicts.drop("time_of_test"), folder, statement("plans", "quality_verdicts"))
