@@ -69,7 +69,9 @@ def _apply(
     new, old = (advances.dropna(subset=side).select(f"{side}.*").select(target.columns) for side in ("new", "old"))
     if silver.partition_column:
         target = TouchedSlices(silver, new, keys).rows
-    changed = scratch.materialize(change_feed(target, new, keys).where("change != 'before'").drop("change").distinct())
+    # Equal keyless rows come from different batches and all count, so only the keyed ones are made distinct.
+    differing = change_feed(target, new.where(~keyless), keys).where("change != 'before'").drop("change").distinct()
+    changed = scratch.materialize(differing.unionByName(new.where(keyless)))
     if changed.isEmpty():
         return 0
 

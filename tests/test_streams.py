@@ -89,9 +89,10 @@ def test_late_rows_never_overwrite_newer_ones(spark, warehouse, hires, merging,
     run_with_replay(merging(silver))
     hires.add_batch(JANUARY, ("1", "Late"), (None, "other batch"))
     hires.add_batch(FEBRUARY, ("2", "Di"), (None, "b"))
+    hires.add_batch(MARCH, (None, "b"))
     run_with_replay(merging(silver))
     assert stored(spark, silver, "id", "name") == bag(
-        [(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "a"), (None, "b"), (None, "other batch")]
+        [(1, "Ana"), (1, "Ana"), (2, "Di"), (9, "Cy"), (None, "a"), (None, "b"), (None, "b"), (None, "other batch")]
     )
 
 
