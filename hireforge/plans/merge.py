@@ -145,7 +145,7 @@ def merge_survivors(
     offered, marks = offered.select(target.columns), partial(survivors.marks, earlier, job)
 
     with Scratch(silver.spark) as scratch:
-        if before_write is None and target.isEmpty():
+        if before_write is None and not silver.buckets and target.isEmpty():
             actions = store_merged(silver, _via_trail(offered.withColumn(ACTION, F.lit(INSERTED)), trail_table), marks)
         else:
             # The upsert looks at the survivors several times, so they are computed once and stored.
