@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hireforge.llm.arrays import binary_column, is_repeated, mix, opens_run, ragged
 from hireforge.llm.batches import Columns, map_batches
 from hireforge.llm.set_signatures import CLASS_MASK, SIGNATURE
-from hireforge.operators.joins import lookup_join
+from hireforge.operators.joins import salted_join
 from hireforge.sources.scratch import Scratch
 
 Signer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
@@ -42,7 +42,7 @@ def candidate_groups(rows: DataFrame, sign: Signer, shards: int, scratch: Scratc
 
         size_class = F.col("signature").bitwiseAND(CLASS_MASK)
         commonest_first = Window.partitionBy("doc_id", size_class).orderBy(F.desc("holders"), "signature")
-        counted = lookup_join(shared, steps.materialize(holders), ["signature"], "inner").repartition("doc_id")
+        counted = salted_join(shared, steps.materialize(holders), ["signature"], "inner").repartition("doc_id")
         needed = counted.withColumn("rank", F.dense_rank().over(commonest_first)).where("rank > spare")
         weight = F.pow(F.lit(2), F.max(size_class)).alias("weight")
         return scratch.materialize(needed.groupBy("group_id", "doc_id").agg(weight))
