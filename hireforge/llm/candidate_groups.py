@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireforge.llm.arrays import binary_column, is_repeated, mix, opens_run, ragged
+from hireforge.llm.arrays import is_repeated, mix, runs
 from hireforge.llm.batches import Columns, map_batches
 from hireforge.llm.set_signatures import CLASS_MASK, SIGNATURE
 from hireforge.operators.joins import salted_join
@@ -28,7 +28,7 @@ Signer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 """Turns the rows of a task into arrays of `SIGNATURE` records."""
 
 _RECORDS_PER_PACK = 1 << 19
-_PACKS = "shard int, known_shared boolean, signature binary, owner binary, spare binary"
+_PACKS = "shard int, known_shared boolean, records binary"
 # In the place of `spare`, this marks a record that only tells its shard that the signature is shared.
 _NOTICE = np.iinfo(np.int32).min
 
@@ -70,22 +70,25 @@ def _packs(records: np.ndarray, shards: int) -> Iterator[Columns]:
 
 
 def _by_shard(records: np.ndarray, key: str, shards: int, known_shared: bool) -> Columns:
+    """A pack holds the first bytes of all its records, then the second ones and so on, which compresses well."""
     shard = (mix(records[key]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    starts = np.flatnonzero(opens_run(shard[order]))
-    fields = (binary_column(records[field][order], np.append(starts, len(order))) for field in SIGNATURE.names)
-    return shard[order[starts]], np.full(len(starts), known_shared), *fields
+    shard, in_bytes = shard[order], records.view(np.uint8).reshape(-1, SIGNATURE.itemsize).take(order, axis=0)
+    packs = {int(shard[rows.start]): in_bytes[rows].T.copy().tobytes() for rows in runs(shard)}
+    return list(packs), [known_shared] * len(packs), list(packs.values())
 
 
-def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    def fields(packs: pa.RecordBatch) -> list[np.ndarray]:
-        return [ragged(packs[field], SIGNATURE[field])[0] for field in SIGNATURE.names]
+def _unpacked(packs: list[bytes]) -> np.ndarray:
+    in_bytes = [np.frombuffer(pack, np.uint8).reshape(SIGNATURE.itemsize, -1).T.ravel() for pack in (b"", *packs)]
+    return np.concatenate(in_bytes).view(SIGNATURE)
+
 
+def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     undecided = []
     for batch in batches:
-        yield fields(batch.filter(batch["known_shared"]))
-        undecided.append(fields(batch.filter(pc.invert(batch["known_shared"]))))
-    if undecided:
-        signature, owner, spare = map(np.concatenate, zip(*undecided, strict=True))
-        shared = is_repeated(signature) & (spare != _NOTICE)
-        yield signature[shared], owner[shared], spare[shared]
+        known = _unpacked(batch["records"].filter(batch["known_shared"]).to_pylist())
+        yield [known[field] for field in SIGNATURE.names]
+        undecided += batch["records"].filter(pc.invert(batch["known_shared"])).to_pylist()
+    records = _unpacked(undecided)
+    shared = is_repeated(np.ascontiguousarray(records["signature"])) & (records["spare"] != _NOTICE)
+    yield [records[field][shared] for field in SIGNATURE.names]
