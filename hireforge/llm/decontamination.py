@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireforge.functions.once import computed_once
 from hireforge.llm.arrays import list_column
 from hireforge.llm.batches import Columns, keyed_schema, map_batches, portions, text_bytes
 from hireforge.llm.selection import without_ids
@@ -27,6 +28,8 @@ from hireforge.sources.scratch import Scratch, materialize
 
 _SEEDS = "seed long, position long, n_words long, context array<long>"
 _NO_WORD = 0
+# The agreement of each word around a hit is one bit of a signed 64-bit number.
+_LONGEST_CONTEXT = 63
 
 _FILTER_BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 1 << 28
@@ -45,6 +48,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("11001111", "11101011")
 
     def __post_init__(self) -> None:
+        if self.reach + self.window > _LONGEST_CONTEXT:
+            raise ValueError(f"The windows around a seed may span {_LONGEST_CONTEXT} words at most")
         placed = [{shift + at for at in mask} for mask in self.offsets for shift in range(self.window - mask[-1])]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
@@ -103,9 +108,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         hits = lookup_join(scratch.materialize(_seeds(docs, "doc_id", rule, seed_filter)), known, ["seed"], "inner")
 
         pairs = ((F.col("context")[at], F.col("item_context")[at]) for at in range(rule.reach + rule.window))
-        agrees = [((own == other) & (own != _NO_WORD)).cast("int") for own, other in pairs]
-        best = F.greatest(F.lit(0), *(sum(agrees[start : start + rule.window]) for start in range(rule.reach + 1)))
-        verified = hits.withColumn("agreeing", best).where("agreeing >= needed")
+        bits = (((own == other) & (own != _NO_WORD)).cast("long") * (1 << at) for at, (own, other) in enumerate(pairs))
+        windows = (F.col("agrees").bitwiseAND(((1 << rule.window) - 1) << start) for start in range(rule.reach + 1))
+        best = F.greatest(F.lit(0), *map(F.bit_count, windows))
+        compared = hits.withColumn("agrees", computed_once(sum(bits))).withColumn("agreeing", best)
+        verified = compared.where("agreeing >= needed")
         return materialize(
             verified.groupBy("doc_id", "item_id").agg(
                 F.min("position").alias("first_word"),
