@@ -24,6 +24,7 @@ from hireforge.sources.scratch import Scratch
 Columns = Sequence[Sequence]
 """The columns of some rows, each a list, a numpy array or an Arrow array."""
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _PORTION_BYTES = 1 << 20
 _PORTION_ROWS = 4096
 
@@ -67,7 +68,7 @@ def text_column(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array],
     def computed(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts) for _, texts in portions(column)] or [compute([])])
 
-    _send_package(spark)
+    _prepare(spark)
     return F.arrow_udf(computed, data_type)(text_bytes())
 
 
@@ -86,7 +87,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
 
 
 def _schemas(spark: SparkSession, schema: StructType | str) -> tuple[StructType, pa.Schema]:
-    _send_package(spark)
+    _prepare(spark)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     return declared, to_arrow_schema(declared, prefers_large_types=large)
@@ -98,6 +99,13 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 @lru_cache(maxsize=1)
+def _prepare(spark: SparkSession) -> None:
+    """Each task holds a batch several times outside the heap, so batches are kept small unless the session chooses."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _send_package(spark)
+
+
 def _send_package(spark: SparkSession) -> None:
     """Let every executor import this package, also one that joins later, without it being installed there."""
     package = Path(__file__).resolve().parents[1]

@@ -25,12 +25,14 @@ from hireforge.llm.word_memo import WordMemo, byte_pairs
 # How SentencePiece writes a space within a piece.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _IDS_PER_STEP = 1 << 19
+_MEMO_BYTES = 40 << 20
 
 
-class PieceModel:
+class PieceModel(WordMemo):
     """A SentencePiece model file, prepared for batches of texts."""
 
     def __init__(self, path: str) -> None:
+        super().__init__(np.int32, _MEMO_BYTES)
         self._model = model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         spellings = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(len(model))]
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
@@ -45,12 +47,11 @@ class PieceModel:
         self._adds_space = model.normalize("a").startswith(_SPACE_MARK)
         self._surfaces = pa.array(map(self._surface, range(len(model)), spellings), pa.large_binary())
         self._unspanned = _unspanned_byte_pairs(self._lattice.pieces)
-        self._memo = WordMemo(self._may_cut, self._encode_words, np.int32)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, as a ragged array."""
         normalized = [self._model.normalize(text.decode()).replace(_SPACE_MARK, " ").encode() for text in texts]
-        ids, bounds = self._memo.encode(normalized)
+        ids, bounds = self._encode_texts(normalized)
         if len(self._byte_ids):
             return ids, bounds
         # Without byte pieces, one id stands for a whole run of unknown characters.
@@ -113,7 +114,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         same = [decoded == text for decoded, text in zip(model.value.decode(ids, bounds), texts, strict=True)]
         return np.diff(bounds), list_column(ids, bounds), same
 
-    return map_texts(docs, encoded, "n_tokens long, ids array<int>, round_trip boolean", portion_bytes=2 << 20)
+    return map_texts(docs, encoded, "n_tokens long, ids array<int>, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

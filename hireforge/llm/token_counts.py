@@ -44,7 +44,7 @@ class _Chunk:
         return self.tokens["id"][slice(*np.searchsorted(self.boundaries, (start, end), side="right"))]
 
 
-class SplicingEncoder:
+class SplicingEncoder(WordMemo):
     """Encodes texts in chunks of `chunk_chars` characters, each of which reaches `overlap_chars` into the next."""
 
     def __init__(self, tokenizer_path: str, chunk_chars: int = 16384, overlap_chars: int = 128) -> None:
@@ -56,12 +56,12 @@ class SplicingEncoder:
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
         self._lookahead = self._tokenizer.longest_added_token + _LONGEST_CONTRACTION
-        self._memo = WordMemo(self._tokenizer.may_cut, self._encode_with_offsets, _TOKEN)
+        super().__init__(_TOKEN)
 
     def count(self, texts: list[bytes]) -> Columns:
         """The bytes, tokens, chunks and widened overlaps of each text. Texts of one chunk are encoded together."""
         sizes = np.array([len(text) for text in texts], np.int64)
-        _, bounds = self._memo.encode([text if len(text) <= self._chunk_chars else b"" for text in texts])
+        _, bounds = self._encode_texts([text if len(text) <= self._chunk_chars else b"" for text in texts])
         tokens, chunks, widenings = np.diff(bounds), np.ones_like(sizes), np.zeros_like(sizes)
         for row in np.flatnonzero(sizes > self._chunk_chars):
             parts = [(len(ids), widened) for ids, widened in self.splice(texts[row].decode())]
@@ -84,9 +84,12 @@ class SplicingEncoder:
         yield left.ids_between(settled, len(text)), widened
 
     def _chunk(self, text: str, start: int, end: int) -> _Chunk:
-        return _Chunk(start, min(end, len(text)), self._memo.encode([text[start:end].encode()])[0])
+        return _Chunk(start, min(end, len(text)), self._encode_texts([text[start:end].encode()])[0])
 
-    def _encode_with_offsets(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        return self._tokenizer.may_cut(data)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         sizes, ids, pre_tokens, starts = [], [], [], []
         for encoding in self._tokenizer.encode(words, offsets=True):
             sizes.append(len(encoding))

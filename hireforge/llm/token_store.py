@@ -28,19 +28,22 @@ _LOCATIONS = "doc_id long, shard int, offset long, n_tokens long"
 _IDS_PER_READ = 1 << 20
 
 
-class _Encoder:
+class _Encoder(WordMemo):
     """Turns texts into ids of the narrowest type, each text followed by the end id."""
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
         self._tokenizer = TokenizerFile(tokenizer_path)
         self._end_id = end_id
         self.id_type = "<u2" if max(self._tokenizer.id_count - 1, end_id) < 1 << 16 else "<u4"
-        self._memo = WordMemo(self._tokenizer.may_cut, self._encode_words, self.id_type)
+        super().__init__(self.id_type)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = self._memo.encode(texts)
+        ids, bounds = self._encode_texts(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        return self._tokenizer.may_cut(data)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self._tokenizer.encode(words, offsets=False)]
         return np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of([len(own) for own in ids])

@@ -6,14 +6,14 @@ words that an executor has not met before reach the tokenizer. The result is the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from hireforge.llm.arrays import binary_column, bounds_of, ragged
 
-_MOST_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 110
 
 
@@ -22,26 +22,24 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
     return (data[:-1].astype(np.uint16) << 8) | data[1:]
 
 
-class WordMemo:
-    """Remembers the tokens of words, and starts afresh when they take more than a fixed amount of memory.
+class WordMemo(ABC):
+    """An encoder that remembers the tokens of words, and starts afresh when they take more than `most_bytes`."""
 
-    `may_cut` tells for the gaps between bytes whether a text may be cut there. `encode_words` returns the tokens
-    of some words as a ragged array of `dtype`.
-    """
-
-    def __init__(
-        self,
-        may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        dtype: np.typing.DTypeLike,
-    ) -> None:
-        self._may_cut = may_cut
-        self._encode_words = encode_words
+    def __init__(self, dtype: np.typing.DTypeLike, most_bytes: int = 96 << 20) -> None:
         self._dtype = dtype
+        self._most_bytes = most_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    @abstractmethod
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each gap between two bytes, whether a text may be cut there."""
+
+    @abstractmethod
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words that are not remembered, as a ragged array."""
+
+    def _encode_texts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of UTF-8 texts, as a ragged array."""
         data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts])
         is_cut = np.ones(len(data) + 1, bool)
@@ -55,7 +53,7 @@ class WordMemo:
         return tokens, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > _MOST_BYTES:
+        if self._bytes > self._most_bytes:
             self._known, self._bytes = {}, 0
         found = list(map(self._known.get, words))
         missing = [place for place, tokens in enumerate(found) if tokens is None]

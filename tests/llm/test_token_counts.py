@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from tokenizers import Tokenizer
 
-from hireforge.llm import word_memo
 from hireforge.llm.token_counts import SplicingEncoder, count_tokens
 from hireforge.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import AWKWARD_TEXT, documents, odd_rows, prose
@@ -50,7 +49,7 @@ def test_the_overlap_widens_only_where_no_seam_is_found(spark):
 
 
 def test_a_full_memo_starts_afresh_without_changing_the_ids(monkeypatch):
-    monkeypatch.setattr(word_memo, "_MOST_BYTES", 500)
+    monkeypatch.setattr(TINY_CHUNKS, "_most_bytes", 500)
     assert _spliced(prose(4, 300)) == _ids(prose(4, 300))
 
 
