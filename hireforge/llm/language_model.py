@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,7 +31,8 @@ from hireforge.llm.words import LOWER_CASE, Words
 from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import materialize
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 4 << 20
+_END_HASH = 0
 _LONGEST_LISTED_TOKEN = 48
 # Of every four classes, one is shared by rare tokens.
 _CLASSES_PER_SHARED_ONE = 4
@@ -51,23 +53,22 @@ class Training:
 
 
 class _Lexicon:
-    """The most frequent tokens, in order, with their counts."""
+    """The most frequent tokens, in order, with their counts. They are recognised by 64-bit hashes."""
 
     def __init__(self, tokens: list[bytes], counts: np.ndarray, shape: ModelShape) -> None:
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
+        words = Words(tokens, LOWER_CASE)
+        self._hashes = pd.Index(np.insert(words.hashes, np.flatnonzero(words.counts == 0), _END_HASH))
         self.counts = np.append(counts, 0)
         self.shared_classes = shape.classes // _CLASSES_PER_SHARED_ONE
         self.own_classes = min(len(tokens), shape.classes - self.shared_classes)
 
     def read(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The tokens of some texts, their ranks (-1 if not listed), their classes, and their bounds."""
-        tokens, bounds = _tokens(texts)
-        coded = tokens.dictionary_encode()
-        spelled, indices = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-        ranks = np.array([self._ranks.get(token, -1) for token in spelled], np.int64)
-        has_own = (ranks >= 0) & (ranks < self.own_classes)
-        classes = np.where(has_own, self.shared_classes + ranks, _shared_class(coded.dictionary, self.shared_classes))
-        return tokens, ranks[indices], classes[indices], bounds
+        words = Words(texts, LOWER_CASE)
+        tokens, ranks = _tokens(words), self._hashes.get_indexer(np.insert(words.hashes, words.bounds[1:], _END_HASH))
+        classes, rare = self.shared_classes + ranks, np.flatnonzero((ranks < 0) | (ranks >= self.own_classes))
+        classes[rare] = _shared_class(tokens.take(rare), self.shared_classes)
+        return tokens, ranks, classes, bounds_of(words.counts + 1)
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     shared_lexicon, maxent = context.broadcast(lexicon), MaxentModel(shape, class_mass)
     curvature = np.full_like(maxent.weights, training.penalty)
     # Each task sends a whole gradient, so it should have as much text to learn from as an input partition holds.
-    tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // training.rounds)
+    cores = context.defaultParallelism
+    tasks = cores * max(texts.rdd.getNumPartitions() // (training.rounds * cores), 1)
     for turn in range(training.rounds):
         part = docs.where(F.pmod(F.xxhash64("text"), training.rounds) == turn).select(text_bytes()).coalesce(tasks)
         current = context.broadcast(maxent)
@@ -166,12 +168,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return frequent.orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
-def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _tokens(words: Words) -> pa.Array:
     """The end of a text is the empty token, which no word equals."""
-    words = Words(texts, LOWER_CASE)
     data, ends = ragged(words.strings(), np.uint8)
-    with_ends = np.insert(ends, words.bounds[1:], ends[words.bounds[1:]])
-    return binary_column(data, with_ends), words.bounds + np.arange(len(words.bounds))
+    return binary_column(data, np.insert(ends, words.bounds[1:], ends[words.bounds[1:]]))
 
 
 def _shared_class(tokens: pa.Array, classes: int) -> np.ndarray:
@@ -183,7 +183,7 @@ def _shared_class(tokens: pa.Array, classes: int) -> np.ndarray:
 
 def _count_tokens(shape: ModelShape, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        parts = (_tokens(texts)[0].cast(pa.binary()) for _, texts in portions(batch["text"]))
+        parts = (_tokens(Words(texts, LOWER_CASE)).cast(pa.binary()) for _, texts in portions(batch["text"]))
         tokens, counts = pc.value_counts(pa.chunked_array(parts, pa.binary())).flatten()
         yield tokens, _shared_class(tokens, shape.classes // _CLASSES_PER_SHARED_ONE), counts
 

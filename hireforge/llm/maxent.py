@@ -2,7 +2,7 @@
 
 The softmax over all classes is factored into a few small ones: first a group of classes, then a subgroup, then the
 class itself. Each context feature, together with the group that is being divided, hashes to one row of weights. A
-token thus touches a handful of rows, and a batch is scored by gathering just those.
+token thus touches a handful of rows, and a batch is scored by gathering just those, once for each distinct context.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hireforge.llm.arrays import GOLDEN, mix, positions
+from hireforge.llm.arrays import GOLDEN, mix, opens_run, positions
 
-_TOKENS_PER_STEP = 4096
+_GRAMS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -30,17 +30,28 @@ class ModelShape:
     row_bits: int = 16
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
 
+    def __post_init__(self) -> None:
+        if self.branching < 2 or self.branching.bit_count() != 1:
+            raise ValueError(f"branching must be a power of two, got {self.branching}")
+        if (self.history + 1) * self.classes.bit_length() > 63:
+            raise ValueError("A class and its history must fit into 63 bits")
+
     @property
     def classes(self) -> int:
         return self.branching**self.levels
 
+    @property
+    def history(self) -> int:
+        return max(map(max, self.contexts))
+
 
-class _Decisions(NamedTuple):
-    """One softmax for each of some tokens: its rows by feature, its probabilities and the choice that was right."""
+class _Softmaxes(NamedTuple):
+    """The distinct softmaxes of one level, and for each of some `grams` its own one and its right choice there."""
 
-    tokens: slice
     rows: list[np.ndarray]
     probabilities: np.ndarray
+    grams: slice
+    own: np.ndarray
     right: np.ndarray
 
 
@@ -56,10 +67,11 @@ class MaxentModel:
 
     def log_probabilities(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The decimal logarithm of each class's probability after those before it in the same text."""
-        logs = np.zeros(len(classes))
-        for tokens, _, probabilities, right in self._decisions(classes, bounds):
-            logs[tokens] += np.log10(probabilities[np.arange(len(right)), right])
-        return logs
+        grams, gram_of_token = np.unique(self._grams(classes, bounds), return_inverse=True)
+        chances = np.ones(len(grams))
+        for step in self._softmaxes(grams):
+            chances[step.grams] *= step.probabilities.take(step.own * self.shape.branching + step.right)
+        return np.log10(chances)[gram_of_token]
 
     def count_features(self, classes: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> None:
         """Add how often each weight's feature was seen, and how often it was expected, to the two halves of `counts`.
@@ -67,32 +79,41 @@ class MaxentModel:
         Their difference is the gradient of the log likelihood.
         """
         (seen, expected), width = counts.reshape(2, -1), self.shape.branching
-        for _, rows, probabilities, right in self._decisions(classes, bounds):
-            shares = probabilities.astype(counts.dtype).ravel()
-            for own in rows:
-                np.add.at(seen, own * width + right, 1.0)
-                np.add.at(expected, (own[:, None] * width + np.arange(width)).ravel(), shares)
-
-    def _decisions(self, classes: np.ndarray, bounds: np.ndarray) -> Iterator[_Decisions]:
-        shape, position = self.shape, positions(bounds)
-        contexts = []
-        for number, distances in enumerate(shape.contexts):
-            context = np.full(len(classes), number)
-            for distance in distances:
-                context = mix(context).view(np.int64) + np.where(position >= distance, np.roll(classes, distance), -1)
-            contexts.append(mix(context))
-
-        ones = np.ones(shape.branching, np.float32)
-        for start in range(0, len(classes), _TOKENS_PER_STEP):
-            tokens = slice(start, start + _TOKENS_PER_STEP)
+        grams, times = np.unique(self._grams(classes, bounds), return_counts=True)
+        # Taken as complex numbers, two neighbouring cells are added at the price of one.
+        expected, pairs = expected.view(np.complex128), np.tile(np.arange(width // 2), _GRAMS_PER_STEP)
+        for step in self._softmaxes(grams):
+            own_times = times[step.grams].astype(np.float64)
+            shares = (step.probabilities * np.bincount(step.own, own_times)[:, None]).view(np.complex128).ravel()
+            for rows in step.rows:
+                np.add.at(seen, rows[step.own] * width + step.right, own_times)
+                np.add.at(expected, np.repeat(rows * (width // 2), width // 2) + pairs[: len(shares)], shares)
+
+    def _grams(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each class as one number with its history in the higher bits, where 0 stands for the start of the text."""
+        grams, position, bits = classes.astype(np.int64), positions(bounds), self.shape.classes.bit_length()
+        for distance in range(1, self.shape.history + 1):
+            grams[distance:] |= ((classes[:-distance] + 1) * (position[distance:] >= distance)) << (distance * bits)
+        return grams
+
+    def _softmaxes(self, grams: np.ndarray) -> Iterator[_Softmaxes]:
+        """In sorted `grams`, those that share a softmax are neighbours."""
+        shape, ones = self.shape, np.ones(self.shape.branching, np.float32)
+        bits, choice_bits = shape.classes.bit_length(), shape.branching.bit_length() - 1
+        masks = [sum(((1 << bits) - 1) << (distance * bits) for distance in context) for context in shape.contexts]
+        for start in range(0, len(grams), _GRAMS_PER_STEP):
+            step = slice(start, start + _GRAMS_PER_STEP)
+            contexts = [mix((grams[step] & mask) | number) for number, mask in enumerate(masks)]
             for level, prior in enumerate(self._priors):
-                path = classes[tokens] // shape.branching ** (shape.levels - 1 - level)
-                group = path // shape.branching
+                path = grams[step] >> (choice_bits * (shape.levels - 1 - level))
+                opens = opens_run(path >> choice_bits)
+                first = np.flatnonzero(opens)
+                group = (path[first] >> choice_bits) & (len(prior) - 1)
                 salt = mix(group * shape.levels + level)
-                rows = [((own[tokens] ^ salt) * GOLDEN >> (64 - shape.row_bits)).view(np.int64) for own in contexts]
+                rows = [((own[first] ^ salt) * GOLDEN >> (64 - shape.row_bits)).view(np.int64) for own in contexts]
                 scores = prior.take(group, axis=0)
                 for own in rows:
                     scores += self.weights.take(own, axis=0)
                 np.exp(scores, out=scores)
                 scores /= (scores @ ones)[:, None]
-                yield _Decisions(tokens, rows, scores, path - group * shape.branching)
+                yield _Softmaxes(rows, scores, step, np.cumsum(opens) - 1, path & (shape.branching - 1))
