@@ -28,7 +28,7 @@ from hireforge.llm.batches import Columns, map_batches, map_texts, portions, tex
 from hireforge.llm.maxent import MaxentModel, ModelShape
 from hireforge.llm.sums import sum_over_tasks
 from hireforge.llm.words import LOWER_CASE, Words
-from hireforge.operators.joins import lookup_join
+from hireforge.operators.joins import salted_join
 from hireforge.sources.scratch import materialize
 
 _PORTION_BYTES = 4 << 20
@@ -145,7 +145,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns = "n_tokens long, n_listed long, log_listed double, log_classes double, unlisted array<binary>"
     by_text = map_texts(docs, scored, columns, portion_bytes=_PORTION_BYTES)
     rows = materialize(by_text.withColumn("row", F.monotonically_increasing_id()))
-    found = lookup_join(rows.select("row", F.explode("unlisted").alias("token")), model.counts, ["token"], "inner")
+    found = salted_join(rows.select("row", F.explode("unlisted").alias("token")), model.counts, ["token"], "inner")
     rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_counts = F.col("log_listed") + F.coalesce("log_rare", F.lit(0.0))
     return rows.join(rare, "row", "left").select(
