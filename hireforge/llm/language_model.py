@@ -40,13 +40,13 @@ _CLASSES_PER_SHARED_ONE = 4
 
 @dataclass(frozen=True)
 class Training:
-    """The corpus is dealt into `rounds` parts, and the gradient of each in turn moves the weights by `step`.
+    """The corpus is dealt into `updates` parts, and the gradient of each in turn moves the weights by `step`.
 
     `penalty` is the strength of a Gaussian prior on the weights. `listed_tokens` bounds what is broadcast.
     """
 
     shape: ModelShape = ModelShape()
-    rounds: int = 4
+    updates: int = 4
     step: float = 0.5
     penalty: float = 4.0
     listed_tokens: int = 200_000
@@ -86,7 +86,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every token of every row's `text`. A null text is an empty one, which has just its end.
 
-    In each round the executors compute the exact gradient of their texts, so the model does not depend on how the
+    For each update the executors compute the exact gradient of their texts, so the model does not depend on how the
     rows are partitioned. Each weight's step is scaled by how often its feature has counted so far.
     """
     context, shape = docs.sparkSession.sparkContext, training.shape
@@ -109,9 +109,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     curvature = np.full_like(maxent.weights, training.penalty)
     # Each task sends a whole gradient, so it should have as much text to learn from as an input partition holds.
     cores = context.defaultParallelism
-    tasks = cores * max(texts.rdd.getNumPartitions() // (training.rounds * cores), 1)
-    for turn in range(training.rounds):
-        part = docs.where(F.pmod(F.xxhash64("text"), training.rounds) == turn).select(text_bytes()).coalesce(tasks)
+    tasks = cores * max(texts.rdd.getNumPartitions() // (training.updates * cores), 1)
+    for turn in range(training.updates):
+        part = docs.where(F.pmod(F.xxhash64("text"), training.updates) == turn).select(text_bytes()).coalesce(tasks)
         current = context.broadcast(maxent)
         of_task = partial(_count_features, shared_lexicon, current)
         seen, expected = sum_over_tasks(part, of_task, 2 * curvature.size, np.float32).reshape(2, *curvature.shape)

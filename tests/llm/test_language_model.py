@@ -52,7 +52,7 @@ def test_the_feature_counts_give_the_gradient():
 def test_counts_and_base_scores_are_exact_on_odd_rows_without_broadcasts(spark, unfriendly):
     training = [*odd_rows()[:-2], *((key, prose(key, 60)) for key in range(20))]
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
-    model = train_language_model(documents(spark, training, "count"), Training(SMALL, rounds=1, listed_tokens=100))
+    model = train_language_model(documents(spark, training, "count"), Training(SMALL, updates=1, listed_tokens=100))
     assert (model.train_tokens, model.vocabulary) == (counts.total(), len(counts))
     assert model.class_mass.sum() == counts.total() + len(counts) + SMALL.classes // 4
 
@@ -70,7 +70,7 @@ def test_counts_and_base_scores_are_exact_on_odd_rows_without_broadcasts(spark,
 
 def test_word_order_is_learned_whatever_the_partitioning(spark):
     docs = documents(spark, ((key, " ".join(_counting(key))) for key in range(300)))
-    training = Training(SMALL, rounds=3)
+    training = Training(SMALL, updates=3)
     model, words = train_language_model(docs, training), _counting(999)
     held_out = documents(spark, enumerate(map(" ".join, (words, reversed(words)))))
     forward, backward = score_texts(held_out, model).orderBy("doc_id").collect()
@@ -81,6 +81,6 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
 
 
 def test_after_an_empty_corpus_no_token_is_known(spark):
-    model = train_language_model(documents(spark, []), Training(SMALL, rounds=1))
+    model = train_language_model(documents(spark, []), Training(SMALL, updates=1))
     assert score_texts(documents(spark, [(1, "a b")]), model).first()[1:4] == (3, 0, 0.0)
     assert score_texts(documents(spark, []), model).collect() == []

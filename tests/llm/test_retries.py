@@ -41,7 +41,7 @@ def test_the_token_store_holds_each_document_once(docs, tmp_path, lose_first_att
 
 
 def test_no_gradient_counts_twice(docs, lose_first_attempts):
-    training = Training(ModelShape(branching=4, row_bits=8), rounds=1)
+    training = Training(ModelShape(branching=4, row_bits=8), updates=1)
     undisturbed = train_language_model(docs, training)
     lose_first_attempts()
     retried = train_language_model(docs, training)
