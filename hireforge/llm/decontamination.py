@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireforge.functions.once import computed_once
@@ -27,6 +27,7 @@ from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import Scratch, materialize
 
 _SEEDS = "seed long, position long, n_words long, context array<long>"
+_PASSAGE = ("seed", "item_context", "needed")
 _NO_WORD = 0
 # The agreement of each word around a hit is one bit of a signed 64-bit number.
 _LONGEST_CONTEXT = 63
@@ -90,6 +91,30 @@ class _SeedFilter:
         return places
 
 
+class _Matches:
+    """`verified` is the stored (doc_id, holders, first_word, last_word, agreeing_words).
+
+    `holders` is a digest of the set of items that hold a passage. The passage is compared once for all of them, so a
+    template that many items share does not multiply the hits.
+    """
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> None:
+        needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
+        held = _seeds(benchmark, "item_id", rule).select("seed", "context", needed, "item_id")
+        self._held = materialize(held.toDF(*_PASSAGE, "item_id").distinct())
+        self._known = materialize(self._held.groupBy(*_PASSAGE).agg(_set_digest("item_id").alias("holders")))
+        seed_filter = docs.sparkSession.sparkContext.broadcast(_SeedFilter.of(self._known))
+        with Scratch(docs.sparkSession) as scratch:
+            seeds = scratch.materialize(_seeds(docs, "doc_id", rule, seed_filter))
+            hits = _verified(lookup_join(seeds, self._known, ["seed"], "inner"), rule)
+            self.verified = materialize(_extents(hits, "doc_id", "holders"))
+
+    def with_items(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `item_id` among its `holders`."""
+        members = lookup_join(self._held, self._known, _PASSAGE, "inner").select("holders", "item_id")
+        return lookup_join(rows, materialize(members.distinct()), ["holders"], "inner")
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Return (doc_id, item_id, first_word, last_word, agreeing_words) for each document and item that overlap.
 
@@ -97,38 +122,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     `last_word` are where the document's first and last verified seeds start, and `agreeing_words` is the best window's.
 
     An item too short for the rule counts if all its words are found unchanged, and one shorter than every mask never
-    counts. A passage that several items share is credited to the smallest `item_id`, which keeps a common template
-    from multiplying the hits. Null and empty texts overlap nothing.
+    counts. A passage that several items share counts for each of them. Rows that share an `item_id` are one item, and
+    so are those without one. Null and empty texts overlap nothing.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        needed = F.least("n_words", F.lit(rule.window - rule.substitutions)).alias("needed")
-        passages = _seeds(benchmark, "item_id", rule).groupBy("seed", F.col("context").alias("item_context"), needed)
-        known = scratch.materialize(passages.agg(F.min("item_id").alias("item_id")))
-        seed_filter = docs.sparkSession.sparkContext.broadcast(_SeedFilter.of(known))
-        hits = lookup_join(scratch.materialize(_seeds(docs, "doc_id", rule, seed_filter)), known, ["seed"], "inner")
-
-        pairs = ((F.col("context")[at], F.col("item_context")[at]) for at in range(rule.reach + rule.window))
-        bits = (((own == other) & (own != _NO_WORD)).cast("long") * (1 << at) for at, (own, other) in enumerate(pairs))
-        windows = (F.col("agrees").bitwiseAND(((1 << rule.window) - 1) << start) for start in range(rule.reach + 1))
-        best = F.greatest(F.lit(0), *map(F.bit_count, windows))
-        compared = hits.withColumn("agrees", computed_once(sum(bits))).withColumn("agreeing", best)
-        verified = compared.where("agreeing >= needed")
-        return materialize(
-            verified.groupBy("doc_id", "item_id").agg(
-                F.min("position").alias("first_word"),
-                F.max("position").alias("last_word"),
-                F.max("agreeing").alias("agreeing_words"),
-            )
-        )
+    matches = _Matches(docs, benchmark, rule)
+    return _extents(matches.with_items(matches.verified), "doc_id", "item_id")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Return (doc_id, contaminated, n_items, first_item_id) for each row of `docs`.
 
-    Rows that share an id are judged as one document, and so are the rows without an id.
+    Rows that share an id are judged as one document, and so are the rows without an id. The items are those that
+    `find_overlaps` gives, but they are counted only once for all documents that match the same sets of items.
     """
-    key = F.struct("doc_id").alias("key")
-    items = find_overlaps(docs, benchmark, rule).groupBy(key).agg(F.count("*").alias("n"), F.min("item_id").alias("id"))
+    matches, key = _Matches(docs, benchmark, rule), F.struct("doc_id").alias("key")
+    found = matches.verified.select(key, "holders")
+    profiles = materialize(found.groupBy("key").agg(_set_digest("holders").alias("profile")))
+    examples = found.join(profiles.groupBy("profile").agg(F.min("key").alias("key")), "key")
+    totals = F.count_distinct(F.struct("item_id")).alias("n"), F.min("item_id").alias("id")
+    counts = materialize(matches.with_items(examples).groupBy("profile").agg(*totals))
+    items = lookup_join(profiles, counts, ["profile"], "inner").drop("profile")
     return lookup_join(docs.select(key), items, ["key"]).select(
         "key.doc_id",
         F.isnotnull("n").alias("contaminated"),
@@ -139,7 +152,30 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with all their columns."""
-    return without_ids(docs, find_overlaps(docs, benchmark, rule))
+    return without_ids(docs, _Matches(docs, benchmark, rule).verified)
+
+
+def _set_digest(column: str) -> Column:
+    """The aggregate that hashes distinct values to 64 bits, in whatever order they come."""
+    return F.bit_xor(F.xxhash64(column))
+
+
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The hits around which some window has enough agreeing words."""
+    pairs = ((F.col("context")[at], F.col("item_context")[at]) for at in range(rule.reach + rule.window))
+    bits = (((own == other) & (own != _NO_WORD)).cast("long") * (1 << at) for at, (own, other) in enumerate(pairs))
+    windows = (F.col("agrees").bitwiseAND(((1 << rule.window) - 1) << start) for start in range(rule.reach + 1))
+    best, position = F.greatest(F.lit(0), *map(F.bit_count, windows)), F.col("position")
+    compared = hits.withColumn("agrees", computed_once(sum(bits))).withColumn("agreeing_words", best)
+    return compared.where("agreeing_words >= needed").withColumns({"first_word": position, "last_word": position})
+
+
+def _extents(overlaps: DataFrame, *keys: str) -> DataFrame:
+    return overlaps.groupBy(*keys).agg(
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+        F.max("agreeing_words").alias("agreeing_words"),
+    )
 
 
 def _seeds(texts: DataFrame, key: str, rule: OverlapRule, wanted: Broadcast[_SeedFilter] | None = None) -> DataFrame:

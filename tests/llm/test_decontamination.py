@@ -57,14 +57,28 @@ def test_odd_rows_are_judged_by_id_and_keep_their_columns(spark):
     docs = documents(spark, rows, "key", "seed", "_salt")
     benchmark = _benchmark(spark, [None, "", " ".join(ITEM), " ".join(ITEM)])
     leaked = (200, 101, None)
-    flags = [(key, True, 1, 2) if key in leaked else (key, False, 0, None) for key, _ in rows]
+    flags = [(key, True, 2, 2) if key in leaked else (key, False, 0, None) for key, _ in rows]
     assert bag(flag_contamination(docs, benchmark)) == bag(flags)
     clean = [(*row, "key", "seed", "_salt", "odd.name") for row in rows if row[0] not in leaked]
     assert bag(drop_contaminated(docs, benchmark)) == bag(clean)
 
 
+def test_a_shared_passage_counts_for_every_item_that_holds_it(spark, unfriendly):
+    template = " ".join(f"common{number}" for number in range(40))
+    questions = {item: " ".join(f"of{item}x{number}" for number in range(20)) for item in (7, 8, 9, None)}
+    items = [(item, f"{template} {question}") for item, question in questions.items()]
+    benchmark = frame(spark, [*items, items[0], (5, questions[9])], "item_id long, text string")
+    docs = documents(spark, enumerate([template, template, items[2][1], questions[8], prose(1, 50)]))
+    wanted = {0: [7, 8, 9, None], 1: [7, 8, 9, None], 2: [5, 7, 8, 9, None], 3: [8]}
+    pairs = [(key, item) for key, own in wanted.items() for item in own]
+    assert bag(find_overlaps(docs, benchmark).select("doc_id", "item_id")) == bag(pairs)
+    flags = [(key, True, len(own), own[0]) for key, own in wanted.items()]
+    assert bag(flag_contamination(docs, benchmark)) == bag([*flags, (4, False, 0, None)])
+
+
 def test_empty_tables_hold_no_overlap(spark):
     assert find_overlaps(documents(spark, []), _benchmark(spark, [" ".join(ITEM)])).collect() == []
+    assert bag(flag_contamination(documents(spark, [(1, None)]), _benchmark(spark, []))) == {(1, False, 0, None): 1}
     assert drop_contaminated(documents(spark, [(1, " ".join(ITEM))]), _benchmark(spark, [])).count() == 1
 
 
