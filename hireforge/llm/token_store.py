@@ -59,19 +59,20 @@ def write_token_store(
 ) -> TokenFiles:
     """Encode every text, append `end_id`, and write the ids into a new store by ascending integer `doc_id`.
 
-    There are as many `shards` as shuffle partitions unless stated otherwise. A null or empty text is stored as the
-    end id alone. Every row is stored: null ids come first and cannot be looked up, while rows that share an id are
-    ordered by text, and a lookup gives the first of them. An empty table gives a store without keys.
+    Unless stated, there are as many `shards` as input partitions, and no fewer than shuffle partitions, so that what
+    a task sorts does not grow with the corpus. A null or empty text is stored as the end id alone. Every row is
+    stored: null ids come first and cannot be looked up, while rows that share an id are ordered by text, and a lookup
+    gives the first of them. An empty table gives a store without keys.
     """
     spark, root = docs.sparkSession, StoragePath.of(docs.sparkSession, folder)
     if root.names():
         raise FileExistsError(f"{root} is not empty")
     root.make_folder()
     encoder = spark.sparkContext.broadcast(_Encoder(tokenizer_path, end_id))
-    folder, shards = str(root), shards or shuffle_partitions(docs)
+    rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    folder, shards = str(root), shards or max(shuffle_partitions(rows), rows.rdd.getNumPartitions())
 
     # The rows of a frequent id may fill several shards, as their texts take part in the ranges.
-    rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
     ordered = rows.repartitionByRange(shards, "doc_id", F.substring("text", 1, 32)).sortWithinPartitions(*rows.columns)
     written = map_batches(ordered, lambda batches: _write_shard(folder, encoder.value, batches), _LOCATIONS)
     written.write.parquet(_listing(folder))

@@ -71,6 +71,13 @@ def test_odd_rows_are_stored_in_key_order_and_found_by_key(spark, tmp_path):
     assert stored_documents(spark, str(folder)).count() == len(rows)
 
 
+def test_a_corpus_of_more_partitions_gets_more_shards(spark, tmp_path):
+    docs = spark.range(200, numPartitions=12).selectExpr("id AS doc_id", "'text ' || id AS text")
+    files = write_token_store(docs, str(tmp_path), PATH, 1)
+    assert len(files.shard_tokens) == 12 and all(files.shard_tokens)
+    assert files.get(199).tolist() == _ids("text 199")
+
+
 def test_a_large_end_id_widens_the_ids(spark, tmp_path):
     files = write_token_store(documents(spark, [(5, "hello")]), str(tmp_path), PATH, end_id=70_000)
     assert files.get(5).tolist() == [*_ids("hello")[:-1], 70_000]
