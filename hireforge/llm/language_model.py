@@ -31,7 +31,6 @@ from hireforge.llm.words import LOWER_CASE, Words
 from hireforge.operators.joins import salted_join
 from hireforge.sources.scratch import materialize
 
-_PORTION_BYTES = 4 << 20
 _END_HASH = 0
 _LONGEST_LISTED_TOKEN = 48
 # Of every four classes, one is shared by rare tokens.
@@ -143,8 +142,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     columns = "n_tokens long, n_listed long, log_listed double, log_classes double, unlisted array<binary>"
-    by_text = map_texts(docs, scored, columns, portion_bytes=_PORTION_BYTES)
-    rows = materialize(by_text.withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(map_texts(docs, scored, columns).withColumn("row", F.monotonically_increasing_id()))
     found = salted_join(rows.select("row", F.explode("unlisted").alias("token")), model.counts, ["token"], "inner")
     rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_counts = F.col("log_listed") + F.coalesce("log_rare", F.lit(0.0))
@@ -193,7 +191,7 @@ def _count_features(
 ) -> np.ndarray:
     counts = np.zeros(2 * maxent.value.weights.size)
     for batch in batches:
-        for _, texts in portions(batch["text"], _PORTION_BYTES):
+        for _, texts in portions(batch["text"]):
             *_, classes, bounds = lexicon.value.read(texts)
             maxent.value.count_features(classes, bounds, counts)
     return counts
