@@ -45,7 +45,7 @@ class _Encoder(WordMemo):
         return self._tokenizer.may_cut(data)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode(words, offsets=False)]
+        ids = self._tokenizer.ids(words)
         return np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of([len(own) for own in ids])
 
 

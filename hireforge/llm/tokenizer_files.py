@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -26,6 +27,11 @@ _WORD_SPLIT = {
 _NORMALIZERS = {"type": "NFC"}, {"type": "Lowercase"}, {"pattern": {"Regex": r"\s+"}, "content": " "}
 _PLAIN_ADDED_TOKEN = {"single_word": False, "lstrip": False, "rstrip": False}
 
+# The letters of Latin-1 that NFC leaves alone and whose lower case is again one of them.
+_PLAIN_WORD = re.compile(r"[ \n]*([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+# A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 _WORDS_PER_CALL = 4096
 
 
@@ -78,6 +84,13 @@ class TokenizerFile:
             and not any(_ends_word(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
         )
         self.is_byte_level = self.keeps_words_apart and not normalizers and _is_among(first, _BYTE_LEVEL_SPLIT)
+        self._lowers_plain_words = (
+            self.keeps_words_apart
+            and {"type": "Lowercase"} in normalizers
+            and _is_among(first, _WORD_SPLIT)
+            and len(others) == 1
+            and not any(_PLAIN_WORD.fullmatch(token["content"] + "a") for token in added)
+        )
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """The gaps between bytes that no token spans. A tokenizer with unfamiliar steps has none."""
@@ -88,6 +101,13 @@ class TokenizerFile:
         for start in range(0, len(texts), _WORDS_PER_CALL):
             yield from encode(texts[start : start + _WORDS_PER_CALL], add_special_tokens=False)
 
+    def ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. A plain one is a single pre-token, and is merged at less cost by the model alone."""
+        plain = [self._lowers_plain_words and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = self.encode([word for word, match in zip(words, plain, strict=True) if not match], offsets=False)
+        merge = self._tokenizer.model.tokenize
+        return [[token.id for token in merge(_pre_token(match[1]))] if match else next(others).ids for match in plain]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -95,6 +115,11 @@ class TokenizerFile:
         return Tokenizer.from_str(self._definition)
 
 
+def _pre_token(letters: str) -> str:
+    lower = letters.lower()
+    return lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_SPELLING)
+
+
 def _steps(part: dict | None, sequence_field: str) -> list[dict]:
     return [] if part is None else part.get(sequence_field, [part])
 

@@ -39,6 +39,19 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(first, second):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [_ids(first), _ids(second)]
 
 
+def test_words_that_go_straight_to_the_model_get_the_ids_of_the_whole_tokenizer():
+    characters = list(map(chr, range(0x100)))
+    words = [f"{start}{one}{other}" for start in ("", "\n Th") for one in characters for other in characters]
+    assert TokenizerFile(PATH).ids(words) == [own.ids for own in LIBRARY.encode_batch(words, add_special_tokens=False)]
+
+
+def test_an_added_token_of_plain_letters_is_still_found(tmp_path):
+    library = Tokenizer.from_file(PATH)
+    library.add_tokens(["zzqy"])
+    library.save(path := str(tmp_path / "added.json"))
+    assert TokenizerFile(path).ids([" azzqyb"]) == [_ids(" azzqyb", library)[:-1]]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_bytes())
     definition["pre_tokenizer"]["add_prefix_space"] = True
