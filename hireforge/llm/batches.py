@@ -33,25 +33,21 @@ def text_bytes() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary").alias("text")
 
 
-def portions(texts: pa.Array, portion_bytes: int = _PORTION_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
-    """Cut a column of `text_bytes` into stretches of about the given size. No text is ever cut."""
-    sizes = pc.binary_length(texts).to_numpy().clip(portion_bytes // _PORTION_ROWS)
-    for rows in runs(bounds_of(sizes)[:-1] // portion_bytes):
+def portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+    """Cut a column of `text_bytes` into stretches of about a mebibyte. No text is ever cut."""
+    sizes = pc.binary_length(texts).to_numpy().clip(_PORTION_BYTES // _PORTION_ROWS)
+    for rows in runs(bounds_of(sizes)[:-1] // _PORTION_BYTES):
         yield rows, texts[rows].to_numpy(zero_copy_only=False).tolist()
 
 
 def map_texts(
-    docs: DataFrame,
-    compute: Callable[[list[bytes]], Columns],
-    columns: str,
-    key: str = "doc_id",
-    portion_bytes: int = _PORTION_BYTES,
+    docs: DataFrame, compute: Callable[[list[bytes]], Columns], columns: str, key: str = "doc_id"
 ) -> DataFrame:
     """One row per row of `docs`: its key, and the `columns` that `compute` gives for its text. Nothing is shuffled."""
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for rows, texts in portions(batch["text"], portion_bytes):
+            for rows, texts in portions(batch["text"]):
                 yield batch[0][rows], *compute(texts)
 
     return map_batches(docs.select(key, text_bytes()), computed, keyed_schema(docs, key, columns))
