@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -37,12 +37,20 @@ def index_part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 @contextmanager
 def new_file(folder: str, kind: str, number: int) -> Iterator[pa.NativeFile]:
-    """Write a shard or index that takes its name only when complete. A repeated task replaces it by an equal one."""
+    """Write a shard or index that takes its name only when complete. A repeated task replaces it by an equal one.
+
+    A task that fails removes its own draft. That of a lost executor stays, and no reader looks at it.
+    """
     file_system, path = _locate(folder, _name(kind, number))
     draft = f"{path}.{uuid4().hex}.draft"
-    with file_system.open_output_stream(draft) as file:
-        yield file
-    file_system.move(draft, path)
+    try:
+        with file_system.open_output_stream(draft) as file:
+            yield file
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
 
 
 def write_index(folder: str, part: int, keys: np.ndarray, entries: np.ndarray) -> None:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from tokenizers import Tokenizer
 
 from hireforge.llm.perfect_hash import PerfectHash
-from hireforge.llm.token_files import TokenFiles
+from hireforge.llm.token_files import TokenFiles, new_file
 from hireforge.llm.token_store import _Encoder, fetch_tokens, stored_documents, write_token_store
 from hireforge.llm.tokenizer_files import TokenizerFile, tokenizer_path
 from tests.llm.corpus import AWKWARD_TEXT, documents, odd_rows, prose
@@ -91,6 +91,15 @@ def test_a_corpus_of_more_partitions_gets_more_shards(spark, tmp_path):
     assert files.get(199).tolist() == _ids("text 199")
 
 
+def test_a_failed_write_leaves_no_draft_and_keeps_the_finished_file(tmp_path):
+    with new_file(str(tmp_path), "shard", 0) as file:
+        file.write(b"whole")
+    with pytest.raises(ConnectionError), new_file(str(tmp_path), "shard", 0) as file:
+        file.write(b"half")
+        raise ConnectionError
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
 def test_a_large_end_id_widens_the_ids(spark, tmp_path):
     files = write_token_store(documents(spark, [(5, "hello")]), str(tmp_path), PATH, end_id=70_000)
     assert files.get(5).tolist() == [*_ids("hello")[:-1], 70_000]
