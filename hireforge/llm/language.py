@@ -38,8 +38,8 @@ _ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 class KernelSettings:
     """The bounds on what is learned from and on the model's size.
 
-    About `examples_per_language` texts of each language are chosen by a hash. The `landmarks`, shared equally among
-    the languages, are passages of `landmark_chars` characters, reduced to the `max_grams` n-grams that most hold.
+    About `examples_per_language` different texts of each language are chosen by a hash. The `landmarks`, shared equally
+    among the languages, are passages of `landmark_chars` characters, reduced to the `max_grams` n-grams that most hold.
     """
 
     examples_per_language: int = 4000
@@ -98,7 +98,9 @@ def train_language_classifier(docs: DataFrame, settings: KernelSettings = Kernel
     The executors compute the kernel with the landmarks and add up the normal equations, which are then solved at once.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
-    sizes = dict(labelled.groupBy("lang").count().limit(settings.landmarks + 1).collect())
+    # Counting rows instead would let many copies of a few texts thin out their language's sample to nothing.
+    different = F.approx_count_distinct("text")
+    sizes = dict(labelled.groupBy("lang").agg(different).limit(settings.landmarks + 1).collect())
     if len(sizes) > settings.landmarks:
         raise ValueError(f"There are more languages than the {settings.landmarks} landmarks")
     languages = sorted(sizes)

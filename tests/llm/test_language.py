@@ -50,6 +50,12 @@ def test_held_out_texts_of_any_length_get_their_language(spark, classifier):
     assert all(0.5 < row.score <= 1 for row in found)
 
 
+def test_a_language_is_learned_from_a_few_texts_with_very_many_copies(spark):
+    rows = [*(("north", prose(seed, 30)) for seed in range(20)), *[("south", prose(1, 30, "south"))] * 20_000]
+    taught = train_language_classifier(_labelled(spark, rows), KernelSettings(examples_per_language=20, landmarks=10))
+    assert list(taught.predict([prose(99, 60, name).encode() for name in ("north", "south")])[0]) == ["north", "south"]
+
+
 def test_texts_without_a_letter_are_undetermined(spark, classifier):
     rows = [*odd_rows(), (200, "12 ½ … 😀 _")]
     found = identify_language(documents(spark, rows, "lang", "score"), classifier).collect()
