@@ -44,7 +44,6 @@ _REPORT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, ratio double, n_chunks long, n_stray_chunks long, reason string
 """
-_KEPT = 6
 
 
 @dataclass(frozen=True)
@@ -81,43 +80,54 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
 
     A null or empty text has no words and is rejected.
     """
-    return map_texts(docs, partial(_judged, bands), _REPORT)
+    return map_texts(docs, partial(_report, bands), _REPORT)
 
 
 def drop_low_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. It takes one pass and no join."""
-    return docs.where(text_column(docs.sparkSession, lambda texts: pa.array(_judged(bands, texts)[_KEPT]), "boolean"))
-
-
-def _judged(bands: Bands, texts: list[bytes]) -> Columns:
-    words = Words(texts, AS_WRITTEN)
-    repeats = _repeated_words(words)
-    chunks = [bands.chunks(text) for text in texts]
-    n_chunks = np.array([len(own) for own in chunks], np.int64)
-
-    ratio, chunk_ratio = _ratios(bands, texts), _ratios(bands, [chunk for own in chunks for chunk in own])
-    lowest, highest = bands.at(np.array([len(text) for text in texts]))
-    strays = segment_sums(chunk_ratio != chunk_ratio.clip(*bands.at(bands.chunk_bytes)), bounds_of(n_chunks))
-    rules = {
-        "few_words": words.counts < _FEWEST_WORDS,
-        "repeated_words": 100 * repeats > _MOST_REPEAT_PERCENT * words.counts,
-        "repetitive": ratio < lowest,
-        "incompressible": ratio > highest,
-        "stray_chunks": strays > bands.most_stray_share * n_chunks,
-    }
-    reason = np.select(list(rules.values()), list(rules), "")
+    return docs.where(text_column(docs.sparkSession, lambda texts: pa.array(_Verdicts(bands, texts).kept), "boolean"))
+
+
+class _Verdicts:
+    """The decisions on some texts, and the measures that they rest on."""
+
+    def __init__(self, bands: Bands, texts: list[bytes]) -> None:
+        words = Words(texts, AS_WRITTEN)
+        self.n_words, self.n_repeat_words = words.counts, _repeated_words(words)
+
+        chunks = [bands.chunks(text) for text in texts]
+        self.ratio, chunk_ratio = _ratios(bands, texts), _ratios(bands, [chunk for own in chunks for chunk in own])
+        is_stray = chunk_ratio != chunk_ratio.clip(*bands.at(bands.chunk_bytes))
+        self.n_chunks = np.array([len(own) for own in chunks], np.int64)
+        self.n_stray_chunks = segment_sums(is_stray, bounds_of(self.n_chunks))
+
+        lowest, highest = bands.at(np.array([len(text) for text in texts]))
+        rules = {
+            "few_words": self.n_words < _FEWEST_WORDS,
+            "repeated_words": 100 * self.n_repeat_words > _MOST_REPEAT_PERCENT * self.n_words,
+            "repetitive": self.ratio < lowest,
+            "incompressible": self.ratio > highest,
+            "stray_chunks": self.n_stray_chunks > bands.most_stray_share * self.n_chunks,
+        }
+        self.base_failed = rules["few_words"] | rules["repeated_words"]
+        self.reason = np.select(list(rules.values()), list(rules), "")
+        self.kept = self.reason == ""
+
+
+def _report(bands: Bands, texts: list[bytes]) -> Columns:
+    verdicts = _Verdicts(bands, texts)
     return (
-        words.counts,
+        verdicts.n_words,
         [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in texts],
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         [_repeated_lines(text) for text in texts],
-        repeats,
-        rules["few_words"] | rules["repeated_words"],
-        reason == "",
-        ratio,
-        n_chunks,
-        strays,
-        pa.array(reason, mask=reason == ""),
+        verdicts.n_repeat_words,
+        verdicts.base_failed,
+        verdicts.kept,
+        verdicts.ratio,
+        verdicts.n_chunks,
+        verdicts.n_stray_chunks,
+        pa.array(verdicts.reason, mask=verdicts.kept),
     )
 
 
