@@ -22,7 +22,7 @@ from hireforge.functions.once import computed_once
 from hireforge.llm.arrays import list_column
 from hireforge.llm.batches import Columns, keyed_schema, map_batches, portions, text_bytes
 from hireforge.llm.selection import without_ids
-from hireforge.llm.words import UNPUNCTUATED, Words
+from hireforge.llm.words import UNPUNCTUATED, Words, without_typography
 from hireforge.operators.joins import lookup_join
 from hireforge.sources.scratch import Scratch, materialize
 
@@ -118,8 +118,9 @@ class _Matches:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Return (doc_id, item_id, first_word, last_word, agreeing_words) for each document and item that overlap.
 
-    `benchmark` has the columns `item_id` and `text`. Case and punctuation are ignored within ASCII. `first_word` and
-    `last_word` are where the document's first and last verified seeds start, and `agreeing_words` is the best window's.
+    `benchmark` has the columns `item_id` and `text`. Case, punctuation and typography are ignored in every script.
+    `first_word` and `last_word` are where the document's first and last verified seeds start, and `agreeing_words` is
+    the best window's.
 
     An item too short for the rule counts if all its words are found unchanged, and one shorter than every mask never
     counts. A passage that several items share counts for each of them. Rows that share an `item_id` are one item, and
@@ -189,7 +190,7 @@ def _seeded(
     around = np.arange(-rule.reach, rule.window)
     for batch in batches:
         for rows, texts in portions(batch["text"]):
-            words = Words(texts, UNPUNCTUATED)
+            words = Words(without_typography(texts), UNPUNCTUATED)
             for number, mask in enumerate(rule.offsets):
                 first, hashes = words.windows(mask)
                 seeds = hashes.view(np.int64) + number

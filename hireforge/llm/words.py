@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase, punctuation, whitespace
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hireforge.llm.arrays import GOLDEN, binary_column, bounds_of, mix, owners, positions
 
 _LANE = 8
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE + 1)], np.uint64)
 
+# Formatting characters, such as the soft hyphen, which do not show and may stand inside a word.
+_INVISIBLE = r"\p{Cf}"
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+
 
 def _spelling(separators: str, fold_case: bool) -> bytes:
     letters = ascii_lowercase if fold_case else ascii_uppercase
@@ -28,6 +34,18 @@ UNPUNCTUATED = _spelling(whitespace + punctuation, fold_case=True)
 """The same, but ASCII punctuation separates words too."""
 
 
+def without_typography(texts: Sequence[bytes]) -> list[bytes]:
+    """Do beyond ASCII what `UNPUNCTUATED` does within it, so that typesetting makes no difference to the words.
+
+    Case is folded, and ligatures, wide letters and decomposed accents take their usual form. Invisible characters go,
+    while curly quotes, dashes and other marks or white space become a space. Accents still tell words apart.
+    """
+    folded = (text if text.isascii() else normalize("NFKC", text.decode()).casefold().encode() for text in texts)
+    visible = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _INVISIBLE, "")
+    spaced = pc.replace_substring_regex(visible, _SEPARATOR_BEYOND_ASCII, " ")
+    return spaced.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 class Words:
     """All words of some UTF-8 texts, in order. `bounds` tells which belong to which text."""
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unicodedata import normalize
 
 import pytest
 
@@ -63,6 +64,21 @@ def test_odd_rows_are_judged_by_id_and_keep_their_columns(spark):
     assert bag(drop_contaminated(docs, benchmark)) == bag(clean)
 
 
+def test_typesetting_does_not_hide_a_passage_but_other_letters_do(spark):
+    item = "l'été où дом горит fin d'année straße öffnet très tôt 'вода' déjà-vu fière île"
+    retyped = [
+        item.upper(),
+        normalize("NFD", item),
+        item.replace("'", "\u2019").replace("-", "\u2014"),
+        item.replace(" ", "\u00a0"),
+        "\u00ad".join(item),
+        "".join(chr(ord(letter) + 0xFEE0) if "a" <= letter <= "z" else letter for letter in item),
+    ]
+    other_words = " ".join(f"{word}ñ" for word in item.split())
+    found = find_overlaps(documents(spark, enumerate([*retyped, other_words])), _benchmark(spark, [item]))
+    assert bag(found.select("doc_id", "agreeing_words")) == bag((key, 13) for key in range(len(retyped)))
+
+
 def test_a_shared_passage_counts_for_every_item_that_holds_it(spark, unfriendly):
     template = " ".join(f"common{number}" for number in range(40))
     questions = {item: " ".join(f"of{item}x{number}" for number in range(20)) for item in (7, 8, 9, None)}
