@@ -29,6 +29,7 @@ from hireforge.llm.set_signatures import shingle_sets, signatures
 from hireforge.llm.signature_tree import find_links, smallest_reachable
 from hireforge.operators.components import connected_components
 from hireforge.operators.joins import lookup_join
+from hireforge.operators.sizes import stored_with_size
 from hireforge.operators.skew import shuffle_partitions
 from hireforge.sources.scratch import Scratch, materialize
 
@@ -61,8 +62,9 @@ class JaccardJoin:
         self._rule = similarity
         self._docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
         sets = map_texts(self._docs, partial(_digests, similarity), "n_shingles long, digest binary")
-        largest = sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set"))
-        self._sets = materialize(largest.select("doc_id", "set.*"))
+        largest = F.max(F.struct("n_shingles", "digest")).alias("set")
+        by_id = sets.groupBy("doc_id").agg(largest, (F.min("digest") != F.max("digest")).alias("contested"))
+        self._sets = materialize(by_id.select("doc_id", "set.*", "contested"))
         equal = self._sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
         self._representatives = materialize(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
@@ -95,8 +97,8 @@ class JaccardJoin:
         """
         with Scratch(self._docs.sparkSession) as scratch:
             seats = scratch.materialize(self._seats(scratch))
-            seated = scratch.materialize(lookup_join(self._representatives, seats, ["doc_id"], "left_semi"))
-            shingles = map_batches(self._texts(seated), partial(_stored_sets, self._rule), "doc_id long, set binary")
+            seated = self._texts(seats.select("doc_id").distinct(), "left_semi", scratch)
+            shingles = map_batches(seated, partial(_stored_sets, self._rule), "doc_id long, set binary")
             sets = scratch.materialize(shingles.dropDuplicates(["doc_id"]))
 
             def compare(tiles: DataFrame, *keys: str) -> DataFrame:
@@ -113,16 +115,24 @@ class JaccardJoin:
             tiles = scratch.materialize(self._stray_tiles(strays, divided))
             return within.unionByName(compare(tiles, "group_id", "block", "stray_block"))
 
-    def _texts(self, representatives: DataFrame) -> DataFrame:
-        chosen = lookup_join(self._docs, representatives.select("doc_id", "digest"), ["doc_id"], "inner")
-        return chosen.select("doc_id", "digest", text_bytes())
+    def _texts(self, ids: DataFrame, how: str, scratch: Scratch) -> DataFrame:
+        """(doc_id, digest, text) for the rows that a semi or an anti join with `ids` leaves.
+
+        Texts are not shuffled as long as the ids can be broadcast, so callers name the few rather than the many. The
+        digest is null unless it is needed to choose among differing rows of one id.
+        """
+        stored, size = stored_with_size(ids.select("doc_id"), ["doc_id"], scratch)
+        rows = lookup_join(self._docs, stored, ["doc_id"], how, size)
+        contested = self._sets.where("contested").select("doc_id", "digest")
+        return lookup_join(rows, contested, ["doc_id"]).select("doc_id", "digest", text_bytes())
 
     def _seats(self, scratch: Scratch) -> DataFrame:
         """(group_id, doc_id, weight, anchor, blocks, block) for the sets of groups with two or more."""
         shingles = self._representatives.agg(F.sum("n_shingles")).first()[0] or 0
         shards = max(shuffle_partitions(self._docs), shingles // _SHINGLES_PER_SHARD)
+        copies = self.membership().where("representative_id < doc_id")
         # In a fixed order, a task that is run again packs its signatures exactly as its first attempt did.
-        texts = self._texts(self._representatives).sortWithinPartitions("doc_id", "text")
+        texts = self._texts(copies, "left_anti", scratch).sortWithinPartitions("doc_id", "text")
         members = candidate_groups(texts, partial(_signatures, self._rule), shards, scratch)
 
         sized = members.groupBy("group_id").agg(F.min("doc_id"), self._rule.blocks(), F.count("*").alias("members"))
@@ -158,11 +168,11 @@ def _digests(rule: Similarity, texts: list[bytes]) -> Columns:
 
 
 def _chosen_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """The ids and sets of the rows whose set is the one that stands for their id."""
+    """The ids and sets of the rows whose set is not empty and is the one that stands for their id."""
     for batch in batches:
         for rows, texts in portions(batch["text"]):
             sets, digests = shingle_sets(texts, rule.shingle_words), batch["digest"][rows].to_pylist()
-            chosen = [row for row, own in enumerate(sets) if xxh3_128_digest(own) == digests[row]]
+            chosen = [row for row, own in enumerate(sets) if len(own) and digests[row] in (None, xxh3_128_digest(own))]
             yield batch["doc_id"][rows].to_numpy()[chosen], [sets[row] for row in chosen]
 
 

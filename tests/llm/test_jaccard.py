@@ -6,13 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hireforge.llm import signature_tree
+from hireforge.llm import jaccard, signature_tree
 from hireforge.llm.arrays import bounds_of, mix
 from hireforge.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates
 from hireforge.llm.set_signatures import CLASS_MASK, signatures
 from hireforge.llm.signature_tree import find_links
+from hireforge.operators.sizes import BROADCAST_BYTES
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tests.support.frames import bag
+from tests.support.frames import bag, plan_of, settings
 
 
 def _shingles(text, size):
@@ -111,5 +112,15 @@ def test_one_document_of_each_group_stays_among_odd_rows(spark):
     assert bag(kept) == bag((*row, "digest", "component_id", "odd.name") for row in staying)
 
 
+def test_texts_are_not_shuffled_while_the_ids_of_copies_can_be_broadcast(spark, monkeypatch):
+    plans, run = [], jaccard.candidate_groups
+    monkeypatch.setattr(jaccard, "candidate_groups", lambda *given: plans.append(plan_of(given[0])) or run(*given))
+    docs = documents(spark, ((key, prose(key % 500, 20)) for key in range(510)))
+    with settings(spark, {BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "0"}):
+        found = JaccardJoin(docs).components().select("doc_id", "component_id")
+        assert bag(found) == bag((key, key % 500) for key in range(510))
+    assert "hashpartitioning" not in plans[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
