@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's other tables. The cheap filter
 comes first. Personal data is redacted only after the comparisons, whose matches its marks would otherwise disturb.
+
+Every stage reads whole texts of any length and gives no rows for an empty table. All but the last pass further columns
+on as they are, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from hireforge.sources.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, very short, repetitive or incompressible."""
+    """Drop the texts that are null, very short, repetitive or incompressible. Repeated rows are judged one by one."""
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Rows without words or without an id stay, and rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
