@@ -39,7 +39,7 @@ def index_part(keys: np.ndarray, parts: int) -> np.ndarray:
 def new_file(folder: str, kind: str, number: int) -> Iterator[pa.NativeFile]:
     """Write a shard or index that takes its name only when complete. A repeated task replaces it by an equal one.
 
-    A task that fails removes its own draft. That of a lost executor stays, and no reader looks at it.
+    A task that fails removes its own draft. That of a killed process stays, and no reader looks at it.
     """
     file_system, path = _locate(folder, _name(kind, number))
     draft = f"{path}.{uuid4().hex}.draft"

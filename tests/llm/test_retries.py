@@ -19,9 +19,13 @@ def docs(spark):
 
 
 @pytest.fixture
-def lose_first_attempts(monkeypatch):
+def lose_first_attempts(monkeypatch, tmp_path):
+    """Each failure notes the files that were being written at that moment, as `<name>.interrupted`."""
+
     def failing_once(columns, layout):
         if TaskContext.get().attemptNumber() == 0:
+            for draft in tmp_path.glob("*/*.draft"):
+                (tmp_path / f"{draft.name}.interrupted").touch()
             raise OSError("made-up loss of an executor")
         # On the executors, the module is not patched.
         return batches._batch(columns, layout)
@@ -37,7 +41,7 @@ def test_the_token_store_holds_each_document_once(docs, tmp_path, lose_first_att
     undisturbed = written("undisturbed")
     lose_first_attempts()
     assert written("retried") == undisturbed
-    assert any((tmp_path / "retried").glob("*.draft"))
+    assert all(any(tmp_path.glob(f"shard-{shard:06d}.*.interrupted")) for shard in range(2))
 
 
 def test_no_gradient_counts_twice(docs, lose_first_attempts):
