@@ -25,6 +25,7 @@ def upsert(
     keys: Sequence[str],
     *,
     sequence_by: Sequence[str] = (),
+    only_changes: bool = False,
     source_is_unique: bool = False,
     join: FullJoin = _ANY_FULL_JOIN,
 ) -> DataFrame:
@@ -32,7 +33,8 @@ def upsert(
 
     A source row replaces every target row with its key, null values included, or else is inserted. A key
     with a null never matches. With `sequence_by`, a match is replaced only if the source row is greater
-    in those columns, so that late and repeated rows do no harm.
+    in those columns, so that late and repeated rows do no harm. With `only_changes`, a match that already has
+    the source's values counts as kept.
 
     A source with two rows for one key is refused. `source_is_unique` saves that check. A caller that
     knows the source's size or the target's layout can pass a `join` that makes use of it.
@@ -43,6 +45,8 @@ def upsert(
     replaces = F.isnotnull("_offered")
     if sequence_by:
         replaces &= F.struct(*(F.col(new[name]).alias(name) for name in sequence_by)) > F.struct(*sequence_by)
+    if only_changes:
+        replaces &= F.struct(*(F.col(new[name]).alias(name) for name in target.columns)) != F.struct(*target.columns)
     action = F.when(F.isnull("_stored"), INSERTED).when(replaces, UPDATED).otherwise(KEPT)
 
     is_kept = F.col(ACTION) == KEPT

@@ -162,12 +162,18 @@ def merge_survivors(
 
 
 def upsert_into(
-    silver: Table, target: DataFrame, offered: DataFrame, keys: Sequence[str], size: Footprint
+    silver: Table,
+    target: DataFrame,
+    offered: DataFrame,
+    keys: Sequence[str],
+    size: Footprint,
+    only_changes: bool = False,
 ) -> tuple[DataFrame, Buckets | None]:
     """The upsert of stored rows of at most that `size`, and the buckets in which its result is arranged, if any."""
+    merged = partial(upsert, target, offered, keys, only_changes=only_changes, source_is_unique=True)
     if silver.buckets and silver.buckets.keys == list(keys):
-        return upsert(target, offered, keys, source_is_unique=True, join=bucket_join), silver.buckets
-    return upsert(target, offered, keys, source_is_unique=True, join=partial(lookup_join, how="full", size=size)), None
+        return merged(join=bucket_join), silver.buckets
+    return merged(join=partial(lookup_join, how="full", size=size)), None
 
 
 def merge_since_last_success(

@@ -7,9 +7,10 @@ run finishes it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -26,6 +27,7 @@ from hireforge.warehouse import INT
 # The partition column is named after the number of slices, so no job can assume another number.
 _SLICE_PREFIX = "slice_of_"
 _NEIGHBOUR_BITS = 12
+_ROWS_PER_PIECE = 250_000
 
 
 def sliced(spec: TableSpec, slices: int) -> TableSpec:
@@ -80,6 +82,16 @@ class TouchedSlices:
         self.numbers = sorted(_with_slice(offered, keys, table).agg(F.collect_set(column)).first()[0])
         self.rows = table.read().where(F.col(column).isin(self.numbers)).drop(column)
 
+    def grouped(self, rows: DataFrame, row_count: int, *further: str) -> GroupedData:
+        """Group about `row_count` rows, few per key, by slice, key and `further` columns.
+
+        The one shuffle also arranges the groups for writing. A large slice is cut into pieces for several tasks.
+        """
+        column, pieces = self._table.partition_column, math.ceil(row_count / len(self.numbers) / _ROWS_PER_PIECE)
+        cut = _with_slice(rows, self._keys, self._table).withColumn("_piece", F.pmod(F.xxhash64(*self._keys), pieces))
+        dealt = cut.repartition(len(self.numbers) * pieces, column, "_piece")
+        return dealt.groupBy(*self._keys, *further, column, "_piece")
+
     def store(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace that part by `rows`."""
         if self.numbers:

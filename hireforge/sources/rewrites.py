@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hireforge.sources.files import NO_SUCCESS_MARKER, OwnFolder
 from hireforge.sources.tables import Table
@@ -20,17 +21,22 @@ def rewrite(table: Table, rows: DataFrame, partitions: Iterable = (), token: str
 
     A job must call `finish_rewrite` before it reads the table. With a `token`, `was_rewritten` tells afterwards.
     """
-    table.require_overwritable()
-    copy = OwnFolder(table.rewrite_receipt.parent, "rows")
-    try:
-        rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(str(copy))
-    except Exception:
+    _overwrite_from(table, _stored_aside(table, rows), token, partitions=list(map(str, partitions)))
+
+
+def rewrite_changed(table: Table, rows: DataFrame, is_changed: Column, token: str) -> list[int]:
+    """Like `rewrite`, for just those numbered partitions in which some row `is_changed`. Returns their numbers.
+
+    They are found while `rows` are stored aside, so those are computed only once.
+    """
+    seen = Observation()
+    numbers = F.collect_set(F.when(is_changed, F.col(table.partition_column))).alias("numbers")
+    copy = _stored_aside(table, rows.observe(seen, numbers))
+    if changed := sorted(seen.get["numbers"]):
+        _overwrite_from(table, copy, token, partitions=[], only=changed)
+    else:
         copy.remove()
-        raise
-    state = {"folder": copy.name, "token": token or copy.name, "partitions": list(map(str, partitions))}
-    table.rewrite_receipt.write_text(json.dumps({**state, "version": table.version, "progress": table.progress}))
-    finish_rewrite(table)
-    copy.remove()
+    return changed
 
 
 def finish_rewrite(table: Table) -> None:
@@ -40,6 +46,8 @@ def finish_rewrite(table: Table) -> None:
         return
     state = json.loads(receipt.read_text())
     rows = table.spark.read.parquet(str(receipt.parent / state["folder"]))
+    if "only" in state:
+        rows = rows.where(F.col(table.partition_column).isin(state["only"]))
     if table.partition_column:
         table.replace_partitions(rows, [value for value in table.partitions() if str(value) in state["partitions"]])
     else:
@@ -49,3 +57,21 @@ def finish_rewrite(table: Table) -> None:
 
 def was_rewritten(table: Table, token: str) -> bool:
     return (table.rewrite_receipt.parent / f"{token}.done").exists()
+
+
+def _stored_aside(table: Table, rows: DataFrame) -> OwnFolder:
+    table.require_overwritable()
+    copy = OwnFolder(table.rewrite_receipt.parent, "rows")
+    try:
+        rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(str(copy), compression="zstd")
+    except Exception:
+        copy.remove()
+        raise
+    return copy
+
+
+def _overwrite_from(table: Table, copy: OwnFolder, token: str | None, **scope: list) -> None:
+    state = {"folder": copy.name, "token": token or copy.name, **scope}
+    table.rewrite_receipt.write_text(json.dumps({**state, "version": table.version, "progress": table.progress}))
+    finish_rewrite(table)
+    copy.remove()

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireforge.operators.dedup import keyless_batch
 from hireforge.operators.joins import lookup_join
+from hireforge.operators.sizes import Footprint, broadcast_limit
 from hireforge.plans.slices import TouchedSlices, sliced
-from hireforge.sources.rewrites import was_rewritten
+from hireforge.sources.rewrites import rewrite_changed, was_rewritten
 from hireforge.sources.scratch import Scratch
 from hireforge.sources.tables import Table, TableSpec
 from hireforge.warehouse import TEXT, TIME, columns
@@ -30,30 +31,44 @@ def current_versions(name: str, typed: StructType, keys: Sequence[str], slices:
     return sliced(TableSpec(f"current_{name}", StructType([*(typed[key] for key in keys), *state])), slices)
 
 
-def advance(table: Table, survivors: DataFrame, keys: Sequence[str], token: str, scratch: Scratch) -> DataFrame | None:
-    """Note the stored `survivors` that outrank their record's version, by batch and then by their values.
+def advance(
+    table: Table, survivors: DataFrame, delivered: DataFrame, keys: Sequence[str], token: str, scratch: Scratch
+) -> DataFrame | None:
+    """Note the `survivors` of the typed `delivered` rows that outrank their record's version, by batch, then by values.
 
     Return them as `new`, each with the `old` version that it displaces, or None if there are none. An increment that
     is handed over again gets the same answer, because each row names the increment that last changed it.
+    The survivors are computed exactly once.
     """
+    touched, row_count = TouchedSlices(table, delivered, keys), delivered.count()
+    are_few = Footprint.of_numbers(row_count, len(keys), len(keys)).key_bytes <= broadcast_limit(table.spark)
+    if are_few or not row_count or was_rewritten(table, token):
+        return _advance_by_lookup(table, touched.rows, scratch.materialize(survivors), keys, token, scratch)
+
+    # Each lookup would now shuffle the slices, so offers and versions meet in the shuffle that the write needs anyway.
+    both = _offers(survivors, touched.rows, keys).unionByName(touched.rows, allowMissingColumns=True)
+    sides = (F.first(name, ignorenulls=True).alias(name) for name in ("offered", "new", "old", "increment"))
+    met = touched.grouped(both, row_count + touched.rows.count(), "keyless_batch").agg(*sides)
+    is_advance, column = F.col("increment") == token, table.partition_column
+    advanced = rewrite_changed(table, _settled(met, token).select(table.columns), is_advance, token)
+    return table.read().where(F.col(column).isin(advanced) & is_advance).drop(column) if advanced else None
+
+
+def _advance_by_lookup(
+    table: Table, stored: DataFrame, survivors: DataFrame, keys: Sequence[str], token: str, scratch: Scratch
+) -> DataFrame | None:
+    """Find the advances first, so that the slices without one are only read."""
     record = F.struct(*keys, "keyless_batch").alias("_record")
 
     def among(stored: DataFrame, named: DataFrame, how: str) -> DataFrame:
         return lookup_join(stored.select("*", record), named.select(record), ["_record"], how).drop("_record")
 
-    stored = TouchedSlices(table, survivors, keys).rows
-    version = F.struct(*stored.schema["new"].dataType.names).alias("offered")
-    offers = survivors.select(*keys, keyless_batch(keys).alias("keyless_batch"), version)
+    offers = _offers(survivors, stored, keys)
     met = offers.select("*", record).join(
         among(stored, offers, "left_semi").select(record, "new", "old", "increment"), "_record", "left"
     )
-    wins = F.isnull("new") | (F.col("offered") > F.col("new"))
-    displaced = F.when(wins, F.col("new")).otherwise(F.col("old"))
-    advances = scratch.materialize(
-        met.where(wins | (F.col("increment") == token))
-        .withColumns({"new": F.col("offered"), "old": displaced, "increment": F.lit(token)})
-        .select(stored.columns)
-    )
+    winners = met.where(_offer_wins() | (F.col("increment") == token))
+    advances = scratch.materialize(_settled(winners, token).select(stored.columns))
 
     advanced = TouchedSlices(table, advances, keys)
     if not advanced.numbers:
@@ -61,3 +76,18 @@ def advance(table: Table, survivors: DataFrame, keys: Sequence[str], token: str,
     if not was_rewritten(table, token):
         advanced.store(among(advanced.rows, advances, "left_anti").unionByName(advances), token)
     return advances
+
+
+def _offers(survivors: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    version = F.struct(*stored.schema["new"].dataType.names).alias("offered")
+    return survivors.select(*keys, keyless_batch(keys).alias("keyless_batch"), version)
+
+
+def _offer_wins() -> Column:
+    return F.isnull("new") | (F.col("offered") > F.col("new"))
+
+
+def _settled(met: DataFrame, token: str) -> DataFrame:
+    """Each record as it stands after the offer that it has met, if any."""
+    won = {"new": F.col("offered"), "old": F.col("new"), "increment": F.lit(token)}
+    return met.withColumns({name: F.when(_offer_wins(), value).otherwise(F.col(name)) for name, value in won.items()})

@@ -36,14 +36,14 @@ def maintain_quarter_mart(
 ) -> StreamingQuery:
     """Count the hires of the bronze stream into a mart that starts empty. A correction takes its old count back.
 
-    `versions_table` is made from `counted_versions`. An increment of only late and repeated rows writes nothing.
+    `versions_table` is made from `counted_versions`. An increment of only late and repeated rows changes no table.
     """
     gold, versions = Table(spark, gold_table), Table(spark, versions_table)
 
     def count(increment: Increment) -> None:
         with Scratch(spark) as scratch:
-            survivors = scratch.materialize(replay_batches(typed_batches(increment.rows, HIRES), HIRES.keys))
-            advances = advance(versions, survivors, HIRES.keys, increment.token, scratch)
+            typed = typed_batches(increment.rows, HIRES)
+            advances = advance(versions, replay_batches(typed, HIRES.keys), typed, HIRES.keys, increment.token, scratch)
             if advances is not None:
                 signs = {"new": 1, "old": -1}
                 signed = stacked(advances.select(f"{side}.*", F.lit(signs[side]).alias("sign")) for side in signs)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireforge.feeds import Feed
-from hireforge.operators.dedup import is_keyless
+from hireforge.operators.conform import conform
+from hireforge.operators.dedup import is_keyless, repeated_keys
+from hireforge.operators.joins import lookup_join, salted_join
+from hireforge.operators.sizes import broadcast_limit, stored_with_size
 from hireforge.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, change_feed
 from hireforge.plans.audit import Step, audited
 from hireforge.plans.merge import Survivors, prepare_merge, store_merged, upsert_into
@@ -18,6 +23,8 @@ from hireforge.sources.tables import Table, TableSpec
 from hireforge.streaming.current import DEFAULT_SLICES, advance, current_versions
 from hireforge.streaming.increments import Increment, StreamSource, start
 
+_PROBED_ROWS = 10_000
+
 
 def streamed_versions(spark: SparkSession, feed: Feed, silver_table: str, slices: int = DEFAULT_SLICES) -> TableSpec:
     """The version of each record that the stream has put into that silver table."""
@@ -46,7 +53,8 @@ def merge_increments(
     def merge(increment: Increment) -> None:
         with audited(spark, task_name, log_table, Step.READ_SILVER) as run, Scratch(spark) as scratch:
             target, survivors = prepare_merge(run, lambda: increment.rows, silver, feed)
-            advances = advance(versions, scratch.materialize(survivors.rows), feed.keys, increment.token, scratch)
+            typed = conform(increment.rows, target.schema)
+            advances = advance(versions, survivors.rows, typed, feed.keys, increment.token, scratch)
             run.source_count = survivors.source_rows
             if advances is not None and not _has_taken(silver, increment):
                 run.target_count = _apply(silver, target, advances, survivors, increment, scratch)
@@ -69,19 +77,48 @@ def _apply(
     new, old = (advances.dropna(subset=side).select(f"{side}.*").select(target.columns) for side in ("new", "old"))
     if silver.partition_column:
         target = TouchedSlices(silver, new, keys).rows
-    # Equal keyless rows come from different batches and all count, so only the keyed ones are made distinct.
-    differing = change_feed(target, new.where(~keyless), keys).where("change != 'before'").drop("change").distinct()
-    changed = scratch.materialize(differing.unionByName(new.where(keyless)))
-    if changed.isEmpty():
-        return 0
+    # Finding the changes among many advances would shuffle silver once more, which is no use if all of it is rewritten.
+    are_many = survivors.size.key_bytes > broadcast_limit(silver.spark)
+    in_one_join = are_many and not silver.partition_column and _probe_finds_change(target, new, survivors, scratch)
+    if in_one_join:
+        offered, size = new, survivors.size
+        equal_copies = _equal_copies(target.where(~keyless), new, keys, scratch)
+    else:
+        # Equal keyless rows come from different batches and all count, so only the keyed ones are made distinct.
+        differing = change_feed(target, new.where(~keyless), keys).where("change != 'before'").drop("change").distinct()
+        offered, size = stored_with_size(differing.unionByName(new.where(keyless)), keys, scratch)
+        equal_copies = 0
+        if offered.isEmpty():
+            return 0
 
-    touched = TouchedSlices(silver, changed, keys) if silver.partition_column else None
+    touched = TouchedSlices(silver, offered, keys) if silver.partition_column else None
     target = touched.rows if touched else target
-    merged, buckets = upsert_into(silver, target.where(~keyless), changed, keys, survivors.size)
+    merged, buckets = upsert_into(silver, target.where(~keyless), offered, keys, size, only_changes=in_one_join)
     # A keyless row matches nothing, so the one that its batch had inserted before is found by its values.
     staying = target.where(keyless).exceptAll(old.where(keyless))
     merged = merged.unionByName(staying.withColumn(ACTION, F.lit(KEPT)))
     if touched:
         return touched.store_merged(merged, increment.token)
     actions = store_merged(silver, merged, increment.mark, buckets)
-    return actions[UPDATED] + actions[INSERTED]
+    return actions[UPDATED] + actions[INSERTED] + equal_copies
+
+
+def _probe_finds_change(target: DataFrame, new: DataFrame, survivors: Survivors, scratch: Scratch) -> bool:
+    """Whether a sample of `new` already changes the target. It only chooses between plans with the same result."""
+    probe = scratch.materialize(new.sample(min(1.0, _PROBED_ROWS / survivors.count), seed=0))
+    return not change_feed(target, probe, survivors.keys).isEmpty()
+
+
+def _equal_copies(target: DataFrame, new: DataFrame, keys: Sequence[str], scratch: Scratch) -> int:
+    """The target rows that already have their `new` values, and count as updated since another row of their key is."""
+    repeated, size = stored_with_size(repeated_keys(target, keys), keys, scratch)
+    if not size.key_bytes:
+        return 0
+    copies, offers = (
+        lookup_join(rows, repeated, keys, "left_semi", size).select(*keys, F.struct(*target.columns).alias(side))
+        for rows, side in ((target, "_old"), (new, "_new"))
+    )
+    is_equal = F.col("_old") == F.col("_new")
+    per_key = salted_join(copies, offers, list(keys), "inner").groupBy(*keys)
+    counts = per_key.agg(F.count_if(is_equal).alias("_equal"), F.bool_or(~is_equal).alias("_changes"))
+    return counts.where("_changes").agg(F.sum("_equal")).first()[0] or 0

@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from hireforge.feeds import DEPARTMENTS, HIRES, JOBS
@@ -125,5 +126,25 @@ def data_files(spark: SparkSession, table_name: str, folder: str = "") -> set[st
     return {row[0] for row in spark.table(table_name).select("_metadata.file_path").collect() if folder in row[0]}
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do the `work`, and return Spark's metrics of each stage that it ran."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage() -> int:
+        probe = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId())
+        return probe.collect()[0]
+
+    before = last_stage()
+    work()
+    numbers = range(before + 1, last_stage())
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    return [context.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def _padded(record: tuple) -> tuple:
     return record + (None,) * (len(HIRES.columns) - len(record))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hireforge.feeds import HIRES, LOOKUPS
 from hireforge.folder import TableFolder
+from hireforge.operators.sizes import BROADCAST_BYTES
 from hireforge.plans import repairs
 from hireforge.plans.buckets import bucket_silver
 from hireforge.plans.slices import fill_slices, sliced
@@ -20,8 +21,8 @@ from hireforge.streaming import bronze, gold, monitors
 from hireforge.streaming.increments import StreamSource
 from hireforge.streaming.silver import merge_increments, streamed_versions
 from hireforge.warehouse import RUN_LOG, bronze_of, silver_of
-from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, stored
-from tests.support.jobs import data_files, failing_at
+from tests.support.frames import FEBRUARY, JANUARY, MARCH, bag, fill, settings, stored
+from tests.support.jobs import data_files, failing_at, shuffled_rows
 
 
 @pytest.fixture
@@ -111,6 +112,41 @@ def test_streamed_silver_keeps_its_columns_and_is_written_only_for_a_change(spar
     assert stored(spark, hires.silver) == bag([(1, "Ana", None, None, None)])
 
 
+def test_increment_beyond_the_broadcast_limit_shuffles_versions_and_silver_once(spark, hires, merging):
+    people = range(1000)
+    hires.add_batch(JANUARY, *((str(key), "old") for key in people))
+    with settings(spark, {BROADCAST_BYTES: "8000"}), patch("hireforge.streaming.silver._PROBED_ROWS", 20, create=True):
+        merging(hires.silver)().awaitTermination()
+        hires.add_batch(FEBRUARY, *((str(key), "new") for key in people))
+        shuffled = shuffled_rows(spark, lambda: merging(hires.silver)().awaitTermination())
+    assert hires.names() == bag((key, "new") for key in people)
+    # The increment three times, the versions, silver, and silver's keys.
+    assert shuffled < 6.5 * len(people)
+
+
+def test_increments_beyond_the_broadcast_limit_survive_a_stop_and_store_only_changes(spark, warehouse, hires, merging):
+    versions = warehouse.create(spark, streamed_versions(spark, HIRES, hires.silver))
+    hires.add_silver((1, "Ana"), (1, "Zoe"), (2, "Bo"), (2, "Bo"), (5000, "Cy"))
+    hires.add_batch(FEBRUARY, ("1", "Ana"), ("2", "Bo"), ("5000", None), (None, "a"))
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        merging(hires.silver)().awaitTermination()
+        silver_files, version_files = data_files(spark, hires.silver), data_files(spark, versions)
+        hires.add_batch(JANUARY, ("1", "Late"))
+        merging(hires.silver)().awaitTermination()
+        assert data_files(spark, versions) == version_files
+
+        hires.add_batch(JANUARY, ("5000", "Late"))
+        hires.add_batch(MARCH, ("2", "Bo"))
+        with failing_at(Table, "replace_partitions", OSError("made-up fault")), pytest.raises(StreamingQueryException):
+            merging(hires.silver)().awaitTermination()
+        merging(hires.silver)().awaitTermination()
+    assert (len(version_files), len(version_files & data_files(spark, versions))) == (3, 2)
+    assert data_files(spark, hires.silver) == silver_files
+    assert hires.names() == bag([(1, "Ana"), (1, "Ana"), (2, "Bo"), (2, "Bo"), (5000, None), (None, "a")])
+    counts = [("Success", 4, 4), ("Success", 1, 0), ("ERROR", 2, 0), ("Success", 2, 0)]
+    assert hires.runs() == bag(("merge", *run) for run in counts)
+
+
 def test_correction_takes_back_what_the_earlier_version_counted(spark, warehouse, hires, following, lookups):
     source = following(bronze_of(HIRES))
     mart, counted = (warehouse.create(spark, spec) for spec in (gold.LIVE_HIRES_BY_QUARTER, gold.counted_versions()))
