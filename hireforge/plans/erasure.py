@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,26 +46,34 @@ def erase_names(
         latest = dates.dropna().groupBy("_id").agg(F.max("_hired").alias("_hired"))
         expired, size = stored_with_size(latest.where(F.col("_hired") < cutoff), ["_id"], scratch)
 
-        def marked(rows: DataFrame) -> DataFrame:
-            dated = lookup_join(rows.withColumn("_id", to_id("id")), expired, ["_id"], size=size)
-            hired = F.when(F.isnull("_id"), hire_date()).otherwise(F.col("_hired"))
-            return dated.select(*rows.columns, (F.isnotnull("name") & (hired < cutoff)).alias("_erase"))
+        # A row dated from the cut-off on keeps its id from expiring, so it needs no lookup and is never shuffled.
+        may_expire = F.isnotnull("name") & F.coalesce(hire_date() < cutoff, to_id("id").isNotNull())
 
-        def erased(rows: DataFrame) -> DataFrame:
-            name = F.when(F.col("_erase"), None).otherwise(F.col("name"))
-            return marked(rows).withColumn("name", name).drop("_erase")
+        def judged(rows: DataFrame) -> DataFrame:
+            """The rows that may expire. They are stored only after those that do have lost their name."""
+            dated = lookup_join(rows.where(may_expire).withColumn("_id", to_id("id")), expired, ["_id"], size=size)
+            marked = dated.select(*rows.columns, (F.isnull("_id") | F.isnotnull("_hired")).alias("_erased"))
+            return scratch.materialize(marked.withColumn("name", F.when(~F.col("_erased"), F.col("name"))))
 
-        counts = F.count("*"), F.count_if("_erase")
-        affected = F.collect_set(F.when(F.col("_erase"), F.col(BATCH)))
-        run.source_count, in_bronze, batch_times = marked(bronze.read()).agg(*counts, affected).first()
+        rows = bronze.read()
+        run.source_count, looked_up = rows.count(), judged(rows)
+        in_bronze, batch_times = looked_up.where("_erased").agg(F.count("*"), F.collect_set(BATCH)).first()
         if in_bronze:
-            part = in_batches(bronze.read(), batch_times) if bronze.partition_column == BATCH else bronze.read()
-            rewrite(bronze, clustered_by_batch(erased(part)).sortWithinPartitions(BATCH))
+            rewrite(bronze, _batches_to_store(bronze, rows.where(~may_expire), looked_up.drop("_erased"), batch_times))
         run.target_count = in_bronze
 
-        silver_rows, in_silver = marked(silver.read()).agg(*counts).first()
-        run.source_count += silver_rows
-        if in_silver:
-            rewrite(silver, erased(silver.read()))
+        rows = silver.read()
+        run.source_count += rows.count()
+        looked_up = judged(rows)
+        if in_silver := looked_up.where("_erased").count():
+            rewrite(silver, rows.where(~may_expire).unionByName(looked_up.drop("_erased")))
         run.target_count += in_silver
     return Erasure(run.source_count, run.target_count, [str(path) for table in tables for path in table.leftovers()])
+
+
+def _batches_to_store(bronze: Table, spared: DataFrame, looked_up: DataFrame, batch_times: list[datetime]) -> DataFrame:
+    """Both kinds of rows, arranged by batch. Those read straight from their batch's partition already are."""
+    if bronze.partition_column != BATCH:
+        return clustered_by_batch(spared.unionByName(looked_up)).sortWithinPartitions(BATCH)
+    arranged = clustered_by_batch(in_batches(looked_up, batch_times)).sortWithinPartitions(BATCH)
+    return in_batches(spared, batch_times).unionByName(arranged)

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hireforge.feeds import BATCH, HIRES
+from hireforge.operators.sizes import BROADCAST_BYTES
 from hireforge.plans.erasure import erase_names
 from hireforge.sources.tables import ConcurrentWriteError, Table
-from tests.support.frames import FEBRUARY, JANUARY, bag, frame, stored
-from tests.support.jobs import data_files, killed_in_overwrite
+from tests.support.frames import FEBRUARY, JANUARY, bag, frame, settings, stored
+from tests.support.jobs import data_files, killed_in_overwrite, shuffled_rows
 
 SILVER = bag([(1, None), (2, "rehired"), (3, "on the day"), (None, None), (None, "undated")])
 BRONZE = bag([("01", None), ("2", "rehired"), ("n/a", None), ("3", "on the day"), ("4", "undated")])
@@ -38,6 +39,18 @@ def test_expired_names_leave_the_storage_and_nothing_else_changes(spark, warehou
     assert hires.runs() == bag([("erase", "Success", 10, 4), ("erase", "Success", 10, 0)])
 
 
+def test_rows_too_recent_to_expire_are_not_shuffled(spark, hires, erase):
+    recent = range(100, 1100)
+    hires.add_batch(JANUARY, *((str(key), "recent", "2021") for key in recent), ("1", "expired", "pending"))
+    hires.add_silver(*((key, "recent", "2021") for key in recent))
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        # Only their ids and dates are, once from each layer.
+        assert shuffled_rows(spark, erase) < 2.5 * len(recent)
+    assert hires.names() == SILVER + bag((key, "recent") for key in recent)
+    added = bag((str(key), "recent") for key in recent) + bag([("1", None)])
+    assert stored(spark, hires.bronze, "id", "name") == BRONZE + added
+
+
 @pytest.mark.parametrize("layer", ["bronze", "silver"])
 def test_a_stop_in_mid_overwrite_loses_no_row_and_no_mark(spark, hires, erase, layer):
     silver = Table(spark, hires.silver)
