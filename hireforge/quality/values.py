@@ -13,6 +13,7 @@ from hireforge.functions.casts import hire_date, to_id
 from hireforge.functions.names import folded
 from hireforge.operators.combine import stacked
 from hireforge.operators.conform import lost_by_cast, typed_batches
+from hireforge.operators.counts import row_counts
 from hireforge.operators.dedup import repeated_keys
 from hireforge.operators.joins import lookup_join
 from hireforge.quality.parity import extremes, names_where
@@ -99,13 +100,18 @@ def shared_names(lookup: DataFrame, hires: DataFrame, id_column: str) -> DataFra
 
 def batch_profile(bronze: DataFrame, names: Sequence[str]) -> DataFrame:
     """Size, nulls, exact distinct values and longest value of each column in each batch."""
-    values = bronze.unpivot(BATCH, list(names), "column_name", "value").groupBy(BATCH, "column_name", "value").count()
-    profile = values.groupBy(BATCH, "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.length("value")).alias("max_length"),
-    )
+
+    def of_column(name: str) -> DataFrame:
+        values = row_counts(bronze.select(BATCH, F.col(name).alias("value")))
+        return values.groupBy(BATCH).agg(
+            F.lit(name).alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+
+    profile = stacked(map(of_column, names))
     shares = profile.withColumn("null_share", F.col("null_count") / F.col("row_count"))
     # The window sees one row per batch.
     batches = Window.partitionBy("column_name").orderBy(BATCH)
